@@ -1,0 +1,13 @@
+"""Adding columns that are expensive to compute."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add new columns that are evaluated once per row, however many filters use them later.
+
+    Catalyst copies a projected expression into each filter above it, which repeats the parsing of JSON, pages
+    and prices. It does not do that with the output of a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))

@@ -1,0 +1,33 @@
+"""Joins in which a key can have many rows on both sides.
+
+Spark splits a hot key by the bytes that go into a join, not by the rows that come out. Such keys are cut into
+tiles here, so that a row meets a bounded number of partners in any one task.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from offerlens.scratch import checkpoint
+
+# The session setting for the number of rows that one tile takes from the left side.
+TILE_ROWS_SETTING = "spark.offerlens.tileRows"
+_TILE_ROWS = 256
+
+
+def crowded_keys(left: DataFrame, key: str) -> DataFrame | None:
+    """The keys that have more rows than fit in a tile, with their ``n_tiles``; None if there are none."""
+    tile_rows = int(left.sparkSession.conf.get(TILE_ROWS_SETTING, str(_TILE_ROWS)))
+    sizes = left.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias("n_tiles"))
+    crowded = checkpoint(sizes.where(F.col("n_tiles") > 1))
+    return None if crowded.isEmpty() else crowded
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, crowded: DataFrame | None) -> DataFrame:
+    """The inner join on ``key``. A left row of a crowded key goes to one tile, and a right row to each."""
+    if crowded is None:
+        return left.join(right, key)
+    n_tiles = F.coalesce("n_tiles", F.lit(1))
+    dealt = left.join(crowded, key, "left").withColumn("tile", F.pmod(F.xxhash64(*left.columns), n_tiles))
+    copied = right.join(crowded, key, "left").withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+    tiles = [side.drop("n_tiles").repartition(key, "tile") for side in (dealt, copied)]
+    return tiles[0].join(tiles[1], [key, "tile"]).drop("tile")
