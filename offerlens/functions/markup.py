@@ -9,6 +9,7 @@ import re
 import sys
 from collections.abc import Iterator, Mapping
 from html import unescape
+from itertools import chain
 from typing import NamedTuple
 
 import pandas as pd
@@ -33,6 +34,8 @@ _MARKUP_THEN_TEXT = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
+_SHORT_ELEMENT_PIECES = 8
+
 OpenElement = tuple[str, str]
 
 
@@ -101,6 +104,46 @@ def read_fields(page: str, fields: Mapping[str, Field]) -> dict[str, str]:
     return {name: _joined(collected, fields[name].strip_pieces) for name, collected in pieces.items()}
 
 
+def located_texts(page: Column) -> Column:
+    """An array of ``location`` and ``text`` for the short elements of a page; see ``read_locations``."""
+
+    @F.pandas_udf("array<struct<location: string, text: string>>")
+    def read_pages(pages: pd.Series) -> pd.Series:
+        return pages.map(lambda body: list(read_locations(body or "").items()))
+
+    return read_pages(page)
+
+
+def read_locations(page: str) -> dict[str, str]:
+    """The text of the first short element at each location, which is written like "div.box > span#title".
+
+    An element is short if it has text of its own and few tags inside, as a field has and a section has not.
+    """
+    texts: dict[tuple[OpenElement, ...], str] = {}
+    pieces: list[str] = []
+    starts: list[int] = []
+    own_text: dict[int, tuple[OpenElement, ...]] = {}
+    for path, opened, text in chain(_walk(page), [([], None, "")]):
+        while len(starts) > len(path):
+            steps, start = own_text.pop(len(starts), None), starts.pop()
+            if steps and steps not in texts and len(pieces) - start <= _SHORT_ELEMENT_PIECES:
+                texts[steps] = _joined(pieces[start:], strip_pieces=False)
+        if opened:
+            starts.append(len(pieces))
+        if path and text.strip():
+            own_text[len(path)] = tuple(path[-2:])
+        pieces.append(text)
+    return {_location(steps): text for steps, text in reversed(texts.items())}
+
+
+def _location(steps: tuple[OpenElement, ...]) -> str:
+    names = []
+    for tag, attribute_text in steps:
+        element_id, classes = _id_and_classes(attribute_text)
+        names.append(".".join([f"{tag}#{element_id}" if element_id else tag, *sorted(classes)]))
+    return " > ".join(names)
+
+
 def _walk(page: str) -> Iterator[tuple[list[OpenElement], str | None, str]]:
     """After each tag or comment: the open elements, the tag just opened if any, and the text that follows."""
     path: list[OpenElement] = []

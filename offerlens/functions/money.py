@@ -9,6 +9,8 @@ absurdly misread price, they lose precision gradually instead of overflowing. To
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TOTAL_TYPE = "struct<units: double, micros: double, n: bigint>"
+
 _MICROS_PER_UNIT = 1e6
 _MICROS_PER_CENT = 1e4
 

@@ -60,8 +60,10 @@ def dates_in(rows: DataFrame, day: Column | str = "offer_date") -> list[date]:
 
 
 def over_dates(*keys: str) -> WindowSpec:
-    """A key's rows in date order, with range frames counted in days.
-
-    Meant for tables with one row per key and date, where the calendar bounds the size of a partition.
-    """
+    """A key's rows in date order. Meant for one row per key and date, where the calendar bounds a partition."""
     return Window.partitionBy(*keys).orderBy("offer_date")
+
+
+def over_days(*keys: str) -> WindowSpec:
+    """Like ``over_dates``, for use with ``rangeBetween``, whose bounds are then calendar days."""
+    return Window.partitionBy(*keys).orderBy(F.unix_date("offer_date"))

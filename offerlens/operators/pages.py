@@ -29,8 +29,9 @@ LAYOUTS: Layouts = {
         "price_raw": Field(Selector("span"), inside=Selector("div", classes=("x-price-primary",))),
     },
 }
-# Where an eBay listing names its shop. Add it to a layout as "seller" to rank these shops one by one.
+# Where an eBay listing names its shop, and the layouts that make these shops sellers of their own.
 EBAY_SHOP = Field(Selector("span", classes=("ux-textspans", "ux-textspans--BOLD")))
+LAYOUTS_WITH_SHOPS: Layouts = {**LAYOUTS, EBAY: {**LAYOUTS[EBAY], "seller": EBAY_SHOP}}
 
 
 def is_shop_channel() -> Column:
