@@ -41,13 +41,14 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         option, default = "--" + name.replace("_", "-"), parameter.default
         if name in ("run_date", "run_id"):
             parser.add_argument(option, type=_reader(default), required=True)
-        elif isinstance(default, tuple):
-            parser.add_argument(option, type=_reader(default[0]), nargs="+", default=default, help="default: %(default)s")
         else:
-            parser.add_argument(option, type=_reader(default), default=default, help="default: %(default)s")
+            count = "+" if isinstance(default, tuple) else None
+            parser.add_argument(option, type=_reader(default), nargs=count, default=default, help=f"default: {default}")
 
 
 def _reader(default: object) -> Callable[[str], object]:
+    if isinstance(default, tuple):
+        return _reader(default[0])
     if isinstance(default, date):
         return date.fromisoformat
     return str if default is None else type(default)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 TOTAL_TYPE = "struct<units: double, micros: double, n: bigint>"
 
+_PARTS = ("units", "micros", "n")
 _MICROS_PER_UNIT = 1e6
 _MICROS_PER_CENT = 1e4
 
@@ -22,29 +23,27 @@ def round_cents(price: Column) -> Column:
 
 def price_total(price: Column) -> Column:
     """Aggregate: the total of the non-null prices, each taken to six decimals. Its field ``n`` counts them."""
-    units = F.rint(price)
-    micros = F.rint((price - units) * _MICROS_PER_UNIT)
-    return F.struct(F.sum(units).alias("units"), F.sum(micros).alias("micros"), F.count(price).alias("n"))
+    return F.struct(*(value.alias(part) for part, value in zip(_PARTS, _sums(price))))
 
 
 def add_totals(total: Column) -> Column:
     """Aggregate: the sum of the non-null totals."""
-    return F.struct(*(F.sum(total[part]).alias(part) for part in ("units", "micros", "n")))
+    return F.struct(*(F.sum(total[part]).alias(part) for part in _PARTS))
 
 
 def mean_of(total: Column) -> Column:
     """The mean price of a total. Equal means give identical doubles, so they can be compared with ``==``."""
-    return _mean_micros(total) / _MICROS_PER_UNIT
+    return _mean_micros(*(total[part] for part in _PARTS)) / _MICROS_PER_UNIT
 
 
 def mean_to_cents(total: Column) -> Column:
     """The mean price of a total to the nearest cent, an exact half going to the even cent."""
-    return F.rint(_mean_micros(total) / _MICROS_PER_CENT) / 100
+    return F.rint(_mean_micros(*(total[part] for part in _PARTS)) / _MICROS_PER_CENT) / 100
 
 
 def exact_mean(price: Column) -> Column:
-    """Aggregate: the order-independent mean of the non-null prices."""
-    return mean_of(price_total(price))
+    """Aggregate: the mean of the total of the non-null prices."""
+    return _mean_micros(*_sums(price)) / _MICROS_PER_UNIT
 
 
 def cents_below(price: Column) -> Column:
@@ -53,10 +52,14 @@ def cents_below(price: Column) -> Column:
     return F.when(nearest / 100 < price, nearest).otherwise(nearest - 1).try_cast("long")
 
 
-def _mean_micros(total: Column) -> Column:
+def _sums(price: Column) -> tuple[Column, Column, Column]:
+    units = F.rint(price)
+    return F.sum(units), F.sum(F.rint((price - units) * _MICROS_PER_UNIT)), F.count(price)
+
+
+def _mean_micros(units: Column, micros: Column, n: Column) -> Column:
     """Long division by the count: every step is exact up to the last fraction of a millionth."""
-    units, n = total["units"], total["n"]
-    spare_units = F.pmod(units, n)
-    micros = spare_units * _MICROS_PER_UNIT + total["micros"]
-    spare_micros = F.pmod(micros, n)
-    return (units - spare_units) / n * _MICROS_PER_UNIT + (micros - spare_micros) / n + spare_micros / n
+    spare_units = units % n
+    rest = spare_units * _MICROS_PER_UNIT + micros
+    spare_micros = F.pmod(rest, n)
+    return (units - spare_units) / n * _MICROS_PER_UNIT + (rest - spare_micros) / n + spare_micros / n

@@ -59,7 +59,8 @@ def lead_loss_risk(offers: DataFrame, backtest_days: int, our_seller: str = OUR_
     )
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     training = vectors.where("is_training").select("features", F.col("lost").cast("double").alias("label"))
-    return with_probability(vectors.where("is_backtest"), training, "risk", _PENALTY).select(*PRODUCT_DAY, "lost", "risk")
+    scored = with_probability(vectors.where("is_backtest"), training, "risk", _PENALTY)
+    return scored.select(*PRODUCT_DAY, "lost", "risk")
 
 
 def _features() -> dict[str, Column]:

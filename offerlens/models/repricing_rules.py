@@ -1,12 +1,13 @@
 """The rule by which each rival sets its prices.
 
-Three explanations are fitted to every rival, each with a ``confidence``, the share of the cases that it predicts:
+Three rules are fitted to every rival, and the first that is convincing is taken:
 
 * ``follows``: it copies a ``leader``'s price ``lag_days`` later and adds ``price_offset``.
 * ``weekly_discount``: it takes ``discount_pct`` off on certain ``weekdays``.
-* ``recurring_promotion``: every ``period_days`` it takes ``discount_pct`` off for ``promotion_days``.
+* ``promotions``: it takes ``discount_pct`` off for ``promotion_days``, every ``period_days`` if it keeps a cycle.
 
-The most confident one wins. A rival that none explains is ``steady`` if it seldom reprices, else ``irregular``.
+``support`` counts the events behind a rule and ``confidence`` is the share of the cases that it explains. A rival
+that fits none is ``steady`` if it seldom reprices, else ``irregular``.
 """
 
 from collections.abc import Sequence
@@ -26,15 +27,19 @@ from offerlens.operators.offers import (
     product_daily_mean,
 )
 from offerlens.operators.runs import runs_of
-from offerlens.operators.snapshot import union_offers
-from offerlens.scratch import checkpoint
+from offerlens.operators.tables import union_by_name
+from offerlens.scratch import scratch_table
 
-# An explanation must predict at least this many cases, and this share of all.
-_MIN_SUPPORT = 4
+RULES = FOLLOWS, WEEKLY_DISCOUNT, PROMOTIONS = ["follows", "weekly_discount", "promotions"]
+
+# A convincing rule rests on at least this many events and explains this share of the cases.
+_MIN_SUPPORT = 3
 _MIN_CONFIDENCE = 0.5
 # A discount takes off between these shares of the price and ends within this many days.
 _DISCOUNT_DEPTHS = (0.03, 0.6)
 _DISCOUNT_DAYS = 7
+# A price that doubles or halves was misread rather than moved.
+_LARGEST_MOVE = 2
 # A steady rival changes its price on at most this share of the days.
 _STEADY_RATE = 0.15
 
@@ -43,11 +48,11 @@ def discover_rules(offers: DataFrame, max_lag: int, our_seller: str = OUR_SELLER
     """One row per rival with its ``rule``, the rule's figures, and the ``support`` and ``confidence`` for it."""
     day_prices = product_daily_mean(at_least_a_cent(offers)).withColumn("cents", F.rint(F.col("price") * 100))
     periods = runs_of(day_prices.drop("price"), LISTING, "cents")
-    periods = checkpoint(periods.withColumn("next_value", F.lead("cents").over(over_dates(*LISTING))))
+    periods = scratch_table(periods.withColumn("next_value", F.lead("cents").over(over_dates(*LISTING))))
 
-    fitted = union_offers(_following(periods, max_lag), _weekly_discounts(periods), _recurring_promotions(periods))
+    fitted = union_by_name(_following(periods, max_lag), _weekly_discounts(periods), _promotions(periods))
     convincing = fitted.where((F.col("support") >= _MIN_SUPPORT) & (F.col("confidence") >= _MIN_CONFIDENCE))
-    best = top_row(convincing, ["seller"], [F.desc("confidence"), "rule"])
+    best = top_row(convincing, ["seller"], [F.array_position(F.lit(RULES), F.col("rule"))])
     n_steps = F.sum("n_dates") - F.count_if(F.col("prev_value").isNull())
     rivals = (
         periods.where(~is_ours(our_seller))
@@ -55,90 +60,109 @@ def discover_rules(offers: DataFrame, max_lag: int, our_seller: str = OUR_SELLER
         .agg(F.try_divide(F.count("prev_value"), n_steps).alias("change_rate"))
     )
     unexplained = F.when(F.col("change_rate") > _STEADY_RATE, "irregular").otherwise("steady")
+    figures = ["leader", "lag_days", "price_offset", "weekdays", "promotion_days", "period_days", "discount_pct"]
     return rivals.join(best, "seller", "left").select(
-        "seller",
-        F.coalesce("rule", unexplained).alias("rule"),
-        *("leader", "lag_days", "price_offset", "weekdays", "period_days", "promotion_days", "discount_pct"),
-        *("change_rate", "support", "confidence"),
+        "seller", F.coalesce("rule", unexplained).alias("rule"), *figures, "change_rate", "support", "confidence"
     )
 
 
 def _following(periods: DataFrame, max_lag: int) -> DataFrame:
-    """Each seller's most frequent way of repeating somebody's move.
+    """Each seller's most frequent way of repeating somebody's move, checked against all its days.
 
     Whoever keeps a fixed distance moves by the same amount as the leader. So a move is credited to the seller who
     made it first for that product, which takes an equi-join and no pairing of a product's sellers. Among several
     who did on the same day, the one with the most moves overall counts as the leader.
     """
-    moves = _lasting_moves(periods)
-    movers = moves.groupBy("seller").agg(F.count("*").alias("n_moves"))
-    first_of_day = moves.join(movers, "seller").groupBy(*PRODUCT_DAY, "step")
-    origins = first_of_day.agg(F.min(F.struct("offer_date", -F.col("n_moves"), "seller", "cents")).alias("origin"))
-    earliest = F.min("origin").over(over_days("product", "step").rangeBetween(-max_lag, -1))
-    echoes = moves.join(origins.withColumn("origin", earliest), [*PRODUCT_DAY, "step"]).select(
+    cents, prev_cents = F.col("cents"), F.col("prev_value")
+    moves = periods.where((cents / prev_cents).between(1 / _LARGEST_MOVE, _LARGEST_MOVE))
+    moves = moves.select(*PRODUCT_DAY, "seller", "cents", (cents - prev_cents).alias("step"))
+    origins = (
+        moves.join(moves.groupBy("seller").count(), "seller")
+        .groupBy(*PRODUCT_DAY, "step")
+        .agg(F.min(F.struct("offer_date", -F.col("count"), "seller", "cents")).alias("origin"))
+        .withColumn("origin", F.min("origin").over(over_days("product", "step").rangeBetween(-max_lag, -1)))
+    )
+    echoes = moves.join(origins, [*PRODUCT_DAY, "step"]).select(
         "seller",
         F.col("origin.seller").alias("leader"),
         F.datediff("offer_date", "origin.offer_date").cast("long").alias("lag_days"),
-        ((F.col("cents") - F.col("origin.cents")) / 100).alias("price_offset"),
+        (cents - F.col("origin.cents")).alias("offset"),
     )
-    habits = _most_frequent(echoes.where("leader != seller"), ["leader", "lag_days", "price_offset"])
-    leader_ranges = periods.where(F.col("prev_value").isNull()).select("product", F.col("seller").alias("leader"))
-    could_follow = moves.join(habits.drop("n_cases"), "seller").join(leader_ranges, ["product", "leader"])
-    return could_follow.groupBy("seller", "leader", "lag_days", "price_offset", "support").agg(
-        F.lit("follows").alias("rule"), (F.col("support") / F.count("*")).alias("confidence")
+    habits = _most_frequent(echoes.where("leader != seller"), ["leader", "lag_days", "offset"])
+
+    days = periods.select(*LISTING, _each_day().alias("day"), "cents")
+    leader_day = F.date_sub("day", F.col("lag_days").cast("int"))
+    return (
+        days.join(habits.where(F.col("support") >= _MIN_SUPPORT), "seller")
+        .withColumn("leader_day", leader_day)
+        .join(days.toDF("product", "leader", "leader_day", "leader_cents"), ["product", "leader", "leader_day"])
+        .groupBy("seller", "leader", "lag_days", (F.col("offset") / 100).alias("price_offset"), "support")
+        .agg(F.avg((cents == F.col("leader_cents") + F.col("offset")).cast("double")).alias("confidence"))
+        .withColumn("rule", F.lit(FOLLOWS))
     )
 
 
 def _weekly_discounts(periods: DataFrame) -> DataFrame:
     """The weekdays on which most of a seller's prices are discounts."""
-    days = periods.select("seller", _depth().alias("depth"), F.explode(F.sequence("offer_date", "last_date")).alias("day"))
+    days = periods.select("seller", _discount().alias("discount"), _each_day().alias("day"))
     weekday = F.struct(F.weekday("day").alias("number"), F.dayname("day").alias("name")).alias("weekday")
     weekdays = days.groupBy("seller", weekday).agg(
-        F.count("*").alias("n_days"), F.count("depth").alias("n_discounts"), F.sum("depth").alias("depths")
+        F.count("*").alias("n_days"), F.count("discount").alias("n_discounts"), F.sum("discount").alias("discounts")
     )
     n_discounts = F.sum("n_discounts")
     return (
-        weekdays.where(F.col("n_discounts") >= _MIN_CONFIDENCE * F.col("n_days"))
+        weekdays.where(F.col("n_discounts") > _MIN_CONFIDENCE * F.col("n_days"))
         .groupBy("seller")
         .agg(
-            F.lit("weekly_discount").alias("rule"),
+            F.lit(WEEKLY_DISCOUNT).alias("rule"),
             F.array_join(F.sort_array(F.collect_list("weekday"))["name"], ",").alias("weekdays"),
-            F.round(100 * F.sum("depths") / n_discounts, 1).alias("discount_pct"),
+            F.round(100 * F.sum("discounts") / n_discounts, 1).alias("discount_pct"),
             F.max("n_discounts").alias("support"),
             (n_discounts / F.sum("n_days")).alias("confidence"),
         )
     )
 
 
-def _recurring_promotions(periods: DataFrame) -> DataFrame:
-    """The usual number of days from one discount of a listing to its next, if that is more than a week."""
-    discounts = periods.withColumn("depth", _depth()).where(F.col("depth").isNotNull())
-    interval = F.datediff(F.lead("offer_date").over(over_dates(*LISTING)), "offer_date").cast("long")
-    cycles = _most_frequent(discounts.select("seller", interval.alias("period_days")).dropna(), ["period_days"])
-    shapes = discounts.groupBy("seller").agg(
-        F.round(F.avg(F.datediff("next_date", "offer_date"))).cast("long").alias("promotion_days"),
-        F.round(100 * F.avg("depth"), 1).alias("discount_pct"),
+def _promotions(periods: DataFrame) -> DataFrame:
+    """The discounts after which a price returns to exactly where it was, as a share of a seller's price changes."""
+    promotions = periods.where(_discount().isNotNull() & (F.col("next_value") == F.col("prev_value"))).select(
+        "seller",
+        _discount().alias("discount"),
+        F.datediff("next_date", "offer_date").cast("long").alias("length"),
+        F.datediff(F.lead("offer_date").over(over_dates(*LISTING)), "offer_date").cast("long").alias("period_days"),
+    )
+    cycles = _most_frequent(promotions.dropna(), ["period_days"])
+    kept_cycles = cycles.where((F.col("support") >= _MIN_SUPPORT) & (F.col("share") >= _MIN_CONFIDENCE))
+    changes = periods.groupBy("seller").agg(F.count("prev_value").alias("n_changes"))
+    return (
+        promotions.groupBy("seller")
+        .agg(
+            F.lit(PROMOTIONS).alias("rule"),
+            F.mode("length", deterministic=True).alias("promotion_days"),
+            F.round(100 * F.avg("discount"), 1).alias("discount_pct"),
+            F.count("*").alias("support"),
+        )
+        .join(changes, "seller")
+        .withColumn("confidence", 2 * F.col("support") / F.col("n_changes"))
+        .join(kept_cycles.select("seller", "period_days"), "seller", "left")
     )
-    figures = {"rule": F.lit("recurring_promotion"), "confidence": F.col("support") / F.col("n_cases")}
-    return cycles.where(F.col("period_days") > 7).join(shapes, "seller").withColumns(figures).drop("n_cases")
 
 
-def _lasting_moves(periods: DataFrame) -> DataFrame:
-    """The moves between two prices that each held for more than a day, which leaves out misread prices."""
-    held_before = F.lag("n_dates").over(over_dates(*LISTING))
-    moves = periods.withColumn("held_before", held_before).where((F.col("held_before") > 1) & (F.col("n_dates") > 1))
-    return moves.select(*PRODUCT_DAY, "seller", "cents", (F.col("cents") - F.col("prev_value")).alias("step"))
+def _each_day() -> Column:
+    return F.explode(F.sequence("offer_date", "last_date"))
 
 
-def _depth() -> Column:
-    """For a period that is a discount, after which the price returns to where it was, the share taken off."""
+def _discount() -> Column:
+    """For a short period between two dearer ones, the share taken off; else null."""
     depth = 1 - F.col("cents") / F.col("prev_value")
-    returns = (F.col("next_value") == F.col("prev_value")) & (F.datediff("next_date", "offer_date") <= _DISCOUNT_DAYS)
-    return F.when(returns & depth.between(*_DISCOUNT_DEPTHS), depth)
+    ends_soon = (F.col("next_value") > F.col("cents")) & (F.datediff("next_date", "offer_date") <= _DISCOUNT_DAYS)
+    return F.when(ends_soon & depth.between(*_DISCOUNT_DEPTHS), depth)
 
 
 def _most_frequent(cases: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each seller's most frequent values of the columns, with their count as ``support`` among ``n_cases``."""
+    """Each seller's most frequent values of the columns, with their count as ``support`` and their ``share``."""
     counts = cases.groupBy("seller", *columns).agg(F.count("*").alias("support"))
-    winner = F.max(F.struct("support", *columns)).alias("winner")
-    return counts.groupBy("seller").agg(winner, F.sum("support").alias("n_cases")).select("seller", "winner.*", "n_cases")
+    winners = counts.groupBy("seller").agg(
+        F.max(F.struct("support", *columns)).alias("winner"), (F.max("support") / F.sum("support")).alias("share")
+    )
+    return winners.select("seller", "winner.*", "share")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.text import tokens
 from offerlens.models.training import TRAIN, usage, with_probability
-from offerlens.operators.columns import compute_once
+from offerlens.operators.tables import compute_once
 
 _PENALTY = 0.01
 _WORD_SLOTS = 1 << 10
@@ -30,7 +30,8 @@ def _with_features(pairs: DataFrame) -> DataFrame:
         product_words=tokens(_folded(F.col("product"))),
     )
     title, product = F.col("title_words"), F.col("product_words")
-    shared, added, lost = F.array_intersect(title, product), F.array_except(title, product), F.array_except(product, title)
+    shared = F.array_intersect(title, product)
+    added, lost = F.array_except(title, product), F.array_except(product, title)
     measures = {
         "share_of_product": F.size(shared) / F.greatest(F.size(product), F.lit(1)),
         "share_of_title": F.size(shared) / F.greatest(F.size(title), F.lit(1)),

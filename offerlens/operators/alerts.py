@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from offerlens.defaults import OUR_SELLER
 from offerlens.functions.text import recipient_lists
 from offerlens.operators.catalog import with_category
-from offerlens.operators.groups import top_rows
+from offerlens.operators.groups import crowded_groups, rank_within, top_rows
+from offerlens.operators.offers import PRODUCT_DAY
 from offerlens.operators.ordering import number_rows
-from offerlens.operators.ranking import last_two_ranks, product_daily_rank, rank_changed
+from offerlens.operators.ranking import last_two_ranks, latest_day_prices, rank_changed
 from offerlens.scratch import checkpoint
 
 # The wording of an alert: subject, first line, one line per change, last line.
@@ -45,7 +46,9 @@ def subscriptions(settings: DataFrame, our_seller: str = OUR_SELLER) -> DataFram
 
 def watched_rank_changes(offers: DataFrame, watched: DataFrame) -> DataFrame:
     """The current rank changes of each ``seller`` in ``watched``, from one ranking however many there are."""
-    ranks = product_daily_rank(offers).join(watched, "seller", "left_semi")
+    prices = latest_day_prices(offers, offers.join(watched, "seller", "left_semi"))
+    ranks = rank_within(prices, PRODUCT_DAY, "price", crowded_groups(prices, PRODUCT_DAY))
+    ranks = ranks.join(watched, "seller", "left_semi")
     return checkpoint(last_two_ranks(ranks, ["seller", "product"], "rank").where(rank_changed()))
 
 

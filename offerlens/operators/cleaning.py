@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from offerlens.defaults import SOLD_OUT
 from offerlens.functions.dates import clean_dates, utc_date
 from offerlens.functions.prices import clean_prices, currency_code, locale_amount
-from offerlens.operators.columns import compute_once
 from offerlens.operators.pages import is_shop_channel
+from offerlens.operators.tables import compute_once
 
 OFFER_COLUMNS = ["channel", "product", "offer_date", "seller", "price"]
 REJECT_REASONS = ["bad_date", "sold_out", "bad_price"]

@@ -7,10 +7,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.scratch import checkpoint, scratch_table
+from offerlens.scratch import scratch_table
 
 # The solver combines this many steps at a time; more would be too close to linearly dependent.
-_STEPS_PER_CYCLE = 6
+_STEPS_PER_CYCLE = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -57,9 +57,9 @@ def solve_fixed_point(constants: DataFrame, links: DataFrame, tolerance: float)
         step = state.select("node", F.col("residual").alias("amount"))
         stacked = state.withColumnRenamed("residual", names[0])
         for name in names[1:]:
-            step = checkpoint(_pass_on(step, links))
+            step = scratch_table(_pass_on(step, links))
             stacked = stacked.unionByName(step.withColumnRenamed("amount", name), allowMissingColumns=True)
-        steps = checkpoint(stacked.groupBy("node").agg(*(F.sum(name).alias(name) for name in ["value", *names])))
+        steps = scratch_table(stacked.groupBy("node").agg(*(F.sum(name).alias(name) for name in ["value", *names])))
         steps = steps.fillna(0.0, names)
         mix = _best_mix(steps, names) if is_mixing else None
         if mix is None:
@@ -89,7 +89,7 @@ def _best_mix(steps: DataFrame, names: list[str]) -> np.ndarray | None:
     lengths = np.sqrt(gram.diagonal())
     if not lengths.all():
         return None
-    mix = np.linalg.solve(gram / np.outer(lengths, lengths) + 1e-13 * np.eye(len(names)), 1 / lengths) / lengths
+    mix = np.linalg.solve(gram / np.outer(lengths, lengths) + 1e-15 * np.eye(len(names)), 1 / lengths) / lengths
     mix /= mix.sum()
     return mix if mix @ gram @ mix <= gram[0, 0] / 4 else None
 

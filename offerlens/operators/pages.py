@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from offerlens.defaults import EBAY_SELLER, NO_NAME, SOLD_OUT
 from offerlens.functions.dates import utc_date
 from offerlens.functions.markup import Field, Selector, field_texts
-from offerlens.operators.columns import compute_once
 from offerlens.operators.responses import USABLE, is_good_fetch, latest_responses, response_scan
+from offerlens.operators.tables import compute_once
 
 AMAZON = "amazon"
 EBAY = "ebay"

@@ -7,7 +7,7 @@ from offerlens.defaults import OUR_SELLER
 from offerlens.functions.dates import utc_date
 from offerlens.operators.offers import is_ours
 from offerlens.operators.ordering import head_tail
-from offerlens.operators.snapshot import union_offers
+from offerlens.operators.tables import union_by_name
 from offerlens.scratch import checkpoint
 
 
@@ -59,4 +59,4 @@ def preview(offers: DataFrame, n_offers: int, n_dates: int) -> DataFrame:
         "last_dates": head_tail(dates, ["offer_date"], n_dates, from_end=True),
     }
     labelled = (rows.withColumn("section", F.lit(section)) for section, rows in sections.items())
-    return union_offers(*labelled).select("section", "line_no", *columns)
+    return union_by_name(*labelled).select("section", "line_no", *columns)

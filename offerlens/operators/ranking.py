@@ -9,17 +9,18 @@ from offerlens.defaults import OUR_SELLER
 from offerlens.functions.dates import week_start
 from offerlens.functions.money import exact_mean
 from offerlens.operators.catalog import with_category
-from offerlens.operators.groups import crowded_groups, rank_within, top_rows
+from offerlens.operators.groups import crowded_groups, rank_within
 from offerlens.operators.offers import (
     LISTING,
     PRODUCT_DAY,
     is_ours,
+    named,
     our_day_prices,
     over_dates,
     product_daily_mean,
 )
-from offerlens.operators.runs import carry_forward, runs_of
-from offerlens.scratch import checkpoint
+from offerlens.operators.runs import carry_forward, last_dates, runs_of
+from offerlens.scratch import checkpoint, scratch_table
 
 
 def rank_behind(is_cheaper: Column) -> Column:
@@ -79,9 +80,20 @@ def rank_changed() -> Column:
     return F.col("prev_rank") != F.col("curr_rank")
 
 
+def latest_day_prices(offers: DataFrame, watched_offers: DataFrame) -> DataFrame:
+    """All sellers' day prices for a product on the last two dates of each listing in ``watched_offers``.
+
+    Current rank changes need nothing else, so the rest of the history is neither averaged nor ranked. Both steps
+    are stored: Spark then knows their size, and filters the offers during the scan if the dates are few.
+    """
+    dates = scratch_table(last_dates(named(watched_offers), LISTING, 2).select(*PRODUCT_DAY))
+    return scratch_table(product_daily_mean(offers.join(dates, PRODUCT_DAY, "left_semi")))
+
+
 def rank_changes(offers: DataFrame, our_seller: str = OUR_SELLER) -> DataFrame:
     """The products for which our rank differs between the last two dates on which we offered them."""
-    return last_two_ranks(our_product_ranks(offers, our_seller)).where(rank_changed())
+    prices = latest_day_prices(offers, offers.where(is_ours(our_seller)))
+    return last_two_ranks(rank_among(prices, _ours(prices, our_seller))).where(rank_changed())
 
 
 def rank_change_history(ranks: DataFrame) -> DataFrame:
@@ -114,16 +126,16 @@ def confirmed_rank_changes(ranks: DataFrame, observations: int) -> DataFrame:
 
 def rank_change_causes(offers: DataFrame, our_seller: str = OUR_SELLER) -> DataFrame:
     """For each current rank change, the rivals that passed us (``effect`` 1) or fell behind (-1), and why."""
-    last_two = top_rows(our_day_prices(offers, our_seller), ["product"], [F.desc("offer_date")], 2)
+    prices = latest_day_prices(offers, offers.where(is_ours(our_seller)))
     dates = over_dates("product")
     other_price = F.coalesce(F.lag("our_price").over(dates), F.lead("our_price").over(dates))
-    ours = last_two.withColumn("we_moved", F.col("our_price") != other_price).where(F.col("we_moved").isNotNull())
-
-    is_later = F.col("place") == 1
+    ours = _ours(prices, our_seller).withColumns(
+        {"we_moved": F.col("our_price") != other_price, "is_later": F.lead("offer_date").over(dates).isNull()}
+    )
+    is_later = F.col("is_later")
     is_cheaper = F.col("price") < F.col("our_price")
     crossings = checkpoint(
-        product_daily_mean(offers.where(~is_ours(our_seller)))
-        .join(ours, PRODUCT_DAY)
+        prices.join(ours.where(F.col("we_moved").isNotNull()), PRODUCT_DAY)
         .groupBy(*LISTING, "we_moved")
         .agg(
             (F.count_if(is_cheaper & is_later) - F.count_if(is_cheaper & ~is_later)).alias("effect"),
@@ -180,3 +192,7 @@ def category_week_rollup(ranks: DataFrame, catalog: DataFrame) -> DataFrame:
         )
         .select("grain", "category", "week_start", "n_cases", "n_products", "n_cheapest", "mean_rank")
     )
+
+
+def _ours(day_prices: DataFrame, our_seller: str) -> DataFrame:
+    return day_prices.where(is_ours(our_seller)).select(*PRODUCT_DAY, F.col("price").alias("our_price"))

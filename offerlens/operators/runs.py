@@ -1,10 +1,11 @@
-"""Following a daily series through time. The input has one row per key and ``offer_date``."""
+"""Following keys through time. A *series* has one row per key and ``offer_date``."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlens.operators.groups import top_rows
 from offerlens.operators.offers import over_dates
 
 
@@ -45,3 +46,20 @@ def carry_forward(series: DataFrame, keys: Sequence[str], days: int) -> DataFram
         .withColumn("offer_date", F.date_add("offer_date", "age"))
         .drop("max_age")
     )
+
+
+def last_dates(rows: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """Each key's last ``n`` distinct dates, from a table with any number of rows per key and date.
+
+    Dates are gathered as the bits of one number per 64 days, so that a key's rows combine before the shuffle.
+    """
+    day = F.unix_date("offer_date")
+    bit = F.pmod(day, F.lit(64))
+    blocks = rows.groupBy(*keys, (day - bit).alias("first_day")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("days")
+    )
+    latest_bits = F.slice(F.filter(F.sequence(F.lit(63), F.lit(0)), lambda at: F.getbit("days", at) == 1), 1, n)
+    dates = blocks.withColumn("bit", F.explode(latest_bits)).select(
+        *keys, F.date_from_unix_date(F.col("first_day") + F.col("bit")).alias("offer_date")
+    )
+    return top_rows(dates, keys, [F.desc("offer_date")], n).drop("place")

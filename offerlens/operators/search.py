@@ -9,8 +9,8 @@ from offerlens.defaults import COMPARISON_SELLER, LOCALE, OUR_SELLER, SITE
 from offerlens.functions.prices import STRICT_GERMAN_PRICE, german_prices, price_text
 from offerlens.functions.text import form_encode
 from offerlens.operators.catalog import complete_catalog
-from offerlens.operators.columns import compute_once
 from offerlens.operators.responses import USABLE, is_good_fetch, latest_responses, response_scan, usable_responses
+from offerlens.operators.tables import compute_once
 
 SEARCH_CHANNEL = "search"
 CATALOG_CHANNEL = "catalog"

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,28 +11,24 @@ from offerlens.operators.ordering import number_rows
 from offerlens.operators.pages import AMAZON, EBAY, is_shop_channel
 from offerlens.operators.responses import usable_responses
 from offerlens.operators.search import CATALOG_CHANNEL, catalog_offers
+from offerlens.operators.tables import union_by_name
 
 CHANNEL_ORDER = [AMAZON, EBAY, CATALOG_CHANNEL]
 
 
-def union_offers(*tables: DataFrame) -> DataFrame:
-    """All rows of all tables, matched by column name. Nothing is merged; a column that a table lacks is null."""
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
-
-
 def stamp_date(offers: DataFrame, run_date: date) -> DataFrame:
     """Date every offer with the run date, as ``offer_date`` and as the text ``date_raw``, replacing earlier dates."""
     return offers.withColumns({"offer_date": F.lit(run_date), "date_raw": F.lit(run_date.isoformat())})
 
 
-def gathered_offers(requests: DataFrame, our_seller: str = OUR_SELLER) -> DataFrame:
-    """The uncleaned offers from a union of ``answered_pages`` and ``answered_searches``."""
+def union_offers(requests: DataFrame, our_seller: str = OUR_SELLER) -> DataFrame:
+    """The uncleaned offers of all sources, repeats included, from ``answered_pages`` and ``answered_searches``."""
     from_pages = usable_responses(requests.where(is_shop_channel())).withColumn("offer_no", F.lit(0))
-    return union_offers(from_pages, catalog_offers(requests.where(~is_shop_channel()), our_seller))
+    return union_by_name(from_pages, catalog_offers(requests.where(~is_shop_channel()), our_seller))
 
 
 def number_offers(offers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Give ``gathered_offers`` a gap-free ``row_id``: by channel, then in the order of the lists and the catalog."""
+    """Give ``union_offers`` a gap-free ``row_id``: by channel, then in the order of the lists and the catalog."""
     channel_no = F.array_position(F.lit(CHANNEL_ORDER), F.col("channel")).alias("channel_no")
     columns = [*within, "channel", "product", "seller", "price_raw"]
     keyed = offers.select(*columns, channel_no, "request_id", "offer_no")

@@ -11,8 +11,8 @@ from offerlens.operators.graph import solve_fixed_point
 from offerlens.operators.offers import PRODUCT_DAY, at_least_a_cent, product_daily_mean
 from offerlens.scratch import checkpoint, scratch_table
 
-# Scores and price levels are right to about this share of their size.
-PRECISION = 1e-8
+# What may be left unexplained of a seller's equation. Scores and levels are then right to about six digits.
+_TOLERANCE = 1e-7
 
 
 def pressure_scores(offers: DataFrame, damping: float) -> DataFrame:
@@ -38,7 +38,7 @@ def pressure_scores(offers: DataFrame, damping: float) -> DataFrame:
     )
     # What is spread evenly over all sellers only scales the solution, so any constant will do for it.
     evenly = links.select("node").distinct().withColumn("constant", F.lit(1.0))
-    scores = solve_fixed_point(evenly, links, PRECISION)
+    scores = solve_fixed_point(evenly, links, _TOLERANCE)
     total = scores.agg(F.sum("value")).scalar()
     return scores.select(F.col("node").alias("seller"), (F.col("value") / total).alias("score"))
 
@@ -67,7 +67,7 @@ def price_levels(offers: DataFrame, shrinkage: float) -> DataFrame:
             "node", "hub", (1 / F.col("hub.n_sellers")).alias("gives"), (F.col("n_meetings") / weight).alias("takes")
         )
     )
-    terms = solve_fixed_point(sellers, links, PRECISION * shrinkage / (1 + shrinkage))
+    terms = solve_fixed_point(sellers, links, _TOLERANCE)
     return sellers.join(terms, "node").select(
         F.col("node").alias("seller"), "n_observations", F.exp("value").alias("price_level")
     )

@@ -1,4 +1,6 @@
-"""Adding columns that are expensive to compute."""
+"""General helpers for putting tables together."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +13,8 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     and prices. It does not do that with the output of a generator.
     """
     return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+
+
+def union_by_name(*tables: DataFrame) -> DataFrame:
+    """All rows of all tables, matched by column name. Nothing is merged; a column that a table lacks is null."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER, RUN_DATE, SITE
 from offerlens.functions.dates import on_utc_dates, utc_date
+from offerlens.operators.offers import dates_in
 from offerlens.operators.pages import AMAZON, EBAY, answered_pages
 from offerlens.operators.responses import rejected_requests, usable_responses
 from offerlens.operators.search import answered_searches, catalog_offers
-from offerlens.operators.snapshot import gathered_offers, number_offers, stamp_date, union_offers
+from offerlens.operators.snapshot import number_offers, stamp_date, union_offers
+from offerlens.operators.tables import union_by_name
 from offerlens.scratch import checkpoint, output_folder
 from offerlens.sources.exchange import offers_csv_sink
 from offerlens.sources.stores import SnapshotArchive
@@ -77,7 +79,7 @@ def offer_snapshot(
     out_dir = output_folder(spark, out_dir)
     pages, searches = read_table(spark, data_dir, "page_responses"), read_table(spark, data_dir, "search_responses")
     requests = _store_rejected(_answered_requests(spark, data_dir, pages, searches, site), out_dir)
-    numbered = stamp_date(number_offers(gathered_offers(requests, our_seller)), run_date)
+    numbered = stamp_date(number_offers(union_offers(requests, our_seller)), run_date)
     snapshot = numbered.select("row_id", "channel", "product", "date_raw", "seller", "price_raw")
     offers_csv_sink(snapshot, f"{out_dir}/offers_csv")
     return replace_table(snapshot, f"{out_dir}/products", catalog_name)
@@ -102,13 +104,12 @@ def catch_up_missed_runs(
         read_table(spark, data_dir, name).withColumn("run_date", utc_date(F.col("fetched_at")))
         for name in ("page_responses", "search_responses")
     )
-    fetch_dates = pages.select("run_date").union(searches.select("run_date")).distinct()
-    missed = sorted({row.run_date for row in fetch_dates.collect()} - archive.complete_dates())
+    missed = sorted(set(dates_in(union_by_name(pages, searches), "run_date")) - archive.complete_dates())
     for first in range(0, len(missed), dates_per_step):
         run_dates = missed[first : first + dates_per_step]
         is_due = on_utc_dates(F.col("fetched_at"), run_dates)
         requests = _answered_requests(spark, data_dir, pages.where(is_due), searches.where(is_due), site, ["run_date"])
-        offers = gathered_offers(checkpoint(requests), our_seller)
+        offers = union_offers(checkpoint(requests), our_seller)
         archive.store(number_offers(offers, within=["run_date"]), run_dates)
     return archive.read()
 
@@ -126,7 +127,7 @@ def _collect_pages(spark: SparkSession, data_dir: str, out_dir: str, channel: st
 def _answered_requests(
     spark: SparkSession, data_dir: str, pages: DataFrame, searches: DataFrame, site: str, per: Sequence[str] = ()
 ) -> DataFrame:
-    return union_offers(
+    return union_by_name(
         answered_pages(read_table(spark, data_dir, "watch_urls"), pages, per),
         answered_searches(read_table(spark, data_dir, "product_catalog"), searches, site, per),
     )

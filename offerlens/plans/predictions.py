@@ -16,7 +16,8 @@ def title_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn categories from our catalog and give one to every title, so that rival-only products can be reported."""
-    return title_category.categorise_titles(read_history(spark, data_dir), read_table(spark, data_dir, "product_catalog"))
+    catalog = read_table(spark, data_dir, "product_catalog")
+    return title_category.categorise_titles(read_history(spark, data_dir), catalog)
 
 
 def rival_price_forecast(

@@ -4,12 +4,17 @@ from pyspark.sql import SparkSession
 
 # What the jobs count on. These change how a plan runs, never what it returns.
 JOB_SETTINGS = {
-    # Split the hot keys of a join even where the aggregation after it then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Offers and pages compress tenfold and more. So even a short stretch of a file is worth its own task, and a
+    # file's size is trusted for a broadcast only if it is tiny. Otherwise the size measured at run time decides.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Skip sorting the large side of a join whose other side is measured to be small in every partition.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Offers and pages compress tenfold and more, so even a short stretch of a file is worth its own task.
-    "spark.sql.files.openCostInBytes": "256k",
+    # Split the hot keys of a join even where the aggregation after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Most aggregations here have nearly as many groups as rows, for which a small first hash table is a detour.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 # Further settings for sessions that this library starts itself.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlens.operators.groups import top_row
+from offerlens.operators.tables import union_by_name
 from offerlens.sources import folders
 from offerlens.sources.tables import no_rows
 
@@ -75,7 +76,7 @@ class UpsertTable:
             stored = self._versions.append(batch_id, changes)
         else:
             unchanged = self.read(before=batch_id).join(changes, self.keys, "left_anti")
-            whole = unchanged.withColumn("is_removed", F.lit(False)).unionByName(changes.select(*self._versions.columns))
+            whole = union_by_name(unchanged.withColumn("is_removed", F.lit(False)), changes)
             stored = self._versions.append(batch_id, whole)
             folders.mark(self.spark, f"{self._full_copies}/{batch_id}")
         return stored.where(~F.col("is_removed")).drop("is_removed")
