@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.markup import field_texts, located_texts
 from offerlens.functions.text import without_spaces
+from offerlens.operators.joins import lookup
 from offerlens.operators.pages import LAYOUTS, Layouts
 from offerlens.operators.responses import is_good_fetch
-from offerlens.scratch import checkpoint
+from offerlens.scratch import scratch_table
 
 FIELDS = {"product": "product_source", "seller": "seller_source", "price_raw": "price_source"}
 LAYOUT = "layout"
@@ -34,7 +35,7 @@ def read_pages(responses: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
         field_texts(F.col("channel"), body, layouts).alias("found"),
         located_texts(body).alias("texts"),
     )
-    return checkpoint(pages.distinct())
+    return scratch_table(pages.distinct())
 
 
 def learn_locations(pages: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def learn_locations(pages: DataFrame) -> DataFrame:
     looks = known.select("channel", "field", _look(F.col("parsed")).alias("look")).distinct()
     texts = pages.select("channel", "found", F.inline("texts"))
     in_gaps = texts.select("channel", "location", "text", _per_field()).where(F.col("parsed").isNull())
-    fillers = in_gaps.withColumn("look", _look(F.col("text"))).join(looks, ["channel", "field", "look"], "left_semi")
+    fillers = lookup(in_gaps.withColumn("look", _look(F.col("text"))), looks, looks.columns, "left_semi")
     return (
         fillers.groupBy("channel", "location", "field")
         .agg(F.count("*").alias("n_pages"))
@@ -58,7 +59,7 @@ def recover_fields(pages: DataFrame, locations: DataFrame) -> DataFrame:
 
     A learned location goes first, because on a page that has it the old layout can only find a decoy.
     """
-    candidates = pages.select("response_id", "channel", F.inline("texts")).join(locations, ["channel", "location"])
+    candidates = lookup(pages.select("response_id", "channel", F.inline("texts")), locations, ["channel", "location"])
     choice = F.struct("share", "location", "text")
     best = candidates.groupBy("response_id").agg(
         *(F.max(F.when(F.col("field") == field, choice)).alias(f"best_{field}") for field in FIELDS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerlens.defaults import OUR_SELLER
 from offerlens.models.training import clipped
 from offerlens.operators.offers import PRODUCT_DAY, at_least_a_cent, is_ours, latest_date, over_days
-from offerlens.scratch import checkpoint
+from offerlens.scratch import scratch_table
 
 # Moves beyond this, on the log scale, are taken for misread prices.
 _LARGEST_MOVE = 0.5
@@ -52,7 +52,7 @@ def forecast_lows(offers: DataFrame, backtest_days: int, our_seller: str = OUR_S
         "last_week": F.col("week_ago") - base,
         "weekly_move": F.col("week_ago") - F.col("week_and_day_ago"),
     }
-    rows = checkpoint(
+    rows = scratch_table(
         past.where(F.col("last_low").isNotNull())
         .withColumn("base", _median(F.array_compact("recent")))
         .select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from offerlens.defaults import OUR_SELLER
 from offerlens.models.training import clipped, with_probability
 from offerlens.operators.offers import ONE_CENT, PRODUCT_DAY, is_ours, latest_date, over_days, product_daily_mean
-from offerlens.scratch import checkpoint
+from offerlens.scratch import scratch_table
 
 _PENALTY = 1e-3
 _MEMORY_DAYS = 14
@@ -48,7 +48,7 @@ def lead_loss_risk(offers: DataFrame, backtest_days: int, our_seller: str = OUR_
 
     features = _features()
     backtest_start = F.date_sub(latest_date(offers), backtest_days - 1)
-    rows = checkpoint(
+    rows = scratch_table(
         leads.select(
             *PRODUCT_DAY,
             "lost",

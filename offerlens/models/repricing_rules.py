@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
 from offerlens.operators.groups import top_row
+from offerlens.operators.joins import lookup
 from offerlens.operators.offers import (
     LISTING,
     PRODUCT_DAY,
@@ -77,12 +78,12 @@ def _following(periods: DataFrame, max_lag: int) -> DataFrame:
     moves = periods.where((cents / prev_cents).between(1 / _LARGEST_MOVE, _LARGEST_MOVE))
     moves = moves.select(*PRODUCT_DAY, "seller", "cents", (cents - prev_cents).alias("step"))
     origins = (
-        moves.join(moves.groupBy("seller").count(), "seller")
+        lookup(moves, moves.groupBy("seller").count(), ["seller"])
         .groupBy(*PRODUCT_DAY, "step")
         .agg(F.min(F.struct("offer_date", -F.col("count"), "seller", "cents")).alias("origin"))
         .withColumn("origin", F.min("origin").over(over_days("product", "step").rangeBetween(-max_lag, -1)))
     )
-    echoes = moves.join(origins, [*PRODUCT_DAY, "step"]).select(
+    echoes = lookup(moves, origins, [*PRODUCT_DAY, "step"]).select(
         "seller",
         F.col("origin.seller").alias("leader"),
         F.datediff("offer_date", "origin.offer_date").cast("long").alias("lag_days"),
@@ -93,7 +94,7 @@ def _following(periods: DataFrame, max_lag: int) -> DataFrame:
     days = periods.select(*LISTING, _each_day().alias("day"), "cents")
     leader_day = F.date_sub("day", F.col("lag_days").cast("int"))
     return (
-        days.join(habits.where(F.col("support") >= _MIN_SUPPORT), "seller")
+        lookup(days, habits.where(F.col("support") >= _MIN_SUPPORT), ["seller"])
         .withColumn("leader_day", leader_day)
         .join(days.toDF("product", "leader", "leader_day", "leader_cents"), ["product", "leader", "leader_day"])
         .groupBy("seller", "leader", "lag_days", (F.col("offset") / 100).alias("price_offset"), "support")

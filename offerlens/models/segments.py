@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
+from offerlens.operators.joins import lookup
 from offerlens.operators.offers import LISTING, PRODUCT_DAY, is_ours, over_dates, product_daily_mean
 from offerlens.scratch import checkpoint
 
@@ -18,7 +19,7 @@ def rival_profiles(offers: DataFrame, min_steps: int, our_seller: str = OUR_SELL
     prices = product_daily_mean(offers)
     lowest = prices.groupBy(*PRODUCT_DAY).agg(F.min("price").alias("lowest"))
     price, prev_price = F.col("price"), F.col("prev_price")
-    steps = prices.join(lowest, PRODUCT_DAY).withColumn("prev_price", F.lag(price).over(over_dates(*LISTING)))
+    steps = lookup(prices, lowest, PRODUCT_DAY).withColumn("prev_price", F.lag(price).over(over_dates(*LISTING)))
     profiles = steps.groupBy("seller").agg(
         F.count_if(prev_price.isNotNull() & ~is_ours(our_seller)).alias("n_rival_steps"),
         F.count_if(prev_price.isNull()).alias("n_products"),

@@ -10,7 +10,8 @@ from offerlens.functions.text import tokens
 from offerlens.models.training import TRAIN, usage
 from offerlens.operators.catalog import catalog_names
 from offerlens.operators.groups import top_row
-from offerlens.scratch import checkpoint
+from offerlens.operators.joins import lookup
+from offerlens.scratch import scratch_table
 
 # Each word counts as seen this many more times, spread over the categories by their size.
 _SMOOTHING = 1.0
@@ -24,7 +25,7 @@ def categorise_titles(offers: DataFrame, catalog: DataFrame) -> DataFrame:
     A title without any known word gets the largest category.
     """
     offered = offers.where(F.col("product").isNotNull()).select("product").distinct()
-    titles = checkpoint(
+    titles = scratch_table(
         offered.join(catalog_names(catalog), "product", "full").select(
             F.col("product").alias("title"),
             usage(F.col("category"), F.col("catalog_id")).alias("usage"),
@@ -36,7 +37,7 @@ def categorise_titles(offers: DataFrame, catalog: DataFrame) -> DataFrame:
     priors = training.groupBy("category").agg((F.count("*") / max(training.count(), 1)).alias("prior"))
     counts = training.select("category", F.explode("words").alias("word")).groupBy("word", "category").count()
     lift = F.log1p(F.col("count") / (_SMOOTHING * F.col("prior")))
-    weights = counts.join(priors, "category").withColumn("weight", F.rint(lift * _SCALE))
+    weights = lookup(counts, priors, ["category"]).withColumn("weight", F.rint(lift * _SCALE))
 
     evidence = titles.select("title", F.explode("words").alias("word")).join(weights, "word")
     scores = evidence.groupBy("title", "category", "prior").agg((F.sum("weight") / _SCALE).alias("lift"))

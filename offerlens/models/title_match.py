@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.text import tokens
 from offerlens.models.training import TRAIN, usage, with_probability
 from offerlens.operators.tables import compute_once
+from offerlens.scratch import scratch_table
 
 _PENALTY = 0.01
 _WORD_SLOTS = 1 << 10
@@ -18,7 +19,8 @@ def score_pairs(labels: DataFrame) -> DataFrame:
     Sister models differ in little but their model code, and an accessory repeats the whole name. So besides the
     overlap of words, the model sees whether the codes agree and which words only the title has.
     """
-    pairs = _with_features(labels).withColumn("usage", usage(F.col("is_match"), F.col("label_id")))
+    role = usage(F.col("is_match"), F.col("label_id")).alias("usage")
+    pairs = scratch_table(_with_features(labels).select(*labels.columns, role, "features"))
     training = pairs.where(F.col("usage") == TRAIN).select("features", F.col("is_match").cast("double").alias("label"))
     return with_probability(pairs, training, "score", _PENALTY).select(*labels.columns, "usage", "score")
 

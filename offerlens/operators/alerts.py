@@ -10,7 +10,7 @@ from offerlens.operators.groups import crowded_groups, rank_within, top_rows
 from offerlens.operators.offers import PRODUCT_DAY
 from offerlens.operators.ordering import number_rows
 from offerlens.operators.ranking import last_two_ranks, latest_day_prices, rank_changed
-from offerlens.scratch import checkpoint
+from offerlens.scratch import scratch_table
 
 # The wording of an alert: subject, first line, one line per change, last line.
 SUBJECT = "Rank Change Alert"
@@ -49,7 +49,7 @@ def watched_rank_changes(offers: DataFrame, watched: DataFrame) -> DataFrame:
     prices = latest_day_prices(offers, offers.join(watched, "seller", "left_semi"))
     ranks = rank_within(prices, PRODUCT_DAY, "price", crowded_groups(prices, PRODUCT_DAY))
     ranks = ranks.join(watched, "seller", "left_semi")
-    return checkpoint(last_two_ranks(ranks, ["seller", "product"], "rank").where(rank_changed()))
+    return scratch_table(last_two_ranks(ranks, ["seller", "product"], "rank").where(rank_changed()))
 
 
 def alert_messages(changes: DataFrame, subscribed: DataFrame, max_lines: int = MAX_LINES) -> DataFrame:
@@ -81,7 +81,7 @@ def alert_messages(changes: DataFrame, subscribed: DataFrame, max_lines: int = M
 
 def category_digests(changes: DataFrame, catalog: DataFrame, shown: int) -> DataFrame:
     """Per category, the number of rank changes and an alert text with the ``shown`` largest of them."""
-    categorised = checkpoint(with_category(changes, catalog))
+    categorised = scratch_table(with_category(changes, catalog))
     size = F.abs(F.col("curr_rank") - F.col("prev_rank"))
     largest = top_rows(categorised, ["category"], [size.desc(), "product"], shown)
     digests = largest.groupBy("category").agg(F.count("*").alias("n_shown"), alert_digest("place").alias("body"))

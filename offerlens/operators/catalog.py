@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.operators.joins import lookup
+
 COMPLETE = "ok"
 UNKNOWN_CATEGORY = "unknown"
 
@@ -30,7 +32,7 @@ def check_catalog(catalog: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_same_name"), (F.min("our_price") != F.max("our_price")).alias("price_conflict"))
         .withColumn("verdict", F.lit(COMPLETE))
     )
-    return catalog.withColumn("verdict", catalog_verdict()).join(names, ["product", "verdict"], "left")
+    return lookup(catalog.withColumn("verdict", catalog_verdict()), names, ["product", "verdict"], "left")
 
 
 def catalog_names(catalog: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from offerlens.defaults import SITE
 from offerlens.functions.dates import utc_date
+from offerlens.operators.joins import lookup
 from offerlens.operators.ordering import number_rows
 from offerlens.operators.pages import PAGE, page_outcome
 from offerlens.operators.responses import is_good_fetch, response_scan
@@ -40,11 +41,9 @@ def refetch_queue(watch_urls: DataFrame, responses: DataFrame, run_date: date) -
         .join(last_good, PAGE, "left")
         .where(never_good | (utc_date(F.col("last_good_at")) < run_date))
     )
+    failed = responses.where(~is_good_fetch()).select(*PAGE, "response_id", "fetched_at").distinct()
     failures = (
-        responses.where(~is_good_fetch())
-        .select(*PAGE, "response_id", "fetched_at")
-        .distinct()
-        .join(last_good, PAGE, "left")
+        lookup(failed, last_good, PAGE, "left")
         .where(never_good | (F.col("fetched_at") > F.col("last_good_at")))
         .groupBy(*PAGE)
         .agg(F.count("*").alias("n_failures"))

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.operators.joins import lookup
 from offerlens.scratch import scratch_table
 
 # The solver combines this many steps at a time; more would be too close to linearly dependent.
@@ -75,7 +76,7 @@ def solve_fixed_point(constants: DataFrame, links: DataFrame, tolerance: float)
 def _pass_on(amounts: DataFrame, links: DataFrame) -> DataFrame:
     given = links.where(F.col("gives") != 0).join(amounts, "node")
     hubs = given.groupBy("hub").agg(F.sum(F.col("gives") * F.col("amount")).alias("amount"))
-    taken = links.where(F.col("takes") != 0).join(hubs, "hub")
+    taken = lookup(links.where(F.col("takes") != 0), hubs, ["hub"])
     return taken.groupBy("node").agg(F.sum(F.col("takes") * F.col("amount")).alias("amount"))
 
 

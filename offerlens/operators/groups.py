@@ -11,8 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlens.operators.joins import lookup
 from offerlens.operators.ordering import SLICE
-from offerlens.scratch import checkpoint
+from offerlens.scratch import scratch_table
 
 # The session setting for the number of rows up to which a group is always left to one task.
 GROUP_ROWS_SETTING = "spark.offerlens.groupRows"
@@ -54,7 +55,7 @@ def rank_within(rows: DataFrame, keys: Sequence[str], value: str, crowded: Colum
         )
 
     def in_ranges(part: DataFrame) -> DataFrame:
-        return part.join(_count_up_in_ranges(_levels(part, keys, value), keys, value), [*keys, value])
+        return lookup(part, _count_up_in_ranges(_levels(part, keys, value), keys, value), [*keys, value])
 
     placed = _by_crowding(rows, crowded, in_one_window, in_ranges)
     return placed.withColumn("rank", F.col("n_below") + 1).drop("n_below")
@@ -119,7 +120,7 @@ def _count_up(levels: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def _count_up_in_ranges(levels: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    sliced = checkpoint(levels.repartitionByRange(*keys, value).withColumn(SLICE, F.spark_partition_id()))
+    sliced = scratch_table(levels.repartitionByRange(*keys, value).withColumn(SLICE, F.spark_partition_id()))
     slices = sliced.groupBy(*keys, SLICE).agg(F.sum("n_equal").alias("n_equal"))
     shifts = _count_up(slices, keys, SLICE).select(*keys, SLICE, F.col("n_below").alias("shift"), "n_total")
     shifted = _count_up(sliced, [*keys, SLICE], value).drop("n_total").join(shifts, [*keys, SLICE])

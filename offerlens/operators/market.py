@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
 from offerlens.functions.money import add_totals, mean_of, mean_to_cents, price_total
+from offerlens.operators.joins import lookup
 from offerlens.operators.offers import PRODUCT_DAY, is_ours, named, our_day_prices
 from offerlens.operators.ranking import rank_behind
-from offerlens.scratch import checkpoint
+from offerlens.scratch import scratch_table
 
 PER_DATE = ("offer_date",)
 
@@ -66,7 +67,7 @@ def market_series(totals: DataFrame, our_seller: str = OUR_SELLER) -> DataFrame:
 
     All products are pooled. The market's figures are null on a date that has only our offers.
     """
-    totals = checkpoint(totals)
+    totals = scratch_table(totals)
     ours = totals.where(is_ours(our_seller)).select("offer_date", mean_of(F.col("total")).alias("our_price"))
     return _position(totals, ours, PER_DATE, our_seller).drop("n_rivals")
 
@@ -103,7 +104,7 @@ def _position(totals: DataFrame, ours: DataFrame, by: Sequence[str], our_seller:
     is_rival = is_market & F.col("seller").isNotNull()
     total = F.col("total")
     return (
-        totals.join(ours, list(by))
+        lookup(totals, ours, by)
         .groupBy(*by)
         .agg(
             F.min(F.when(is_market, F.col("min_price"))).alias("min_market_price"),

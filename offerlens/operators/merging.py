@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.operators.cleaning import OFFER_COLUMNS
+from offerlens.operators.joins import lookup
 
 # An offer that is gathered again for the same slot replaces what the slot held.
 SLOT = ["channel", "product", "seller", "offer_date"]
@@ -17,5 +18,5 @@ def with_origin(offers: DataFrame, origin: str, id_column: str) -> DataFrame:
 def replace_slots(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming offers, and the stored ones of all other slots. Null names equal each other."""
     slot = F.struct(*SLOT).alias("slot")
-    kept = stored.select("*", slot).join(incoming.select(slot).distinct(), "slot", "left_anti").drop("slot")
+    kept = lookup(stored.select("*", slot), incoming.select(slot).distinct(), ["slot"], "left_anti").drop("slot")
     return kept.unionByName(incoming)

@@ -8,7 +8,7 @@ from offerlens.functions.dates import utc_date
 from offerlens.operators.offers import is_ours
 from offerlens.operators.ordering import head_tail
 from offerlens.operators.tables import union_by_name
-from offerlens.scratch import checkpoint
+from offerlens.scratch import scratch_table
 
 
 def distinct_sellers(offers: DataFrame, our_seller: str = OUR_SELLER) -> DataFrame:
@@ -42,7 +42,7 @@ def date_coverage(offers: DataFrame, our_seller: str = OUR_SELLER) -> DataFrame:
         "n_ours": F.count_if(is_ours(our_seller)),
         "n_late": F.count_if(utc_date(F.col("landed_at")) > F.col("offer_date")),
     }
-    per_date = checkpoint(offers.groupBy("offer_date").agg(*(count.alias(name) for name, count in counts.items())))
+    per_date = scratch_table(offers.groupBy("offer_date").agg(*(count.alias(name) for name, count in counts.items())))
     span = per_date.agg(F.sequence(F.min("offer_date"), F.max("offer_date")).alias("days"))
     calendar = span.select(F.posexplode("days").alias("day_index", "offer_date"))
     covered = calendar.join(per_date, "offer_date", "left").fillna(0, list(counts))

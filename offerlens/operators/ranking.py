@@ -10,6 +10,7 @@ from offerlens.functions.dates import week_start
 from offerlens.functions.money import exact_mean
 from offerlens.operators.catalog import with_category
 from offerlens.operators.groups import crowded_groups, rank_within
+from offerlens.operators.joins import lookup
 from offerlens.operators.offers import (
     LISTING,
     PRODUCT_DAY,
@@ -20,7 +21,7 @@ from offerlens.operators.offers import (
     product_daily_mean,
 )
 from offerlens.operators.runs import carry_forward, last_dates, runs_of
-from offerlens.scratch import checkpoint, scratch_table
+from offerlens.scratch import scratch_table
 
 
 def rank_behind(is_cheaper: Column) -> Column:
@@ -55,7 +56,7 @@ def rank_among(day_prices: DataFrame, ours: DataFrame) -> DataFrame:
     One seller's rank needs no sort: each day price meets ours and the cheaper ones are counted. Our own row takes
     part, so the join is an inner one, whose hot keys Spark can split.
     """
-    beside_ours = day_prices.join(ours, PRODUCT_DAY).groupBy(*PRODUCT_DAY)
+    beside_ours = lookup(day_prices, ours, PRODUCT_DAY).groupBy(*PRODUCT_DAY)
     return beside_ours.agg(
         rank_behind(F.col("price") < F.col("our_price")).alias("our_rank"), F.count("*").alias("n_sellers")
     )
@@ -134,8 +135,8 @@ def rank_change_causes(offers: DataFrame, our_seller: str = OUR_SELLER) -> DataF
     )
     is_later = F.col("is_later")
     is_cheaper = F.col("price") < F.col("our_price")
-    crossings = checkpoint(
-        prices.join(ours.where(F.col("we_moved").isNotNull()), PRODUCT_DAY)
+    crossings = scratch_table(
+        lookup(prices, ours.where(F.col("we_moved").isNotNull()), PRODUCT_DAY)
         .groupBy(*LISTING, "we_moved")
         .agg(
             (F.count_if(is_cheaper & is_later) - F.count_if(is_cheaper & ~is_later)).alias("effect"),
@@ -152,7 +153,7 @@ def rank_change_causes(offers: DataFrame, our_seller: str = OUR_SELLER) -> DataF
         .when(F.col("prev_price") == F.col("curr_price"), "we_moved")
         .otherwise("both_moved")
     )
-    return crossings.join(changed, "product", "left_semi").select(*LISTING, "effect", cause.alias("cause"))
+    return lookup(crossings, changed, ["product"], "left_semi").select(*LISTING, "effect", cause.alias("cause"))
 
 
 def carried_forward_ranks(offers: DataFrame, days: int, our_seller: str = OUR_SELLER) -> DataFrame:
@@ -161,7 +162,7 @@ def carried_forward_ranks(offers: DataFrame, days: int, our_seller: str = OUR_SE
     is_cheaper = F.col("price") < F.col("our_price")
     is_carried = F.col("age") > 0
     return (
-        known.join(our_day_prices(offers, our_seller), PRODUCT_DAY)
+        lookup(known, our_day_prices(offers, our_seller), PRODUCT_DAY)
         .groupBy(*PRODUCT_DAY)
         .agg(
             F.count_if(~is_ours(our_seller)).alias("n_rivals"),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.operators.groups import top_row
+from offerlens.operators.joins import lookup
 
 USABLE = "usable"
 HTTP_OK = 200
@@ -26,7 +27,7 @@ def latest_responses(responses: DataFrame, keys: Sequence[str], id_column: str)
 
 def response_scan(requests: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each request the columns of its answer. A request without one has the outcome 'no_response'."""
-    return requests.join(answers, list(keys), "left").fillna({"outcome": "no_response"})
+    return lookup(requests, answers, keys, "left").fillna({"outcome": "no_response"})
 
 
 def usable_responses(requests: DataFrame) -> DataFrame:

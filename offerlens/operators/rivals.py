@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offerlens.defaults import NO_NAME, OUR_SELLER
 from offerlens.functions.dates import week_start
 from offerlens.operators.groups import crowded_groups, median_of_levels, top_rows, value_levels
+from offerlens.operators.joins import crowded_keys, lookup, tiled_join
 from offerlens.operators.offers import (
     LISTING,
     PRODUCT_DAY,
@@ -17,10 +18,9 @@ from offerlens.operators.offers import (
     over_dates,
     product_daily_mean,
 )
-from offerlens.operators.pairs import crowded_keys, tiled_join
 from offerlens.operators.ranking import product_daily_rank
 from offerlens.operators.runs import carry_forward
-from offerlens.scratch import checkpoint
+from offerlens.scratch import scratch_table
 
 
 def cheapest_seller_share(offers: DataFrame) -> DataFrame:
@@ -42,11 +42,8 @@ def rival_scorecard(offers: DataFrame, our_seller: str = OUR_SELLER) -> DataFram
     week = week_start(F.col("offer_date")).alias("week_start")
     priced = at_least_a_cent(offers)
     rivals = priced.where(~is_ours(our_seller))
-    ratios = (
-        product_daily_mean(rivals)
-        .join(our_day_prices(priced, our_seller), PRODUCT_DAY)
-        .select("seller", week, (F.col("price") / F.col("our_price")).alias("ratio"))
-    )
+    compared = lookup(product_daily_mean(rivals), our_day_prices(priced, our_seller), PRODUCT_DAY)
+    ratios = compared.select("seller", week, (F.col("price") / F.col("our_price")).alias("ratio"))
     levels = value_levels(ratios, keys, "ratio", crowded_groups(rivals.select("seller", week), keys))
     ratio = F.col("ratio")
     outcomes = {"n_cheaper": ratio < 1, "n_equal": ratio == 1, "n_dearer": ratio > 1}
@@ -84,7 +81,7 @@ def price_cut_responses(offers: DataFrame, days: int, our_seller: str = OUR_SELL
     rivals = product_daily_mean(offers.where(~is_ours(our_seller))).withColumn("lower_date", F.coalesce(*lower_dates))
     lag = F.datediff("lower_date", "offer_date")
     lag_in_time = F.when(lag <= days, lag)
-    faced = carry_forward(rivals, LISTING, days).join(cuts, PRODUCT_DAY)
+    faced = lookup(carry_forward(rivals, LISTING, days), cuts, PRODUCT_DAY)
     return faced.groupBy("seller").agg(
         F.count("*").alias("n_faced"),
         F.count(lag_in_time).alias("n_followed"),
@@ -121,10 +118,10 @@ def seller_overlap(offers: DataFrame, min_shared: int) -> DataFrame:
     back its ``min_shared`` - 1 most widely offered products. A pair that qualifies still meets over the rarest
     product it shares, and the few held-back products are then looked up for the pairs that met.
     """
-    ranges = checkpoint(named(offers).select(*LISTING).distinct())
-    counted = ranges.join(ranges.groupBy("product").count(), "product")
+    ranges = scratch_table(named(offers).select(*LISTING).distinct())
+    counted = lookup(ranges, ranges.groupBy("product").count(), ["product"])
     held = top_rows(counted, ["seller"], [F.desc("count"), "product"], min_shared - 1)
-    sellers = checkpoint(
+    sellers = scratch_table(
         ranges.groupBy("seller")
         .agg(F.count("*").alias("size"))
         .join(held.groupBy("seller").agg(F.collect_list("product").alias("held")), "seller", "left")

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.text import tokens
-from offerlens.operators.pairs import crowded_keys, tiled_join
-from offerlens.scratch import checkpoint
+from offerlens.operators.joins import crowded_keys, lookup, tiled_join
+from offerlens.scratch import scratch_table
 
 # A signature takes on another token while more wordings than this are expected to share it.
 _CROWD = 32
@@ -54,9 +54,9 @@ def linking_pairs(worded: DataFrame, threshold: Fraction) -> DataFrame:
         return _verified(_candidates(shorter, longer, threshold, None), wordings, threshold).select("a", "b")
 
     hubs = shorter.join(crowded, "signature").groupBy("signature").agg(F.min("wording").alias("b"))
-    members = shorter.unionByName(longer).select("signature", F.col("wording").alias("a")).join(hubs, "signature")
-    spokes = checkpoint(_verified(members, wordings, threshold).select("a", "b"))
-    attached = checkpoint(members.join(spokes, ["a", "b"]).select("signature", F.col("a").alias("wording")).distinct())
+    members = lookup(shorter.unionByName(longer).select("signature", F.col("wording").alias("a")), hubs, ["signature"])
+    spokes = scratch_table(_verified(members, wordings, threshold).select("a", "b"))
+    attached = scratch_table(members.join(spokes, ["a", "b"]).selectExpr("signature", "a as wording").distinct())
     loose_shorter, loose_longer = (side.join(attached, attached.columns, "left_anti") for side in (shorter, longer))
     attached_shorter = shorter.join(attached, attached.columns, "left_semi")
     candidates = _candidates(loose_shorter, longer, threshold, crowded_keys(loose_shorter, "signature")).unionByName(
@@ -68,8 +68,8 @@ def linking_pairs(worded: DataFrame, threshold: Fraction) -> DataFrame:
 def _rarest_first(worded: DataFrame) -> DataFrame:
     wordings = worded.select("wording", "side", "tokens").distinct()
     uses = wordings.select("wording", "side", F.explode("tokens").alias("token"))
-    counted = uses.join(uses.groupBy("token").count(), "token").groupBy("wording", "side")
-    return checkpoint(counted.agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("tokens")))
+    counted = lookup(uses, uses.groupBy("token").count(), ["token"]).groupBy("wording", "side")
+    return scratch_table(counted.agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("tokens")))
 
 
 def _signatures(wordings: DataFrame, threshold: Fraction, across_sides: bool) -> tuple[DataFrame, DataFrame]:

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.operators.graph import solve_fixed_point
+from offerlens.operators.joins import lookup
 from offerlens.operators.offers import PRODUCT_DAY, at_least_a_cent, product_daily_mean
-from offerlens.scratch import checkpoint, scratch_table
+from offerlens.scratch import scratch_table
 
 # What may be left unexplained of a seller's equation. Scores and levels are then right to about six digits.
 _TOLERANCE = 1e-7
@@ -21,15 +22,15 @@ def pressure_scores(offers: DataFrame, damping: float) -> DataFrame:
     levels = prices.groupBy(*PRODUCT_DAY, "price").agg(_seller_set().alias("hub"))
     cheapest = F.struct(*(F.min_by(f"hub.{part}", "price").alias(part) for part in ("n_sellers", "high", "low")))
     leads = levels.groupBy(*PRODUCT_DAY).agg(F.min("price").alias("lowest"), cheapest.alias("hub"))
-    votes = checkpoint(
-        prices.join(leads, PRODUCT_DAY)
+    votes = scratch_table(
+        lookup(prices, leads, PRODUCT_DAY)
         .groupBy(F.col("seller").alias("node"), "hub")
         .agg(F.count_if(F.col("price") > F.col("lowest")).alias("n_votes"))
     )
     sellers = votes.groupBy("node").agg(F.sum("n_votes").alias("all_votes"))
     is_voter = F.col("n_votes") > 0
     links = scratch_table(
-        votes.join(sellers, "node").select(
+        lookup(votes, sellers, ["node"]).select(
             "node",
             "hub",
             F.when(is_voter, F.col("n_votes") / F.col("all_votes")).otherwise(0).alias("gives"),
@@ -51,13 +52,13 @@ def price_levels(offers: DataFrame, shrinkage: float) -> DataFrame:
     """
     prices = product_daily_mean(at_least_a_cent(offers)).withColumn("log_price", F.log("price"))
     meetings = prices.groupBy(*PRODUCT_DAY).agg(_seller_set().alias("hub"), F.avg("log_price").alias("mean_log_price"))
-    seats = checkpoint(
-        prices.join(meetings.where(F.col("hub.n_sellers") > 1), PRODUCT_DAY)
+    seats = scratch_table(
+        lookup(prices, meetings.where(F.col("hub.n_sellers") > 1), PRODUCT_DAY)
         .groupBy(F.col("seller").alias("node"), "hub")
         .agg(F.count("*").alias("n_meetings"), F.sum(F.col("log_price") - F.col("mean_log_price")).alias("distance"))
     )
     weight = (1 + shrinkage) * F.col("n_observations")
-    sellers = checkpoint(
+    sellers = scratch_table(
         seats.groupBy("node")
         .agg(F.sum("n_meetings").alias("n_observations"), F.sum("distance").alias("distance"))
         .select("node", "n_observations", (F.col("distance") / weight).alias("constant"))

@@ -12,7 +12,7 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a projected expression into each filter above it, which repeats the parsing of JSON, pages
     and prices. It does not do that with the output of a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+    return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
 
 
 def union_by_name(*tables: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from offerlens.defaults import OUR_SELLER
 from offerlens.operators.graph import connected_components
 from offerlens.operators.groups import top_row
+from offerlens.operators.joins import crowded_keys, lookup, tiled_join
 from offerlens.operators.offers import PRODUCT_DAY
 from offerlens.operators.pages import is_shop_channel
-from offerlens.operators.pairs import crowded_keys, tiled_join
 from offerlens.operators.ranking import our_product_ranks
 from offerlens.operators.similarity import linking_pairs, similar_wordings, with_wording
-from offerlens.scratch import checkpoint, scratch_table
+from offerlens.scratch import scratch_table
 
 
 def match_titles(offers: DataFrame, catalog: DataFrame, threshold: Fraction) -> DataFrame:
@@ -29,11 +29,11 @@ def match_titles(offers: DataFrame, catalog: DataFrame, threshold: Fraction) ->
         .groupBy("title")
         .agg(F.bool_or("is_name").alias("is_name"), F.bool_or(~F.col("is_name")).alias("is_title"))
     )
-    texts = checkpoint(with_wording(texts, "title", side=F.col("is_name")))
+    texts = scratch_table(with_wording(texts, "title", side=F.col("is_name")))
     first_names = texts.where("is_name").groupBy(F.col("wording").alias("b")).agg(F.min("title").alias("product"))
-    similar = similar_wordings(texts, threshold, across_sides=True).join(first_names, "b")
+    similar = lookup(similar_wordings(texts, threshold, across_sides=True), first_names, ["b"])
     best = top_row(similar, ["a"], [F.desc("similarity"), "product"]).withColumnRenamed("a", "wording")
-    matched = texts.where("is_title").join(best, "wording", "left")
+    matched = lookup(texts.where("is_title"), best, ["wording"], "left")
     return matched.select(
         "title",
         F.when(F.col("is_name"), F.col("title")).otherwise(F.col("product")).alias("product"),
@@ -71,7 +71,7 @@ def title_groups(offers: DataFrame, threshold: Fraction) -> DataFrame:
     """Group titles by chains of similar ones, and name each group after its title with the most offers."""
     titles = _worded_titles(offers)
     components = connected_components(linking_pairs(titles, threshold)).withColumnRenamed("node", "wording")
-    members = checkpoint(
+    members = scratch_table(
         titles.join(components, "wording", "left").select(
             "title", "n_offers", F.coalesce("component", "wording").alias("component")
         )
@@ -79,9 +79,9 @@ def title_groups(offers: DataFrame, threshold: Fraction) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min_by("title", F.struct(-F.col("n_offers"), "title")).alias("group_title"), F.count("*").alias("n_titles")
     )
-    return members.join(groups, "component").select("title", "group_title", "n_titles")
+    return lookup(members, groups, ["component"]).select("title", "group_title", "n_titles")
 
 
 def _worded_titles(offers: DataFrame) -> DataFrame:
     titles = offers.where(F.col("product").isNotNull()).groupBy(F.col("product").alias("title"))
-    return checkpoint(with_wording(titles.agg(F.count("*").alias("n_offers")), "title"))
+    return scratch_table(with_wording(titles.agg(F.count("*").alias("n_offers")), "title"))

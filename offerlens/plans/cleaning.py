@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offerlens.operators import cleaning
 from offerlens.operators.merging import replace_slots, with_origin
 from offerlens.operators.offers import dates_in
-from offerlens.scratch import checkpoint, output_folder
+from offerlens.scratch import output_folder, scratch_table
 from offerlens.sources.stores import HistoryStore
 from offerlens.sources.tables import read_table, replace_table
 
@@ -31,7 +31,7 @@ def merge_offer_history(spark: SparkSession, data_dir: str, out_dir: str | None
     store = HistoryStore(spark, f"{out_dir}/history").open(history)
     raw_offers = read_table(spark, data_dir, "raw_offers")
     replace_table(cleaning.invalid_offers(raw_offers), f"{out_dir}/quarantine")
-    incoming = checkpoint(with_origin(cleaning.valid_offers(raw_offers), "incoming", "raw_id").distinct())
+    incoming = scratch_table(with_origin(cleaning.valid_offers(raw_offers), "incoming", "raw_id").distinct())
     affected = store.read().where(F.col("offer_date").isin(dates_in(incoming)))
     store.replace_dates(replace_slots(affected, incoming))
     return store.read()

@@ -14,7 +14,7 @@ from offerlens.operators.responses import rejected_requests, usable_responses
 from offerlens.operators.search import answered_searches, catalog_offers
 from offerlens.operators.snapshot import number_offers, stamp_date, union_offers
 from offerlens.operators.tables import union_by_name
-from offerlens.scratch import checkpoint, output_folder
+from offerlens.scratch import output_folder, scratch_table
 from offerlens.sources.exchange import offers_csv_sink
 from offerlens.sources.stores import SnapshotArchive
 from offerlens.sources.tables import read_table, replace_table
@@ -109,7 +109,7 @@ def catch_up_missed_runs(
         run_dates = missed[first : first + dates_per_step]
         is_due = on_utc_dates(F.col("fetched_at"), run_dates)
         requests = _answered_requests(spark, data_dir, pages.where(is_due), searches.where(is_due), site, ["run_date"])
-        offers = union_offers(checkpoint(requests), our_seller)
+        offers = union_offers(scratch_table(requests), our_seller)
         archive.store(number_offers(offers, within=["run_date"]), run_dates)
     return archive.read()
 
@@ -135,6 +135,6 @@ def _answered_requests(
 
 def _store_rejected(requests: DataFrame, out_dir: str) -> DataFrame:
     """Write the rejected requests and return all of them, with no response read twice."""
-    requests = checkpoint(requests)
+    requests = scratch_table(requests)
     replace_table(rejected_requests(requests), f"{out_dir}/rejected_requests")
     return requests

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlens.sources.folders import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,18 +34,20 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or new_folder(spark, "output")
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them, partition by partition, for a plan that reads them several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table.
+    """Compute ``rows`` once and keep them as a Parquet table, which is removed when the application ends.
 
-    Readers then load only the columns they need, and Spark plans with the true size instead of an inherited
-    estimate, which would grow without limit in a loop of joins.
+    Readers load only the columns they need, and Spark plans with the true size instead of an inherited estimate.
     """
-    path = new_folder(rows.sparkSession, "table")
+    spark = rows.sparkSession
+    path = new_folder(spark, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    file_system, own_table = locate(spark, path)
+    file_system.deleteOnExit(own_table)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``scratch_table``, for rows whose partitions and order must stay as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

@@ -4,35 +4,48 @@ from pyspark.sql import SparkSession
 
 # What the jobs count on. These change how a plan runs, never what it returns.
 JOB_SETTINGS = {
-    # Offers and pages compress tenfold and more. So even a short stretch of a file is worth its own task, and a
-    # file's size is trusted for a broadcast only if it is tiny. Otherwise the size measured at run time decides.
+    # Offers and pages compress tenfold and more, a hot key's rows most of all. So a few bytes are worth a task,
+    # and a file's size is trusted for a broadcast only if it is tiny. Otherwise the size at run time decides.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
-    # Skip sorting the large side of a join whose other side is measured to be small in every partition.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Split the hot keys of a join even where the aggregation after it then needs a shuffle of its own.
+    # Split a join's partition from twice the usual size on, even where the next step then needs its own shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skip sorting the large side of a join whose other side is measured to be small in every partition.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # Most aggregations here have nearly as many groups as rows, for which a small first hash table is a detour.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Unlike the default type, this one has statistics by which a reader can skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keep streaming state on disk instead of the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Further settings for sessions that this library starts itself.
+# Settings that can only be made when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Beyond 2,000 partitions, Spark would otherwise report mean block sizes and so overlook a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply those of ``JOB_SETTINGS`` that the owner of the session has not set."""
-    for key, value in JOB_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    missing = {key: value for key, value in JOB_SETTINGS.items() if spark.conf.get(key, None) is None}
+    if "spark.sql.autoBroadcastJoinThreshold" not in missing:
+        # An owner's limit on broadcasts holds at run time too.
+        missing.pop("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    for key, value in missing.items():
+        spark.conf.set(key, value)
     return spark
 
 

@@ -32,7 +32,7 @@ class HistoryStore:
     def open(self, first_offers: DataFrame) -> "HistoryStore":
         """Fill a new store with ``first_offers``. In an existing one, finish an update that was cut short."""
         if not folders.exists(self.spark, self._filled):
-            replace_partitions(first_offers, self.table, "offer_date")
+            replace_partitions(first_offers, self.table, "offer_date", "origin_id")
             folders.mark(self.spark, self._filled)
         entry = self._next_entry()
         if folders.is_committed(self.spark, f"{self._journal}/{entry}"):
@@ -53,7 +53,8 @@ class HistoryStore:
         return len(folders.child_names(self.spark, self._applied))
 
     def _apply(self, entry: int) -> None:
-        replace_partitions(_read(self.spark, f"{self._journal}/{entry}", self.SCHEMA), self.table, "offer_date")
+        offers = _read(self.spark, f"{self._journal}/{entry}", self.SCHEMA)
+        replace_partitions(offers, self.table, "offer_date", "origin_id")
         folders.mark(self.spark, f"{self._applied}/{entry}")
 
 
@@ -73,7 +74,7 @@ class SnapshotArchive:
 
     def store(self, snapshots: DataFrame, run_dates: Iterable[date]) -> None:
         """Write the snapshots of these dates over anything half-written, and mark the dates as complete."""
-        replace_partitions(snapshots, self.table, "run_date")
+        replace_partitions(snapshots, self.table, "run_date", "row_id")
         for run_date in run_dates:
             folders.mark(self.spark, f"{self._complete}/{run_date.isoformat()}")
 

@@ -58,13 +58,13 @@ def replace_table(rows: DataFrame, path: str, catalog_name: str | None = None) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, column: str, id_column: str) -> None:
     """Replace the partitions of a table that ``rows`` has values for, and leave all others as they are.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    Cutting the rows into ranges gives a small partition one file and spreads a large one over many tasks.
     """
-    writer = rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
+    writer = rows.repartitionByRange(column, id_column).write.option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").partitionBy(column).parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

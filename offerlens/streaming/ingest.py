@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.dates import utc_date
 from offerlens.operators.cleaning import check_offers
+from offerlens.operators.joins import lookup
 from offerlens.operators.pages import PAGE, page_offers
-from offerlens.scratch import checkpoint
+from offerlens.scratch import scratch_table
 from offerlens.sources.tables import SCHEMAS
 from offerlens.streaming.job import StreamJob, first_deliveries
 from offerlens.streaming.tables import AppendTable
@@ -27,7 +28,7 @@ class OfferIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.offers.read(batch_id).unionByName(self.quarantine.read(batch_id), allowMissingColumns=True)
-        checked = checkpoint(check_offers(first_deliveries(batch, stored, ["raw_id"], "landed_at")))
+        checked = scratch_table(check_offers(first_deliveries(batch, stored, ["raw_id"], "landed_at")))
         self.quarantine.append(batch_id, checked.where(F.col("reason").isNotNull()))
         self.offers.append(batch_id, checked.where(F.col("reason").isNull()))
 
@@ -49,11 +50,11 @@ class PageOffers(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Pages are read where they landed, so that no body is ever shuffled.
-        read = checkpoint(page_offers(batch))
+        read = scratch_table(page_offers(batch))
         stored = self.offers.read(batch_id).unionByName(self.rejected.read(batch_id), allowMissingColumns=True)
-        fetches = first_deliveries(read, stored, ["response_id"], "fetched_at").join(self.listed, PAGE, "left")
+        fetches = lookup(first_deliveries(read, stored, ["response_id"], "fetched_at"), self.listed, PAGE, "left")
         reason = F.when(F.col("fetch_error").isNotNull(), "fetch_error").when(F.col("is_listed").isNull(), "unlisted")
-        judged = checkpoint(fetches.withColumns({"reason": reason, "offer_date": utc_date(F.col("fetched_at"))}))
+        judged = scratch_table(fetches.withColumns({"reason": reason, "offer_date": utc_date(F.col("fetched_at"))}))
         self.rejected.append(batch_id, judged.where(F.col("reason").isNotNull()))
         self.offers.append(batch_id, judged.where(F.col("reason").isNull()))
 

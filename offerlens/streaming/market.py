@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
 from offerlens.functions.money import TOTAL_TYPE
+from offerlens.operators.joins import lookup
 from offerlens.operators.market import add_seller_totals, market_series, seller_totals
 from offerlens.operators.offers import LISTING, PRODUCT_DAY, dates_in, named, split_sellers
 from offerlens.streaming.job import StreamJob
@@ -103,7 +104,7 @@ class Undercuts(StreamJob):
         undercuts = price < F.col("our_price")
         undercut_before = ~is_new & (price < F.col("our_price_before"))
         is_affected = is_new | ~F.col("our_price").eqNullSafe(F.col("our_price_before"))
-        judged = rivals.join(lows, PRODUCT_DAY).where(is_affected & (undercuts | undercut_before))
+        judged = lookup(rivals, lows, PRODUCT_DAY).where(is_affected & (undercuts | undercut_before))
         self.undercuts.upsert(batch_id, judged, is_removed=~undercuts)
 
     def result(self) -> DataFrame:

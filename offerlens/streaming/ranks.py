@@ -9,7 +9,7 @@ from offerlens.operators.alerts import SUBJECT, change_line
 from offerlens.operators.groups import top_rows
 from offerlens.operators.offers import PRODUCT_DAY, dates_in, is_ours, named
 from offerlens.operators.ranking import last_two_ranks, rank_among, rank_changed
-from offerlens.scratch import checkpoint
+from offerlens.scratch import scratch_table
 from offerlens.streaming.job import StreamJob
 from offerlens.streaming.tables import AppendTable, UpsertTable
 
@@ -35,8 +35,8 @@ class RankChangeMonitor(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         by_listing = named(batch).groupBy(*PRODUCT_DAY, "seller")
         arrived = self.totals.append(batch_id, by_listing.agg(price_total(F.col("price")).alias("total")))
-        known = self.ranks.read(before=batch_id)
-        last_two = checkpoint(self._last_two_dates(arrived, known))
+        known = self.ranks.read(before=batch_id, like=arrived)
+        last_two = scratch_table(self._last_two_dates(arrived, known))
         is_stale = F.col("our_rank").isNull()
         fresh = self._rank(last_two.where(is_stale), batch_id)
         current = self.ranks.upsert(batch_id, last_two_ranks(fresh.unionByName(last_two.where(~is_stale))))
@@ -48,7 +48,7 @@ class RankChangeMonitor(StreamJob):
 
     def _last_two_dates(self, arrived: DataFrame, known: DataFrame) -> DataFrame:
         """Our last two dates for the products in the batch. ``our_rank`` is null where the batch may have moved it."""
-        known_ranks = known.join(arrived, "product", "left_semi").select(
+        known_ranks = known.select(
             "product", F.stack(F.lit(2), "prev_date", "prev_rank", "curr_date", "curr_rank").alias("offer_date", "rank")
         )
         days = (

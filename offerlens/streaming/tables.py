@@ -96,7 +96,8 @@ class UpsertTable:
         if where is not None:
             versions = versions.where(where)
         if like is not None:
-            versions = versions.join(like, [key for key in self.keys if key in like.columns], "left_semi")
+            shared_keys = [key for key in self.keys if key in like.columns]
+            versions = versions.join(like.select(*shared_keys).distinct(), shared_keys, "left_semi")
         newest = top_row(versions, self.keys, [F.desc("batch_id")])
         return newest.where(~F.col("is_removed")).select(*self._versions.columns).drop("is_removed")
 

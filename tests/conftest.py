@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from offerlens.session import build_session
+from tests.awkward import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +37,18 @@ def large_sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A folder with small tables that are full of ties, repeats, nulls and odd text."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """A folder in which every table is empty."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

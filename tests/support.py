@@ -1,5 +1,6 @@
 """Building small input tables and comparing results."""
 
+import csv
 import math
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -55,6 +56,27 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def frame(spark, name: str, rows):
+    """The tuples as a DataFrame with the declared schema of this name."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def read_csv(folder: Path) -> tuple[set[tuple], list[tuple]]:
+    """The headers and the rows of the CSV files in a folder, as another tool would read them."""
+    headers, rows = set(), []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            header, *records = map(tuple, csv.reader(file))
+        headers.add(header)
+        rows += records
+    return headers, rows
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """The Parquet files under a folder with their times of change, to tell whether anything was rewritten."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
 def load(data_dir: str, name: str) -> list[dict]:
     """The rows of an input table."""
     return pq.read_table(table_path(data_dir, name)).to_pylist()
