@@ -46,12 +46,14 @@ class Selector(NamedTuple):
     id: str | None = None
     classes: tuple[str, ...] = ()
 
+    @property
+    def marker(self) -> str:
+        """Text that every such element has among its attributes, for a quick first test."""
+        return self.id or (self.classes[0] if self.classes else "")
+
     def matches(self, element: OpenElement) -> bool:
         tag, attribute_text = element
-        if tag != self.tag:
-            return False
-        marker = self.id or (self.classes[0] if self.classes else "")
-        if marker not in attribute_text and "&" not in attribute_text:
+        if tag != self.tag or self.marker not in attribute_text:
             return False
         element_id, classes = _id_and_classes(attribute_text)
         return self.id in (None, element_id) and classes.issuperset(self.classes)
@@ -68,9 +70,6 @@ class Field(NamedTuple):
     inside: Selector | None = None
     strip_pieces: bool = False
 
-    def starts_at(self, path: list[OpenElement]) -> bool:
-        return self.selector.matches(path[-1]) and (not self.inside or any(map(self.inside.matches, path[:-1])))
-
 
 def field_texts(layout: Column, page: Column, layouts: Mapping[str, Mapping[str, Field]]) -> Column:
     """A struct with the text of each field of the page's layout: null if the element is absent, '' if it is empty."""
@@ -86,17 +85,22 @@ def field_texts(layout: Column, page: Column, layouts: Mapping[str, Mapping[str,
 
 def read_fields(page: str, fields: Mapping[str, Field]) -> dict[str, str]:
     """The text of each field that the page has."""
-    waiting = dict(fields)
-    wanted_tags = {field.selector.tag for field in fields.values()}
+    waiting = {name: field for name, field in fields.items() if field.selector.marker in page}
+    tags = {selector.tag for field in waiting.values() for selector in (field.selector, field.inside) if selector}
+    containers: dict[str, tuple[int, OpenElement]] = {}
     pieces: dict[str, list[str]] = {}
     reading: list[tuple[int, list[str]]] = []
     for path, opened, text in _walk(page):
         while reading and reading[-1][0] > len(path):
             reading.pop()
-        if opened in wanted_tags:
-            for name in [name for name, field in waiting.items() if field.starts_at(path)]:
-                del waiting[name]
-                reading.append((len(path), pieces.setdefault(name, [])))
+        if opened in tags:
+            for name, (selector, inside, _) in list(waiting.items()):
+                if inside and not _is_open(containers.get(name), path):
+                    if inside.matches(path[-1]):
+                        containers[name] = len(path), path[-1]
+                elif selector.matches(path[-1]):
+                    del waiting[name]
+                    reading.append((len(path), pieces.setdefault(name, [])))
         for _, collected in reading:
             collected.append(text)
         if not waiting and not reading:
@@ -168,9 +172,14 @@ def _walk(page: str) -> Iterator[tuple[list[OpenElement], str | None, str]]:
         yield path, None, text
 
 
+def _is_open(placed: tuple[int, OpenElement] | None, path: list[OpenElement]) -> bool:
+    """Whether the very element that was opened at this depth is still on the path."""
+    return placed is not None and placed[0] <= len(path) and path[placed[0] - 1] is placed[1]
+
+
 def _id_and_classes(attribute_text: str) -> tuple[str, set[str]]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-    return unescape(values.get("id", "")), set(unescape(values.get("class", "")).split())
+    return values.get("id", ""), set(values.get("class", "").split())
 
 
 def _joined(pieces: list[str], strip_pieces: bool) -> str:

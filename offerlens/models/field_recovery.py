@@ -1,9 +1,9 @@
 """Finding title, seller and price again after a shop has moved them.
 
 Pages that still parse show what each field looks like: which titles and sellers exist, and in which shapes prices
-are written. Every short element of every page is then checked against that knowledge. A location whose text
-mostly looks like a field, on pages where the layout finds none, has become that field's home. Decoys such as
-struck-through prices do not qualify, because they mostly stand on pages that parse and disagree with them.
+are written. Every short element of every page is then checked against that knowledge. A location has become a
+field's new home if its text looks like the field where the layout finds none, and it is rare on pages that parse.
+The second condition rules out decoys such as struck-through prices, which stand on both kinds of page alike.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +19,11 @@ from offerlens.scratch import scratch_table
 FIELDS = {"product": "product_source", "seller": "seller_source", "price_raw": "price_source"}
 LAYOUT = "layout"
 
-# A location must fill a gap on at least this many pages, and on this share of the pages that have it.
+# A location must fill a gap on at least this many pages, and on this share of the pages with a gap that have it.
 _MIN_PAGES = 2
 _MIN_SHARE = 0.5
+# It must also be this many times as common on pages with a gap as on the others.
+_MIN_CONTRAST = 4
 
 
 def read_pages(responses: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
@@ -40,17 +42,22 @@ def read_pages(responses: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
 
 def learn_locations(pages: DataFrame) -> DataFrame:
     """From ``read_pages``, the locations to which a ``field`` has moved, with their ``n_pages`` and ``share``."""
-    known = pages.select("channel", _per_field()).where(F.col("parsed") != "")
-    looks = known.select("channel", "field", _look(F.col("parsed")).alias("look")).distinct()
-    texts = pages.select("channel", "found", F.inline("texts"))
-    in_gaps = texts.select("channel", "location", "text", _per_field()).where(F.col("parsed").isNull())
-    fillers = lookup(in_gaps.withColumn("look", _look(F.col("text"))), looks, looks.columns, "left_semi")
+    is_gap = F.col("parsed").isNull()
+    fields = pages.select("channel", "texts", _per_field())
+    looks = fields.where(F.col("parsed") != "").select("channel", "field", _look(F.col("parsed")).alias("look"))
+    texts = fields.select("channel", "field", "parsed", F.inline("texts"))
+    in_gaps = texts.where(is_gap).withColumn("look", _look(F.col("text")))
+    fillers = lookup(in_gaps, looks.distinct(), looks.columns, "left_semi")
+
+    place = ["channel", "field", "location"]
+    here = texts.groupBy(*place).agg(F.count_if(is_gap).alias("gaps_here"), F.count("parsed").alias("parsed_here"))
+    overall = fields.groupBy(*place[:2]).agg(F.count_if(is_gap).alias("gaps"), F.count("parsed").alias("parsed"))
+    stands_out = F.col("gaps_here") / F.col("gaps") >= _MIN_CONTRAST * F.try_divide("parsed_here", "parsed")
     return (
-        fillers.groupBy("channel", "location", "field")
-        .agg(F.count("*").alias("n_pages"))
-        .join(texts.groupBy("channel", "location").count(), ["channel", "location"])
-        .select("channel", "field", "location", "n_pages", (F.col("n_pages") / F.col("count")).alias("share"))
-        .where((F.col("n_pages") >= _MIN_PAGES) & (F.col("share") >= _MIN_SHARE))
+        lookup(fillers.groupBy(*place).agg(F.count("*").alias("n_pages")).join(here, place), overall, place[:2])
+        .withColumn("share", F.try_divide("n_pages", "gaps_here"))
+        .where((F.col("n_pages") >= _MIN_PAGES) & (F.col("share") >= _MIN_SHARE) & stands_out)
+        .select(*place, "n_pages", "share")
     )
 
 

@@ -22,11 +22,15 @@ _LONGEST_CHAIN = 3
 
 
 def with_wording(texts: DataFrame, text: str, side: Column | None = None) -> DataFrame:
-    """Add the text's ``tokens``, its boolean ``side``, and an id ``wording`` that is equal where both are."""
+    """Add the text's ``tokens``, its boolean ``side``, and an id ``wording`` that is equal where both are.
+
+    A text without tokens is similar to no other, and so is a wording of its own.
+    """
     sided = texts.withColumns(
         {"tokens": F.sort_array(tokens(F.col(text))), "side": F.lit(False) if side is None else side}
     )
-    return sided.withColumn("wording", F.unhex(F.md5(F.concat_ws(" ", F.col("side").cast("string"), "tokens"))))
+    words = F.when(F.size("tokens") > 0, F.array_join("tokens", " ")).otherwise(F.col(text))
+    return sided.withColumn("wording", F.unhex(F.md5(F.concat_ws(" ", F.col("side").cast("string"), words))))
 
 
 def similar_wordings(worded: DataFrame, threshold: Fraction, across_sides: bool = False) -> DataFrame:

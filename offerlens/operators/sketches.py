@@ -62,13 +62,13 @@ def dominant_names(offers: DataFrame, share: float) -> DataFrame:
             F.count("*").alias("n_rows"),
             *(F.call_function("approx_top_k_accumulate", F.col(kind), tracked).alias(kind) for kind in kinds),
         )
+        .unpivot("n_rows", kinds, "kind", "summary")
+        .groupBy("kind")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            *(F.call_function("approx_top_k_combine", F.col(kind), tracked).alias(kind) for kind in kinds),
+            F.call_function("approx_top_k_combine", F.col("summary"), tracked).alias("summary"),
         )
     )
-    frequent = summaries.unpivot("n_rows", kinds, "kind", "summary").select(
-        "n_rows", "kind", F.inline(F.call_function("approx_top_k_estimate", F.col("summary"), listed))
-    )
+    frequent = summaries.select("*", F.inline(F.call_function("approx_top_k_estimate", F.col("summary"), listed)))
     dominant = frequent.where(F.col("item").isNotNull() & (F.col("count") >= floor * F.col("n_rows")))
     return dominant.select("kind", F.col("item").alias("name"), F.col("count").alias("n_offers"))

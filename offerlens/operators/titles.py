@@ -55,7 +55,7 @@ def cross_source_ranks(offers: DataFrame, matches: DataFrame, our_seller: str =
 def similar_titles(offers: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair of different titles whose ``similarity`` reaches the threshold, in code point order."""
     titles = _worded_titles(offers)
-    respelled = titles.where(F.size("tokens") > 0).groupBy("wording").count().where(F.col("count") > 1)
+    respelled = titles.groupBy("wording").count().where(F.col("count") > 1)
     pairs = similar_wordings(titles, threshold).unionByName(
         respelled.select(F.col("wording").alias("a"), F.col("wording").alias("b"), F.lit(1.0).alias("similarity"))
     )

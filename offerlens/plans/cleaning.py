@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.actions import together
 from offerlens.operators import cleaning
 from offerlens.operators.merging import replace_slots, with_origin
 from offerlens.operators.offers import dates_in
@@ -15,9 +16,11 @@ def clean_offers(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Type the prices and dates of raw offers. Writes the valid rows to ``offers`` and the rest to ``quarantine``."""
     out_dir = output_folder(spark, out_dir)
     raw_offers = read_table(spark, data_dir, "raw_offers")
-    replace_table(cleaning.invalid_offers(raw_offers), f"{out_dir}/quarantine")
     valid = cleaning.valid_offers(raw_offers).select("raw_id", *cleaning.OFFER_COLUMNS)
-    return replace_table(valid, f"{out_dir}/offers")
+    stored, _ = together(
+        spark, lambda: replace_table(valid, f"{out_dir}/offers"), lambda: _quarantine(raw_offers, out_dir)
+    )
+    return stored
 
 
 def merge_offer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -28,10 +31,13 @@ def merge_offer_history(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out_dir = output_folder(spark, out_dir)
     history = with_origin(read_table(spark, data_dir, "offer_history"), "history", "offer_id")
-    store = HistoryStore(spark, f"{out_dir}/history").open(history)
     raw_offers = read_table(spark, data_dir, "raw_offers")
-    replace_table(cleaning.invalid_offers(raw_offers), f"{out_dir}/quarantine")
-    incoming = scratch_table(with_origin(cleaning.valid_offers(raw_offers), "incoming", "raw_id").distinct())
+    store, incoming, _ = together(
+        spark,
+        lambda: HistoryStore(spark, f"{out_dir}/history").open(history),
+        lambda: scratch_table(with_origin(cleaning.valid_offers(raw_offers), "incoming", "raw_id").distinct()),
+        lambda: _quarantine(raw_offers, out_dir),
+    )
     affected = store.read().where(F.col("offer_date").isin(dates_in(incoming)))
     store.replace_dates(replace_slots(affected, incoming))
     return store.read()
@@ -45,3 +51,7 @@ def offer_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def locale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read shop prices in German or English notation, and show where the default cleaner misreads or loses them."""
     return cleaning.locale_prices(read_table(spark, data_dir, "raw_offers"))
+
+
+def _quarantine(raw_offers: DataFrame, out_dir: str) -> None:
+    replace_table(cleaning.invalid_offers(raw_offers), f"{out_dir}/quarantine")

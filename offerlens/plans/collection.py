@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.actions import together
 from offerlens.defaults import OUR_SELLER, RUN_DATE, SITE
 from offerlens.functions.dates import on_utc_dates, utc_date
 from offerlens.operators.offers import dates_in
@@ -35,9 +36,9 @@ def collect_search_offers(
     """
     out_dir = output_folder(spark, out_dir)
     catalog, responses = read_table(spark, data_dir, "product_catalog"), read_table(spark, data_dir, "search_responses")
-    searches = _store_rejected(answered_searches(catalog, responses, site), out_dir)
+    searches = scratch_table(answered_searches(catalog, responses, site))
     offers = stamp_date(catalog_offers(searches, our_seller), run_date)
-    offers_csv_sink(offers, f"{out_dir}/offers_csv")
+    together(spark, lambda: _export(offers, out_dir), lambda: _store_rejected(searches, out_dir))
     return offers.select(F.col("request_id").alias("catalog_id"), "product", "offer_date", "seller", "price")
 
 
@@ -78,11 +79,16 @@ def offer_snapshot(
     """
     out_dir = output_folder(spark, out_dir)
     pages, searches = read_table(spark, data_dir, "page_responses"), read_table(spark, data_dir, "search_responses")
-    requests = _store_rejected(_answered_requests(spark, data_dir, pages, searches, site), out_dir)
+    requests = scratch_table(_answered_requests(spark, data_dir, pages, searches, site))
     numbered = stamp_date(number_offers(union_offers(requests, our_seller)), run_date)
     snapshot = numbered.select("row_id", "channel", "product", "date_raw", "seller", "price_raw")
-    offers_csv_sink(snapshot, f"{out_dir}/offers_csv")
-    return replace_table(snapshot, f"{out_dir}/products", catalog_name)
+    stored, *_ = together(
+        spark,
+        lambda: replace_table(snapshot, f"{out_dir}/products", catalog_name),
+        lambda: _export(snapshot, out_dir),
+        lambda: _store_rejected(requests, out_dir),
+    )
+    return stored
 
 
 def catch_up_missed_runs(
@@ -119,7 +125,8 @@ def _collect_pages(spark: SparkSession, data_dir: str, out_dir: str, channel: st
         read_table(spark, data_dir, name).where(F.col("channel") == channel)
         for name in ("watch_urls", "page_responses")
     )
-    pages = _store_rejected(answered_pages(urls, responses), out_dir)
+    pages = scratch_table(answered_pages(urls, responses))
+    _store_rejected(pages, out_dir)
     offers = stamp_date(usable_responses(pages), run_date)
     return offers.select("request_id", "product", "offer_date", "seller", "price_raw")
 
@@ -133,8 +140,9 @@ def _answered_requests(
     )
 
 
-def _store_rejected(requests: DataFrame, out_dir: str) -> DataFrame:
-    """Write the rejected requests and return all of them, with no response read twice."""
-    requests = scratch_table(requests)
+def _export(offers: DataFrame, out_dir: str) -> None:
+    offers_csv_sink(offers, f"{out_dir}/offers_csv")
+
+
+def _store_rejected(requests: DataFrame, out_dir: str) -> None:
     replace_table(rejected_requests(requests), f"{out_dir}/rejected_requests")
-    return requests

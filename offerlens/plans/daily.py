@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.actions import together
 from offerlens.defaults import OUR_SELLER, RUN_DATE, SITE
 from offerlens.operators.alerts import alert_messages, subscriptions, watched_rank_changes
 from offerlens.operators.cleaning import OFFER_COLUMNS, valid_offers
@@ -28,17 +29,26 @@ def daily_monitor_run(
     """Gather the day's offers, save them, report on the market and alert on rank changes. Returns our changes.
 
     The day's offers are compared with the history before the run date. Writes what ``offer_snapshot`` writes, the
-    ``report`` and this date's partition of the ``outbox``. Every stage replaces its output except the last, which
-    writes once, so after a stop anywhere the run is simply started again and nobody is told twice.
+    ``report`` and this date's partition of the ``outbox``. The outbox is written once and every other output is
+    replaced, so after a stop anywhere the run is simply started again and nobody is told twice.
     """
     out_dir = output_folder(spark, out_dir)
     snapshot = offer_snapshot(spark, data_dir, out_dir, run_date=run_date, site=site, our_seller=our_seller)
     history = read_table(spark, data_dir, "offer_history").where(F.col("offer_date") < run_date)
     offers = valid_offers(snapshot).select(*OFFER_COLUMNS).unionByName(history.select(*OFFER_COLUMNS))
-    replace_table(market_report(offers, our_seller), f"{out_dir}/report")
+    settings = read_table(spark, data_dir, "alert_settings")
+    changes, _ = together(
+        spark,
+        lambda: _alert(offers, settings, our_seller, f"{out_dir}/outbox", run_date.isoformat()),
+        lambda: replace_table(market_report(offers, our_seller), f"{out_dir}/report"),
+    )
+    return changes
 
-    subscribed = subscriptions(read_table(spark, data_dir, "alert_settings"), our_seller)
-    watched = subscribed.select("seller").union(spark.range(1).select(F.lit(our_seller)))
+
+def _alert(offers: DataFrame, settings: DataFrame, our_seller: str, outbox: str, run_id: str) -> DataFrame:
+    """Write the messages of all settings, and return our own changes whether or not a setting watches us."""
+    subscribed = subscriptions(settings, our_seller)
+    watched = subscribed.select("seller").union(offers.sparkSession.range(1).select(F.lit(our_seller)))
     changes = watched_rank_changes(offers, watched)
-    alert_outbox_sink(alert_messages(changes, subscribed), f"{out_dir}/outbox", run_date.isoformat())
+    alert_outbox_sink(alert_messages(changes, subscribed), outbox, run_id)
     return changes.where(is_ours(our_seller)).drop("seller")

@@ -33,6 +33,7 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Beyond 2,000 partitions, Spark would otherwise report mean block sizes and so overlook a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
 }

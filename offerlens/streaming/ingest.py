@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.actions import together
 from offerlens.functions.dates import utc_date
 from offerlens.operators.cleaning import check_offers
 from offerlens.operators.joins import lookup
 from offerlens.operators.pages import PAGE, page_offers
+from offerlens.operators.tables import union_by_name
 from offerlens.scratch import scratch_table
 from offerlens.sources.tables import SCHEMAS
 from offerlens.streaming.job import StreamJob, first_deliveries
@@ -27,10 +29,9 @@ class OfferIngest(StreamJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{SCHEMAS['raw_offers']}, reason string")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.offers.read(batch_id).unionByName(self.quarantine.read(batch_id), allowMissingColumns=True)
-        checked = scratch_table(check_offers(first_deliveries(batch, stored, ["raw_id"], "landed_at")))
-        self.quarantine.append(batch_id, checked.where(F.col("reason").isNotNull()))
-        self.offers.append(batch_id, checked.where(F.col("reason").isNull()))
+        stored = union_by_name(self.offers.read(batch_id), self.quarantine.read(batch_id))
+        checked = check_offers(first_deliveries(batch, stored, ["raw_id"], "landed_at"))
+        _append_by_reason(checked, batch_id, self.offers, self.quarantine)
 
     def result(self) -> DataFrame:
         return self.offers.read()
@@ -51,12 +52,21 @@ class PageOffers(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Pages are read where they landed, so that no body is ever shuffled.
         read = scratch_table(page_offers(batch))
-        stored = self.offers.read(batch_id).unionByName(self.rejected.read(batch_id), allowMissingColumns=True)
+        stored = union_by_name(self.offers.read(batch_id), self.rejected.read(batch_id))
         fetches = lookup(first_deliveries(read, stored, ["response_id"], "fetched_at"), self.listed, PAGE, "left")
         reason = F.when(F.col("fetch_error").isNotNull(), "fetch_error").when(F.col("is_listed").isNull(), "unlisted")
-        judged = scratch_table(fetches.withColumns({"reason": reason, "offer_date": utc_date(F.col("fetched_at"))}))
-        self.rejected.append(batch_id, judged.where(F.col("reason").isNotNull()))
-        self.offers.append(batch_id, judged.where(F.col("reason").isNull()))
+        judged = fetches.withColumns({"reason": reason, "offer_date": utc_date(F.col("fetched_at"))})
+        _append_by_reason(judged, batch_id, self.offers, self.rejected)
 
     def result(self) -> DataFrame:
         return self.offers.read().drop("fetched_at")
+
+
+def _append_by_reason(rows: DataFrame, batch_id: int, accepted: AppendTable, set_aside: AppendTable) -> None:
+    """Store the rows without a ``reason`` in one table and those with one in the other."""
+    rows, has_reason = scratch_table(rows), F.col("reason").isNotNull()
+    together(
+        rows.sparkSession,
+        lambda: accepted.append(batch_id, rows.where(~has_reason)),
+        lambda: set_aside.append(batch_id, rows.where(has_reason)),
+    )

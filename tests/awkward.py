@@ -28,6 +28,7 @@ PRICE_TEXTS = [
     *("-€4.50", "Sold Out", "Sold Out", "Sold Out", "EUR 12,99", "12,99 €", "£7", "12d", "nan", "1e999", "", None),
 ]
 BAD_DATES = [None, "", "2026-02-30", "29.12.2025", "2025-12-29 08:00:00", " 2025-12-29", "2025-12-29\n", "Date"]
+SHOPS = ["amazon", "ebay"]
 URLS = [f"https://shop.example/{number}" for number in range(9)] + [" https://shop.example/0", 'see "note"\nbelow', ""]
 SNIPPETS = ["ab 18,00 €", "1.299,00 €", "1299,00€", "Note 1,50 ab 49,99 €", "ab 18 €", "0,00 €", "9,99", None]
 LINKS = ["https://www.vergleich.example/p", "https://www.vergleich.example/q", "https://VERGLEICH.example/", None]
@@ -39,7 +40,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     return {
         "product_catalog": _catalog(rng),
-        "watch_urls": [(3 * number, rng.choice(["amazon", "ebay"]), _or_null(rng, URLS)) for number in range(40)],
+        "watch_urls": [(3 * number, rng.choice(SHOPS), _or_null(rng, URLS)) for number in range(40)],
         "search_responses": _searches(rng),
         "page_responses": _pages(rng),
         "raw_offers": _raw_offers(rng),
@@ -117,7 +118,7 @@ def _pages(rng):
         return None if rng.random() < 0.05 else "".join(part for part in parts if rng.random() < 0.9)
 
     fetched = URLS[2:] + ["https://shop.example/unlisted"]
-    rows = [(number, rng.choice(["amazon", "ebay"]), rng.choice(fetched), *_attempt(rng, body())) for number in range(150)]
+    rows = [(number, rng.choice(SHOPS), rng.choice(fetched), *_attempt(rng, body())) for number in range(150)]
     return _with_copies(rng, rows)
 
 
@@ -134,6 +135,8 @@ def _raw_offers(rng):
         )
         for number in range(1500)
     ]
+    close_race = [(US, "100"), (US, "100.01"), ("Shop A", "85"), ("Ebay", "85.005"), ("N/A", "90"), (None, "95")]
+    rows += [(-number, "ebay", "Pot", "2026-01-01", *offer, at(1)) for number, offer in enumerate(close_race, 1)]
     return _with_copies(rng, rows)
 
 

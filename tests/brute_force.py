@@ -70,7 +70,8 @@ def listed_page_offers(channel: str, urls: list[dict], responses: list[dict]) ->
 
 def catalog_offers(catalog: list[dict], searches: list[dict]) -> list[tuple]:
     """Product, seller and price for each catalog row with a usable search."""
-    latest = {row["search_text"]: row for row in sorted(searches, key=lambda row: (row["fetched_at"], row["search_id"]))}
+    in_order = sorted(searches, key=lambda row: (row["fetched_at"], row["search_id"]))
+    latest = {row["search_text"]: row for row in in_order}
     offers = []
     for row in sorted(catalog, key=lambda row: row["catalog_id"]):
         if None in (row["product"], row["catalog_url"], row["our_price"]) or math.isnan(row["our_price"]):

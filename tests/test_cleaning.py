@@ -11,7 +11,8 @@ from tests.support import US, assert_matches_sql, assert_same_rows, at, day, fil
 
 
 def test_every_row_is_either_stored_or_set_aside_with_a_reason(spark, tmp_path):
-    written = [("2026-01-02", "€5"), ("2026-02-30", "€5"), ("2026-01-02", "Sold Out"), ("2026-01-02", "5d"), (None, None)]
+    today = "2026-01-02"
+    written = [(today, "€5"), ("2026-02-30", "€5"), (today, "Sold Out"), (today, "5d"), (None, None)]
     raw_offers = [(number, "ebay", "Fan", date, None, price, at(2)) for number, (date, price) in enumerate(written)]
     data_dir = write_tables(tmp_path / "in", raw_offers=raw_offers * 2)
 

@@ -56,7 +56,7 @@ def test_every_listed_url_gives_an_offer_or_is_rejected(spark, data_dir, tmp_pat
     offers = getattr(collection, f"collect_{channel}_offers")(spark, data_dir, str(tmp_path))
 
     expected = brute_force.listed_page_offers(channel, load(data_dir, "watch_urls"), load(data_dir, "page_responses"))
-    assert_same_rows(offers, [(request, product, day(6), seller, price) for request, product, seller, price in expected])
+    assert_same_rows(offers, [(*offer[:2], day(6), *offer[2:]) for offer in expected])
     unusable = f"FROM ({statement('request_outcomes')}) WHERE channel = '{channel}' AND outcome <> 'usable'"
     rejected = spark.read.parquet(str(tmp_path / "rejected_requests")).select("request_id", "reason")
     assert_same_rows(rejected, run_sql(data_dir, f"SELECT request_id, outcome {unusable}"))
@@ -101,8 +101,8 @@ def test_catching_up_skips_complete_dates_and_redoes_a_half_written_one(spark, a
     catalog, searches, urls, pages = (load(awkward_dir, name) for name in INPUTS)
     expected = []
     for run_date in map(day, (4, 5, 6)):
-        searched, fetched = ([row for row in rows if row["fetched_at"].date() == run_date] for rows in (searches, pages))
-        expected += [(run_date, *offer) for offer in brute_force.snapshot(catalog, searched, urls, fetched)]
+        found, fetched = ([row for row in rows if row["fetched_at"].date() == run_date] for rows in (searches, pages))
+        expected += [(run_date, *offer) for offer in brute_force.snapshot(catalog, found, urls, fetched)]
     assert_same_rows(snapshots, expected)
 
 
@@ -120,7 +120,7 @@ def test_field_coverage_counts_each_good_page_once(spark, data_dir):
     expected, rates = [], {}
     for (channel, fetch_date), count in sorted(counts.items()):
         prev_rate, rates[channel] = rates.get(channel), count["price"] / count["pages"]
-        expected.append((channel, fetch_date, count["pages"], count["title"], count["price"], rates[channel], prev_rate))
+        expected.append((channel, fetch_date, *count.values(), rates[channel], prev_rate))
     assert_same_rows(fetching.page_field_coverage(spark, data_dir), expected)
 
 

@@ -44,8 +44,9 @@ def largest_share(result) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_only_the_hot_key_is_crowded(rows):
-    assert_same_rows(rows.where(groups.crowded_groups(rows, ["key"])).select("key").distinct(), [(0,)])
+def test_only_the_bucket_of_the_hot_key_is_crowded(rows):
+    crowded = rows.where(groups.crowded_groups(rows, ["key"]))
+    assert_same_rows(crowded, rows.where("pmod(hash(key), 32768) = pmod(hash(0L), 32768)"))
     assert groups.crowded_groups(rows.where("key > 0"), ["key"]) is None
 
 
