@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 _SPACE = r"\p{IsWhite_Space}"
 _WORD = r"[\p{L}\p{Nd}]+"
 
+# Query parameters that only say where a visitor came from, and words that only give a company's legal form.
+_TRACKING_PARAMETERS = "utm_[a-z]+|ref|pos|tag|gclid|fbclid"
+_LEGAL_FORMS = "ag|co|gbr|gmbh|inc|kg|llc|ltd|ohg|ug"
+
 
 def strip(text: Column) -> Column:
     """Remove outer Unicode white space. Spark's ``trim`` would leave tabs, line breaks and no-break spaces."""
@@ -38,3 +42,20 @@ def form_encode(text: Column) -> Column:
 def recipient_lists(text: Column) -> Column:
     """Split comma-separated addresses into an array without blanks. Order and repeats stay; null gives none."""
     return F.array_remove(F.transform(F.split(F.coalesce(text, F.lit("")), ","), strip), "")
+
+
+def canonical_url(text: Column) -> Column:
+    """A web address without padding, fragment and tracking parameters, its host in lower case; null if it is none."""
+    host, path, query = (
+        F.regexp_extract(strip(text), r"(?i)\A(https?://[^/?#\s]++)([^?#\s]*+)\??+([^#\s]*+)(?:#.*)?\z", part)
+        for part in (1, 2, 3)
+    )
+    parameters = F.filter(F.split(query, "&"), lambda pair: ~pair.rlike(rf"\A(?:{_TRACKING_PARAMETERS})?(?:=|\z)"))
+    kept_query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
+    return F.nullif(F.concat_ws("?", F.concat(F.lower(host), path), kept_query), F.lit(""))
+
+
+def seller_key(name: Column) -> Column:
+    """The letters and digits of a seller's name in lower case, without a legal form at its end."""
+    words = F.array_join(F.regexp_extract_all(F.lower(F.upper(name)), F.lit(_WORD), 0), " ")
+    return without(F.regexp_replace(words, rf"(?: (?:{_LEGAL_FORMS})){{1,4}}\z", ""), " ")

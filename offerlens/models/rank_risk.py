@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
 from offerlens.models.training import clipped, with_probability
-from offerlens.operators.offers import ONE_CENT, PRODUCT_DAY, is_ours, latest_date, over_days, product_daily_mean
+from offerlens.operators.contests import standings
+from offerlens.operators.offers import ONE_CENT, PRODUCT_DAY, latest_date, over_days
 from offerlens.scratch import scratch_table
 
 _PENALTY = 1e-3
@@ -18,21 +19,9 @@ def lead_loss_risk(offers: DataFrame, backtest_days: int, our_seller: str = OUR_
 
     Features look only backwards, and the model learns only from leads whose outcome was known before those days.
     """
-    ours = is_ours(our_seller)
-    standings = (
-        product_daily_mean(offers)
-        .groupBy(*PRODUCT_DAY)
-        .agg(
-            F.min(F.when(ours, F.col("price"))).alias("our_price"),
-            F.min(F.when(~ours, F.col("price"))).alias("rival_price"),
-            F.count_if(~ours).alias("n_rivals"),
-        )
-        .where(F.col("our_price").isNotNull())
-        .withColumn("leads", F.coalesce(F.col("our_price") <= F.col("rival_price"), F.lit(True)))
-    )
     days = over_days("product")
     lately = days.rangeBetween(-_MEMORY_DAYS, 0)
-    leads = standings.withColumns(
+    looking_back = standings(offers, our_seller).withColumns(
         {
             "lost": ~F.lead("leads").over(days),
             "outcome_date": F.lead("offer_date").over(days),
@@ -44,12 +33,12 @@ def lead_loss_risk(offers: DataFrame, backtest_days: int, our_seller: str = OUR_
             "rival_low_of_weeks": F.min("rival_price").over(lately),
             "rival_price_a_week_before_tomorrow": F.min("rival_price").over(days.rangeBetween(-6, -6)),
         }
-    ).where("leads")
+    )
 
     features = _features()
     backtest_start = F.date_sub(latest_date(offers), backtest_days - 1)
     rows = scratch_table(
-        leads.select(
+        looking_back.where("leads").select(
             *PRODUCT_DAY,
             "lost",
             (F.col("offer_date") >= backtest_start).alias("is_backtest"),

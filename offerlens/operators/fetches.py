@@ -1,19 +1,24 @@
 """Accounting for the fetcher's work: what came of each request, and what is left to fetch."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.defaults import SITE
+from offerlens.defaults import OUR_SELLER, SITE
 from offerlens.functions.dates import utc_date
 from offerlens.operators.joins import lookup
+from offerlens.operators.offers import LISTING, is_ours, over_dates, product_daily_mean
 from offerlens.operators.ordering import number_rows
 from offerlens.operators.pages import PAGE, page_outcome
 from offerlens.operators.responses import is_good_fetch, response_scan
 from offerlens.operators.search import SEARCH_CHANNEL, search_requests, search_results
+from offerlens.scratch import scratch_table
 
+# A seller's rate of price changes counts as much as this many days of a listing's own.
+_PRIOR_DAYS = 14
 _ACCOUNT = ["channel", "request_id", "n_attempts", "http_status", "fetched_at", "outcome"]
 
 
@@ -53,6 +58,28 @@ def refetch_queue(watch_urls: DataFrame, responses: DataFrame, run_date: date) -
     return numbered.select(*PAGE, "last_good_at", "n_failures", "queue_no")
 
 
+def fetch_intervals(offers: DataFrame, stale_risk: float, max_days: int, our_seller: str = OUR_SELLER) -> DataFrame:
+    """For each rival listing, the days after which its price has changed with probability ``stale_risk``.
+
+    Changes are taken to come at a steady rate. A listing's own rate is pulled towards its seller's, so that a few
+    quiet days do not pass for a price that never moves.
+    """
+    prices = product_daily_mean(offers.where(~is_ours(our_seller)))
+    steps = prices.withColumn("is_change", F.col("price") != F.lag("price").over(over_dates(*LISTING)))
+    listings = scratch_table(
+        steps.groupBy(*LISTING).agg(
+            F.datediff(F.max("offer_date"), F.min("offer_date")).cast("long").alias("n_days"),
+            F.count_if("is_change").alias("n_changes"),
+        )
+    )
+    sellers = listings.groupBy("seller").agg(((F.sum("n_changes") + 1) / (F.sum("n_days") + 1)).alias("seller_rate"))
+    rate = (F.col("n_changes") + _PRIOR_DAYS * F.col("seller_rate")) / (F.col("n_days") + _PRIOR_DAYS)
+    interval = F.greatest(F.least(F.floor(-math.log(1 - stale_risk) / rate), F.lit(max_days)), F.lit(1))
+    return lookup(listings, sellers, ["seller"]).select(
+        *listings.columns, rate.alias("changes_per_day"), interval.alias("interval_days")
+    )
+
+
 def _account(requests: DataFrame, responses: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     attempts = responses.groupBy(*keys).agg(
         F.count_distinct(id_column).alias("n_attempts"),

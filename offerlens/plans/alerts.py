@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.defaults import OUR_SELLER, RUN_DATE
-from offerlens.operators import alerts
+from offerlens.operators import alerts, audits
 from offerlens.operators.cleaning import valid_offers
 from offerlens.operators.ranking import rank_changes
 from offerlens.scratch import output_folder
@@ -39,6 +39,11 @@ def category_alert_digests(
     return alerts.category_digests(changes, read_table(spark, data_dir, "product_catalog"), shown)
 
 
+def false_alarm_audit(spark: SparkSession, data_dir: str, *, days: int = 3, our_seller: str = OUR_SELLER) -> DataFrame:
+    """Tell which current rank changes come only from a misread price or a missed fetch."""
+    return audits.false_alarms(read_history(spark, data_dir), days, our_seller)
+
+
 def _alert(
     spark: SparkSession, data_dir: str, out_dir: str | None, offers: DataFrame, run_id: str, max_lines: int
 ) -> DataFrame:

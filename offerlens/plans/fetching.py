@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.defaults import LOCALE, RUN_DATE, SITE
-from offerlens.operators import fetches, pages, search
-from offerlens.sources.tables import read_table
+from offerlens.defaults import LOCALE, OUR_SELLER, RUN_DATE, SITE
+from offerlens.operators import audits, fetches, pages, search
+from offerlens.sources.tables import read_history, read_table
 
 
 def search_requests(spark: SparkSession, data_dir: str, *, site: str = SITE, locale: str = LOCALE) -> DataFrame:
@@ -50,3 +50,15 @@ def page_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def ebay_shop_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the shops behind the listings that a run files under the single seller 'Ebay'."""
     return pages.ebay_shops(read_table(spark, data_dir, "page_responses"))
+
+
+def watch_list_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the listed URLs that are no address, or lead to a page listed before and so count its offer twice."""
+    return audits.watch_list_duplicates(read_table(spark, data_dir, "watch_urls"))
+
+
+def fetch_intervals(
+    spark: SparkSession, data_dir: str, *, stale_risk: float = 0.25, max_days: int = 14, our_seller: str = OUR_SELLER
+) -> DataFrame:
+    """Advise how often each rival listing needs fetching, so that the fetch budget goes to the prices that move."""
+    return fetches.fetch_intervals(read_history(spark, data_dir), stale_risk, max_days, our_seller)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.defaults import OUR_SELLER
-from offerlens.operators import profiling, sketches
+from offerlens.operators import audits, profiling, sketches
 from offerlens.scratch import output_folder
 from offerlens.sources.tables import read_history, replace_table
 
@@ -13,6 +13,11 @@ def distinct_sellers(spark: SparkSession, data_dir: str, *, our_seller: str = OU
     return profiling.distinct_sellers(read_history(spark, data_dir), our_seller)
 
 
+def seller_aliases(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_SELLER) -> DataFrame:
+    """Find further spellings of a seller's name, each of which is ranked as a seller of its own, even against us."""
+    return audits.seller_aliases(read_history(spark, data_dir), our_seller)
+
+
 def date_coverage(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_SELLER) -> DataFrame:
     """Show day by day where a run, our own offers or timely delivery were missing."""
     return profiling.date_coverage(read_history(spark, data_dir), our_seller)

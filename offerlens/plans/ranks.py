@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
-from offerlens.operators import ranking
+from offerlens.operators import contests, ranking
 from offerlens.operators.offers import PRODUCT_DAY
 from offerlens.operators.ordering import number_rows
 from offerlens.scratch import output_folder
@@ -69,3 +69,9 @@ def category_week_rollup(spark: SparkSession, data_dir: str, *, our_seller: str
     """Sum up how often we are cheapest by category and week, with a subtotal per category and a grand total."""
     ranks = ranking.our_product_ranks(read_history(spark, data_dir), our_seller)
     return ranking.category_week_rollup(ranks, read_table(spark, data_dir, "product_catalog"))
+
+
+def lead_survival(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_SELLER) -> DataFrame:
+    """Estimate per category how long we stay cheapest once we have become so, to judge whether a cut pays."""
+    catalog = read_table(spark, data_dir, "product_catalog")
+    return contests.lead_survival(read_history(spark, data_dir), catalog, our_seller)

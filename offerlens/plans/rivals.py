@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.defaults import OUR_SELLER
-from offerlens.operators import rivals, standing
+from offerlens.operators import contests, rivals, standing
 from offerlens.sources.tables import read_history, read_table
 
 
@@ -34,6 +34,13 @@ def price_cut_responses(
     return rivals.price_cut_responses(read_history(spark, data_dir), days, our_seller)
 
 
+def price_wars(
+    spark: SparkSession, data_dir: str, *, min_cuts: int = 3, max_pause: int = 3, our_seller: str = OUR_SELLER
+) -> DataFrame:
+    """Find the stretches in which sellers drove a product's lowest price down in turn, and whether we took part."""
+    return contests.price_wars(read_history(spark, data_dir), min_cuts, max_pause, our_seller)
+
+
 def assortment_gaps(
     spark: SparkSession, data_dir: str, *, days: int = 7, min_rivals: int = 2, our_seller: str = OUR_SELLER
 ) -> DataFrame:

@@ -7,6 +7,7 @@ JOB_SETTINGS = {
     # Offers and pages compress tenfold and more, a hot key's rows most of all. So a few bytes are worth a task,
     # and a file's size is trusted for a broadcast only if it is tiny. Otherwise the size at run time decides.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",

@@ -23,8 +23,7 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Each file's header is checked, so that a part with another column order fails instead of being misread.
-_CSV_READING = _CSV | {"multiLine": True, "enforceSchema": False}
+_CSV_READING = _CSV | {"multiLine": True}
 # Values may hold line breaks, so a file is read by one task. Short files keep an export parallel.
 _CSV_WRITING = _CSV | {"emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": 1_000_000}
 
@@ -36,13 +35,10 @@ class MissingColumnError(ValueError):
 def catalog_scan(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Load the catalog from Parquet, CSV or JSON lines into the declared schema of ``product_catalog``.
 
-    A column goes by its own name or by the sheet's header. ``category`` may be absent, further columns are
-    ignored, and a price that is no number becomes null.
+    A column goes by its own name or by the sheet's header. ``catalog_id`` and ``category`` may be absent, further
+    columns are ignored, and a price that is no number becomes null.
     """
-    options = {"parquet": {}, "csv": _CSV_READING, "json": {"primitivesAsString": True}}
-    if file_format not in options:
-        raise ValueError(f"A catalog is one of {', '.join(options)}, not {file_format!r}.")
-    sheet = prepare(spark).read.options(**options[file_format]).load(path, format=file_format)
+    sheet = _with_id(_read_sheet(spark, path, file_format), "catalog_id")
     if "category" not in sheet.columns:
         sheet = sheet.withColumn("category", F.lit(None))
     columns = []
@@ -54,11 +50,10 @@ def catalog_scan(spark: SparkSession, path: str, file_format: str = "parquet") -
 
 def url_list_scan(spark: SparkSession, path: str, channel: str, header: str | None = None) -> DataFrame:
     """Read one CSV list of shop URLs as ``request_id``, ``channel`` and ``url``, finding columns by header."""
-    sheet = prepare(spark).read.options(**_CSV_READING).csv(path)
-    return sheet.select(
-        sheet[_first_present(sheet, path, ["request_id"])].cast("long").alias("request_id"),
-        F.lit(channel).alias("channel"),
-        sheet[_first_present(sheet, path, [header or URL_HEADERS[channel]])].alias("url"),
+    sheet = _read_sheet(spark, path, "csv")
+    url = _first_present(sheet, path, [header or URL_HEADERS[channel]])
+    return _with_id(sheet, "request_id").select(
+        F.col("request_id").cast("long"), F.lit(channel).alias("channel"), F.col(url).alias("url")
     )
 
 
@@ -83,6 +78,22 @@ def offers_csv_scan(spark: SparkSession, path: str) -> DataFrame:
     return prepare(spark).read.schema(schema).options(**_CSV_READING).csv(path).toDF(*OFFER_HEADERS)
 
 
+def _read_sheet(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    """A hand-kept table under its own headers. No type is guessed: CSV and JSON values stay text."""
+    options = {"parquet": {}, "csv": _CSV_READING, "json": {"primitivesAsString": True}}
+    if file_format not in options:
+        raise ValueError(f"The format must be one of {', '.join(options)}, not {file_format!r}.")
+    reader = prepare(spark).read.format(file_format).options(**options[file_format])
+    sheet = reader.load(path)
+    # Of several CSV files, one whose columns stand in another order must fail rather than be misread.
+    return reader.schema(sheet.schema).load(path, enforceSchema=len(sheet.inputFiles()) == 1)
+
+
+def _with_id(sheet: DataFrame, id_column: str) -> DataFrame:
+    """Give a sheet that has no ids some that rise with its lines."""
+    return sheet if id_column in sheet.columns else sheet.withColumn(id_column, F.monotonically_increasing_id() + 1)
+
+
 def _first_present(sheet: DataFrame, path: str, headers: Sequence[str]) -> str:
     for header in headers:
         if header in sheet.columns:

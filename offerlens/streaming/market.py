@@ -95,8 +95,8 @@ class Undercuts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.offers.append(batch_id, batch)
-        offers = self.offers.read_batches(0, batch_id + 1).where(F.col("offer_date").isin(dates_in(arrived)))
-        rivals, ours = split_sellers(offers, self.our_seller)
+        offers = self.offers.read_batches(self.offers.batch_ids(before=batch_id + 1))
+        rivals, ours = split_sellers(offers.where(F.col("offer_date").isin(dates_in(arrived))), self.our_seller)
         price, is_new = F.col("price"), F.col("batch_id") == batch_id
         lows = ours.groupBy(*PRODUCT_DAY).agg(
             F.min(price).alias("our_price"), F.min(F.when(~is_new, price)).alias("our_price_before")

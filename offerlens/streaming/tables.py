@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlens.operators.groups import top_row
-from offerlens.operators.tables import union_by_name
 from offerlens.sources import folders
 from offerlens.sources.tables import no_rows
 
@@ -35,21 +34,24 @@ class AppendTable:
         """Whether the batch is stored in full."""
         return folders.is_committed(self.spark, self._folder(batch_id))
 
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        """The batches that are stored in full, or those of them before the given one."""
+        names = folders.child_names(self.spark, self.path)
+        begun = sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        wanted = [batch_id for batch_id in begun if before is None or batch_id < before]
+        # Batches run one after the other, so only the last can be unfinished.
+        return wanted[:-1] if wanted and not self.has(wanted[-1]) else wanted
+
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all stored batches, or of those before the given one."""
-        return self.read_batches(0, before).drop("batch_id")
+        return self.read_batches(self.batch_ids(before)).drop("batch_id")
 
-    def read_batches(self, first: int, before: int | None) -> DataFrame:
-        """The rows of a range of batches, with their ``batch_id``."""
-        names = folders.child_names(self.spark, self.path)
-        stored = sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        wanted = [batch_id for batch_id in stored if batch_id >= first and (before is None or batch_id < before)]
-        # Batches run one after the other, so only the last can be unfinished.
-        if wanted and not self.has(wanted[-1]):
-            wanted.pop()
-        if not wanted:
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of these batches, with their ``batch_id``."""
+        if not batch_ids:
             return no_rows(self.spark, self._schema)
-        return self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*map(self._folder, wanted))
+        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, batch_ids))
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{_PREFIX}{batch_id}"
@@ -58,32 +60,27 @@ class AppendTable:
 class UpsertTable:
     """One current row per key.
 
-    A batch writes only the rows that it changes or removes, and readers take the newest version of each key. Every
-    ``compact_every`` batches, the whole table is written instead, and readers begin there from then on.
+    A batch writes only the rows that it changes or removes to ``changes``, and readers take the newest version of
+    each key. After every ``compact_every`` batches, the whole table is written to ``copies``, and readers begin
+    there from then on.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 20):
-        self.spark = spark
         self.keys = list(keys)
         self.compact_every = compact_every
-        self._versions = AppendTable(spark, path, f"{schema}, is_removed boolean")
-        self._full_copies = f"{path}/_full_copies"
-
-    def upsert(self, batch_id: int, rows: DataFrame, is_removed: Column | None = None) -> DataFrame:
-        """Store the rows as the new versions of their keys, and remove the keys of those with ``is_removed``."""
-        changes = rows.withColumn("is_removed", F.lit(False) if is_removed is None else is_removed)
-        if batch_id - self._last_full_copy(batch_id) < self.compact_every:
-            stored = self._versions.append(batch_id, changes)
-        else:
-            unchanged = self.read(before=batch_id).join(changes, self.keys, "left_anti")
-            whole = union_by_name(unchanged.withColumn("is_removed", F.lit(False)), changes)
-            stored = self._versions.append(batch_id, whole)
-            folders.mark(self.spark, f"{self._full_copies}/{batch_id}")
-        return stored.where(~F.col("is_removed")).drop("is_removed")
+        self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, is_removed boolean")
+        self._copies = AppendTable(spark, f"{path}/copies", schema)
+
+    def upsert(self, batch_id: int, rows: DataFrame, is_removed: Column | bool = False) -> DataFrame:
+        """Store and return the rows as the new versions of their keys. A row with ``is_removed`` ends its key."""
+        stored = self._changes.append(batch_id, rows.withColumn("is_removed", F.lit(is_removed)))
+        if (batch_id + 1) % self.compact_every == 0:
+            self._copies.append(batch_id, self.read(before=batch_id + 1))
+        return self._present(stored)
 
     def has(self, batch_id: int) -> bool:
-        """Whether the batch is stored in full."""
-        return self._versions.has(batch_id)
+        """Whether the changes of the batch are stored in full."""
+        return self._changes.has(batch_id)
 
     def read(self, before: int | None = None, where: Column | None = None, like: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current before the given batch.
@@ -92,15 +89,17 @@ class UpsertTable:
         keeps the keys that agree with one of its rows, and ``where`` must keep a version's successors if it keeps
         the version.
         """
-        versions = self._versions.read_batches(self._last_full_copy(before), before)
+        last_copy = self._copies.batch_ids(before)[-1:]
+        since = [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > max(last_copy, default=-1)]
+        versions = self._changes.read_batches(since)
+        if last_copy:
+            versions = versions.unionByName(self._copies.read_batches(last_copy).withColumn("is_removed", F.lit(False)))
         if where is not None:
             versions = versions.where(where)
         if like is not None:
             shared_keys = [key for key in self.keys if key in like.columns]
             versions = versions.join(like.select(*shared_keys).distinct(), shared_keys, "left_semi")
-        newest = top_row(versions, self.keys, [F.desc("batch_id")])
-        return newest.where(~F.col("is_removed")).select(*self._versions.columns).drop("is_removed")
+        return self._present(top_row(versions, self.keys, [F.desc("batch_id")]))
 
-    def _last_full_copy(self, before: int | None) -> int:
-        copies = map(int, folders.child_names(self.spark, self._full_copies))
-        return max((batch_id for batch_id in copies if before is None or batch_id < before), default=0)
+    def _present(self, versions: DataFrame) -> DataFrame:
+        return versions.where(~F.col("is_removed")).select(*self._copies.columns)

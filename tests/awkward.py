@@ -159,5 +159,8 @@ def _history(rng):
         )
         for offer_id, (product, number, seller) in enumerate(offers)
     ]
+    falling = zip(numbers[3:], [60, 59, 58, 57, 57, 56, 60, 59, 58, 0.05, 58, 57, 56, 55, 54])
+    for place, (number, price) in enumerate(falling):
+        rows.append((-1 - place, "amazon", "Fought over", day(number), SELLERS[place % 3], float(price), at(number)))
     rng.shuffle(rows)
     return rows

@@ -4,9 +4,10 @@ import json
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from offerlens.plans import imports
-from offerlens.sources.exchange import MissingColumnError
+from offerlens.sources.exchange import MissingColumnError, catalog_scan, url_list_scan
 from tests.support import assert_same_rows, at, read_csv, write_tables
 
 SHEET = [
@@ -50,6 +51,20 @@ def test_url_lists_come_back_as_typed(spark, tmp_path):
     assert_same_rows(imports.url_list_import(spark, str(tmp_path)), expected)
 
 
+def test_a_sheet_without_ids_is_numbered_by_its_lines(spark, tmp_path):
+    sheet = tmp_path / "sheet.csv"
+    sheet.write_text(",Product name,Idealo URL,our company Price,urls,x,x\n0,Pot,u,5,b,,\n1,Fan,v,6,a,,\n")
+    assert_same_rows(catalog_scan(spark, str(sheet), "csv"), [(1, "Pot", "u", 5.0, None), (2, "Fan", "v", 6.0, None)])
+    assert_same_rows(url_list_scan(spark, str(sheet), "amazon"), [(1, "amazon", "b"), (2, "amazon", "a")])
+
+
+def test_parts_of_a_list_must_agree_on_their_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("request_id,urls\n1,2\n")
+    (tmp_path / "b.csv").write_text("urls,request_id\n3,4\n")
+    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
+        url_list_scan(spark, str(tmp_path), "amazon").collect()
+
+
 def test_any_text_survives_an_export(spark, awkward_dir, tmp_path):
     # Deliberately garbled values, made up for the test.
     pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "a", "NA", "nan", "ü", "🔥", "﻿", "'", "\0"]

@@ -96,6 +96,19 @@ def test_tokens_are_distinct_runs_of_letters_and_digits(spark):
     check(spark, text.tokens, expected)
 
 
+def test_canonical_urls_keep_what_names_the_page(spark):
+    expected = {
+        " HTTPS://Shop.example/Item?utm_source=mail&ref=1#top\n": "https://shop.example/Item",
+        "http://shop.example?size=2&&colour=red&refill=1": "http://shop.example?colour=red&refill=1&size=2",
+    }
+    check(spark, text.canonical_url, expected | dict.fromkeys(["see https://shop.example", "https://a b", "", None]))
+
+
+def test_seller_keys_ignore_case_punctuation_and_legal_form(spark):
+    spellings = dict.fromkeys(["Groß-Markt", "GROSS MARKT GmbH & Co. KG", " großmarkt ltd."], "grossmarkt")
+    check(spark, text.seller_key, spellings | {"AG": "ag", "Co Bag": "cobag", "★": "", None: None})
+
+
 def test_rounding_to_cents_agrees_with_numpy(spark):
     values = [1.015, 0.125, 0.135, -0.125, 2.675, *np.random.default_rng(1).uniform(-50, 2000, 300).round(3).tolist()]
     check(spark, money.round_cents, {value: float(np.round(value, 2)) for value in values})

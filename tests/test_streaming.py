@@ -142,17 +142,20 @@ def test_retry_sessions(run_in_pieces, awkward_dir):
 
 def test_only_new_or_altered_changes_are_announced(spark, tmp_path):
     monitor = RankChangeMonitor(spark, str(tmp_path))
+    monitor.ranks.compact_every = 2
+    untouched_later = [("Pot", 1, US, 10), ("Pot", 2, US, 10), ("Pot", 2, "Shop A", 9)]
     batches = [
-        [("Fan", 1, US, 10), ("Fan", 2, US, 10), ("Fan", 2, "Shop A", 9)],
+        [("Fan", 1, US, 10), ("Fan", 2, US, 10), ("Fan", 2, "Shop A", 9), *untouched_later],
         [("Fan", 2, "Dear shop", 99)],
         [("Fan", 2, "Shop B", 8)],
         [("Fan", 1, "Shop A", 9), ("Fan", 1, "Shop B", 8)],
     ]
     for batch_id in (0, 0, 1, 2, 3):
         monitor.apply(frame(spark, "offer_history", history(batches[batch_id])), batch_id)
-    lines = [(f"- Fan: 1 (on {day(1)}) -> {rank} (on {day(2)})",) for rank in (2, 3)]
+    announced = [("Fan", 2), ("Pot", 2), ("Fan", 3)]
+    lines = [(f"- {product}: 1 (on {day(1)}) -> {rank} (on {day(2)})",) for product, rank in announced]
     assert_same_rows(monitor.outbox.read().select("line"), lines)
-    assert monitor.result().count() == 0
+    assert_same_rows(monitor.result(), [("Pot", day(1), 1, day(2), 2)])
 
 
 def test_an_upsert_table_reads_the_same_after_compaction(spark, tmp_path):
@@ -165,7 +168,8 @@ def test_an_upsert_table_reads_the_same_after_compaction(spark, tmp_path):
         table.upsert(batch_id, rows.where(f"id != {batch_id} or id % 2 = 0"), is_removed=F.col("id") == removed)
         expected |= dict.fromkeys(range(batch_id + batch_id % 2, batch_id + 4), batch_id)
         del expected[removed]
-    (tmp_path / "batch_id=8").mkdir()
-    (tmp_path / "batch_id=8" / "part-0.parquet").write_text("cut off on purpose")
+    (tmp_path / "changes" / "batch_id=8").mkdir()
+    (tmp_path / "changes" / "batch_id=8" / "part-0.parquet").write_text("cut off on purpose")
     assert_same_rows(table.read(), expected.items())
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch_id=6", "batch_id=7"}
+    folders = {"/".join(Path(file).parts[-3:-1]) for file in table.read().inputFiles()}
+    assert folders == {"copies/batch_id=5", "changes/batch_id=6", "changes/batch_id=7"}
