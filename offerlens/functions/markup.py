@@ -8,6 +8,7 @@ Arrow batches, that stops once all fields are read.
 import re
 import sys
 from collections.abc import Iterator, Mapping
+from functools import cache
 from html import unescape
 from itertools import chain
 from typing import NamedTuple
@@ -23,6 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # HTML elements that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# A script or style, a tag, a comment or a declaration, each possibly cut off, and then the text up to the next one.
 _MARKUP_THEN_TEXT = re.compile(
     r"""<(?:
           (script|style)(?=[\s/>]) .*? (?:</\1\s*>|\Z)
@@ -36,6 +38,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 _SHORT_ELEMENT_PIECES = 8
 
+# The tag of an element and the text of its attributes.
 OpenElement = tuple[str, str]
 
 
@@ -77,7 +80,8 @@ def field_texts(layout: Column, page: Column, layouts: Mapping[str, Mapping[str,
 
     @F.pandas_udf(", ".join(f"{name} string" for name in names))
     def read_pages(layout_names: pd.Series, pages: pd.Series) -> pd.DataFrame:
-        found = [read_fields(body or "", layouts[name]) for name, body in zip(layout_names, pages)]
+        read_copies_once = cache(lambda layout_name, body: read_fields(body or "", layouts[layout_name]))
+        found = list(map(read_copies_once, layout_names, pages))
         return pd.DataFrame({name: [texts.get(name) for texts in found] for name in names}, dtype=object)
 
     return read_pages(layout, page)
@@ -113,7 +117,7 @@ def located_texts(page: Column) -> Column:
 
     @F.pandas_udf("array<struct<location: string, text: string>>")
     def read_pages(pages: pd.Series) -> pd.Series:
-        return pages.map(lambda body: list(read_locations(body or "").items()))
+        return pages.map(cache(lambda body: list(read_locations(body or "").items())))
 
     return read_pages(page)
 

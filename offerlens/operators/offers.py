@@ -49,6 +49,11 @@ def our_day_prices(offers: DataFrame, our_seller: str = OUR_SELLER) -> DataFrame
     return ours.groupBy(*PRODUCT_DAY).agg(exact_mean(F.col("price")).alias("our_price"))
 
 
+def our_rows(day_prices: DataFrame, our_seller: str = OUR_SELLER) -> DataFrame:
+    """The same as ``our_day_prices``, from day prices that are worked out already."""
+    return day_prices.where(is_ours(our_seller)).select(*PRODUCT_DAY, F.col("price").alias("our_price"))
+
+
 def latest_date(offers: DataFrame) -> Column:
     """The latest date of the whole table, as a scalar subquery."""
     return offers.agg(F.max("offer_date")).scalar()

@@ -17,6 +17,7 @@ from offerlens.operators.offers import (
     is_ours,
     named,
     our_day_prices,
+    our_rows,
     over_dates,
     product_daily_mean,
 )
@@ -94,7 +95,7 @@ def latest_day_prices(offers: DataFrame, watched_offers: DataFrame) -> DataFrame
 def rank_changes(offers: DataFrame, our_seller: str = OUR_SELLER) -> DataFrame:
     """The products for which our rank differs between the last two dates on which we offered them."""
     prices = latest_day_prices(offers, offers.where(is_ours(our_seller)))
-    return last_two_ranks(rank_among(prices, _ours(prices, our_seller))).where(rank_changed())
+    return last_two_ranks(rank_among(prices, our_rows(prices, our_seller))).where(rank_changed())
 
 
 def rank_change_history(ranks: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def rank_change_causes(offers: DataFrame, our_seller: str = OUR_SELLER) -> DataF
     prices = latest_day_prices(offers, offers.where(is_ours(our_seller)))
     dates = over_dates("product")
     other_price = F.coalesce(F.lag("our_price").over(dates), F.lead("our_price").over(dates))
-    ours = _ours(prices, our_seller).withColumns(
+    ours = our_rows(prices, our_seller).withColumns(
         {"we_moved": F.col("our_price") != other_price, "is_later": F.lead("offer_date").over(dates).isNull()}
     )
     is_later = F.col("is_later")
@@ -193,7 +194,3 @@ def category_week_rollup(ranks: DataFrame, catalog: DataFrame) -> DataFrame:
         )
         .select("grain", "category", "week_start", "n_cases", "n_products", "n_cheapest", "mean_rank")
     )
-
-
-def _ours(day_prices: DataFrame, our_seller: str) -> DataFrame:
-    return day_prices.where(is_ours(our_seller)).select(*PRODUCT_DAY, F.col("price").alias("our_price"))

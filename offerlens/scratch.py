@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from offerlens.sources.folders import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without, and gets a temporary one."""
@@ -35,7 +40,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them as a Parquet table, which is removed when the application ends.
+    """Compute ``rows`` once and keep them as a Parquet table until the application, or a ``scratch_scope``, ends.
 
     Readers load only the columns they need, and Spark plans with the true size instead of an inherited estimate.
     """
@@ -43,10 +48,21 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "table")
     rows.write.parquet(path)
     file_system, own_table = locate(spark, path)
-    file_system.deleteOnExit(own_table)
+    if scope := _SCOPE.get():
+        scope.callback(file_system.delete, own_table, True)
+    else:
+        file_system.deleteOnExit(own_table)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that this thread makes inside the block at its end, as a long-running job must."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``scratch_table``, for rows whose partitions and order must stay as they are."""
     shared_folder(rows.sparkSession)

@@ -1,13 +1,18 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offerlens.functions.dates import on_utc_dates, utc_date
-from offerlens.operators.offers import dates_in
+from offerlens.functions.dates import utc_date
+from offerlens.scratch import scratch_scope
+
+# A batch with rows from more days than this is looked up as one span of time.
+_MOST_SPANS = 32
 
 
 class StreamJob(ABC):
@@ -33,7 +38,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the job in the background, for example with ``processingTime="5 minutes"``."""
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        scoped_apply = scratch_scope()(self.apply)
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(scoped_apply)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def run(self, stream: DataFrame) -> DataFrame:
@@ -45,9 +51,13 @@ class StreamJob(ABC):
 def first_deliveries(batch: DataFrame, stored: DataFrame, keys: list[str], time_column: str) -> DataFrame:
     """The rows of a batch that are not yet stored, once each.
 
-    A row that is delivered again is equal in all columns, so only stored rows from the same days can be its earlier
-    copies. That keeps the lookup small without a limit on how late a copy may come.
+    A row that is delivered again is equal in all columns, so its earlier copies lie within the times that the batch
+    has for that day. Stored files outside these spans are skipped, however late a copy comes.
     """
-    time = F.col(time_column)
-    same_days = stored.where(on_utc_dates(time, dates_in(batch, utc_date(time))))
-    return batch.distinct().join(same_days.select(*keys), keys, "left_anti")
+    time, micros = F.col(time_column), F.unix_micros(time_column)
+    spans = sorted(row[1:] for row in batch.groupBy(utc_date(time)).agg(F.min(micros), F.max(micros)).collect())
+    if len(spans) > _MOST_SPANS:
+        spans = [(spans[0][0], spans[-1][1])]
+    in_spans = (time.between(*(F.timestamp_micros(F.lit(end)) for end in span)) for span in spans)
+    possible_copies = stored.where(reduce(or_, in_spans, F.lit(False)))
+    return batch.distinct().join(possible_copies.select(*keys), keys, "left_anti")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
 from offerlens.functions.money import TOTAL_TYPE
-from offerlens.operators.joins import lookup
 from offerlens.operators.market import add_seller_totals, market_series, seller_totals
 from offerlens.operators.offers import LISTING, PRODUCT_DAY, dates_in, named, split_sellers
+from offerlens.scratch import scratch_table
 from offerlens.streaming.job import StreamJob
 from offerlens.streaming.tables import AppendTable, UpsertTable
 
@@ -98,13 +98,15 @@ class Undercuts(StreamJob):
         offers = self.offers.read_batches(self.offers.batch_ids(before=batch_id + 1))
         rivals, ours = split_sellers(offers.where(F.col("offer_date").isin(dates_in(arrived))), self.our_seller)
         price, is_new = F.col("price"), F.col("batch_id") == batch_id
-        lows = ours.groupBy(*PRODUCT_DAY).agg(
-            F.min(price).alias("our_price"), F.min(F.when(~is_new, price)).alias("our_price_before")
+        lows = scratch_table(
+            ours.groupBy(*PRODUCT_DAY)
+            .agg(F.min(price).alias("our_price"), F.min(F.when(~is_new, price)).alias("our_price_before"))
+            .join(arrived.select(*PRODUCT_DAY).distinct(), PRODUCT_DAY, "left_semi")
         )
         undercuts = price < F.col("our_price")
         undercut_before = ~is_new & (price < F.col("our_price_before"))
         is_affected = is_new | ~F.col("our_price").eqNullSafe(F.col("our_price_before"))
-        judged = lookup(rivals, lows, PRODUCT_DAY).where(is_affected & (undercuts | undercut_before))
+        judged = rivals.join(lows, PRODUCT_DAY).where(is_affected & (undercuts | undercut_before))
         self.undercuts.upsert(batch_id, judged, is_removed=~undercuts)
 
     def result(self) -> DataFrame:

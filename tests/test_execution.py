@@ -7,6 +7,7 @@ import pytest
 
 from offerlens import scratch, session
 from offerlens.plans import fetching, history, scenarios, steps
+from offerlens.sources import folders
 
 
 def plan_of(result) -> str:
@@ -52,6 +53,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    before = scratch.scratch_table(spark.range(1)).inputFiles()[0]
+    with scratch.scratch_scope():
+        inside = scratch.scratch_table(spark.range(1)).inputFiles()[0]
+    after = scratch.scratch_table(spark.range(1)).inputFiles()[0]
+    assert [folders.exists(spark, file) for file in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
