@@ -16,6 +16,11 @@ def clean_dates(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
+def on_dates(day: Column, days: Collection[date]) -> Column:
+    """Whether a date is one of these. They go to Spark as text, the only way that works for years before 1000."""
+    return day.isin([F.lit(wanted.isoformat()).cast("date") for wanted in days])
+
+
 def week_start(day: Column) -> Column:
     """The Monday of the date's week."""
     return F.date_sub(day, F.weekday(day))
@@ -36,4 +41,4 @@ def on_utc_dates(instant: Column, days: Collection[date]) -> Column:
     if not days:
         return F.lit(False)
     span = datetime.combine(min(days), time.min, UTC), datetime.combine(max(days), time.max, UTC)
-    return instant.between(*span) & utc_date(instant).isin(list(days))
+    return instant.between(*span) & on_dates(utc_date(instant), days)

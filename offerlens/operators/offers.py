@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
+from offerlens.functions.dates import on_dates
 from offerlens.functions.money import exact_mean
 
 # Sellers compete per product and date. A listing is one seller's offer of one product, followed over time.
@@ -60,10 +61,15 @@ def latest_date(offers: DataFrame) -> Column:
 
 
 def dates_in(rows: DataFrame, day: Column | str = "offer_date") -> list[date]:
-    """The distinct dates of a table, in order. The calendar bounds their number, and as literals they prune files."""
+    """The distinct dates of a table, in order. The calendar bounds their number."""
     return sorted(row[0] for row in rows.select(day).distinct().collect() if row[0])
 
 
+def on_dates_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored rows of the dates that ``rows`` has. Unlike a join, this skips the files of all other dates."""
+    return stored.where(on_dates(F.col("offer_date"), dates_in(rows)))
+
+
 def over_dates(*keys: str) -> WindowSpec:
     """A key's rows in date order. Meant for one row per key and date, where the calendar bounds a partition."""
     return Window.partitionBy(*keys).orderBy("offer_date")

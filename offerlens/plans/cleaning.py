@@ -1,12 +1,11 @@
 """Cleaning raw offers and adding them to the history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerlens.actions import together
 from offerlens.operators import cleaning
 from offerlens.operators.merging import replace_slots, with_origin
-from offerlens.operators.offers import dates_in
+from offerlens.operators.offers import on_dates_of
 from offerlens.scratch import output_folder, scratch_table
 from offerlens.sources.stores import HistoryStore
 from offerlens.sources.tables import read_table, replace_table
@@ -38,7 +37,7 @@ def merge_offer_history(spark: SparkSession, data_dir: str, out_dir: str | None
         lambda: scratch_table(with_origin(cleaning.valid_offers(raw_offers), "incoming", "raw_id").distinct()),
         lambda: _quarantine(raw_offers, out_dir),
     )
-    affected = store.read().where(F.col("offer_date").isin(dates_in(incoming)))
+    affected = on_dates_of(store.read(), incoming)
     store.replace_dates(replace_slots(affected, incoming))
     return store.read()
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offerlens.defaults import OUR_SELLER
 from offerlens.functions.money import TOTAL_TYPE
 from offerlens.operators.market import add_seller_totals, market_series, seller_totals
-from offerlens.operators.offers import LISTING, PRODUCT_DAY, dates_in, named, split_sellers
+from offerlens.operators.offers import LISTING, PRODUCT_DAY, named, on_dates_of, split_sellers
 from offerlens.scratch import scratch_table
 from offerlens.streaming.job import StreamJob
 from offerlens.streaming.tables import AppendTable, UpsertTable
@@ -32,7 +32,7 @@ class MarketSeries(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.totals.append(batch_id, seller_totals(batch))
-        totals = self.totals.read(before=batch_id + 1).where(F.col("offer_date").isin(dates_in(arrived)))
+        totals = on_dates_of(self.totals.read(before=batch_id + 1), arrived)
         series = market_series(add_seller_totals(totals), self.our_seller)
         self.series.upsert(batch_id, series.where(F.col("min_market_price").isNotNull()))
 
@@ -96,7 +96,7 @@ class Undercuts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.offers.append(batch_id, batch)
         offers = self.offers.read_batches(self.offers.batch_ids(before=batch_id + 1))
-        rivals, ours = split_sellers(offers.where(F.col("offer_date").isin(dates_in(arrived))), self.our_seller)
+        rivals, ours = split_sellers(on_dates_of(offers, arrived), self.our_seller)
         price, is_new = F.col("price"), F.col("batch_id") == batch_id
         lows = scratch_table(
             ours.groupBy(*PRODUCT_DAY)

@@ -7,7 +7,7 @@ from offerlens.defaults import OUR_SELLER
 from offerlens.functions.money import TOTAL_TYPE, add_totals, mean_of, price_total
 from offerlens.operators.alerts import SUBJECT, change_line
 from offerlens.operators.groups import top_rows
-from offerlens.operators.offers import PRODUCT_DAY, dates_in, is_ours, named, our_rows
+from offerlens.operators.offers import PRODUCT_DAY, is_ours, named, on_dates_of, our_rows
 from offerlens.operators.ranking import last_two_ranks, rank_among, rank_changed
 from offerlens.scratch import scratch_table
 from offerlens.streaming.job import StreamJob
@@ -62,7 +62,7 @@ class RankChangeMonitor(StreamJob):
         return top_rows(days.where("is_ours"), ["product"], [F.desc("offer_date")], 2).select(*PRODUCT_DAY, "our_rank")
 
     def _rank(self, days: DataFrame, batch_id: int) -> DataFrame:
-        totals = self.totals.read(before=batch_id + 1).where(F.col("offer_date").isin(dates_in(days)))
+        totals = on_dates_of(self.totals.read(before=batch_id + 1), days)
         by_listing = totals.join(days, PRODUCT_DAY, "left_semi").groupBy(*PRODUCT_DAY, "seller")
         prices = scratch_table(by_listing.agg(mean_of(add_totals(F.col("total"))).alias("price")))
         return rank_among(prices, our_rows(prices, self.our_seller)).drop("n_sellers")

@@ -49,10 +49,10 @@ def test_a_later_merge_builds_on_the_earlier_one(spark, tmp_path):
     stored = history([("Fan", 1, US, 9), ("Fan", 1, US, 8), ("Lamp", 1, US, 7)])
     deliveries = [
         [(1, "catalog", "Fan", "2026-01-01", US, "6", at(1)), (2, "catalog", None, "2026-01-02", None, "5", at(2))],
-        [(3, "catalog", None, "2026-01-02", None, "4", at(3))],
+        [(3, "catalog", None, "2026-01-02", None, "4", at(3)), (4, "ebay", "Fan", "0001-01-01", US, "3", at(3))],
     ]
     for number, raw_offers in enumerate(deliveries):
         data_dir = write_tables(tmp_path / str(number), offer_history=stored, raw_offers=raw_offers)
         merged = cleaning.merge_offer_history(spark, data_dir, str(tmp_path / "out"))
-    expected = [("history", 3, 7.0), ("incoming", 1, 6.0), ("incoming", 3, 4.0)]
+    expected = [("history", 3, 7.0), ("incoming", 1, 6.0), ("incoming", 3, 4.0), ("incoming", 4, 3.0)]
     assert_same_rows(merged.select("origin", "origin_id", "price"), expected)

@@ -18,13 +18,16 @@ def test_a_run_can_be_restarted_and_alerts_once(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(daily, "market_report", stop)
-        cli.main(command)
+    def run_until(stage):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(daily, stage, stop)
+            cli.main(command)
+
+    run_until("alert_outbox_sink")
     # What a stop in the middle of writing the outbox leaves behind, made up for the test.
     (out / "outbox" / "run_id=2026-01-06").mkdir(parents=True)
     (out / "outbox" / "run_id=2026-01-06" / "part-0.parquet").write_text("cut off")
-    cli.main(command)
+    run_until("market_report")
     messages = files_in(out / "outbox")
     cli.main(command)
     assert files_in(out / "outbox") == messages

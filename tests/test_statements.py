@@ -1,9 +1,11 @@
 """Every job that has an SQL statement returns what the statement gives."""
 
+from functools import partial
 from importlib.resources import files
 
 import pytest
 
+from offerlens.actions import together
 from offerlens.operators.groups import GROUP_ROWS_SETTING
 from offerlens.operators.joins import TILE_ROWS_SETTING
 from offerlens.plans import sql
@@ -25,18 +27,13 @@ WITH_A_WAY_FOR_CROWDS = [
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample(spark, sample_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, sql.statement(name)) > 0
+def test_on_sample_awkward_and_empty_tables(spark, sample_dir, awkward_dir, empty_dir, name):
+    def compare(data_dir):
+        return assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql.statement(name))
 
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql.statement(name)) > 0
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, sql.statement(name))
+    comparisons = (partial(compare, data_dir) for data_dir in (sample_dir, awkward_dir, empty_dir))
+    sample_rows, awkward_rows, _ = together(spark, *comparisons)
+    assert sample_rows > 0 and awkward_rows > 0
 
 
 @pytest.mark.parametrize("name", WITH_A_WAY_FOR_CROWDS)
