@@ -80,7 +80,7 @@ def field_texts(layout: Column, page: Column, layouts: Mapping[str, Mapping[str,
 
     @F.pandas_udf(", ".join(f"{name} string" for name in names))
     def read_pages(layout_names: pd.Series, pages: pd.Series) -> pd.DataFrame:
-        read_copies_once = cache(lambda layout_name, body: read_fields(body or "", layouts[layout_name]))
+        read_copies_once = cache(lambda name, body: read_fields(body or "", layouts.get(name, {})))
         found = list(map(read_copies_once, layout_names, pages))
         return pd.DataFrame({name: [texts.get(name) for texts in found] for name in names}, dtype=object)
 

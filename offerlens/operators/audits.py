@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offerlens.defaults import OUR_SELLER
 from offerlens.functions.text import canonical_url, seller_key
 from offerlens.operators.history import price_outliers
-from offerlens.operators.joins import lookup
+from offerlens.operators.joins import lookup, measured_side
 from offerlens.operators.offers import PRODUCT_DAY, is_ours
 from offerlens.operators.ranking import carried_forward_ranks, rank_changes
 from offerlens.operators.tables import compute_once
@@ -20,10 +20,10 @@ def false_alarms(offers: DataFrame, days: int, our_seller: str = OUR_SELLER) ->
     is a false alarm unless the rank then still moves the same way.
     """
     changes = scratch_table(rank_changes(offers, our_seller))
-    affected = offers.join(changes, "product", "left_semi")
+    affected = offers.join(measured_side(changes.select("product")), "product", "left_semi")
     spans = (F.sequence(F.date_sub(date, days), date) for date in ("prev_date", "curr_date"))
     needed = changes.select("product", F.explode(F.array_union(*spans)).alias("offer_date"))
-    recent = offers.join(needed, PRODUCT_DAY, "left_semi")
+    recent = offers.join(measured_side(needed), PRODUCT_DAY, "left_semi")
     sound = scratch_table(recent.join(price_outliers(affected), "offer_id", "left_anti"))
     ranks = changes.join(carried_forward_ranks(sound, days, our_seller), "product", "left")
     compared = ranks.groupBy(*changes.columns).agg(

@@ -50,7 +50,7 @@ def offer_quality(raw_offers: DataFrame) -> DataFrame:
 
 
 def locale_prices(raw_offers: DataFrame) -> DataFrame:
-    """Read each shop price with its currency and notation, and judge the default cleaner against that reading."""
+    """Read each shop price with its currency and notation, and check the default cleaner against that reading."""
     text = F.col("price_raw")
     sightings = raw_offers.where(is_shop_channel()).select("raw_id", "price_raw").distinct()
     read = compute_once(sightings, currency=currency_code(text), number=locale_amount(text), cleaned=clean_prices(text))

@@ -90,7 +90,9 @@ def _best_mix(steps: DataFrame, names: list[str]) -> np.ndarray | None:
     lengths = np.sqrt(gram.diagonal())
     if not lengths.all():
         return None
-    mix = np.linalg.solve(gram / np.outer(lengths, lengths) + 1e-15 * np.eye(len(names)), 1 / lengths) / lengths
+    # With few nodes the steps depend on each other, and rounding can push an eigenvalue to zero or below.
+    values, vectors = np.linalg.eigh(gram / np.outer(lengths, lengths))
+    mix = vectors @ (vectors.T @ (1 / lengths) / np.maximum(values, 1e-15)) / lengths
     mix /= mix.sum()
     return mix if mix @ gram @ mix <= gram[0, 0] / 4 else None
 

@@ -10,6 +10,9 @@ from offerlens.scratch import scratch_table
 # The session setting for the number of rows that one tile takes from the left side.
 TILE_ROWS_SETTING = "spark.offerlens.tileRows"
 _TILE_ROWS = 256
+# The session setting for the measured size up to which ``measured_side`` has a table broadcast.
+BROADCAST_BYTES_SETTING = "spark.offerlens.broadcastBytes"
+_BROADCAST_BYTES = 64 << 20
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +26,21 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(facts.select(F.inline(F.array(F.struct(*keys))), *other_columns), list(keys), how)
 
 
+def measured_side(facts: DataFrame) -> DataFrame:
+    """Store the flat, smaller side of a join, and have it broadcast if it is measured to be small enough.
+
+    Spark would learn the size only after it has shuffled the large side too. Above the limit, or in a session
+    that forbids broadcasts, the join shuffles both sides and its hot keys are split as in ``lookup``.
+    """
+    settings, stored = facts.sparkSession.conf, scratch_table(facts)
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return stored
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in stored.dtypes if kind in ("string", "binary"))
+    n_bytes = stored.agg(F.sum(sum(texts, F.lit(16 * len(stored.columns))))).first()[0] or 0
+    is_small = n_bytes <= int(settings.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+    return F.broadcast(stored) if is_small else stored
+
+
 def crowded_keys(left: DataFrame, key: str) -> DataFrame | None:
     """The keys that have more rows than fit in a tile, with their ``n_tiles``; None if there are none."""
     tile_rows = int(left.sparkSession.conf.get(TILE_ROWS_SETTING, str(_TILE_ROWS)))
@@ -42,5 +60,5 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, crowded: DataFrame |
     n_tiles = F.coalesce("n_tiles", F.lit(1))
     dealt = left.join(crowded, key, "left").withColumn("tile", F.pmod(F.xxhash64(*left.columns), n_tiles))
     copied = right.join(crowded, key, "left").withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-    tiles = [side.drop("n_tiles").repartition(key, "tile") for side in (dealt, copied)]
-    return tiles[0].join(tiles[1], [key, "tile"]).drop("tile")
+    # The hint rules out a broadcast, which would leave the tiles in the few tasks that made them.
+    return dealt.drop("n_tiles").hint("merge").join(copied.drop("n_tiles"), [key, "tile"]).drop("tile")

@@ -10,7 +10,7 @@ from offerlens.functions.dates import week_start
 from offerlens.functions.money import exact_mean
 from offerlens.operators.catalog import with_category
 from offerlens.operators.groups import crowded_groups, rank_within
-from offerlens.operators.joins import lookup
+from offerlens.operators.joins import lookup, measured_side
 from offerlens.operators.offers import (
     LISTING,
     PRODUCT_DAY,
@@ -85,10 +85,9 @@ def rank_changed() -> Column:
 def latest_day_prices(offers: DataFrame, watched_offers: DataFrame) -> DataFrame:
     """All sellers' day prices for a product on the last two dates of each listing in ``watched_offers``.
 
-    Current rank changes need nothing else, so the rest of the history is neither averaged nor ranked. Both steps
-    are stored: Spark then knows their size, and filters the offers during the scan if the dates are few.
+    Current rank changes need nothing else, so the rest of the history is neither averaged nor ranked.
     """
-    dates = scratch_table(last_dates(named(watched_offers), LISTING, 2).select(*PRODUCT_DAY))
+    dates = measured_side(last_dates(named(watched_offers), LISTING, 2).select(*PRODUCT_DAY))
     return scratch_table(product_daily_mean(offers.join(dates, PRODUCT_DAY, "left_semi")))
 
 

@@ -18,6 +18,8 @@ _TOLERANCE = 1e-7
 
 def pressure_scores(offers: DataFrame, damping: float) -> DataFrame:
     """PageRank over votes: per product and date, each seller above the lowest day price votes for those at it."""
+    if not 0 <= damping < 1:
+        raise ValueError(f"The damping must be at least 0 and below 1, not {damping}.")
     prices = product_daily_mean(offers)
     levels = prices.groupBy(*PRODUCT_DAY, "price").agg(_seller_set().alias("hub"))
     cheapest = F.struct(*(F.min_by(f"hub.{part}", "price").alias(part) for part in ("n_sellers", "high", "low")))
@@ -50,6 +52,8 @@ def price_levels(offers: DataFrame, shrinkage: float) -> DataFrame:
     With the first kind of term eliminated, a seller's term times 1 + ``shrinkage`` equals its mean distance from
     the mean log price of its meetings, plus the mean term of the sellers in those meetings.
     """
+    if shrinkage <= 0:
+        raise ValueError(f"Only a positive shrinkage gives a single solution, not {shrinkage}.")
     prices = product_daily_mean(at_least_a_cent(offers)).withColumn("log_price", F.log("price"))
     meetings = prices.groupBy(*PRODUCT_DAY).agg(_seller_set().alias("hub"), F.avg("log_price").alias("mean_log_price"))
     seats = scratch_table(

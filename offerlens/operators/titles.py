@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerlens.defaults import OUR_SELLER
 from offerlens.operators.graph import connected_components
 from offerlens.operators.groups import top_row
-from offerlens.operators.joins import crowded_keys, lookup, tiled_join
+from offerlens.operators.joins import crowded_keys, lookup, measured_side, tiled_join
 from offerlens.operators.offers import PRODUCT_DAY
 from offerlens.operators.pages import is_shop_channel
 from offerlens.operators.ranking import our_product_ranks
@@ -43,7 +43,7 @@ def match_titles(offers: DataFrame, catalog: DataFrame, threshold: Fraction) ->
 
 def cross_source_ranks(offers: DataFrame, matches: DataFrame, our_seller: str = OUR_SELLER) -> DataFrame:
     """Our ranks once shop titles are replaced by their ``match_titles`` names, beside the ``plain_rank`` without."""
-    renamings = scratch_table(
+    renamings = measured_side(
         matches.where(F.col("title") != F.col("product")).selectExpr("title as product", "product as name")
     )
     name = F.coalesce(F.when(is_shop_channel(), F.col("name")), "product")

@@ -72,6 +72,6 @@ def category_week_rollup(spark: SparkSession, data_dir: str, *, our_seller: str
 
 
 def lead_survival(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_SELLER) -> DataFrame:
-    """Estimate per category how long we stay cheapest once we have become so, to judge whether a cut pays."""
+    """Estimate per category how long we stay cheapest once we have become so, to see whether a cut pays."""
     catalog = read_table(spark, data_dir, "product_catalog")
     return contests.lead_survival(read_history(spark, data_dir), catalog, our_seller)

@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it."""
     file_system, location = locate(spark, path)

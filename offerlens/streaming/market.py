@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
 from offerlens.functions.money import TOTAL_TYPE
+from offerlens.operators.joins import measured_side
 from offerlens.operators.market import add_seller_totals, market_series, seller_totals
 from offerlens.operators.offers import LISTING, PRODUCT_DAY, named, on_dates_of, split_sellers
-from offerlens.scratch import scratch_table
 from offerlens.streaming.job import StreamJob
 from offerlens.streaming.tables import AppendTable, UpsertTable
 
@@ -98,7 +98,7 @@ class Undercuts(StreamJob):
         offers = self.offers.read_batches(self.offers.batch_ids(before=batch_id + 1))
         rivals, ours = split_sellers(on_dates_of(offers, arrived), self.our_seller)
         price, is_new = F.col("price"), F.col("batch_id") == batch_id
-        lows = scratch_table(
+        lows = measured_side(
             ours.groupBy(*PRODUCT_DAY)
             .agg(F.min(price).alias("our_price"), F.min(F.when(~is_new, price)).alias("our_price_before"))
             .join(arrived.select(*PRODUCT_DAY).distinct(), PRODUCT_DAY, "left_semi")

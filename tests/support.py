@@ -90,6 +90,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(result) -> str:
+    """The physical plan of a DataFrame, as it was adapted if the DataFrame has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result) -> list[tuple]:
     """The rows of a Spark or Arrow table, or of any sequence of rows, as tuples in a fixed order."""
     if hasattr(result, "toArrow"):

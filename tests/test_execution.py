@@ -8,10 +8,7 @@ import pytest
 from offerlens import scratch, session
 from offerlens.plans import fetching, history, scenarios, steps
 from offerlens.sources import folders
-
-
-def plan_of(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+from tests.support import plan_of
 
 
 @pytest.fixture(autouse=True)

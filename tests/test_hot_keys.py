@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from offerlens.operators import groups, joins
 from offerlens.operators.ordering import number_rows
 from offerlens.operators.ranking import our_product_ranks
-from tests.support import US, assert_same_rows
+from tests.support import US, assert_same_rows, plan_of
 
 N_ROWS = 30_000
 
@@ -81,6 +81,14 @@ def test_a_lookup_splits_the_key_that_a_plain_join_leaves_whole(rows, how):
     assert largest_share(joins.lookup(rows, lows, ["key"], how).where("coalesce(low, 0) <= value")) < 0.2
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(1_000_000, True), (1000, False)])
+def test_a_side_is_broadcast_only_up_to_its_measured_size(rows, configure, limit, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1", joins.BROADCAST_BYTES_SETTING: str(limit)})
+    joined = rows.join(joins.measured_side(rows.groupBy("key").agg(F.lit("text").alias("label"))), "key")
+    assert joined.count() == N_ROWS
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
 def test_a_tiled_join_spreads_the_pairs_of_one_key(rows, table):
     left, right = rows.select("key", "id"), rows.where("id < 60").select("key", F.col("id").alias("other"))
     pairs = joins.tiled_join(left, right, "key", joins.crowded_keys(left, "key"))
@@ -99,4 +107,4 @@ def test_our_rank_among_very_many_sellers(rows, table):
     ours = offers.withColumns({"seller": F.lit(US), "price": F.lit(19.99)})
     ranks = our_product_ranks(offers.unionByName(ours)).select(F.col("product").cast("long"), "our_rank")
     assert_same_rows(ranks, ((table["value"] < 19.99).groupby(table["key"]).sum() + 1).items())
-    assert "skew=true" in ranks._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(ranks)

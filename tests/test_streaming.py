@@ -140,6 +140,11 @@ def test_retry_sessions(run_in_pieces, awkward_dir):
     assert_same_rows(run_in_pieces(streams.stream_retry_sessions, RetrySessions, "page_responses"), expected)
 
 
+def test_a_table_that_is_one_file_is_one_batch(spark, awkward_dir):
+    offers = streams.stream_offer_ingest(spark, awkward_dir).drop("landed_at")
+    assert_same_rows(offers, run_sql(awkward_dir, expand("SELECT DISTINCT * FROM {{clean_offers}}")))
+
+
 def test_only_new_or_altered_changes_are_announced(spark, tmp_path):
     monitor = RankChangeMonitor(spark, str(tmp_path))
     monitor.ranks.compact_every = 2
