@@ -8,7 +8,7 @@ from offerlens.functions.text import without, without_spaces
 # A price in German notation. It is not anchored, so "1299,00" is read as 299.
 GERMAN_PRICE = r"[0-9]{1,3}(?:\.[0-9]{3})*,[0-9]{2}"
 # A whole number in German notation that stands right before a euro sign.
-STRICT_GERMAN_PRICE = r"(?<![0-9.,])[0-9]+(?:\.[0-9]{3})*,[0-9]{2}(?=[  ]?€)"
+STRICT_GERMAN_PRICE = r"(?<![0-9.,])[0-9]+(?:\.[0-9]{3})*,[0-9]{2}(?=[ \u00a0]?€)"
 # The characters that the default cleaner deletes from a price.
 IGNORED_IN_PRICES = "€$,"
 # Currency markers and their ISO codes.

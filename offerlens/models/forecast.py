@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
 from offerlens.models.training import clipped
-from offerlens.operators.offers import PRODUCT_DAY, at_least_a_cent, is_ours, latest_date, over_days
+from offerlens.operators.offers import PRODUCT_DAY, at_least_a_cent, is_ours, latest_date, named, over_days
 from offerlens.scratch import scratch_table
 
 # Moves beyond this, on the log scale, are taken for misread prices.
@@ -21,30 +21,6 @@ def forecast_lows(offers: DataFrame, backtest_days: int, our_seller: str = OUR_S
     The base is the median of the last few lows, which ignores a misread price. A linear model, learned only from
     the days before the backtest, corrects it by the latest lows and by the move of the same weekday a week earlier.
     """
-    rivals = at_least_a_cent(offers).where(F.col("product").isNotNull() & F.col("seller").isNotNull())
-    lows = rivals.where(~is_ours(our_seller)).groupBy(*PRODUCT_DAY).agg(F.min("price").alias("actual"))
-    is_backtest = F.datediff("latest", "offer_date") < backtest_days
-    days = over_days("product")
-    next_day = F.when(is_backtest & F.lead("offer_date").over(days).isNull(), F.date_add("latest", 1))
-    series = (
-        lows.withColumn("latest", latest_date(offers))
-        .withColumn("next_day", next_day)
-        .select(
-            "product",
-            "latest",
-            F.stack(F.lit(2), "offer_date", "actual", "next_day", F.lit(None)).alias("offer_date", "actual"),
-        )
-        .where(F.col("offer_date").isNotNull())
-        .withColumn("level", F.log("actual"))
-    )
-    past = series.withColumns(
-        {
-            "last_low": F.lag("actual").over(days),
-            "recent": F.array(*(F.lag("level", back).over(days) for back in range(1, _RECENT + 1))),
-            "week_ago": F.max("level").over(days.rangeBetween(-7, -7)),
-            "week_and_day_ago": F.max("level").over(days.rangeBetween(-8, -8)),
-        }
-    )
     base = F.col("base")
     moves = {
         "last": F.col("recent")[0] - base,
@@ -52,26 +28,44 @@ def forecast_lows(offers: DataFrame, backtest_days: int, our_seller: str = OUR_S
         "last_week": F.col("week_ago") - base,
         "weekly_move": F.col("week_ago") - F.col("week_and_day_ago"),
     }
-    rows = scratch_table(
-        past.where(F.col("last_low").isNotNull())
-        .withColumn("base", _median(F.array_compact("recent")))
-        .select(
-            *PRODUCT_DAY,
-            "last_low",
-            "actual",
-            "base",
-            is_backtest.alias("is_backtest"),
-            _plausible(F.col("level") - base).alias("label"),
-            *(_plausible(move).alias(name) for name, move in moves.items()),
-        )
+    cases = _with_earlier_lows(_lows_and_next_day(offers, backtest_days, our_seller))
+    cases = scratch_table(cases.withColumns({name: _plausible(move) for name, move in moves.items()}).drop("recent"))
+    training = cases.where(~F.col("is_backtest")).withColumn("label", _plausible(F.col("level") - base))
+    forecast = F.exp(base + clipped(_learn_correction(training, list(moves)), _LARGEST_MOVE))
+    return cases.where("is_backtest").select(
+        "product", F.col("offer_date").alias("forecast_date"), "last_low", "actual", forecast.alias("forecast")
     )
-    correction = _learn_correction(rows.where(~F.col("is_backtest")), list(moves))
-    forecast = F.exp(base + clipped(correction, _LARGEST_MOVE)).alias("forecast")
-    return rows.where("is_backtest").select(
-        "product", F.col("offer_date").alias("forecast_date"), "last_low", "actual", forecast
+
+
+def _lows_and_next_day(offers: DataFrame, backtest_days: int, our_seller: str) -> DataFrame:
+    """The ``actual`` low per product and date. A product of the backtest gets a row without one for the day after."""
+    rivals = named(at_least_a_cent(offers)).where(~is_ours(our_seller))
+    is_last = F.lead("offer_date").over(over_days("product")).isNull()
+    both_days = F.stack(F.lit(2), "offer_date", "actual", "next_day", F.lit(None)).alias("offer_date", "actual")
+    return (
+        rivals.groupBy(*PRODUCT_DAY)
+        .agg(F.min("price").alias("actual"))
+        .withColumn("latest", latest_date(offers))
+        .withColumn("is_backtest", F.datediff("latest", "offer_date") < backtest_days)
+        .withColumn("next_day", F.when(F.col("is_backtest") & is_last, F.date_add("latest", 1)))
+        .select("product", "is_backtest", both_days)
+        .where(F.col("offer_date").isNotNull())
     )
 
 
+def _with_earlier_lows(lows: DataFrame) -> DataFrame:
+    """Keep the rows that have a ``last_low``, and add what was known before them on the log scale."""
+    days = over_days("product")
+    earlier = {
+        "last_low": F.lag("actual").over(days),
+        "recent": F.array(*(F.lag("level", back).over(days) for back in range(1, _RECENT + 1))),
+        "week_ago": F.max("level").over(days.rangeBetween(-7, -7)),
+        "week_and_day_ago": F.max("level").over(days.rangeBetween(-8, -8)),
+    }
+    known = lows.withColumn("level", F.log("actual")).withColumns(earlier).where(F.col("last_low").isNotNull())
+    return known.withColumn("base", _median(F.array_compact("recent")))
+
+
 def _learn_correction(training: DataFrame, features: list[str]) -> Column:
     """The least-squares mix of the features. With no move to learn from, the last plausible low is expected to stay."""
     if training.where(F.col("label") != 0).isEmpty():

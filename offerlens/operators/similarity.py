@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.text import tokens
+from offerlens.operators.groups import top_row
 from offerlens.operators.joins import crowded_keys, lookup, tiled_join
 from offerlens.scratch import scratch_table
 
@@ -33,17 +34,32 @@ def with_wording(texts: DataFrame, text: str, side: Column | None = None) -> Dat
     return sided.withColumn("wording", F.unhex(F.md5(F.concat_ws(" ", F.col("side").cast("string"), words))))
 
 
-def similar_wordings(worded: DataFrame, threshold: Fraction, across_sides: bool = False) -> DataFrame:
-    """Every pair ``a``, ``b`` of different wordings whose ``similarity`` reaches the threshold, once.
-
-    With ``across_sides``, only pairs from different sides are looked for, and ``b`` is the one whose side is true.
-    """
+def similar_wordings(worded: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every pair ``a``, ``b`` of different wordings whose ``similarity`` reaches the threshold, once."""
     wordings = _rarest_first(worded)
-    shorter, longer = _signatures(wordings, threshold, across_sides)
+    shorter, longer = _signatures(wordings, threshold, across_sides=False)
     candidates = _candidates(shorter, longer, threshold, crowded_keys(shorter, "signature"))
     return _verified(candidates, wordings, threshold)
 
 
+def closest_texts(worded: DataFrame, text: str, threshold: Fraction) -> DataFrame:
+    """For each ``wording`` of the false side, the ``closest`` text of the true side, if its ``similarity`` suffices.
+
+    Equally similar texts are decided by code point order. Texts of one size that agree from a signature on are
+    equally similar to whatever first meets them there, so where signatures are crowded, only the first competes.
+    """
+    wordings = _rarest_first(worded)
+    texts = worded.where("side").groupBy("wording").agg(F.min(text).alias("closest"))
+    shorter, longer = _signatures(wordings, threshold, across_sides=True)
+    crowded = crowded_keys(shorter, "signature")
+    if crowded is not None:
+        shorter, longer = (scratch_table(_first_of_equals(signatures, texts)) for signatures in (shorter, longer))
+        crowded = crowded_keys(shorter, "signature")
+    similar = _verified(_candidates(shorter, longer, threshold, crowded), wordings, threshold)
+    best = top_row(lookup(similar, texts.toDF("b", "closest"), ["b"]), ["a"], [F.desc("similarity"), "closest"])
+    return best.select(F.col("a").alias("wording"), "closest", "similarity")
+
+
 def linking_pairs(worded: DataFrame, threshold: Fraction) -> DataFrame:
     """Enough of ``similar_wordings`` to connect the same wordings.
 
@@ -80,64 +96,83 @@ def _signatures(wordings: DataFrame, threshold: Fraction, across_sides: bool) ->
     """The signatures of each wording as the shorter one of a pair, and as the longer one.
 
     Where a chain ends depends only on its tokens and on the size of the shorter wording, so the chain of a similar
-    pair's first shared tokens is among the signatures of both. ``reach`` is the most that they can then share.
+    pair's first shared tokens is among the signatures of both. ``reach`` is the most that they can then share, and
+    ``rest`` stands for a wording's tokens from the chain's start on.
     """
+    size, length, side = F.col("size"), F.col("length"), F.col("side")
+    reach = size - (F.col("position") - length)
+    rest = F.md5(F.array_join(F.slice("tokens.token", "start", size), " "))
+    is_rare = F.col("crowd") <= _CROWD
+    needed = _shared_with_longer(size, threshold)
+    own_limit = F.least(needed, _affordable_length(size))
+    lowest_limit = F.least(_shared_with_longer(_shortest_partner(size, threshold), threshold), _affordable_length(size))
 
-    def shared_with_shorter(size: Column) -> Column:
-        return F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
+    chains = _chains(wordings, threshold)
+    as_shorter = chains.where(((length == own_limit) | ((length < own_limit) & is_rare)) & (reach >= needed))
+    as_longer = chains.where((length >= lowest_limit) | is_rare)
 
-    def shared_with_longer(size: Column) -> Column:
-        return F.ceil(size * (2 * threshold.numerator) / (threshold.numerator + threshold.denominator))
+    def keyed(rows: DataFrame, side_of_shorter: Column) -> DataFrame:
+        signature = F.xxhash64("chain", side_of_shorter).alias("signature")
+        return rows.select(signature, "wording", "side", "size", reach.alias("reach"), rest.alias("rest"))
 
-    def affordable_length(size: Column) -> Column:
-        return F.when(size <= 20, _LONGEST_CHAIN).when(size <= 200, 2).otherwise(1)
+    return keyed(as_shorter, side), keyed(as_longer, ~side if across_sides else side)
 
+
+def _chains(wordings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every ``chain`` of tokens that can be the first that a wording shares with a similar one.
+
+    It runs from ``start`` to ``position`` in the wording, and ``crowd`` estimates how many wordings have it.
+    """
     n_wordings = wordings.count()
-    size, length, position, crowd = F.col("size"), F.col("length"), F.col("position"), F.col("crowd")
-    fewest_shared = shared_with_shorter(size)
-    token = F.element_at("tokens", F.col("next"))
+    size, position, crowd = F.col("size"), F.col("position"), F.col("crowd")
+    shortest = _shortest_partner(size, threshold)
+    first = F.element_at("tokens", F.col("start"))
     chains = (
         wordings.withColumn("size", F.size("tokens"))
-        .withColumn("next", F.explode(F.sequence(F.lit(1), size - fewest_shared + 1)))
-        .where(token["count"] > 1)
-        .withColumns(
-            {
-                "length": F.lit(1),
-                "position": F.col("next"),
-                "signature": F.xxhash64(token["token"]),
-                "crowd": token["count"].cast("double"),
-            }
-        )
+        .withColumn("start", F.explode(F.sequence(F.lit(1), size - shortest + 1)))
+        .where(first["count"] > 1)
+        .withColumns({"length": F.lit(1), "position": F.col("start")})
+        .withColumns({"chain": F.xxhash64(first["token"]), "crowd": first["count"].cast("double")})
     )
-    for new_length in range(2, _LONGEST_CHAIN + 1):
-        grows = (length == new_length - 1) & (crowd > _CROWD) & (affordable_length(fewest_shared) >= new_length)
-        farthest = F.when(grows, F.least(size - fewest_shared + new_length, size)).otherwise(position)
+    for length in range(2, _LONGEST_CHAIN + 1):
+        grows = (F.col("length") == length - 1) & (crowd > _CROWD) & (_affordable_length(shortest) >= length)
+        farthest = F.when(grows, F.least(size - shortest + length, size)).otherwise(position)
+        added = F.element_at("tokens", F.col("next"))
         grown = {
-            "length": F.lit(new_length),
+            "length": F.lit(length),
             "position": F.col("next"),
-            "signature": F.xxhash64("signature", token["token"]),
-            "crowd": crowd * token["count"] / n_wordings,
+            "chain": F.xxhash64("chain", added["token"]),
+            "crowd": crowd * added["count"] / n_wordings,
         }
         chains = chains.withColumn("next", F.explode(F.sequence(position, farthest))).withColumns(
             {name: F.when(F.col("next") > position, value).otherwise(F.col(name)) for name, value in grown.items()}
         )
+    return chains
+
+
+def _shortest_partner(size: Column, threshold: Fraction) -> Column:
+    """The fewest tokens that a similar wording can have, and so the fewest that it can share."""
+    return F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
+
+
+def _shared_with_longer(size: Column, threshold: Fraction) -> Column:
+    """The fewest tokens that a similar wording shares if it is at least as long."""
+    return F.ceil(size * (2 * threshold.numerator) / (threshold.numerator + threshold.denominator))
+
 
-    reach = size - (position - length)
-    own_limit = F.least(shared_with_longer(size), affordable_length(size))
-    lowest_limit = F.least(shared_with_longer(fewest_shared), affordable_length(size))
-    ends_here = (length == own_limit) | ((length < own_limit) & (crowd <= _CROWD))
-    as_shorter = chains.where(ends_here & (reach >= shared_with_longer(size)))
-    as_longer = chains.where((length >= lowest_limit) | (crowd <= _CROWD))
+def _affordable_length(size: Column) -> Column:
+    """The number of chains is a power of the size, so longer wordings make do with shorter chains."""
+    return F.when(size <= 20, _LONGEST_CHAIN).when(size <= 200, 2).otherwise(1)
 
-    def keyed(rows: DataFrame, side: Column) -> DataFrame:
-        return rows.select(F.xxhash64("signature", side).alias("signature"), "wording", "size", reach.alias("reach"))
 
-    return keyed(as_shorter, F.col("side")), keyed(as_longer, ~F.col("side") if across_sides else F.col("side"))
+def _first_of_equals(signatures: DataFrame, texts: DataFrame) -> DataFrame:
+    firsts = top_row(signatures.join(texts, "wording"), ["signature", "size", "rest"], ["closest"])
+    return signatures.where(~F.col("side")).unionByName(firsts.drop("closest"))
 
 
 def _candidates(shorter: DataFrame, longer: DataFrame, threshold: Fraction, crowded: DataFrame | None) -> DataFrame:
     def called(rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumnsRenamed({"wording": name, "size": f"size_{name}", "reach": f"reach_{name}"})
+        return rows.selectExpr("signature", f"wording as {name}", f"size as size_{name}", f"reach as reach_{name}")
 
     size_a, size_b, most_shared = F.col("size_a"), F.col("size_b"), F.least("reach_a", "reach_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
@@ -146,6 +181,7 @@ def _candidates(shorter: DataFrame, longer: DataFrame, threshold: Fraction, crow
 
 
 def _verified(candidates: DataFrame, wordings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates that are similar, each once. Of two from different sides, ``b`` is the one of the true side."""
     first = wordings.select(F.col("wording").alias("a"), F.col("tokens.token").alias("tokens_a"), "side")
     second = wordings.select(F.col("wording").alias("b"), F.col("tokens.token").alias("tokens_b"))
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))

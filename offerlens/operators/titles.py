@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
 from offerlens.operators.graph import connected_components
-from offerlens.operators.groups import top_row
 from offerlens.operators.joins import crowded_keys, lookup, measured_side, tiled_join
 from offerlens.operators.offers import PRODUCT_DAY
 from offerlens.operators.pages import is_shop_channel
 from offerlens.operators.ranking import our_product_ranks
-from offerlens.operators.similarity import linking_pairs, similar_wordings, with_wording
+from offerlens.operators.similarity import closest_texts, linking_pairs, similar_wordings, with_wording
 from offerlens.scratch import scratch_table
 
 
@@ -30,13 +29,11 @@ def match_titles(offers: DataFrame, catalog: DataFrame, threshold: Fraction) ->
         .agg(F.bool_or("is_name").alias("is_name"), F.bool_or(~F.col("is_name")).alias("is_title"))
     )
     texts = scratch_table(with_wording(texts, "title", side=F.col("is_name")))
-    first_names = texts.where("is_name").groupBy(F.col("wording").alias("b")).agg(F.min("title").alias("product"))
-    similar = lookup(similar_wordings(texts, threshold, across_sides=True), first_names, ["b"])
-    best = top_row(similar, ["a"], [F.desc("similarity"), "product"]).withColumnRenamed("a", "wording")
+    best = closest_texts(texts, "title", threshold)
     matched = lookup(texts.where("is_title"), best, ["wording"], "left")
     return matched.select(
         "title",
-        F.when(F.col("is_name"), F.col("title")).otherwise(F.col("product")).alias("product"),
+        F.when(F.col("is_name"), F.col("title")).otherwise(F.col("closest")).alias("product"),
         F.when(F.col("is_name"), 1.0).otherwise(F.col("similarity")).alias("similarity"),
     )
 

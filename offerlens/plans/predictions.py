@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlens.defaults import OUR_SELLER
 from offerlens.models import field_recovery, forecast, rank_risk, repricing_rules, segments, title_category, title_match
 from offerlens.operators.pages import LAYOUTS_WITH_SHOPS
-from offerlens.sources.tables import read_history, read_table
+from offerlens.scratch import output_folder
+from offerlens.sources.tables import read_history, read_table, replace_table
 
 
 def title_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,11 @@ def repricing_rule_discovery(
     return repricing_rules.discover_rules(read_history(spark, data_dir), max_lag, our_seller)
 
 
-def page_field_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read title, seller and price from every page, also where a changed layout hides them from the fixed rules."""
+def page_field_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read title, seller and price from every page, also where a changed layout hides them from the fixed rules.
+
+    Writes the learned ``field_locations``, from which the layouts can be brought up to date.
+    """
     pages = field_recovery.read_pages(read_table(spark, data_dir, "page_responses"), LAYOUTS_WITH_SHOPS)
-    return field_recovery.recover_fields(pages, field_recovery.learn_locations(pages))
+    locations = replace_table(field_recovery.learn_locations(pages), f"{output_folder(spark, out_dir)}/field_locations")
+    return field_recovery.recover_fields(pages, locations)

@@ -1,5 +1,6 @@
 WITH offers AS (
-    SELECT *, seller = 'Our company' AS is_ours, offer_date >= (SELECT max(offer_date) - 6 FROM offer_history) AS is_recent
+    SELECT *, seller = 'Our company' AS is_ours,
+           offer_date >= (SELECT max(offer_date) - 6 FROM offer_history) AS is_recent
     FROM {{named_offers}}
     WHERE product <> 'N/A'
 )

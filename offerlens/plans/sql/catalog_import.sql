@@ -4,7 +4,8 @@ SELECT catalog_id, c.product,
        ok.our_price, n_same_name, price_conflict
 FROM product_catalog c
 LEFT JOIN (
-    SELECT catalog_id, our_price, count(*) OVER same AS n_same_name, count(DISTINCT our_price) OVER same > 1 AS price_conflict
+    SELECT catalog_id, our_price, count(*) OVER same AS n_same_name,
+           count(DISTINCT our_price) OVER same > 1 AS price_conflict
     FROM {{complete_catalog}}
     WINDOW same AS (PARTITION BY product)
 ) ok USING (catalog_id)

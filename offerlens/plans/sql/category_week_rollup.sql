@@ -1,5 +1,6 @@
 WITH cases AS (
-    SELECT product, our_rank, coalesce(category, 'unknown') AS category, date_trunc('week', offer_date)::DATE AS week_start
+    SELECT product, our_rank, coalesce(category, 'unknown') AS category,
+           date_trunc('week', offer_date)::DATE AS week_start
     FROM {{our_product_ranks}} LEFT JOIN {{product_categories}} USING (product)
 )
 SELECT CASE grouping(category, week_start) WHEN 0 THEN 'week' WHEN 1 THEN 'category' ELSE 'total' END AS grain,

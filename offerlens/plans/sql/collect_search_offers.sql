@@ -1,7 +1,8 @@
 WITH answered AS (
     SELECT catalog_id, product, our_price, search_id
     FROM {{complete_catalog}} JOIN {{judged_searches}} ON search_text = 'site:vergleich.example ' || product
-    QUALIFY row_number() OVER (PARTITION BY catalog_id ORDER BY fetched_at DESC, search_id DESC) = 1 AND outcome = 'usable'
+    QUALIFY row_number() OVER (PARTITION BY catalog_id ORDER BY fetched_at DESC, search_id DESC) = 1
+        AND outcome = 'usable'
 )
 SELECT catalog_id, product, DATE '2026-01-06' AS offer_date, 'Our company' AS seller, our_price AS price
 FROM answered

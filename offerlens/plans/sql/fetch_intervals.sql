@@ -4,7 +4,8 @@ WITH listings AS (
     WHERE seller <> 'Our company'
     GROUP BY ALL
 )
-SELECT *, (n_changes + 14 * (sum(n_changes) OVER shop + 1) / (sum(n_days) OVER shop + 1)) / (n_days + 14) AS changes_per_day,
+SELECT *, (n_changes + 14 * (sum(n_changes) OVER shop + 1) / (sum(n_days) OVER shop + 1)) / (n_days + 14)
+           AS changes_per_day,
        greatest(least(floor(-ln(0.75) / changes_per_day), 14), 1)::BIGINT AS interval_days
 FROM listings
 WINDOW shop AS (PARTITION BY seller)

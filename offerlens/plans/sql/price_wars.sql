@@ -14,7 +14,10 @@ moves AS (
 SELECT product, min(offer_date) AS first_date, max(offer_date) AS last_date, count(*) AS n_cuts,
        count(DISTINCT seller) AS n_sellers, bool_or(seller = 'Our company') AS we_took_part,
        max(prev_low) AS start_price, min(low) AS end_price
-FROM (SELECT *, count(*) FILTER (NOT is_cut OR pause > 3) OVER (PARTITION BY product ORDER BY offer_date) AS war FROM moves)
+FROM (
+    SELECT *, count(*) FILTER (NOT is_cut OR pause > 3) OVER (PARTITION BY product ORDER BY offer_date) AS war
+    FROM moves
+)
 WHERE is_cut
 GROUP BY product, war
 HAVING n_cuts >= 3 AND n_sellers > 1

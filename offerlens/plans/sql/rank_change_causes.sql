@@ -5,7 +5,8 @@ sides AS (
            max(r.exact) FILTER (r.offer_date = c.curr_date) AS rival_after,
            max(earlier.exact) AS ours_before, max(later.exact) AS ours_after
     FROM {{rank_changes}} c
-    JOIN prices earlier ON (earlier.product, earlier.offer_date, earlier.seller) = (c.product, c.prev_date, 'Our company')
+    JOIN prices earlier
+        ON (earlier.product, earlier.offer_date, earlier.seller) = (c.product, c.prev_date, 'Our company')
     JOIN prices later ON (later.product, later.offer_date, later.seller) = (c.product, c.curr_date, 'Our company')
     JOIN prices r ON r.product = c.product AND r.offer_date IN (c.prev_date, c.curr_date) AND r.seller <> 'Our company'
     GROUP BY ALL

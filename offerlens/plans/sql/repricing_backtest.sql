@@ -1,7 +1,8 @@
 WITH priced AS (SELECT * FROM offer_history WHERE price >= 0.01),
 informed AS (
     WITH offer_history AS (SELECT * FROM priced)
-    SELECT *, (ceil(round(lag(rival_price) OVER (PARTITION BY product ORDER BY offer_date) * 100, 7)) - 1) / 100 AS target
+    SELECT *, (ceil(round(lag(rival_price) OVER (PARTITION BY product ORDER BY offer_date) * 100, 7)) - 1) / 100
+               AS target
     FROM {{contested_days}}
     QUALIFY target IS NOT NULL
 ),

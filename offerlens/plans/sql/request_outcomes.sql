@@ -1,6 +1,7 @@
 WITH attempts AS (
     SELECT channel, request_id, response_id AS attempt, http_status, fetched_at,
-           CASE WHEN fetch_error IS NOT NULL THEN 'fetch_error' WHEN response_id IS NOT NULL THEN 'usable' END AS outcome
+           CASE WHEN fetch_error IS NOT NULL THEN 'fetch_error'
+                WHEN response_id IS NOT NULL THEN 'usable' END AS outcome
     FROM watch_urls LEFT JOIN page_responses USING (channel, url)
     UNION
     SELECT 'search', catalog_id, search_id, http_status, fetched_at, outcome

@@ -5,7 +5,8 @@ WITH spellings AS (
     FROM offer_history
     GROUP BY seller
 )
-SELECT seller, first(seller) OVER (PARTITION BY key ORDER BY seller <> 'Our company', n_offers DESC, seller) AS main_name,
+SELECT seller,
+       first(seller) OVER (PARTITION BY key ORDER BY seller <> 'Our company', n_offers DESC, seller) AS main_name,
        n_offers, main_name = 'Our company' AS looks_like_us
 FROM spellings
 WHERE key <> ''

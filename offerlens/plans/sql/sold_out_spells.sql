@@ -4,7 +4,8 @@ WITH days AS (
     WHERE channel IN ('amazon', 'ebay') AND offer_date IS NOT NULL AND seller IS NOT NULL AND product NOT IN ('', 'N/A')
     GROUP BY ALL
 )
-SELECT channel, product, seller, min(offer_date) AS first_date, max(offer_date) AS last_date, count(*) AS n_dates, back_date
+SELECT channel, product, seller, min(offer_date) AS first_date, max(offer_date) AS last_date,
+       count(*) AS n_dates, back_date
 FROM (
     SELECT *, min(offer_date) FILTER (NOT sold_out)
                   OVER (PARTITION BY channel, product, seller ORDER BY offer_date DESC) AS back_date

@@ -10,7 +10,8 @@ WITH parts AS (
 pages AS (
     SELECT request_id, channel,
            CASE WHEN host <> '' AND NOT regexp_matches(address, '\s') THEN concat_ws(
-               '?', lower(host) || split_part(address, '?', 1)[length(host) + 1:], nullif(array_to_string(parameters, '&'), '')
+               '?', lower(host) || split_part(address, '?', 1)[length(host) + 1:],
+               nullif(array_to_string(parameters, '&'), '')
            ) END AS page
     FROM parts
 )

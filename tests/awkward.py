@@ -11,7 +11,7 @@ PRODUCTS = [
     "Steel Kettle 1,7 l NEU",
     " Kettle Steel 1,7 l",
     "Lamp Größe XL grün",
-    "Lamp Größe XL grün",
+    "Lamp Gro\u0308ße XL grün",
     'Mixer "Pro", 2*3 ~ A\\B',
     "Toaster\nTwo slots",
     "🔥 Fan",
@@ -25,12 +25,12 @@ SELLERS = [US, "our company", "Idealo marketplace", "Ebay", "Shop A", "Shop B, L
 PRICES = [19.99, 19.99, 19.99, 19.98, 20.0, 20.01, 18.5, 17.0, 21.37, 0.1, 0.2, 0.15, 0.005, 0.0, -3.5, 1999.0, 1.015]
 PRICE_TEXTS = [
     *("19.99", "€19.99", "$20.01", "18.5", "€1,299.00", "12,99 €", "1.299,00€", "\t24.50\n", ".99", "15.", "1e2"),
-    *("-€4.50", "Sold Out", "Sold Out", "Sold Out", "EUR 12,99", "12,99 €", "£7", "12d", "nan", "1e999", "", None),
+    *("-€4.50", "Sold Out", "Sold Out", "Sold Out", "EUR 12,99", "12,99\u00a0€", "£7", "12d", "nan", "1e999", "", None),
 ]
 BAD_DATES = [None, "", "2026-02-30", "29.12.2025", "2025-12-29 08:00:00", " 2025-12-29", "2025-12-29\n", "Date"]
 SHOPS = ["amazon", "ebay"]
 URLS = [f"https://shop.example/{number}" for number in range(9)] + [" https://shop.example/0", 'see "note"\nbelow', ""]
-SNIPPETS = ["ab 18,00 €", "1.299,00 €", "1299,00€", "Note 1,50 ab 49,99 €", "ab 18 €", "0,00 €", "9,99", None]
+SNIPPETS = ["ab 18,00 €", "1.299,00\u00a0€", "1299,00€", "Note 1,50 ab 49,99 €", "ab 18 €", "0,00 €", "9,99", None]
 LINKS = ["https://www.vergleich.example/p", "https://www.vergleich.example/q", "https://VERGLEICH.example/", None]
 BROKEN_JSON = [None, "", "{}", "[]", "null", "<html>", '{"organic_results": null}', '{"organic_results": [', "{} x"]
 
@@ -50,7 +50,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "alert_settings": [
             (1, None, "alerts@shop.example", "a@shop.example"),
-            (2, US, None, " a@shop.example, , b@shop.example\t,a@shop.example,"),
+            (2, US, None, " a@shop.example, ,\u00a0b@shop.example\t,a@shop.example,"),
             (3, US, "alerts@shop.example", " , "),
             (4, US, "alerts@shop.example", None),
             (5, "Ebay", "alerts@shop.example", "c@shop.example"),

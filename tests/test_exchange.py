@@ -44,7 +44,8 @@ def test_a_missing_column_is_named(spark, tmp_path):
 
 
 def test_url_lists_come_back_as_typed(spark, tmp_path):
-    (tmp_path / "amazon_urls.csv").write_bytes('﻿request_id,urls\r\n1, https://A.example \r\n2,\r\n3,""\r\n'.encode())
+    from_a_spreadsheet = 'request_id,urls\r\n1, https://A.example \r\n2,\r\n3,""\r\n'.encode("utf-8-sig")
+    (tmp_path / "amazon_urls.csv").write_bytes(from_a_spreadsheet)
     (tmp_path / "ebay_urls.csv").write_text('Ebay URL,note,request_id\n"a,""b""\nc",x,4\nd,,5\nd,,6\n')
     expected = [(1, "amazon", " https://A.example "), (2, "amazon", None), (3, "amazon", None)]
     expected += [(4, "ebay", 'a,"b"\nc'), (5, "ebay", "d"), (6, "ebay", "d")]
@@ -67,7 +68,7 @@ def test_parts_of_a_list_must_agree_on_their_header(spark, tmp_path):
 
 def test_any_text_survives_an_export(spark, awkward_dir, tmp_path):
     # Deliberately garbled values, made up for the test.
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "a", "NA", "nan", "ü", "🔥", "﻿", "'", "\0"]
+    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "a", "NA", "nan", "ü", "🔥", "\ufeff", "'", "\0"]
     rng = random.Random(3)
     values = [tuple("".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(4)) for _ in range(3000)]
     values += [(None,) * 4, ("",) * 4, ("Product", "Date", "Seller", "Price"), ("x" * 100_000, None, None, None)]

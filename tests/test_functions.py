@@ -48,12 +48,12 @@ def test_clean_prices_accept_only_finite_decimals(spark):
         "\t24.50\n": 24.5,
     }
     words = ["EUR 12,99", "US $19.99", "Sold Out", "nan", "inf", "Infinity", "€", ".", "", None]
-    near_misses = ["12d", "7f", "0x1p3", "1_000", "1e999", "1.2.3", "12,99 €", "１２.５０", "1 2", "\x0112"]
+    near_misses = ["12d", "7f", "0x1p3", "1_000", "1e999", "1.2.3", "12,99\u00a0€", "１２.５０", "1 2", "\x0112"]
     check(spark, prices.clean_prices, expected | dict.fromkeys(words + near_misses))
 
 
 def test_locale_prices_read_both_notations(spark):
-    amounts = {"1.299,00 €": 1299.0, "€1,299.00": 1299.0, "1 299,5 €": 1299.5, "$1,299": 1299.0, "12,- €": 12.0}
+    amounts = {"1.299,00 €": 1299.0, "€1,299.00": 1299.0, "1 299,5\u00a0€": 1299.5, "$1,299": 1299.0, "12,- €": 12.0}
     check(spark, prices.locale_amount, amounts | {"€": None, None: None})
     check(spark, prices.currency_code, {"US $5 (€4)": "USD", "E U R 5": "EUR", "5 £": "GBP", "eur 5": None, None: None})
 
@@ -81,7 +81,7 @@ def test_days_hours_and_weeks_are_those_of_utc(spark):
 def test_recipient_lists_lose_only_blanks(spark):
     expected = {
         " a@shop.example, ,b@shop.example,": ["a@shop.example", "b@shop.example"],
-        "\tTeam <a@shop.example> ,a;b,a;b": ["Team <a@shop.example>", "a;b", "a;b"],
+        "\tTeam <a@shop.example>\u00a0,a;b,a;b": ["Team <a@shop.example>", "a;b", "a;b"],
     }
     check(spark, text.recipient_lists, expected | {" , ": [], "": [], None: []})
 

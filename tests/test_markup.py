@@ -18,7 +18,7 @@ FRAGMENTS = [
     *('<div class="x-price-primary">', "<div>", "<span>", "<p>", "<b>", "<a href=/x/>", "<br>", "<img src=a.png />"),
     *("</span>", "</SPAN >", "</div>", "</a>", "</h1>", "</b>", "</p>", "</br>", "<!DOCTYPE html>"),
     *('<!-- <span id="productTitle"> -->', "<script>'<span id=productTitle></div>'</script>", "<style>a>b{}</style>"),
-    *(" Steel ", "Pot", "&amp;", "&nbsp;", "&#x20AC;5", "\n", " ", "&lt;b&gt;", " > "),
+    *(" Steel ", "Pot", "&amp;", "&nbsp;", "&#x20AC;5", "\n", "\u2009", "&lt;b&gt;", " > "),
 ]
 
 

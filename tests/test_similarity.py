@@ -51,7 +51,9 @@ def test_no_similar_pair_is_missed(spark, names, similarities, threshold):
     assert_same_rows(titles.similar_titles(offered(spark, names), threshold), expected)
 
 
-def test_each_title_gets_its_most_similar_name(spark, names, similarities):
+@pytest.mark.parametrize("tile_rows", ["100000", "2"])
+def test_each_title_gets_its_most_similar_name(spark, names, similarities, configure, tile_rows):
+    configure({TILE_ROWS_SETTING: tile_rows})
     catalog = names[::3]
     expected = [(name, name, 1.0) for name in catalog]
     for title in sorted(set(names) - set(catalog)):
@@ -74,6 +76,16 @@ def test_near_copies_are_linked_without_listing_their_pairs(spark):
     assert linking_pairs(worded, Fraction(4, 5)).count() == len(copies) - 1
 
 
+def test_near_copies_are_matched_without_listing_their_pairs(spark):
+    """All 400 million pairs of a title and a name are similar enough."""
+    names = [f"a b c d e f g h i no{number:05}" for number in range(20_000)]
+    sheet = frame(spark, "product_catalog", [(number, name, None, None, None) for number, name in enumerate(names)])
+    expected = [(f"{name} new", name, 10 / 11) for name in names[::2]]
+    expected += [(f"{name}x", names[0], 9 / 11) for name in names[1::2]]
+    matches = titles.match_titles(offered(spark, [title for title, *_ in expected]), sheet, Fraction(3, 5))
+    assert_same_rows(matches, expected)
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     links = [(node, node + 1) for node in range(300)] + [(1000, node) for node in range(1001, 1100)] + [(-2, -1)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).toArrow().to_pandas()
