@@ -19,8 +19,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # Most aggregations here have nearly as many groups as rows, for which a small first hash table is a detour.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    # Unlike the default type, this one has statistics by which a reader can skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A page can have hundreds of kilobytes, and a task holds a whole batch of rows in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Keep streaming state on disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,13 +28,15 @@ JOB_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Settings that can only be made when a session starts.
+# Further settings for sessions that this library starts. They are advisable for any other session too.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Unlike the default type, this one has statistics by which a stream can skip the files of other times.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Beyond 2,000 partitions, Spark would otherwise report mean block sizes and so overlook a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
