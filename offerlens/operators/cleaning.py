@@ -13,9 +13,16 @@ OFFER_COLUMNS = ["channel", "product", "offer_date", "seller", "price"]
 REJECT_REASONS = ["bad_date", "sold_out", "bad_price"]
 
 
-def check_offers(raw_offers: DataFrame) -> DataFrame:
-    """Add the typed ``offer_date`` and ``price``, and the ``reason`` to set the row aside, null if it is valid."""
-    typed = compute_once(raw_offers, offer_date=clean_dates(F.col("date_raw")), price=clean_prices(F.col("price_raw")))
+def check_offers(raw_offers: DataFrame, currency: str | None = None) -> DataFrame:
+    """Add the typed ``offer_date`` and ``price``, and the ``reason`` to set the row aside, null if it is valid.
+
+    With a ``currency`` such as 'EUR', shop prices are read in their own notation, and those in any other are bad.
+    """
+    text = F.col("price_raw")
+    price = clean_prices(text)
+    if currency:
+        price = F.when(~is_shop_channel(), price).when(currency_code(text) == currency, locale_amount(text))
+    typed = compute_once(raw_offers, offer_date=clean_dates(F.col("date_raw")), price=price)
     reason = (
         F.when(F.col("offer_date").isNull(), "bad_date")
         .when(F.col("price_raw") == SOLD_OUT, "sold_out")
@@ -24,14 +31,14 @@ def check_offers(raw_offers: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def valid_offers(raw_offers: DataFrame) -> DataFrame:
+def valid_offers(raw_offers: DataFrame, currency: str | None = None) -> DataFrame:
     """The offers with a readable date and price, typed. Zero and negative prices stay, and so do repeats."""
-    return check_offers(raw_offers).where(F.col("reason").isNull()).drop("date_raw", "price_raw", "reason")
+    return check_offers(raw_offers, currency).where(F.col("reason").isNull()).drop("date_raw", "price_raw", "reason")
 
 
-def invalid_offers(raw_offers: DataFrame) -> DataFrame:
+def invalid_offers(raw_offers: DataFrame, currency: str | None = None) -> DataFrame:
     """The rows that ``valid_offers`` leaves out, as they came, with the ``reason``."""
-    return check_offers(raw_offers).where(F.col("reason").isNotNull()).drop("offer_date", "price")
+    return check_offers(raw_offers, currency).where(F.col("reason").isNotNull()).drop("offer_date", "price")
 
 
 def offer_quality(raw_offers: DataFrame) -> DataFrame:

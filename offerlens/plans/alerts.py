@@ -40,7 +40,10 @@ def category_alert_digests(
 
 
 def false_alarm_audit(spark: SparkSession, data_dir: str, *, days: int = 3, our_seller: str = OUR_SELLER) -> DataFrame:
-    """Tell which current rank changes come only from a misread price or a missed fetch."""
+    """Tell which current rank changes come only from a misread price or a missed fetch.
+
+    The sound ranks leave out price outliers and carry each rival's price forward for up to ``days`` days.
+    """
     return audits.false_alarms(read_history(spark, data_dir), days, our_seller)
 
 

@@ -11,13 +11,18 @@ from offerlens.sources.stores import HistoryStore
 from offerlens.sources.tables import read_table, replace_table
 
 
-def clean_offers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type the prices and dates of raw offers. Writes the valid rows to ``offers`` and the rest to ``quarantine``."""
+def clean_offers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, currency: str | None = None
+) -> DataFrame:
+    """Type the prices and dates of raw offers. Writes the valid rows to ``offers`` and the rest to ``quarantine``.
+
+    With a ``currency`` such as EUR, shop prices are read in German or English notation and must be in that currency.
+    """
     out_dir = output_folder(spark, out_dir)
     raw_offers = read_table(spark, data_dir, "raw_offers")
-    valid = cleaning.valid_offers(raw_offers).select("raw_id", *cleaning.OFFER_COLUMNS)
+    valid = cleaning.valid_offers(raw_offers, currency).select("raw_id", *cleaning.OFFER_COLUMNS)
     stored, _ = together(
-        spark, lambda: replace_table(valid, f"{out_dir}/offers"), lambda: _quarantine(raw_offers, out_dir)
+        spark, lambda: replace_table(valid, f"{out_dir}/offers"), lambda: _quarantine(raw_offers, out_dir, currency)
     )
     return stored
 
@@ -43,14 +48,22 @@ def merge_offer_history(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def offer_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per channel and day of arrival how many raw offers are lost in cleaning, and why."""
+    """Count per channel and day of arrival how many raw offers are lost in cleaning, and why.
+
+    A sighting that is delivered again is a repeat. Every other row counts once: as a bad date, sold out, a bad price
+    or valid, in that order.
+    """
     return cleaning.offer_quality(read_table(spark, data_dir, "raw_offers"))
 
 
 def locale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read shop prices in German or English notation, and show where the default cleaner misreads or loses them."""
+    """Read shop prices in German or English notation, and show where the default cleaner misreads or loses them.
+
+    The ``verdict`` on the cleaner is same, misread, or rescued if it finds no number. It is unread if there is no
+    amount or no currency.
+    """
     return cleaning.locale_prices(read_table(spark, data_dir, "raw_offers"))
 
 
-def _quarantine(raw_offers: DataFrame, out_dir: str) -> None:
-    replace_table(cleaning.invalid_offers(raw_offers), f"{out_dir}/quarantine")
+def _quarantine(raw_offers: DataFrame, out_dir: str, currency: str | None = None) -> None:
+    replace_table(cleaning.invalid_offers(raw_offers, currency), f"{out_dir}/quarantine")

@@ -25,17 +25,19 @@ def daily_monitor_run(
     run_date: date = RUN_DATE,
     site: str = SITE,
     our_seller: str = OUR_SELLER,
+    currency: str | None = None,
 ) -> DataFrame:
     """Gather the day's offers, save them, report on the market and alert on rank changes. Returns our changes.
 
     The day's offers are compared with the history before the run date. Writes what ``offer_snapshot`` writes, the
     ``report`` and this date's partition of the ``outbox``. The outbox is written once and every other output is
     replaced, so after a stop anywhere the run is simply started again and nobody is told twice.
+    ``currency`` works as in ``clean_offers``.
     """
     out_dir = output_folder(spark, out_dir)
     snapshot = offer_snapshot(spark, data_dir, out_dir, run_date=run_date, site=site, our_seller=our_seller)
     history = read_table(spark, data_dir, "offer_history").where(F.col("offer_date") < run_date)
-    offers = valid_offers(snapshot).select(*OFFER_COLUMNS).unionByName(history.select(*OFFER_COLUMNS))
+    offers = valid_offers(snapshot, currency).select(*OFFER_COLUMNS).unionByName(history.select(*OFFER_COLUMNS))
     settings = read_table(spark, data_dir, "alert_settings")
     changes, _ = together(
         spark,

@@ -10,23 +10,37 @@ from offerlens.sources.tables import read_history, read_table
 
 
 def search_requests(spark: SparkSession, data_dir: str, *, site: str = SITE, locale: str = LOCALE) -> DataFrame:
-    """Build the fetcher's work list: one search of the comparison site for each complete catalog row."""
+    """Build the fetcher's work list: one search of the comparison site for each complete catalog row.
+
+    ``query_string`` is form-encoded and ready to send, except for the access key, which never enters a table.
+    """
     requests = search.search_requests(read_table(spark, data_dir, "product_catalog"), site, locale)
     return requests.select("catalog_id", "product", "search_text", "query_string")
 
 
 def search_results(spark: SparkSession, data_dir: str, *, site: str = SITE) -> DataFrame:
-    """Flatten all usable search responses into one row per result, with the price found in each snippet."""
+    """Flatten all usable search responses into one row per result, with the price found in each snippet.
+
+    A result ``is_hit`` if it links to the site and shows a euro sign. The first hit of a response ``is_chosen``.
+    """
     return search.flatten_results(read_table(spark, data_dir, "search_responses"), site)
 
 
 def search_price_audit(spark: SparkSession, data_dir: str, *, site: str = SITE) -> DataFrame:
-    """Find the searches whose first number is a rating or a size, is cut short, or misses a price in a later hit."""
+    """Find the searches whose first number is a rating or a size, is cut short, or misses a price in a later hit.
+
+    ``taken_price`` is what a run reads. ``strict_price`` is the first whole number before a euro sign in any hit.
+    Only searches where they differ are listed.
+    """
     return search.audit_search_prices(read_table(spark, data_dir, "search_responses"), site)
 
 
 def request_outcomes(spark: SparkSession, data_dir: str, *, site: str = SITE) -> DataFrame:
-    """Account for every page request and search: how often it was tried, and why it gave no offer."""
+    """Account for every page request and search: how often it was tried, and why it gave no offer.
+
+    The latest attempt decides the ``outcome``: no_response, fetch_error, for searches also bad_status and bad_json,
+    or else usable.
+    """
     of_pages = fetches.page_request_outcomes(
         read_table(spark, data_dir, "watch_urls"), read_table(spark, data_dir, "page_responses")
     )
@@ -37,13 +51,21 @@ def request_outcomes(spark: SparkSession, data_dir: str, *, site: str = SITE) ->
 
 
 def refetch_queue(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """List the pages that still lack a good fetch on the run date, stalest first, so that a fetch run can resume."""
+    """List the pages that still lack a good fetch on the run date, stalest first, so that a fetch run can resume.
+
+    ``n_failures`` counts the attempts since ``last_good_at``. ``queue_no`` starts at 1 in each channel, with the
+    pages that were never fetched well.
+    """
     urls, responses = read_table(spark, data_dir, "watch_urls"), read_table(spark, data_dir, "page_responses")
     return fetches.refetch_queue(urls, responses, run_date)
 
 
 def page_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track per day how many pages yield no title or no price. A jump means that a shop changed its layout."""
+    """Track per day how many pages yield no title or no price. A jump means that a shop changed its layout.
+
+    Every page with status 200 counts once, listed or not. ``prev_rate`` is the channel's ``no_price_rate`` on its
+    date before.
+    """
     return pages.field_coverage(read_table(spark, data_dir, "page_responses"))
 
 
@@ -60,5 +82,9 @@ def watch_list_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_intervals(
     spark: SparkSession, data_dir: str, *, stale_risk: float = 0.25, max_days: int = 14, our_seller: str = OUR_SELLER
 ) -> DataFrame:
-    """Advise how often each rival listing needs fetching, so that the fetch budget goes to the prices that move."""
+    """Advise how often each rival listing needs fetching, so that the fetch budget goes to the prices that move.
+
+    ``interval_days`` is the longest wait, up to ``max_days``, after which the chance of a changed price is at most
+    ``stale_risk``; it is never less than a day.
+    """
     return fetches.fetch_intervals(read_history(spark, data_dir), stale_risk, max_days, our_seller)

@@ -16,6 +16,8 @@ def catalog_import(
 
     Reads ``product_catalog.<file_format>``, which may be Parquet, CSV or JSON. Writes ``catalog`` and
     ``dropped_catalog_rows``.
+
+    Each row's ``verdict`` is no_product, no_url, no_price or ok.
     """
     out_dir = output_folder(spark, out_dir)
     catalog = exchange.catalog_scan(spark, f"{data_dir}/product_catalog.{file_format}", file_format)

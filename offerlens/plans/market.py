@@ -21,5 +21,9 @@ def market_report(
 
 
 def product_market_position(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_SELLER) -> DataFrame:
-    """Compare our price with the lowest and mean market price product by product, which the pooled report cannot."""
+    """Compare our price with the lowest and mean market price product by product, which the pooled report cannot.
+
+    One row per product and date that both we and a rival offer. The market's mean is taken over offers, and the rank
+    over sellers.
+    """
     return market.product_market_position(read_history(spark, data_dir), our_seller)

@@ -10,13 +10,20 @@ from offerlens.sources.tables import read_history, read_table, replace_table
 
 
 def title_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from labelled pairs whether a page title means a given catalog product, and score all pairs."""
+    """Learn from labelled pairs whether a page title means a given catalog product, and score all pairs.
+
+    Every fifth labelled pair is held out, with the ``usage`` test, so that the scores can be checked on pairs the
+    model has not seen.
+    """
     scored = title_match.score_pairs(read_table(spark, data_dir, "title_labels"))
     return scored.select("label_id", "usage", "is_match", "score")
 
 
 def title_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn categories from our catalog and give one to every title, so that rival-only products can be reported."""
+    """Learn categories from our catalog and give one to every title, so that rival-only products can be reported.
+
+    Every fifth catalog name is held out, with the ``usage`` test.
+    """
     catalog = read_table(spark, data_dir, "product_catalog")
     return title_category.categorise_titles(read_history(spark, data_dir), catalog)
 
@@ -24,14 +31,21 @@ def title_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def rival_price_forecast(
     spark: SparkSession, data_dir: str, *, backtest_days: int = 7, our_seller: str = OUR_SELLER
 ) -> DataFrame:
-    """Forecast each product's lowest rival price for the next day, with a backtest over the last days."""
+    """Forecast each product's lowest rival price for the next day, with a backtest over the last days.
+
+    ``actual`` is null for the day after the history. ``last_low`` is the forecast to beat.
+    """
     return forecast.forecast_lows(read_history(spark, data_dir), backtest_days, our_seller)
 
 
 def rank_loss_risk(
     spark: SparkSession, data_dir: str, *, backtest_days: int = 7, our_seller: str = OUR_SELLER
 ) -> DataFrame:
-    """Warn before the alert: predict for which products we are about to lose the lowest price."""
+    """Warn before the alert: predict for which products we are about to lose the lowest price.
+
+    One row per product and recent date on which we lead. ``lost`` is what happened on our next date, null while there
+    is none.
+    """
     return rank_risk.lead_loss_risk(read_history(spark, data_dir), backtest_days, our_seller)
 
 

@@ -19,7 +19,10 @@ def seller_aliases(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_
 
 
 def date_coverage(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_SELLER) -> DataFrame:
-    """Show day by day where a run, our own offers or timely delivery were missing."""
+    """Show day by day where a run, our own offers or timely delivery were missing.
+
+    Days without any offer are listed with zeros. An offer is late if it landed on a later UTC date than its own.
+    """
     return profiling.date_coverage(read_history(spark, data_dir), our_seller)
 
 
@@ -34,7 +37,10 @@ def offer_head_tail(spark: SparkSession, data_dir: str, *, n_offers: int = 28, n
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_SELLER) -> DataFrame:
-    """Estimate each product's band of market prices: the 10th, 50th and 90th percentile."""
+    """Estimate each product's band of market prices: the 10th, 50th and 90th percentile.
+
+    Each estimate is one of the product's positive rival prices, at most a tenth of a percentile from its true place.
+    """
     return sketches.price_quantiles(read_history(spark, data_dir), our_seller)
 
 
@@ -48,5 +54,8 @@ def approx_assortment_counts(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def approx_dominant_names(spark: SparkSession, data_dir: str, *, share: float = 0.005) -> DataFrame:
-    """Find the products and sellers with so many offers that they dominate the row-weighted market average."""
+    """Find the products and sellers with so many offers that they dominate the row-weighted market average.
+
+    Every name with at least ``share`` of all rows is listed. Counts are right to 0.05% of all rows.
+    """
     return sketches.dominant_names(read_history(spark, data_dir), share)

@@ -16,7 +16,11 @@ from offerlens.sources.tables import read_history, read_table, replace_table
 
 
 def rank_changes(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_SELLER) -> DataFrame:
-    """Find the products for which our rank changed between the last two dates on which we offered them."""
+    """Find the products for which our rank changed between the last two dates on which we offered them.
+
+    The two dates may be far apart or long ago. Earlier changes do not count, and a product with one date gives no
+    row.
+    """
     return ranking.rank_changes(read_history(spark, data_dir), our_seller)
 
 
@@ -46,14 +50,22 @@ def rank_change_history(spark: SparkSession, data_dir: str, *, our_seller: str =
 
 
 def rank_change_causes(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_SELLER) -> DataFrame:
-    """Explain each current rank change: which rivals passed us or fell behind, and whose price moved."""
+    """Explain each current rank change: which rivals passed us or fell behind, and whose price moved.
+
+    ``effect`` is 1 for a rival that passed us and -1 for one that fell behind, so a product's effects sum to its
+    change. The ``cause`` is entered, left, rival_moved, we_moved or both_moved.
+    """
     return ranking.rank_change_causes(read_history(spark, data_dir), our_seller)
 
 
 def confirmed_rank_changes(
     spark: SparkSession, data_dir: str, *, observations: int = 3, our_seller: str = OUR_SELLER
 ) -> DataFrame:
-    """Report a new rank only once it has held for several observations in a row, for quieter alerts."""
+    """Report a new rank only once it has held for several observations in a row, for quieter alerts.
+
+    The new rank began on ``since_date`` and had held long enough on ``confirmed_date``. ``old_rank`` is the last one
+    that did.
+    """
     ranks = ranking.our_product_ranks(read_history(spark, data_dir), our_seller)
     return ranking.confirmed_rank_changes(ranks, observations)
 
@@ -61,17 +73,28 @@ def confirmed_rank_changes(
 def carried_forward_ranks(
     spark: SparkSession, data_dir: str, *, days: int = 3, our_seller: str = OUR_SELLER
 ) -> DataFrame:
-    """Rank us against each rival's last known price, so that one missed fetch does not look like a rank change."""
+    """Rank us against each rival's last known price, so that one missed fetch does not look like a rank change.
+
+    A price counts for up to ``days`` days. ``n_carried`` of the ``n_rivals`` count that way, and ``plain_rank`` does
+    without them.
+    """
     return ranking.carried_forward_ranks(read_history(spark, data_dir), days, our_seller)
 
 
 def category_week_rollup(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_SELLER) -> DataFrame:
-    """Sum up how often we are cheapest by category and week, with a subtotal per category and a grand total."""
+    """Sum up how often we are cheapest by category and week, with a subtotal per category and a grand total.
+
+    A case is a product and date on which we have a price. ``grain`` is week, category or total. Products without a
+    category are 'unknown'.
+    """
     ranks = ranking.our_product_ranks(read_history(spark, data_dir), our_seller)
     return ranking.category_week_rollup(ranks, read_table(spark, data_dir, "product_catalog"))
 
 
 def lead_survival(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_SELLER) -> DataFrame:
-    """Estimate per category how long we stay cheapest once we have become so, to see whether a cut pays."""
+    """Estimate per category how long we stay cheapest once we have become so, to see whether a cut pays.
+
+    ``survival`` is the share of leads that last longer than ``days_held``.
+    """
     catalog = read_table(spark, data_dir, "product_catalog")
     return contests.lead_survival(read_history(spark, data_dir), catalog, our_seller)

@@ -8,12 +8,19 @@ from offerlens.sources.tables import read_history, read_table
 
 
 def cheapest_seller_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often each seller has the lowest price where there is competition."""
+    """Measure how often each seller has the lowest price where there is competition.
+
+    A contest is a product and date with at least two sellers. A win may be shared, and a sole win is not.
+    """
     return rivals.cheapest_seller_share(read_history(spark, data_dir))
 
 
 def rival_scorecard(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_SELLER) -> DataFrame:
-    """Compare each rival with us like for like, week by week: how often it is cheaper, and by how much."""
+    """Compare each rival with us like for like, week by week: how often it is cheaper, and by how much.
+
+    Each product and date that both offer is one comparison. ``median_ratio`` is the median of the rival's day price
+    divided by ours.
+    """
     return rivals.rival_scorecard(read_history(spark, data_dir), our_seller)
 
 
@@ -23,37 +30,59 @@ def cheapest_rivals(spark: SparkSession, data_dir: str, *, n: int = 3, our_selle
 
 
 def seller_overlap(spark: SparkSession, data_dir: str, *, min_shared: int = 3) -> DataFrame:
-    """Find which sellers compete directly, by the overlap of the products they offer."""
+    """Find which sellers compete directly, by the overlap of the products they offer.
+
+    One row per pair with at least ``min_shared`` products in common. ``overlap`` is their share of the products that
+    either offers.
+    """
     return rivals.seller_overlap(read_history(spark, data_dir), min_shared)
 
 
 def price_cut_responses(
     spark: SparkSession, data_dir: str, *, days: int = 3, our_seller: str = OUR_SELLER
 ) -> DataFrame:
-    """Find the rivals who answer our price cuts with cuts of their own, and how fast they do."""
+    """Find the rivals who answer our price cuts with cuts of their own, and how fast they do.
+
+    A rival faces a cut if it had a price up to ``days`` days before. It follows if it goes below that price within
+    ``days`` days after.
+    """
     return rivals.price_cut_responses(read_history(spark, data_dir), days, our_seller)
 
 
 def price_wars(
     spark: SparkSession, data_dir: str, *, min_cuts: int = 3, max_pause: int = 3, our_seller: str = OUR_SELLER
 ) -> DataFrame:
-    """Find the stretches in which sellers drove a product's lowest price down in turn, and whether we took part."""
+    """Find the stretches in which sellers drove a product's lowest price down in turn, and whether we took part.
+
+    A war has at least ``min_cuts`` cuts by at least two sellers, with no rise and at most ``max_pause`` days between
+    them.
+    """
     return contests.price_wars(read_history(spark, data_dir), min_cuts, max_pause, our_seller)
 
 
 def assortment_gaps(
     spark: SparkSession, data_dir: str, *, days: int = 7, min_rivals: int = 2, our_seller: str = OUR_SELLER
 ) -> DataFrame:
-    """Find the products that several rivals offered lately while we did not."""
+    """Find the products that several rivals offered lately while we did not.
+
+    ``our_last_date`` tells a product that we dropped from one that we never had.
+    """
     catalog = read_table(spark, data_dir, "product_catalog")
     return rivals.assortment_gaps(read_history(spark, data_dir), catalog, days, min_rivals, our_seller)
 
 
 def seller_pressure_scores(spark: SparkSession, data_dir: str, *, damping: float = 0.85) -> DataFrame:
-    """Score the sellers that set the market's prices. Undercutting a strong leader counts more than a weak one."""
+    """Score the sellers that set the market's prices. Undercutting a strong leader counts more than a weak one.
+
+    The scores are a PageRank over who undercuts whom, and sum to 1.
+    """
     return standing.pressure_scores(read_history(spark, data_dir), damping)
 
 
 def seller_price_levels(spark: SparkSession, data_dir: str, *, shrinkage: float = 0.1) -> DataFrame:
-    """Estimate how dear each seller is like for like, which the league table confuses with what it sells."""
+    """Estimate how dear each seller is like for like, which the league table confuses with what it sells.
+
+    A ``price_level`` of 0.95 means 5% below the others for the same product and date. ``shrinkage`` pulls all levels
+    towards 1.
+    """
     return standing.price_levels(read_history(spark, data_dir), shrinkage)

@@ -19,7 +19,10 @@ GROUP = Fraction(4, 5)
 
 
 def title_catalog_match(spark: SparkSession, data_dir: str, *, threshold: Fraction = MATCH) -> DataFrame:
-    """Match the titles of shop pages to our catalog names, which a run joins only when they are equal."""
+    """Match the titles of shop pages to our catalog names, which a run joins only when they are equal.
+
+    A title gets the most similar name that reaches the threshold, or nulls. No such name is missed.
+    """
     return titles.match_titles(read_history(spark, data_dir), read_table(spark, data_dir, "product_catalog"), threshold)
 
 
@@ -37,5 +40,8 @@ def approx_similar_titles(spark: SparkSession, data_dir: str, *, threshold: Frac
 
 
 def title_groups(spark: SparkSession, data_dir: str, *, threshold: Fraction = GROUP) -> DataFrame:
-    """Give all wordings of one product a common name across shops, by following chains of similar titles."""
+    """Give all wordings of one product a common name across shops, by following chains of similar titles.
+
+    ``group_title`` is the title of the group that has the most offers.
+    """
     return titles.title_groups(read_history(spark, data_dir), threshold)

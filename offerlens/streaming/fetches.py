@@ -102,7 +102,7 @@ class RetrySessions(StreamJob):
         within_reach = F.col("last.fetched_at") >= F.timestamp_micros(F.lit(earliest).cast("long")) - self.gap
         stored = self.sessions.read(before=batch_id, where=within_reach, like=added)
         merged = self._merge(bursts.drop("stretch").unionByName(stored))
-        self.sessions.upsert(batch_id, merged, is_removed=~F.col("is_first"))
+        self.sessions.upsert(batch_id, merged, is_removed=F.col("started_at") > F.col("session_start"))
 
     def result(self) -> DataFrame:
         failed = self.sessions.read().where(F.col("n_failures") > 0)
@@ -111,14 +111,14 @@ class RetrySessions(StreamJob):
         )
 
     def _merge(self, intervals: DataFrame) -> DataFrame:
-        """One row per start of an interval, with the figures of its whole session; ``is_first`` begins a session."""
+        """One row per start of an interval, with the ``session_start`` and the figures of its whole session."""
         in_order = Window.partitionBy(*PAGE).orderBy("started_at")
         reached = F.max("last.fetched_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         begins = F.coalesce(F.col("started_at") > reached + self.gap, F.lit(True))
         session = Window.partitionBy(*PAGE, "session_start")
         return (
-            intervals.withColumn("is_first", begins)
-            .withColumn("session_start", F.max(F.when(F.col("is_first"), F.col("started_at"))).over(in_order))
+            intervals.withColumn("begins", begins)
+            .withColumn("session_start", F.max(F.when(F.col("begins"), F.col("started_at"))).over(in_order))
             .withColumn("is_repeat", F.col("started_at").eqNullSafe(F.lag("started_at").over(in_order)))
             .withColumns(
                 {

@@ -22,6 +22,14 @@ def test_every_row_is_either_stored_or_set_aside_with_a_reason(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), expected * 2)
 
 
+def test_with_a_currency_shop_prices_are_read_in_their_own_notation(spark, tmp_path):
+    written = [("ebay", "EUR 12,99"), ("amazon", "€1,299.00"), ("catalog", "49.9"), ("amazon", "$5"), ("ebay", "5")]
+    rows = [(number, channel, "Fan", "2026-01-02", US, price, at(2)) for number, (channel, price) in enumerate(written)]
+    offers = cleaning.clean_offers(spark, write_tables(tmp_path / "in", raw_offers=rows), str(tmp_path), currency="EUR")
+    assert_same_rows(offers.select("raw_id", "price"), [(0, 12.99), (1, 1299.0), (2, 49.9)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")).select("raw_id"), [(3,), (4,)])
+
+
 def test_a_merge_survives_a_stop_and_changes_nothing_when_repeated(spark, awkward_dir, tmp_path, monkeypatch):
     replace_partitions = stores.replace_partitions
 

@@ -1,9 +1,13 @@
 """The scheduled run from end to end, and the command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from offerlens import cli
 from offerlens.plans import daily
+from offerlens.plans.registry import all_jobs
 from offerlens.plans.sql import statement
 from tests import brute_force
 from tests.awkward import awkward_tables
@@ -72,3 +76,8 @@ def test_help_lists_the_jobs(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert "rank_change_monitor" in capsys.readouterr().out
+
+
+def test_the_guide_has_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^### (\w+)$", guide, re.MULTILINE)) == set(all_jobs())

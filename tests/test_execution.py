@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from offerlens import scratch, session
+from offerlens.operators.ordering import number_rows
 from offerlens.plans import fetching, history, scenarios, steps
 from offerlens.sources import folders
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -50,6 +51,16 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_numbers_stay_the_same_when_shuffle_outputs_and_cached_blocks_are_lost(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbered = number_rows(spark.range(5000).selectExpr("id * 7919 % 5000 as id"), ["id"])
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(numbered, enumerate(range(5000), 1))
+
+
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     before = scratch.scratch_table(spark.range(1)).inputFiles()[0]
     with scratch.scratch_scope():

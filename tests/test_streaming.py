@@ -18,7 +18,7 @@ from offerlens.streaming.market import LatestPrices, MarketSeries, Undercuts
 from offerlens.streaming.ranks import RankChangeMonitor
 from offerlens.streaming.tables import UpsertTable
 from tests import brute_force
-from tests.support import US, assert_same_rows, day, frame, history, load, run_sql
+from tests.support import US, assert_same_rows, at, day, frame, history, load, run_sql
 
 
 @pytest.fixture
@@ -163,6 +163,19 @@ def test_only_new_or_altered_changes_are_announced(spark, tmp_path):
     assert_same_rows(monitor.result(), [("Pot", day(1), 1, day(2), 2)])
 
 
+def test_a_late_attempt_joins_two_sessions(spark, tmp_path):
+    job = RetrySessions(spark, str(tmp_path))
+    batches = [
+        [(1, 500, at(5, 0, 0)), (2, 500, at(5, 0, 30)), (3, 500, at(5, 0, 45, 1))],
+        [(4, 200, at(5, 0, 15)), (5, 200, at(5, 0, 30)), (6, 200, at(5, 0, 0)), (1, 500, at(5, 0, 0))],
+    ]
+    for batch_id, attempts in enumerate(batches):
+        rows = [(number, "ebay", "url", status, None, None, time) for number, status, time in attempts]
+        job.apply(job.transform(frame(spark, "page_responses", rows)), batch_id)
+    expected = [(at(5, 0, 0), at(5, 0, 30), 5, 2, True), (at(5, 0, 45, 1), at(5, 0, 45, 1), 1, 1, False)]
+    assert_same_rows(job.result().drop("channel", "url"), expected)
+
+
 def test_an_upsert_table_reads_the_same_after_compaction(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "id bigint, version int", ["id"], compact_every=3)
     assert table.read().count() == 0

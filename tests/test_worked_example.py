@@ -49,6 +49,12 @@ def test_daily_series(spark):
     assert_same_rows(series, expected)
 
 
+def test_the_comparison_can_be_made_per_product(spark):
+    compared = market.market_vs_ours(frame(spark, "offer_history", OFFERS), by=["product"])
+    expected = [("Kettle", 18, 18.75, 18.67), ("Lamp", 35, 35, 35), ("Mixer", 45, 45, 46), ("Toaster", 24, 24, 25)]
+    assert_same_rows(compared, expected)
+
+
 def test_only_a_change_between_the_last_two_dates_counts(spark, data_dir):
     expected = [("Kettle", day(6), 3, day(7), 1), ("Lamp", day(6), 1, day(8), 2)]
     assert_same_rows(ranks.rank_changes(spark, data_dir), expected)
