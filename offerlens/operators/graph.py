@@ -24,15 +24,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     links = scratch_table(links)
     while not passes or not links.isEmpty():
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        neighbours = ends.select("node", F.explode(F.array("a", "b")).alias("neighbour"))
-        lot = F.xxhash64("neighbour", F.lit(len(passes)))
-        merged = scratch_table(neighbours.groupBy("node").agg(F.min_by("neighbour", lot).alias("component")))
+        merged, links = merge_neighbours(links, seed=len(passes))
         passes.append(merged)
-        moved = links.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b").where("new_a != new_b")
-        links = scratch_table(
-            moved.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
-        )
+    return follow_merges(passes)
+
+
+def merge_neighbours(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One pass of ``connected_components``: the ``component`` of each ``node``, and the links between components."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+    neighbours = ends.select("node", F.explode(F.array("a", "b")).alias("neighbour"))
+    lot = F.xxhash64("neighbour", F.lit(seed))
+    merged = scratch_table(neighbours.groupBy("node").agg(F.min_by("neighbour", lot).alias("component")))
+    moved = links.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b").where("new_a != new_b")
+    between = moved.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+    return merged, scratch_table(between.distinct())
+
+
+def follow_merges(passes: list[DataFrame]) -> DataFrame:
+    """The ``component`` in which each ``node`` of the first pass ends up after all of them."""
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         onward = earlier.join(later.toDF("component", "final"), "component", "left")
