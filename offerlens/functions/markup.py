@@ -36,6 +36,9 @@ _MARKUP_THEN_TEXT = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
+# A decimal character reference with more digits than any character needs.
+_LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
+
 _SHORT_ELEMENT_PIECES = 8
 
 # The tag of an element and the text of its attributes.
@@ -94,7 +97,7 @@ def read_fields(page: str, fields: Mapping[str, Field]) -> dict[str, str]:
     containers: dict[str, tuple[int, OpenElement]] = {}
     pieces: dict[str, list[str]] = {}
     reading: list[tuple[int, list[str]]] = []
-    for path, opened, text in _walk(page):
+    for path, opened, text in walk(page):
         while reading and reading[-1][0] > len(path):
             reading.pop()
         if opened in tags:
@@ -131,7 +134,7 @@ def read_locations(page: str) -> dict[str, str]:
     pieces: list[str] = []
     starts: list[int] = []
     own_text: dict[int, tuple[OpenElement, ...]] = {}
-    for path, opened, text in chain(_walk(page), [([], None, "")]):
+    for path, opened, text in chain(walk(page), [([], None, "")]):
         while len(starts) > len(path):
             steps, start = own_text.pop(len(starts), None), starts.pop()
             if steps and steps not in texts and len(pieces) - start <= _SHORT_ELEMENT_PIECES:
@@ -152,7 +155,7 @@ def _location(steps: tuple[OpenElement, ...]) -> str:
     return " > ".join(names)
 
 
-def _walk(page: str) -> Iterator[tuple[list[OpenElement], str | None, str]]:
+def walk(page: str) -> Iterator[tuple[list[OpenElement], str | None, str]]:
     """After each tag or comment: the open elements, the tag just opened if any, and the text that follows."""
     path: list[OpenElement] = []
     n_open: dict[str, int] = {}
@@ -176,16 +179,29 @@ def _walk(page: str) -> Iterator[tuple[list[OpenElement], str | None, str]]:
         yield path, None, text
 
 
+def attributes(attribute_text: str) -> dict[str, str]:
+    """The values of an element's attributes by their lower-case names."""
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
+
+
+def decode_references(text: str) -> str:
+    """Decode character references. A number beyond Unicode gives U+FFFD, however many digits it has."""
+    if "&" not in text:
+        return text
+    # Python refuses to read very long numbers, and eight digits are as far out of range as any more.
+    return unescape(_LONG_REFERENCE.sub(lambda found: f"&#{found[1].lstrip('0')[:8] or 0}", text))
+
+
 def _is_open(placed: tuple[int, OpenElement] | None, path: list[OpenElement]) -> bool:
     """Whether the very element that was opened at this depth is still on the path."""
     return placed is not None and placed[0] <= len(path) and path[placed[0] - 1] is placed[1]
 
 
 def _id_and_classes(attribute_text: str) -> tuple[str, set[str]]:
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
+    values = attributes(attribute_text)
     return values.get("id", ""), set(values.get("class", "").split())
 
 
 def _joined(pieces: list[str], strip_pieces: bool) -> str:
-    decoded = map(unescape, pieces)
+    decoded = map(decode_references, pieces)
     return "".join(map(str.strip, decoded) if strip_pieces else decoded).strip()
