@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlens.llm.tasks import Batches, map_batches
 from offerlens.operators.graph import follow_merges, merge_neighbours
-from offerlens.operators.joins import lookup
+from offerlens.operators.joins import measured_side
 from offerlens.scratch import scratch_table
 
 # The session setting for the number of links that one task may hold.
@@ -35,9 +35,27 @@ class Forest:
         """For each of ``nodes``, the smallest node that it is connected with."""
         return self.nodes[self._parent]
 
+    def spanning_links(self) -> tuple[np.ndarray, np.ndarray]:
+        """The two ends of as few links as connect the same nodes."""
+        is_child = self.roots() != self.nodes
+        return self.roots()[is_child], self.nodes[is_child]
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
-    """For every ``node`` in the integer links ``a``, ``b``, the smallest node that it reaches, as ``component_id``.
+
+def shared_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The nodes whose rows are not alone in their component, with its smallest id as ``component_id``.
+
+    A ``node`` stands for ``n_rows`` equal rows, the first of which has ``first_id``. Most rows of a corpus are alone,
+    and leaving them out keeps the joins that follow small.
+    """
+    shared = nodes.join(measured_side(linked_roots(links)), "node", "left")
+    shared = shared.where(F.col("component").isNotNull() | (F.col("n_rows") > 1))
+    shared = shared.withColumn("component", F.coalesce("component", "node"))
+    smallest = measured_side(shared.groupBy("component").agg(F.min("first_id").alias("component_id")))
+    return shared.join(smallest, "component").drop("component")
+
+
+def linked_roots(links: DataFrame) -> DataFrame:
+    """For every ``node`` in the integer links ``a``, ``b``, a node that stands for its ``component``.
 
     Distributed passes shrink the graph by a constant factor each, until what is left of it is counted to fit the
     fixed allowance of one task, where union-find finishes it.
@@ -47,12 +65,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     while links.count() > task_links:
         merged, links = merge_neighbours(links, seed=len(passes))
         passes.append(merged)
-    rest = map_batches(links.coalesce(1), _roots, "node long, component long")
-    if not passes:
-        return rest.withColumnRenamed("component", "component_id")
-    members = scratch_table(follow_merges([*passes, rest]))
-    smallest = members.groupBy("component").agg(F.min("node").alias("component_id"))
-    return lookup(members, smallest, ["component"]).select("node", "component_id")
+    return follow_merges([*passes, map_batches(links.coalesce(1), _roots, "node long, component long")])
 
 
 def _roots(batches: Batches) -> Batches:

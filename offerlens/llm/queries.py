@@ -1,16 +1,19 @@
 """Each corpus operator applied to its whole table with production settings, with digests in place of bulky output."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm.bpe import encode_texts
 from offerlens.llm.corpus import read_corpus_table
+from offerlens.llm.embedding_dedup import Search, embedding_groups
 from offerlens.llm.exact_dedup import exact_duplicates
+from offerlens.llm.html_extraction import extract_main_text
 from offerlens.llm.packing import document_pieces, pack_pieces
 from offerlens.llm.sharding import shuffle_into_shards, write_shards
 from offerlens.llm.simhash import simhash_groups
 from offerlens.llm.token_store import TokenStore
 from offerlens.llm.tokenizing import tokenizer_file
+from offerlens.llm.toxicity import DEFAULT_THRESHOLD, toxicity_verdicts
 from offerlens.scratch import new_folder
 
 N_SHARDS = 16
@@ -18,11 +21,17 @@ SHUFFLE_SEED = 42
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 SEQUENCE_TOKENS = 2048
+MIN_COSINE = 0.98
 # The tokenizer files, each with the id that closes a document.
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 0
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 2
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the documents into 16 shards of equal row counts, write them, and list what the files hold."""
     sharded = shuffle_into_shards(read_corpus_table(spark, data_dir, "documents"), N_SHARDS, SHUFFLE_SEED)
@@ -77,3 +86,27 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "n_reused",
     )
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label that have a cosine of 0.98 or more, and keep the first of each group."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"), Search(MIN_COSINE))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a third of the labels held out so that the scores can be checked.
+
+    ``predicted`` applies the same threshold to all documents, and ``rejected`` that of the document's language.
+    """
+    verdicts = toxicity_verdicts(read_corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return verdicts.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "threshold", "rejected")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from offerlens.llm.components import Forest, smallest_reachable
+from offerlens.llm.components import Forest, shared_components
 from offerlens.llm.covering import WORD_BITS, covering_codes
 from offerlens.llm.tasks import Batches, bounds_of, map_batches, ranges, runs_within, slabs
 from offerlens.llm.tiles import deal_into_tiles
@@ -42,13 +42,7 @@ def simhash_groups(
         )
     )
     links = close_fingerprints(nodes.select("node"), max_distance, n_segments, tile_rows)
-    roots = measured_side(smallest_reachable(links).toDF("node", "root"))
-
-    # Most documents are alone in their component, and take no part in the joins from here on.
-    shared = nodes.join(roots, "node", "left").where(F.col("root").isNotNull() | (F.col("n_rows") > 1))
-    shared = shared.withColumn("root", F.coalesce("root", "node"))
-    smallest = measured_side(shared.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    classes = measured_side(shared.join(smallest, "root").select(F.col("node").alias("fingerprint"), "component_id"))
+    classes = measured_side(shared_components(nodes, links).select(F.col("node").alias("fingerprint"), "component_id"))
     component_id = F.coalesce("component_id", "doc_id")
     return prints.join(classes, "fingerprint", "left").select(
         "doc_id",
@@ -111,13 +105,11 @@ def _compare_tiles(batches: Batches, max_distance: int) -> Batches:
         forest = Forest(node)
         for block in runs_within(count, _PAIRS_PER_BLOCK):
             left, right = np.repeat(residents[block], count[block]), visitors[ranges(first[block], count[block])]
+            a, b = node[left], node[right]
             # A close pair meets at the home of each of the two, and once is enough.
-            is_link = (np.bitwise_count((node[left] ^ node[right]).view(np.uint64)) <= max_distance) & (
-                node[left] < node[right]
-            )
+            is_link = (np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance) & (a < b)
             forest.link(left[is_link], right[is_link])
-        is_child = forest.roots() != forest.nodes
-        yield pa.record_batch({"a": forest.roots()[is_child], "b": forest.nodes[is_child]})
+        yield pa.record_batch(list(forest.spanning_links()), ["a", "b"])
 
 
 def _whole_tiles(batches: Batches) -> Batches:
