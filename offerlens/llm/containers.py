@@ -38,7 +38,7 @@ _NUMBER = re.compile("[0-9]+")
 
 # Text counts less for each container further up, and hardly at all inside noise.
 _DECAY = 0.6
-_NOISE_FACTOR = 0.05
+_NOISE_FACTOR = 0.002
 _ARTICLE_TAG_FACTOR, _ARTICLE_WORD_FACTOR, _TITLE_FACTOR = 4.0, 1.3, 2.0
 # A path names a container and up to this many levels in all, which is also how far up its text counts.
 _LEVELS = 6
@@ -66,8 +66,10 @@ class Container:
     @property
     def score(self) -> float:
         """The characters outside links, weighted by how directly it holds them and by what its markup says."""
-        title_factor = _TITLE_FACTOR if self.has_title and not self.is_whole_page else 1
-        return self.prose * self.factor * title_factor * (_NOISE_FACTOR if self.noise else 1)
+        if self.has_title and not self.is_whole_page:
+            # A title vouches for its container even inside noise, such as a form around the whole page.
+            return self.prose * self.factor * (1 / _TITLE_FACTOR if self.noise else _TITLE_FACTOR)
+        return self.prose * self.factor * (_NOISE_FACTOR if self.noise else 1)
 
     @property
     def is_whole_page(self) -> bool:
