@@ -39,7 +39,8 @@ def test_recall_with_pairs_at_the_limit_and_a_third_of_all_rows_in_one_clump(spa
     labels = (np.arange(1500) % 10 == 0).astype(int)
     rows = list(zip(range(1500), labels.tolist(), vectors.tolist()))
 
-    found = embedding_groups(embeddings(spark, rows), Search(cell_rows=8, tile_rows=100, sample_rows=600, query_rows=200))
+    search = Search(cell_rows=8, tile_rows=100, sample_rows=600, query_rows=200)
+    found = embedding_groups(embeddings(spark, rows), search)
 
     _, n_links, component_id, kept, measured = np.array(sorted(found.collect())).T
     expected = links_of(vectors, labels).sum(axis=1)
@@ -72,7 +73,7 @@ def test_the_sample(spark, sample_dir):
     ids, vectors, labels = zip(*(row.values() for row in load(sample_dir, "embeddings")))
     links = links_of(np.array(vectors), np.array(labels))
     expected = zip(ids, links.sum(axis=1).tolist(), smallest_connected(list(ids), links))
-    assert_same_rows(queries.embedding_components(spark, sample_dir).select("vec_id", "n_links", "component_id"), expected)
+    assert_same_rows(queries.embedding_components(spark, sample_dir).drop("kept", "measured_recall"), expected)
 
 
 def test_no_rows(spark):

@@ -36,7 +36,8 @@ def test_the_sample_matches_its_statement(spark, sample_dir):
 
 def test_texts_that_differ_only_in_bytes_that_are_not_utf8_differ(spark):
     # Corrupted on purpose.
-    rows = spark.createDataFrame(list(enumerate([b"a\xff", b"a\xfe", b"a\xff", "aÿ".encode()])), "doc_id long, raw binary")
+    texts = [b"a\xff", b"a\xfe", b"a\xff", "aÿ".encode()]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, raw binary")
     result = exact_dedup.exact_duplicates(rows.withColumn("text", F.col("raw").cast("string")))
     assert_same_rows(result.select("doc_id", "keep_id"), [(0, 2), (1, 1), (2, 2), (3, 3)])
 

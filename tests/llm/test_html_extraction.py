@@ -19,6 +19,7 @@ SURROUNDINGS = """<html><head><title>Title</title><style>p{}</style><script>var
 <ul><li><a href=/a>Home</a><li><a href=/b>About</a></ul><div class="wrap with-sidebar">%s
 <aside><p>In the margin.</p></aside><section id=comments><article><p>A comment that is a good deal longer than the
 story that it comments on, as they tend to be.</p></article></section></div><footer>&copy; Us</footer>"""
+FRAGMENTS = [*re.findall("<[^>]*>|[^<]+", SURROUNDINGS), "<", "&#", "<p/>", "<span hidden>"]
 
 
 def pages(spark, rows):
@@ -51,9 +52,11 @@ def test_the_host_outvotes_a_page_that_misleads(spark):
     story, reply = "A story of some length.", "A reply."
     rows = [(number, f"https://WWW.a.example:80/{number}", page(number, story, reply)) for number in range(9)]
     misleading = page(99, "Short.", reply * 9)
-    rows += [(10, "http://a.example/x", misleading), (11, "http://b.example", misleading), (12, "//a.example", "<p>Odd")]
+    rows += [(10, "http://a.example/x", misleading), (11, "http://b.example", misleading)]
+    rows += [(12, "//a.example", "<p>Odd")]
     found = {row.page_id: (row.text, row.by_consensus) for row in extract_main_text(pages(spark, rows)).collect()}
-    assert found == dict.fromkeys(range(9), (story, True)) | {10: ("Short.", True), 11: (reply * 9, False), 12: ("Odd", False)}
+    unusual = {10: ("Short.", True), 11: (reply * 9, False), 12: ("Odd", False)}
+    assert found == dict.fromkeys(range(9), (story, True)) | unusual
 
 
 def test_odd_rows(spark):
@@ -74,12 +77,13 @@ def test_the_sample(spark, sample_dir):
     expected = []
     for page in load(sample_dir, "pages"):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        expected.append((page["page_id"], "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))))
+        lines = (" ".join(html.unescape(block).split()) for block in blocks)
+        expected.append((page["page_id"], "\n".join(filter(None, lines))))
     assert_same_rows(queries.main_texts(spark, sample_dir).select("page_id", "text"), expected)
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from(re.findall("<[^>]*>|[^<]+", SURROUNDINGS) + ["<", "&#", "<p/>", "<span hidden>"]), max_size=40))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40))
 def test_no_markup_is_an_error(fragments):
     text = parse_page("".join(fragments)).article(["html>body"])[1]
     assert "\n\n" not in text and "  " not in text

@@ -15,6 +15,8 @@ of this software and associated documentation files (the "Software"), to deal
 in the Software without restriction, including without limitation the rights
 to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
 copies of the Software."""
+APACHE = "Apache License\nVersion 2.0, January 2004"
+GPL_LINE = "This work is licensed under the GNU General Public License, version 3."
 GPL_HEADER = """# This program is free software; you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published by
 # the Free Software Foundation; either version 2 of the License, or
@@ -34,14 +36,14 @@ def test_files_state_a_licence_or_inherit_the_nearest(spark):
         ("r", "LICENSE", MIT, "MIT", "license_file", "LICENSE"),
         ("r", "a/b/c.py", "print(1)", "MIT", "inherited", "LICENSE"),
         ("r", "a/license.py", None, "MIT", "inherited", "LICENSE"),
-        ("r", "lib/COPYING.txt", "Apache License\nVersion 2.0, January 2004", "Apache-2.0", "license_file", "lib/COPYING.txt"),
+        ("r", "lib/COPYING.txt", APACHE, "Apache-2.0", "license_file", "lib/COPYING.txt"),
         ("r", "lib/LICENSE", "", UNKNOWN, "license_file", "lib/LICENSE"),
         ("r", "./lib//deep/x.c", "", "Apache-2.0", "inherited", "lib/COPYING.txt"),
         ("r", "library/x.c", "She lost her driving licence and her rights.", "MIT", "inherited", "LICENSE"),
         ("r", "own/Licence.md", "Ask me first.", UNKNOWN, "license_file", "own/Licence.md"),
         ("r", "own/x", "x", UNKNOWN, "inherited", "own/Licence.md"),
         header("lib/gpl.py", GPL_HEADER, "GPL-2.0"),
-        header("1", f"{prose(1, 30_000)}\nThis work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+        header("1", f"{prose(1, 30_000)}\n{GPL_LINE}", "GPL-3.0"),
         header("2", "// SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
         header("3", "Text. Licensed under CC BY-NC 4.0. More text.", "CC-BY-NC-4.0"),
         header("4", "Copyright 2020 Us. All rights reserved.\nReleased under the MIT License.", "MIT"),

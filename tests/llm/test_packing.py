@@ -37,7 +37,8 @@ def count_sequences(placed, capacity) -> int:
 
 
 def covered(plan, capacity) -> np.ndarray:
-    return sum((np.bincount(lengths, minlength=capacity + 1) * n for lengths, n in plan.items()), np.zeros(capacity + 1))
+    counts = (np.bincount(lengths, minlength=capacity + 1) * n for lengths, n in plan.items())
+    return sum(counts, np.zeros(capacity + 1))
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)

@@ -23,14 +23,16 @@ def corpus_dir(tmp_path) -> str:
 
 def test_each_stage_drops_what_it_should_and_a_restart_redoes_nothing(spark, corpus_dir, tmp_path):
     long = prose(1, 3000)
-    planted = [(1, long), (2, long), (3, f"{long} more"), (4, None), (5, ""), (6, " "), (7, "Blockhead"), (None, "no id")]
+    planted = [(1, long), (2, long), (3, f"{long} more"), (4, None), (5, ""), (6, " ")]
+    planted += [(7, "Blockhead"), (None, "no id")]
     rows = [*TOXIC, *CLEAN, *planted, CLEAN[0]]
     documents(spark, rows).write.parquet(f"{corpus_dir}/documents.parquet")
     out = tmp_path / "out"
 
     packed = corpus_pipeline.run(spark, corpus_dir, str(out))
 
-    for name, ids in {"toxicity": [1, 2, 3, 4, 5, 6, 200], "exact_dedup": [2, 3, 5, 6], "simhash_near_dedup": [2, 5]}.items():
+    also_kept = {"toxicity": [1, 2, 3, 4, 5, 6, 200], "exact_dedup": [2, 3, 5, 6], "simhash_near_dedup": [2, 5]}
+    for name, ids in also_kept.items():
         kept = spark.read.parquet(str(out / name))
         assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         assert_same_rows(kept.select("doc_id", "text"), [*CLEAN, planted[-1], *((n, dict(rows)[n]) for n in ids)])
@@ -50,6 +52,7 @@ def test_a_stage_takes_odd_rows_with_clashing_columns_and_no_rows(spark, corpus_
 
 def test_rows_that_share_an_id_stay_together_and_repeats_are_reduced_on_request(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (1, "b"), (2, "c"), (None, "d")])
-    verdicts = spark.createDataFrame([(1, True), (1, True), (1, False), (2, True), (None, False)], "doc_id long, kept boolean")
+    kept = [(1, True), (1, True), (1, False), (2, True), (None, False)]
+    verdicts = spark.createDataFrame(kept, "doc_id long, kept boolean")
     assert_same_rows(kept_documents(docs, verdicts).select("text"), "aabc")
     assert_same_rows(kept_documents(docs, verdicts, drop_repeats=True).select("text"), "abc")

@@ -26,7 +26,8 @@ def test_odd_rows_are_all_written_in_the_order_of_their_slots(spark, tmp_path):
     assert_same_rows(stored.select("doc_id", "text", "bucket"), [(*row, "clash") for row in rows])
     assert_even_and_gapless(list(map(tuple, stored.select("shard", "slot").collect())), 3)
     for folder in (tmp_path / "out").glob("shard=*"):
-        slots = [slot for file in sorted(folder.glob("*.parquet")) for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+        tables = (pq.ParquetFile(file).read() for file in sorted(folder.glob("*.parquet")))
+        slots = [slot for table in tables for slot in table["slot"].to_pylist()]
         assert slots == list(range(len(slots)))
 
 
@@ -40,8 +41,9 @@ def test_the_sample(spark, sample_dir):
 
 def test_the_order_is_random_and_depends_on_the_seed_alone(spark):
     def order(n_partitions, seed):
-        copies = spark.range(3000, numPartitions=n_partitions).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"))
-        placed = shuffle_into_shards(copies, 4, seed).select("shard", "slot", "doc_id", F.spark_partition_id()).collect()
+        copies = spark.range(3000, numPartitions=n_partitions).selectExpr("id as doc_id", "'same' as text")
+        sharded = shuffle_into_shards(copies, 4, seed)
+        placed = sharded.select("shard", "slot", "doc_id", F.spark_partition_id()).collect()
         assert max(Counter(row[-1] for row in placed).values()) < 900
         return np.array([row.doc_id for row in sorted(placed)])
 

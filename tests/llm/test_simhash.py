@@ -53,7 +53,8 @@ def test_pairs_at_the_limit_are_found_and_none_beyond(spark, configure, distance
     rng, prints = random.Random(1), set()
     for size in [60, *[1] * 150]:
         centre = rng.getrandbits(64)
-        flips = (rng.sample(range(64), rng.choice([distance // 2, distance, distance, distance + 1])) for _ in range(size))
+        distances = rng.choices([distance // 2, distance, distance, distance + 1], k=size)
+        flips = (rng.sample(range(64), n_bits) for n_bits in distances)
         prints |= {signed(centre), *(signed(centre ^ sum(1 << bit for bit in bits)) for bits in flips)}
     prints = sorted(prints)
     nodes = spark.createDataFrame([(value,) for value in prints], "node long").coalesce(2)
@@ -72,7 +73,8 @@ def test_segments_cover_the_word_and_share_out_the_distance(distance):
 
 
 def test_a_crowded_cell_is_cut_into_small_tiles_in_which_every_pair_meets_once(spark):
-    members = spark.range(300, numPartitions=2).selectExpr("id as node", "if(id < 200, 0, id) cell", "id % 2 = 0 is_resident")
+    columns = "id as node", "if(id < 200, 0, id) as cell", "id % 2 = 0 as is_resident"
+    members = spark.range(300, numPartitions=2).selectExpr(*columns)
     tiles = deal_into_tiles(members, ["cell"], 20)
     assert tiles.groupBy("cell", "tile").count().agg(F.max("count")).first()[0] <= 60
     pairs = tiles.where("is_resident").select("cell", "tile", F.col("node").alias("resident"))
@@ -84,7 +86,8 @@ def test_chains_too_long_for_one_task_are_shrunk_first(spark, configure):
     configure({TASK_LINKS_SETTING: "150"})
     links = spark.range(300, numPartitions=2).where("id % 100 != 99").selectExpr("id as a", "id + 1 as b")
     roots = dict(linked_roots(links).collect())
-    assert len(roots) == 300 and len({(node // 100, root) for node, root in roots.items()}) == len({*roots.values()}) == 3
+    assert len(roots) == 300
+    assert len({(node // 100, root) for node, root in roots.items()}) == len({*roots.values()}) == 3
 
 
 def test_no_rows(spark):
