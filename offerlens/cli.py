@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from offerlens.plans.registry import all_jobs
-from offerlens.session import build_session
+from offerlens.session import build_session, prepare
 from offerlens.sources.tables import replace_table
 
 
@@ -25,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, data_dir, out_dir = settings.pop("job"), settings.pop("input"), settings.pop("output")
     if "out_dir" in inspect.signature(jobs[name]).parameters:
         settings["out_dir"] = out_dir
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = prepare(SparkSession.getActiveSession() or build_session())
     path = f"{out_dir}/results/{name}"
     result = replace_table(jobs[name](spark, data_dir, **settings), path)
     print(f"{result.count()} rows in {path}")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.session import prepare
 from offerlens.sources.folders import is_file
 
 _RESPONSE = "http_status int, body string, fetch_error string, fetched_at timestamp"
@@ -32,7 +31,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return prepare(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read the files that land in an input table's folder as a stream, with its declared schema."""
-    reader = prepare(spark).readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, name)
     # Spark streams a folder or a pattern, so a table that is a single file is given as a pattern for just that file.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path)

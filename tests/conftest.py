@@ -10,6 +10,13 @@ from tests.awkward import awkward_tables
 from tests.support import write_tables
 
 
+def sample_folder(name: str) -> str:
+    """One of the folders of sample tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -30,13 +37,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A folder with all input tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """The same tables with enough rows to measure a model's accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
