@@ -1,5 +1,6 @@
 """From the catalog to searches of the comparison site, and from their stored responses to offers."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -31,15 +32,17 @@ def search_requests(catalog: DataFrame, site: str = SITE, locale: str = LOCALE)
 
 def search_results(responses: DataFrame) -> DataFrame:
     """Replace each response's body by its ``outcome`` and its ``results``, an array of link and snippet."""
-    # Spark ignores whatever follows a JSON value. As the first of two array items, a body has to be one value only.
+    # Spark ignores whatever follows a JSON value. So a body is parsed as the first item of an array, and is one value
+    # only if the second item is a token that no stored body can know.
     # Entries stay text at first, so that one of the wrong shape does not take the others with it.
+    token = uuid.uuid4().hex
     items = F.from_json(
-        F.concat(F.lit("["), "body", F.lit(",{}]")),
-        "array<struct<organic_results: array<string>>>",
+        F.concat(F.lit("["), "body", F.lit(f',{{"end_of_body":"{token}"}}]')),
+        "array<struct<organic_results: array<string>, end_of_body: string>>",
         {"allowSingleQuotes": "false"},
     )
     parsed = compute_once(responses, items=F.when(is_good_fetch(), items))
-    document = F.when(F.size("items") == 2, F.get("items", 0))
+    document = F.when(F.get("items", 1)["end_of_body"] == token, F.get("items", 0))
     entries = F.transform(document["organic_results"], lambda entry: F.from_json(entry, "link string, snippet string"))
     results = F.transform(
         entries, lambda entry: F.struct(*(F.coalesce(entry[key], F.lit("")).alias(key) for key in ("link", "snippet")))
