@@ -7,7 +7,9 @@ Arrow batches, that stops once all fields are read.
 
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from functools import cache
 from html import unescape
 from itertools import chain
@@ -38,8 +40,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 # A decimal character reference with more digits than any character needs.
 _LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
-
-_SHORT_ELEMENT_PIECES = 8
+_SPACES_AND_DIGITS = re.compile(r"[\s0-9]+")
 
 # The tag of an element and the text of its attributes.
 OpenElement = tuple[str, str]
@@ -115,36 +116,63 @@ def read_fields(page: str, fields: Mapping[str, Field]) -> dict[str, str]:
     return {name: _joined(collected, fields[name].strip_pieces) for name, collected in pieces.items()}
 
 
+class Located(NamedTuple):
+    """An element's bytes in the text of its page, and how many of its characters are neither space nor digit."""
+
+    location: str
+    start: int
+    length: int
+    n_marks: int
+
+
+@dataclass
+class _Reading:
+    steps: tuple[OpenElement, ...]
+    start: int
+    marks_before: int
+    has_own_text: bool = False
+    n_children_with_text: int = 0
+
+
 def located_texts(page: Column) -> Column:
-    """An array of ``location`` and ``text`` for the short elements of a page; see ``read_locations``."""
+    """A struct of a page's ``text`` and its ``elements``; see ``read_locations``."""
 
-    @F.pandas_udf("array<struct<location: string, text: string>>")
-    def read_pages(pages: pd.Series) -> pd.Series:
-        return pages.map(cache(lambda body: list(read_locations(body or "").items())))
+    @F.pandas_udf("text binary, elements array<struct<location: string, start: int, length: int, n_marks: int>>")
+    def read_pages(pages: pd.Series) -> pd.DataFrame:
+        read_copies_once = cache(lambda body: read_locations(body or ""))
+        return pd.DataFrame(list(map(read_copies_once, pages)), columns=["text", "elements"])
 
     return read_pages(page)
 
 
-def read_locations(page: str) -> dict[str, str]:
-    """The text of the first short element at each location, which is written like "div.box > span#title".
+def read_locations(page: str) -> tuple[bytes, list[Located]]:
+    """The text of a page in UTF-8, and every element that has text of its own or joins that of several others.
 
-    An element is short if it has text of its own and few tags inside, as a field has and a section has not.
+    A location is written like "div.box > span#title", and like "p > b[2]" for the second such element to end. Elements
+    point into the text instead of repeating it, so the result stays in proportion to the page however deeply they nest.
     """
-    texts: dict[tuple[OpenElement, ...], str] = {}
-    pieces: list[str] = []
-    starts: list[int] = []
-    own_text: dict[int, tuple[OpenElement, ...]] = {}
+    content, n_marks = bytearray(), 0
+    reading: list[_Reading] = []
+    elements: list[Located] = []
+    seen: Counter[str] = Counter()
     for path, opened, text in chain(walk(page), [([], None, "")]):
-        while len(starts) > len(path):
-            steps, start = own_text.pop(len(starts), None), starts.pop()
-            if steps and steps not in texts and len(pieces) - start <= _SHORT_ELEMENT_PIECES:
-                texts[steps] = _joined(pieces[start:], strip_pieces=False)
+        while len(reading) > len(path):
+            ended = reading.pop()
+            if ended.has_own_text or ended.n_children_with_text > 1:
+                seen[place := _location(ended.steps)] += 1
+                location = place if seen[place] == 1 else f"{place}[{seen[place]}]"
+                length = len(content) - ended.start
+                elements.append(Located(location, ended.start, length, n_marks - ended.marks_before))
+            if reading and (ended.has_own_text or ended.n_children_with_text):
+                reading[-1].n_children_with_text += 1
         if opened:
-            starts.append(len(pieces))
-        if path and text.strip():
-            own_text[len(path)] = tuple(path[-2:])
-        pieces.append(text)
-    return {_location(steps): text for steps, text in reversed(texts.items())}
+            reading.append(_Reading(tuple(path[-2:]), len(content), n_marks))
+        if reading and text:
+            text = decode_references(text)
+            reading[-1].has_own_text |= bool(text.strip())
+            content += text.encode(errors="replace")
+            n_marks += len(_SPACES_AND_DIGITS.sub("", text))
+    return bytes(content), elements
 
 
 def _location(steps: tuple[OpenElement, ...]) -> str:

@@ -1,7 +1,7 @@
 """Finding title, seller and price again after a shop has moved them.
 
 Pages that still parse show what each field looks like: which titles and sellers exist, and in which shapes prices
-are written. Every short element of every page is then checked against that knowledge. A location has become a
+are written. Every element of every page is then checked against that knowledge. A location has become a
 field's new home if its text looks like the field where the layout finds none, and it is rare on pages that parse.
 The second condition rules out decoys such as struck-through prices, which stand on both kinds of page alike.
 """
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.markup import field_texts, located_texts
-from offerlens.functions.text import without_spaces
+from offerlens.functions.text import strip, without_spaces
 from offerlens.operators.joins import lookup
 from offerlens.operators.pages import LAYOUTS, Layouts
 from offerlens.operators.responses import is_good_fetch
@@ -27,7 +27,11 @@ _MIN_CONTRAST = 4
 
 
 def read_pages(responses: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
-    """Each well-fetched page once, with the fields that its layout has ``found`` and all its located ``texts``."""
+    """Each well-fetched page once, with the fields that its layout has ``found`` and its located ``texts``.
+
+    An element with more characters, spaces and digits aside, than twice the longest field found on any page is a
+    section and looks like no field. Its text is not spelled out.
+    """
     body = F.col("body")
     pages = responses.where(is_good_fetch()).select(
         "response_id",
@@ -35,9 +39,17 @@ def read_pages(responses: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
         "url",
         "fetched_at",
         field_texts(F.col("channel"), body, layouts).alias("found"),
-        located_texts(body).alias("texts"),
+        located_texts(body).alias("page"),
     )
-    return scratch_table(pages.distinct())
+    pages = scratch_table(pages.distinct())
+    longest = pages.agg(F.max(F.greatest(*(F.length(F.col("found")[field]) for field in FIELDS)))).first()[0] or 0
+
+    def spelled_out(element: Column) -> Column:
+        text = F.substring("page.text", element["start"] + 1, element["length"]).cast("string")
+        return F.struct(element["location"].alias("location"), strip(text).alias("text"))
+
+    candidates = F.filter("page.elements", lambda element: element["n_marks"] <= 2 * longest)
+    return scratch_table(pages.withColumn("texts", F.transform(candidates, spelled_out)).drop("page"))
 
 
 def learn_locations(pages: DataFrame) -> DataFrame:

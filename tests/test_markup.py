@@ -20,6 +20,7 @@ FRAGMENTS = [
     *('<!-- <span id="productTitle"> -->', "<script>'<span id=productTitle></div>'</script>", "<style>a>b{}</style>"),
     *(" Steel ", "Pot", "&amp;", "&nbsp;", "&#x20AC;5", "\n", "\u2009", "&lt;b&gt;", " > "),
 ]
+HAZARDS = ["&#", "&#x", "7" * 4400, "<", "=", '"']
 
 
 def offer(channel: str, body: str | None) -> tuple[str, str, str]:
@@ -78,6 +79,34 @@ def test_hostile_pages_take_linear_time(piece):
     assert time.process_time() - started < 5
 
 
-def test_locations_name_short_elements_by_their_last_two_steps():
-    body = '<main><div class="b a"><i id=p>€ <b>5</b></i><i id=p>later</i></div>long' + "<br>text" * 9 + "</main>"
-    assert read_locations(body) == {"div.a.b > i#p": "€ 5", "i#p > b": "5"}
+def located(body: str) -> dict[str, str]:
+    text, elements = read_locations(body)
+    return {location: text[start : start + length].decode() for location, start, length, _ in elements}
+
+
+def test_locations_name_every_element_with_text_by_its_last_two_steps_and_its_number():
+    body = '<main><div class="b a"><i id=p>&euro; <b>5</b></i><i id=p>later</i></div>long' + "<br>text" * 9 + "</main>"
+    fields = {"div.a.b > i#p": "€ 5", "i#p > b": "5", "div.a.b > i#p[2]": "later"}
+    assert located(body) == fields | {"main > div.a.b": "€ 5later", "main": "€ 5laterlong" + "text" * 9}
+
+
+def test_text_at_every_level_of_a_deep_page_is_kept_once():
+    text, elements = read_locations("<p>word" * 20_000)
+    assert len(text) == 80_000 and len(elements) == 20_000
+
+
+@pytest.mark.parametrize(
+    ("digits", "expected"),
+    [("9" * 5000, "\ufffd"), ("0" * 5000 + "65", "A"), ("0" * 5000, "\ufffd")],
+    ids=["too large", "padded", "zero"],
+)
+def test_character_references_of_any_length(digits, expected):
+    assert offer("amazon", f'<span id="productTitle">&#{digits};</span>')[0] == expected
+
+
+@settings(max_examples=1000, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from(FRAGMENTS + HAZARDS) | st.text(max_size=5), max_size=30))
+def test_no_page_makes_the_reader_raise(fragments):
+    body = '<span id="productTitle"><h1 class="x-item-title__mainTitle">' + "".join(fragments)
+    assert all("product" in read_fields(body, layout) for layout in LAYOUTS.values())
+    located(body)
