@@ -31,9 +31,9 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(_GROUP_ROWS)))
     bucket = F.pmod(F.hash(*keys), F.lit(_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > limit).collect())
-    usual = sum(sizes.values()) / _BUCKETS
-    crowded = [number for number, size in sizes.items() if size > 2 * usual]
+    large = F.collect_list(F.when(F.col("count") > limit, F.struct("bucket", "count")))
+    n_rows, sizes = rows.groupBy(bucket.alias("bucket")).count().agg(F.sum("count"), large).first()
+    crowded = [number for number, size in sizes if size > 2 * n_rows / _BUCKETS]
     return bucket.isin(crowded) if crowded else None
 
 

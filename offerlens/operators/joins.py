@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.scratch import scratch_table
@@ -32,13 +32,25 @@ def measured_side(facts: DataFrame) -> DataFrame:
     Spark would learn the size only after it has shuffled the large side too. Above the limit, or in a session
     that forbids broadcasts, the join shuffles both sides and its hot keys are split as in ``lookup``.
     """
-    settings, stored = facts.sparkSession.conf, scratch_table(facts)
-    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return stored
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in stored.dtypes if kind in ("string", "binary"))
-    n_bytes = stored.agg(F.sum(sum(texts, F.lit(16 * len(stored.columns))))).first()[0] or 0
-    is_small = n_bytes <= int(settings.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-    return F.broadcast(stored) if is_small else stored
+    stored = scratch_table(facts)
+    return broadcast_if_small(stored, stored.agg(F.sum(row_bytes(stored))).first()[0] or 0)
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory a row of a flat table takes."""
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    return sum(texts, F.lit(16 * len(rows.columns)))
+
+
+def may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether the session allows broadcasts, and one of this measured size."""
+    is_allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return is_allowed and n_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+
+
+def broadcast_if_small(facts: DataFrame, n_bytes: int) -> DataFrame:
+    """The side of a join whose ``row_bytes`` have been summed, with a broadcast hint if it ``may_broadcast``."""
+    return F.broadcast(facts) if may_broadcast(facts.sparkSession, n_bytes) else facts
 
 
 def crowded_keys(left: DataFrame, key: str) -> DataFrame | None:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from offerlens.defaults import EBAY_SELLER, NO_NAME, SOLD_OUT
 from offerlens.functions.dates import utc_date
 from offerlens.functions.markup import Field, Selector, field_texts
-from offerlens.operators.responses import USABLE, is_good_fetch, latest_responses, response_scan
+from offerlens.operators.joins import lookup, may_broadcast, row_bytes
+from offerlens.operators.responses import USABLE, is_good_fetch, latest_responses, response_scan, usable_responses
 from offerlens.operators.tables import compute_once
+from offerlens.scratch import scratch_table
 
 AMAZON = "amazon"
 EBAY = "ebay"
@@ -63,11 +65,19 @@ def answered_pages(
     """Each listed URL with the outcome of its latest response and the offer on that page.
 
     ``per`` names columns of the responses, such as a date, for whose values a latest response is taken each.
-    A page is read once, however often it was fetched or is listed, and its body is gone before the join.
+    The latest responses are found without their bodies. Bodies are read where they are stored and never shuffled.
     """
-    latest = latest_responses(responses, [*PAGE, *per], "response_id").drop("response_id")
-    answers = page_offers(latest, layouts).withColumn("outcome", page_outcome())
-    return response_scan(watch_urls, answers, PAGE).withColumnRenamed("url", "request")
+    latest = latest_responses(responses.drop("body"), [*PAGE, *per], "response_id")
+    requests = scratch_table(response_scan(watch_urls, latest.withColumn("outcome", page_outcome()), PAGE))
+    wanted = usable_responses(requests).select("response_id")
+    n_bytes, *span = wanted.agg(F.sum(row_bytes(wanted)), F.min("response_id"), F.max("response_id")).first()
+    pages = responses.where(F.col("fetch_error").isNull() & F.col("response_id").between(*span))
+    if may_broadcast(pages.sparkSession, n_bytes or 0):
+        # Beyond that, reading a page in vain costs less than moving it to its id.
+        pages = pages.join(F.broadcast(wanted), "response_id", "left_semi")
+    offers = page_offers(pages.select("response_id", "channel", "body"), layouts).distinct()
+    answered = lookup(requests, offers, ["response_id", "channel"], "left")
+    return answered.drop("response_id").withColumnRenamed("url", "request")
 
 
 def ebay_shops(responses: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
-from offerlens.functions.dates import week_start
+from offerlens.functions.dates import on_dates, week_start
 from offerlens.functions.money import exact_mean
 from offerlens.operators.catalog import with_category
 from offerlens.operators.groups import crowded_groups, rank_within
-from offerlens.operators.joins import lookup, measured_side
+from offerlens.operators.joins import broadcast_if_small, lookup, may_broadcast, row_bytes
 from offerlens.operators.offers import (
     LISTING,
     PRODUCT_DAY,
@@ -24,6 +24,9 @@ from offerlens.operators.offers import (
 from offerlens.operators.runs import carry_forward, last_dates, runs_of
 from offerlens.scratch import scratch_table
 
+# A date is busy if it has at least this share of the wanted keys of the busiest date.
+_BUSY_SHARE = 0.25
+
 
 def rank_behind(is_cheaper: Column) -> Column:
     """Aggregate over one row per seller: the rank of someone whom the rows with ``is_cheaper`` undercut."""
@@ -43,7 +46,8 @@ def seller_daily_mean(offers: DataFrame) -> DataFrame:
 
 def seller_daily_rank(offers: DataFrame) -> DataFrame:
     """``seller_daily_mean`` with the columns of ``rank_within`` for each date."""
-    return rank_within(seller_daily_mean(offers), ["offer_date"], "price", crowded_groups(offers, ["offer_date"]))
+    means = scratch_table(seller_daily_mean(offers))
+    return rank_within(means, ["offer_date"], "price", crowded_groups(means, ["offer_date"]))
 
 
 def our_product_ranks(offers: DataFrame, our_seller: str = OUR_SELLER) -> DataFrame:
@@ -87,8 +91,26 @@ def latest_day_prices(offers: DataFrame, watched_offers: DataFrame) -> DataFrame
 
     Current rank changes need nothing else, so the rest of the history is neither averaged nor ranked.
     """
-    dates = measured_side(last_dates(named(watched_offers), LISTING, 2).select(*PRODUCT_DAY))
-    return scratch_table(product_daily_mean(offers.join(dates, PRODUCT_DAY, "left_semi")))
+    wanted = scratch_table(last_dates(named(watched_offers), LISTING, 2).select(*PRODUCT_DAY))
+    return scratch_table(day_prices_for(offers, wanted))
+
+
+def day_prices_for(offers: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All sellers' day prices for the ``wanted`` products and dates. No other dates are read.
+
+    If the wanted keys are too many to broadcast, most lie on a few busy dates, of which nearly all offers are needed.
+    These are averaged before they meet the keys. The other dates are first thinned by the few keys that remain.
+    """
+    key_bytes = dict(wanted.groupBy("offer_date").agg(F.sum(row_bytes(wanted))).collect())
+    fit_together = may_broadcast(offers.sparkSession, sum(key_bytes.values()))
+    busy_from = _BUSY_SHARE * max(key_bytes.values(), default=0)
+    quiet = sorted(day for day, n_bytes in key_bytes.items() if fit_together or n_bytes < busy_from)
+    is_quiet, is_busy = (on_dates(F.col("offer_date"), days) for days in (quiet, sorted(key_bytes.keys() - quiet)))
+    quiet_keys = broadcast_if_small(wanted.where(is_quiet), sum(map(key_bytes.get, quiet)))
+    thinned = product_daily_mean(offers.where(is_quiet).join(quiet_keys, PRODUCT_DAY, "left_semi"))
+    # Spark would move a semi-join below the aggregation, so this is an inner join with distinct keys.
+    averaged = lookup(product_daily_mean(offers.where(is_busy)), wanted.where(is_busy).distinct(), PRODUCT_DAY)
+    return thinned.unionByName(averaged)
 
 
 def rank_changes(offers: DataFrame, our_seller: str = OUR_SELLER) -> DataFrame:

@@ -6,10 +6,16 @@ from types import SimpleNamespace
 import pytest
 
 from offerlens import scratch, session
+from offerlens.operators import ranking
 from offerlens.operators.ordering import number_rows
+from offerlens.operators.pages import answered_pages
 from offerlens.plans import fetching, history, scenarios, steps
 from offerlens.sources import folders
-from tests.support import assert_same_rows, plan_of
+from offerlens.sources.tables import read_history, read_table
+from tests.support import US, assert_same_rows, day, plan_of, write_tables
+from tests.support import history as history_rows
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(autouse=True)
@@ -42,6 +48,49 @@ def test_each_body_is_parsed_once(spark, awkward_dir):
         assert plan.count("concat([, body") == 1 and "Python" not in plan
 
 
+def test_page_bodies_are_neither_sorted_nor_shuffled(spark, awkward_dir, configure):
+    def moved_columns(node):
+        names = [node.output().mkString(" ")] if re.search("Exchange|Sort|Window", node.nodeName()) else []
+        children = map(node.children().apply, range(node.children().size()))
+        return names + [name for child in children for name in moved_columns(child)]
+
+    results = []
+    for settings in ({}, NO_BROADCASTS):
+        configure({"spark.sql.adaptive.enabled": "false"} | settings)
+        pages = answered_pages(*(read_table(spark, awkward_dir, name) for name in ("watch_urls", "page_responses")))
+        moved = " ".join(moved_columns(pages._jdf.queryExecution().executedPlan()))
+        assert "price_raw#" in moved and "body#" not in moved
+        results.append(pages.toArrow())
+    assert_same_rows(*results)
+
+
+def test_rank_changes_read_only_their_dates_and_average_the_busy_ones_before_a_shuffle(spark, tmp_path, configure):
+    configure(NO_BROADCASTS)
+    days = {f"Fan {number}": (7, 8, 9) for number in range(10)} | {"Pot": (1, 2)}
+    rows = [(product, number, US, 10) for product, numbers in days.items() for number in numbers]
+    keys = [(product, day(number)) for product, number, _, _ in rows if number != 7]
+    wanted = spark.createDataFrame(keys, "product string, offer_date date")
+    rows += [("Pot", 2, "Shop A", 9), ("Fan 0", 8, "Shop A", 9)]
+    offers = read_history(spark, write_tables(tmp_path, offer_history=history_rows(rows)))
+
+    plan = plan_of(ranking.day_prices_for(offers, wanted))
+
+    assert re.findall(r"In\(offer_date, \[(.*?)\]", plan) == ["2026-01-01,2026-01-02", "2026-01-08,2026-01-09"]
+    assert "partial_sum" in plan[: plan.index("[2026-01-08,2026-01-09]")].rpartition("Exchange")[2]
+    assert_same_rows(ranking.rank_changes(offers), [("Pot", day(1), 1, day(2), 2), ("Fan 0", day(8), 2, day(9), 1)])
+
+
+def test_the_league_table_is_ranked_from_stored_means(spark, awkward_dir):
+    assert "offer_history" not in plan_of(ranking.seller_daily_rank(read_history(spark, awkward_dir)))
+
+
+def test_reading_a_table_leaves_the_session_alone(spark, awkward_dir):
+    other = spark.newSession()
+    before = other.conf.getAll
+    read_history(other, awkward_dir).count()
+    assert other.conf.getAll == before and not before.keys() & session.JOB_SETTINGS.keys()
+
+
 def test_earlier_attempts_are_dropped_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(steps.response_scan(spark, awkward_dir)))
 
