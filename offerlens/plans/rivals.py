@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.defaults import OUR_SELLER
-from offerlens.operators import contests, rivals, standing
+from offerlens.operators import contests, overlap, rivals, standing
 from offerlens.sources.tables import read_history, read_table
 
 
@@ -35,7 +35,7 @@ def seller_overlap(spark: SparkSession, data_dir: str, *, min_shared: int = 3) -
     One row per pair with at least ``min_shared`` products in common. ``overlap`` is their share of the products that
     either offers.
     """
-    return rivals.seller_overlap(read_history(spark, data_dir), min_shared)
+    return overlap.seller_overlap(read_history(spark, data_dir), min_shared)
 
 
 def price_cut_responses(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from offerlens.operators import groups, joins
 from offerlens.operators.ordering import number_rows
+from offerlens.operators.overlap import seller_overlap, subset_meetings
 from offerlens.operators.ranking import our_product_ranks
 from tests.support import US, assert_same_rows, plan_of
 
@@ -50,6 +51,21 @@ def test_only_the_bucket_of_the_hot_key_is_crowded(rows):
     assert groups.crowded_groups(rows.where("key > 0"), ["key"]) is None
 
 
+def test_unique_keys_are_not_crowded_when_the_mean_bucket_is_at_the_limit(spark, configure):
+    configure({groups.GROUP_ROWS_SETTING: "100"})
+    assert groups.crowded_groups(spark.range(3_200_000), ["id"]) is None
+
+
+def test_sellers_with_a_few_popular_products_meet_only_if_they_qualify(spark):
+    rng = np.random.default_rng(0)
+    ranges = {f"{number:04}": set(rng.choice(60, 3, replace=False).astype(str).tolist()) for number in range(1000)}
+    listings = [(seller, product) for seller in ranges for product in ranges[seller]]
+    offers = spark.createDataFrame(listings, "seller string, product string")
+    expected = [(a, b, 3, 1.0) for a in ranges for b in ranges if a < b and ranges[a] == ranges[b]]
+    assert_same_rows(seller_overlap(offers, 3), expected)
+    assert subset_meetings(offers, 3, 8).count() == len(expected) > 0
+
+
 def test_ranks(rows, table):
     ranked = groups.rank_within(rows, ["key"], "value", groups.crowded_groups(rows, ["key"]))
     by_key = table.groupby("key")["value"]
