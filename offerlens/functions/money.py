@@ -6,7 +6,7 @@ sums are whole numbers that a double holds exactly for billions of offers per gr
 absurdly misread price, they lose precision gradually instead of overflowing. Totals can be stored and added.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 TOTAL_TYPE = "struct<units: double, micros: double, n: bigint>"
@@ -31,6 +31,11 @@ def add_totals(total: Column) -> Column:
     return F.struct(*(F.sum(total[part]).alias(part) for part in _PARTS))
 
 
+def running_total(total: Column, window: WindowSpec) -> Column:
+    """The sum of the totals in a window."""
+    return F.struct(*(F.sum(total[part]).over(window).alias(part) for part in _PARTS))
+
+
 def mean_of(total: Column) -> Column:
     """The mean price of a total. Equal means give identical doubles, so they can be compared with ``==``."""
     return _mean_micros(*(total[part] for part in _PARTS)) / _MICROS_PER_UNIT

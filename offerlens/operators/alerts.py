@@ -8,7 +8,7 @@ from offerlens.functions.text import recipient_lists
 from offerlens.operators.catalog import with_category
 from offerlens.operators.groups import crowded_groups, rank_within, top_rows
 from offerlens.operators.offers import PRODUCT_DAY
-from offerlens.operators.ordering import number_rows
+from offerlens.operators.ordering import SLICE, number_rows
 from offerlens.operators.ranking import last_two_ranks, latest_day_prices, rank_changed
 from offerlens.scratch import scratch_table
 
@@ -18,8 +18,8 @@ OPENING = "Rank change detected:"
 CHANGE_LINE = "- %s: %s (on %s) -> %s (on %s)"
 CLOSING = "Automated notification (Task 4)."
 
-# A message is one value that one task puts together. Beyond this many changes, it is continued in another.
-MAX_LINES = 1_000_000
+# The longest text that Spark can hold in one value, less some room for the rest of its row.
+_LARGEST_BODY_BYTES = 2**31 - 2**24
 
 
 def change_line() -> Column:
@@ -28,10 +28,10 @@ def change_line() -> Column:
     return F.format_string(CHANGE_LINE, "product", *figures)
 
 
-def alert_digest(*order_by: str) -> Column:
-    """Aggregate over rank changes: the text of an alert, with one line per change in the given order."""
-    lines = F.sort_array(F.collect_list(F.struct(*order_by, change_line().alias("line"))))["line"]
-    return F.concat_ws("\n\n", F.lit(OPENING), F.array_join(lines, "\n"), F.lit(CLOSING))
+def alert_digest(*order_by: str, lines: Column | None = None) -> Column:
+    """Aggregate over rank changes, or over blocks of their ``lines``: the text of an alert, in the given order."""
+    joined = _in_order(change_line() if lines is None else lines, *order_by)
+    return F.concat_ws("\n\n", F.lit(OPENING), joined, F.lit(CLOSING))
 
 
 def subscriptions(settings: DataFrame, our_seller: str = OUR_SELLER) -> DataFrame:
@@ -52,31 +52,44 @@ def watched_rank_changes(offers: DataFrame, watched: DataFrame) -> DataFrame:
     return scratch_table(last_two_ranks(ranks, ["seller", "product"], "rank").where(rank_changed()))
 
 
-def alert_messages(changes: DataFrame, subscribed: DataFrame, max_lines: int = MAX_LINES) -> DataFrame:
-    """One message for each of the ``subscriptions`` whose seller is among the ``watched_rank_changes``.
+def watched_sellers(subscribed: DataFrame, our_seller: str) -> DataFrame:
+    """Every ``seller`` of the ``subscriptions``, and ourselves whether or not anybody watches us."""
+    return subscribed.select("seller").union(subscribed.sparkSession.range(1).select(F.lit(our_seller)))
 
-    A seller's text is built once for all who watch it. More than ``max_lines`` changes are spread over several
-    messages, numbered by ``part``, so that no message and no task grows with the catalog and no change is lost.
+
+def alert_messages(changes: DataFrame, subscribed: DataFrame) -> DataFrame:
+    """One message with all changes of its seller for each of the ``subscriptions`` whose seller has any.
+
+    A seller's text is built once for all who watch it, from ``line_blocks``. A text that is too long to exist as one
+    value is an error; ``paged_messages`` has no such limit.
     """
-    if changes.count() <= max_lines:
-        parts = changes.withColumn("part", F.lit(1).cast("long"))
-    else:
-        numbered = number_rows(changes, ["product"], "line_no", within=["seller"])
-        parts = numbered.withColumn("part", F.ceil(F.col("line_no") / max_lines))
-    digests = parts.groupBy("seller", "part").agg(
+    sizes = changes.groupBy("seller").agg(F.sum(F.octet_length(change_line()) + 1).alias("n_bytes"))
+    for seller, n_bytes in sizes.where(F.col("n_bytes") > _LARGEST_BODY_BYTES).take(1):
+        raise ValueError(f"An alert on {seller!r} would have {n_bytes} bytes. Use paged_rank_alerts instead.")
+    digests = line_blocks(changes).groupBy("seller").agg(
+        F.sum("n_changes").alias("n_changes"), alert_digest("first_product", lines=F.col("lines")).alias("body")
+    )
+    return _addressed(digests, subscribed, F.lit(SUBJECT))
+
+
+def line_blocks(changes: DataFrame) -> DataFrame:
+    """The sorted ``lines`` of each range of a seller's products. Many tasks share the sorting of one seller's lines."""
+    ranges = changes.repartitionByRange("seller", "product").withColumn(SLICE, F.spark_partition_id())
+    return ranges.groupBy("seller", SLICE).agg(
+        F.min("product").alias("first_product"),
+        F.count("*").alias("n_changes"),
+        _in_order(change_line(), "product").alias("lines"),
+    )
+
+
+def paged_messages(changes: DataFrame, subscribed: DataFrame, max_lines: int) -> DataFrame:
+    """Like ``alert_messages``, but as numbered messages (``part``) of at most ``max_lines`` changes each."""
+    numbered = number_rows(changes, ["product"], "line_no", within=["seller"])
+    digests = numbered.groupBy("seller", F.ceil(F.col("line_no") / max_lines).alias("part")).agg(
         F.count("*").alias("n_changes"), alert_digest("product").alias("body")
     )
     subject = F.when(F.col("part") == 1, SUBJECT).otherwise(F.format_string(f"{SUBJECT} (part %d)", "part"))
-    return subscribed.join(digests, "seller").select(
-        "setting_id",
-        "part",
-        "sender",
-        "recipients",
-        F.array_join("recipients", ", ").alias("to_header"),
-        subject.alias("subject"),
-        "n_changes",
-        "body",
-    )
+    return _addressed(digests, subscribed, subject, "part")
 
 
 def category_digests(changes: DataFrame, catalog: DataFrame, shown: int) -> DataFrame:
@@ -86,3 +99,20 @@ def category_digests(changes: DataFrame, catalog: DataFrame, shown: int) -> Data
     largest = top_rows(categorised, ["category"], [size.desc(), "product"], shown)
     digests = largest.groupBy("category").agg(F.count("*").alias("n_shown"), alert_digest("place").alias("body"))
     return categorised.groupBy("category").agg(F.count("*").alias("n_changes")).join(digests, "category")
+
+
+def _in_order(lines: Column, *order_by: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order_by, lines.alias("lines"))))["lines"], "\n")
+
+
+def _addressed(digests: DataFrame, subscribed: DataFrame, subject: Column, *keys: str) -> DataFrame:
+    return subscribed.join(digests, "seller").select(
+        "setting_id",
+        *keys,
+        "sender",
+        "recipients",
+        F.array_join("recipients", ", ").alias("to_header"),
+        subject.alias("subject"),
+        "n_changes",
+        "body",
+    )

@@ -20,15 +20,20 @@ def rank_alert_outbox(
 
     A retry under the same ``run_id`` adds no second message.
     """
-    offers = valid_offers(read_table(spark, data_dir, "raw_offers"))
-    return _alert(spark, data_dir, out_dir, offers, run_id, alerts.MAX_LINES).drop("part")
+    outbox = f"{output_folder(spark, out_dir, 'rank_alert_outbox')}/outbox"
+    subscribed = alerts.subscriptions(read_table(spark, data_dir, "alert_settings"))
+    changes = alerts.watched_rank_changes(valid_offers(read_table(spark, data_dir, "raw_offers")), subscribed)
+    return alert_outbox_sink(alerts.alert_messages(changes, subscribed), outbox, run_id)
 
 
 def paged_rank_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_id: str = _RUN_ID, max_lines: int = 50
 ) -> DataFrame:
     """From the history, put all rank changes into the ``outbox`` as numbered parts that are short enough to mail."""
-    return _alert(spark, data_dir, out_dir, read_history(spark, data_dir), run_id, max_lines)
+    outbox = f"{output_folder(spark, out_dir, 'paged_rank_alerts')}/outbox"
+    subscribed = alerts.subscriptions(read_table(spark, data_dir, "alert_settings"))
+    changes = alerts.watched_rank_changes(read_history(spark, data_dir), subscribed)
+    return alert_outbox_sink(alerts.paged_messages(changes, subscribed, max_lines), outbox, run_id)
 
 
 def category_alert_digests(
@@ -45,11 +50,3 @@ def false_alarm_audit(spark: SparkSession, data_dir: str, *, days: int = 3, our_
     The sound ranks leave out price outliers and carry each rival's price forward for up to ``days`` days.
     """
     return audits.false_alarms(read_history(spark, data_dir), days, our_seller)
-
-
-def _alert(
-    spark: SparkSession, data_dir: str, out_dir: str | None, offers: DataFrame, run_id: str, max_lines: int
-) -> DataFrame:
-    subscribed = alerts.subscriptions(read_table(spark, data_dir, "alert_settings"))
-    messages = alerts.alert_messages(alerts.watched_rank_changes(offers, subscribed), subscribed, max_lines)
-    return alert_outbox_sink(messages, f"{output_folder(spark, out_dir)}/outbox", run_id)

@@ -18,7 +18,7 @@ def clean_offers(
 
     With a ``currency`` such as EUR, shop prices are read in German or English notation and must be in that currency.
     """
-    out_dir = output_folder(spark, out_dir)
+    out_dir = output_folder(spark, out_dir, "clean_offers")
     raw_offers = read_table(spark, data_dir, "raw_offers")
     valid = cleaning.valid_offers(raw_offers, currency).select("raw_id", *cleaning.OFFER_COLUMNS)
     stored, _ = together(
@@ -33,7 +33,7 @@ def merge_offer_history(spark: SparkSession, data_dir: str, out_dir: str | None
     The store in ``history`` starts as a copy of ``offer_history``. Only dates with incoming offers are read and
     rewritten, merging the same input again changes nothing, and invalid rows go to ``quarantine``.
     """
-    out_dir = output_folder(spark, out_dir)
+    out_dir = output_folder(spark, out_dir, "merge_offer_history")
     history = with_origin(read_table(spark, data_dir, "offer_history"), "history", "offer_id")
     raw_offers = read_table(spark, data_dir, "raw_offers")
     store, incoming, _ = together(

@@ -1,6 +1,5 @@
 """Gathering the day's offers from stored searches and shop pages."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +7,14 @@ from pyspark.sql import functions as F
 
 from offerlens.actions import together
 from offerlens.defaults import OUR_SELLER, RUN_DATE, SITE
-from offerlens.functions.dates import on_utc_dates, utc_date
-from offerlens.operators.offers import dates_in
 from offerlens.operators.pages import AMAZON, EBAY, answered_pages
-from offerlens.operators.responses import rejected_requests, usable_responses
+from offerlens.operators.responses import usable_responses
 from offerlens.operators.search import answered_searches, catalog_offers
-from offerlens.operators.snapshot import number_offers, stamp_date, union_offers
-from offerlens.operators.tables import union_by_name
+from offerlens.operators.snapshot import stamp_date
+from offerlens.plans._gathering import DATES_PER_STEP, complete_archive, export, replace_snapshot, store_rejected
 from offerlens.scratch import output_folder, scratch_table
-from offerlens.sources.exchange import offers_csv_sink
 from offerlens.sources.stores import SnapshotArchive
-from offerlens.sources.tables import read_table, replace_table
+from offerlens.sources.tables import read_table
 
 
 def collect_search_offers(
@@ -34,11 +30,11 @@ def collect_search_offers(
 
     A product whose latest search failed gets no offer at all. Writes ``offers_csv`` and ``rejected_requests``.
     """
-    out_dir = output_folder(spark, out_dir)
+    out_dir = output_folder(spark, out_dir, "collect_search_offers")
     catalog, responses = read_table(spark, data_dir, "product_catalog"), read_table(spark, data_dir, "search_responses")
     searches = scratch_table(answered_searches(catalog, responses, site))
     offers = stamp_date(catalog_offers(searches, our_seller), run_date)
-    together(spark, lambda: _export(offers, out_dir), lambda: _store_rejected(searches, out_dir))
+    together(spark, lambda: export(offers, out_dir), lambda: store_rejected(searches, out_dir))
     return offers.select(F.col("request_id").alias("catalog_id"), "product", "offer_date", "seller", "price")
 
 
@@ -49,7 +45,8 @@ def collect_amazon_offers(
 
     Writes the unanswered and failed requests to ``rejected_requests``.
     """
-    return _collect_pages(spark, data_dir, output_folder(spark, out_dir), AMAZON, run_date)
+    out_dir = output_folder(spark, out_dir, "collect_amazon_offers")
+    return _collect_pages(spark, data_dir, out_dir, AMAZON, run_date)
 
 
 def collect_ebay_offers(
@@ -59,7 +56,8 @@ def collect_ebay_offers(
 
     Writes the unanswered and failed requests to ``rejected_requests``.
     """
-    return _collect_pages(spark, data_dir, output_folder(spark, out_dir), EBAY, run_date)
+    out_dir = output_folder(spark, out_dir, "collect_ebay_offers")
+    return _collect_pages(spark, data_dir, out_dir, EBAY, run_date)
 
 
 def offer_snapshot(
@@ -77,18 +75,8 @@ def offer_snapshot(
     Writes the table ``products``, entered in Spark's catalog if ``catalog_name`` is given, the same offers as
     ``offers_csv``, and ``rejected_requests``.
     """
-    out_dir = output_folder(spark, out_dir)
-    pages, searches = read_table(spark, data_dir, "page_responses"), read_table(spark, data_dir, "search_responses")
-    requests = scratch_table(_answered_requests(spark, data_dir, pages, searches, site))
-    numbered = stamp_date(number_offers(union_offers(requests, our_seller)), run_date)
-    snapshot = numbered.select("row_id", "channel", "product", "date_raw", "seller", "price_raw")
-    stored, *_ = together(
-        spark,
-        lambda: replace_table(snapshot, f"{out_dir}/products", catalog_name),
-        lambda: _export(snapshot, out_dir),
-        lambda: _store_rejected(requests, out_dir),
-    )
-    return stored
+    out_dir = output_folder(spark, out_dir, "offer_snapshot")
+    return replace_snapshot(spark, data_dir, out_dir, run_date, site, our_seller, catalog_name)
 
 
 def catch_up_missed_runs(
@@ -98,25 +86,15 @@ def catch_up_missed_runs(
     *,
     site: str = SITE,
     our_seller: str = OUR_SELLER,
-    dates_per_step: int = 7,
+    dates_per_step: int = DATES_PER_STEP,
 ) -> DataFrame:
     """Build the snapshot of every day that has stored responses and no complete snapshot, from that day's responses.
 
     Writes ``snapshots``, partitioned by run date, and a marker per date in ``complete_dates``. Several dates are
     done in one pass, and a restart goes on after the last step that finished.
     """
-    archive = SnapshotArchive(spark, output_folder(spark, out_dir))
-    pages, searches = (
-        read_table(spark, data_dir, name).withColumn("run_date", utc_date(F.col("fetched_at")))
-        for name in ("page_responses", "search_responses")
-    )
-    missed = sorted(set(dates_in(union_by_name(pages, searches), "run_date")) - archive.complete_dates())
-    for first in range(0, len(missed), dates_per_step):
-        run_dates = missed[first : first + dates_per_step]
-        is_due = on_utc_dates(F.col("fetched_at"), run_dates)
-        requests = _answered_requests(spark, data_dir, pages.where(is_due), searches.where(is_due), site, ["run_date"])
-        offers = union_offers(scratch_table(requests), our_seller)
-        archive.store(number_offers(offers, within=["run_date"]), run_dates)
+    archive = SnapshotArchive(spark, output_folder(spark, out_dir, "catch_up_missed_runs"))
+    complete_archive(archive, data_dir, site, our_seller, dates_per_step)
     return archive.read()
 
 
@@ -126,23 +104,6 @@ def _collect_pages(spark: SparkSession, data_dir: str, out_dir: str, channel: st
         for name in ("watch_urls", "page_responses")
     )
     pages = scratch_table(answered_pages(urls, responses))
-    _store_rejected(pages, out_dir)
+    store_rejected(pages, out_dir)
     offers = stamp_date(usable_responses(pages), run_date)
     return offers.select("request_id", "product", "offer_date", "seller", "price_raw")
-
-
-def _answered_requests(
-    spark: SparkSession, data_dir: str, pages: DataFrame, searches: DataFrame, site: str, per: Sequence[str] = ()
-) -> DataFrame:
-    return union_by_name(
-        answered_pages(read_table(spark, data_dir, "watch_urls"), pages, per),
-        answered_searches(read_table(spark, data_dir, "product_catalog"), searches, site, per),
-    )
-
-
-def _export(offers: DataFrame, out_dir: str) -> None:
-    offers_csv_sink(offers, f"{out_dir}/offers_csv")
-
-
-def _store_rejected(requests: DataFrame, out_dir: str) -> None:
-    replace_table(rejected_requests(requests), f"{out_dir}/rejected_requests")

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from offerlens.actions import together
 from offerlens.defaults import OUR_SELLER, RUN_DATE, SITE
-from offerlens.operators.alerts import alert_messages, subscriptions, watched_rank_changes
-from offerlens.operators.cleaning import OFFER_COLUMNS, valid_offers
+from offerlens.operators.alerts import alert_messages, subscriptions, watched_rank_changes, watched_sellers
+from offerlens.operators.cleaning import OFFER_COLUMNS, invalid_offers, valid_offers
 from offerlens.operators.market import market_report
-from offerlens.operators.offers import is_ours
-from offerlens.plans.collection import offer_snapshot
-from offerlens.scratch import output_folder
+from offerlens.operators.merging import replace_slots, with_origin
+from offerlens.operators.offers import is_ours, on_dates_of
+from offerlens.operators.snapshot import stamp_date
+from offerlens.plans._gathering import DATES_PER_STEP, complete_archive, replace_snapshot
+from offerlens.scratch import output_folder, scratch_scope
+from offerlens.sources.folders import is_committed, write_once
 from offerlens.sources.outbox import alert_outbox_sink
-from offerlens.sources.tables import read_table, replace_table
+from offerlens.sources.stores import HistoryStore, SnapshotArchive
+from offerlens.sources.tables import no_rows, read_history, read_table, replace_table
+
+_DAILY_CHANGES = "run_date date, product string, prev_date date, prev_rank bigint, curr_rank bigint"
 
 
 def daily_monitor_run(
@@ -34,8 +40,8 @@ def daily_monitor_run(
     replaced, so after a stop anywhere the run is simply started again and nobody is told twice.
     ``currency`` works as in ``clean_offers``.
     """
-    out_dir = output_folder(spark, out_dir)
-    snapshot = offer_snapshot(spark, data_dir, out_dir, run_date=run_date, site=site, our_seller=our_seller)
+    out_dir = output_folder(spark, out_dir, "daily_monitor_run")
+    snapshot = replace_snapshot(spark, data_dir, out_dir, run_date, site, our_seller)
     history = read_table(spark, data_dir, "offer_history").where(F.col("offer_date") < run_date)
     offers = valid_offers(snapshot, currency).select(*OFFER_COLUMNS).unionByName(history.select(*OFFER_COLUMNS))
     settings = read_table(spark, data_dir, "alert_settings")
@@ -47,10 +53,56 @@ def daily_monitor_run(
     return changes
 
 
-def _alert(offers: DataFrame, settings: DataFrame, our_seller: str, outbox: str, run_id: str) -> DataFrame:
-    """Write the messages of all settings, and return our own changes whether or not a setting watches us."""
+def day_by_day_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    last_run_date: date = date.max,
+    site: str = SITE,
+    our_seller: str = OUR_SELLER,
+    currency: str | None = None,
+) -> DataFrame:
+    """Run the monitor for each day with stored responses, carrying its offers into the history for the next day.
+
+    Returns our rank changes by the ``run_date`` on which they arose, so none is reported twice. The ``history`` starts
+    as a copy of ``offer_history``. Each day adds its partition to ``snapshots``, ``quarantine``, ``outbox`` and, last,
+    ``changes``. Days that have their changes are skipped, so the job can be called daily, or again after a stop.
+    """
+    out_dir = output_folder(spark, out_dir, "day_by_day_monitor")
+    archive, store = SnapshotArchive(spark, out_dir), HistoryStore(spark, f"{out_dir}/history")
+    together(
+        spark,
+        lambda: complete_archive(archive, data_dir, site, our_seller, DATES_PER_STEP, last_run_date),
+        lambda: store.open(with_origin(read_history(spark, data_dir), "history", "offer_id")),
+    )
+    run_dates = sorted(run_date for run_date in archive.complete_dates() if run_date <= last_run_date)
+    folders = [f"{out_dir}/changes/run_date={run_date}" for run_date in run_dates]
+    settings = read_table(spark, data_dir, "alert_settings")
+    for run_date, folder in zip(run_dates, folders):
+        if is_committed(spark, folder):
+            continue
+        with scratch_scope():
+            gathered = stamp_date(archive.read().where(F.col("run_date") == run_date).drop("run_date"), run_date)
+            gathered = gathered.drop("offer_date")
+            write_once(invalid_offers(gathered, currency), f"{out_dir}/quarantine/run_date={run_date}")
+            incoming = with_origin(valid_offers(gathered, currency), f"run {run_date}", "row_id")
+            store.replace_dates(replace_slots(on_dates_of(store.read(), incoming), incoming))
+            offers = store.read().where(F.col("offer_date") <= run_date)
+            changes = _alert(offers, settings, our_seller, f"{out_dir}/outbox", run_date.isoformat(), since=run_date)
+            write_once(changes.drop("curr_date"), folder)
+    none = no_rows(spark, _DAILY_CHANGES)
+    reader = spark.read.schema(_DAILY_CHANGES).option("basePath", f"{out_dir}/changes")
+    return reader.parquet(*folders).select(*none.columns) if folders else none
+
+
+def _alert(
+    offers: DataFrame, settings: DataFrame, our_seller: str, outbox: str, run_id: str, since: date | None = None
+) -> DataFrame:
+    """Write the messages of all settings and return our own changes, leaving out those that arose before ``since``."""
     subscribed = subscriptions(settings, our_seller)
-    watched = subscribed.select("seller").union(offers.sparkSession.range(1).select(F.lit(our_seller)))
-    changes = watched_rank_changes(offers, watched)
+    changes = watched_rank_changes(offers, watched_sellers(subscribed, our_seller))
+    if since:
+        changes = changes.where(F.col("curr_date") >= since)
     alert_outbox_sink(alert_messages(changes, subscribed), outbox, run_id)
     return changes.where(is_ours(our_seller)).drop("seller")

@@ -19,7 +19,7 @@ def catalog_import(
 
     Each row's ``verdict`` is no_product, no_url, no_price or ok.
     """
-    out_dir = output_folder(spark, out_dir)
+    out_dir = output_folder(spark, out_dir, "catalog_import")
     catalog = exchange.catalog_scan(spark, f"{data_dir}/product_catalog.{file_format}", file_format)
     is_complete = F.col("verdict") == COMPLETE
     replace_table(complete_catalog(catalog), f"{out_dir}/catalog")
@@ -32,11 +32,12 @@ def catalog_import(
 def url_list_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the lists ``amazon_urls.csv`` and ``ebay_urls.csv`` into the one table ``requests``."""
     lists = {channel: f"{data_dir}/{channel}_urls.csv" for channel in exchange.URL_HEADERS}
-    return replace_table(exchange.url_lists_scan(spark, lists), f"{output_folder(spark, out_dir)}/requests")
+    out_dir = output_folder(spark, out_dir, "url_list_import")
+    return replace_table(exchange.url_lists_scan(spark, lists), f"{out_dir}/requests")
 
 
 def offers_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the uncleaned offers to ``offers_csv`` for other tools, and return what a reader of the files gets."""
-    export = f"{output_folder(spark, out_dir)}/offers_csv"
+    export = f"{output_folder(spark, out_dir, 'offers_csv_round_trip')}/offers_csv"
     exchange.offers_csv_sink(read_table(spark, data_dir, "raw_offers"), export)
     return exchange.offers_csv_scan(spark, export)

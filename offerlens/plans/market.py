@@ -16,8 +16,9 @@ def market_report(
 
     All products are pooled. Writes ``report``, each series in date order.
     """
+    out_dir = output_folder(spark, out_dir, "market_report")
     offers = valid_offers(read_table(spark, data_dir, "raw_offers"))
-    return replace_table(market.market_report(offers, our_seller), f"{output_folder(spark, out_dir)}/report")
+    return replace_table(market.market_report(offers, our_seller), f"{out_dir}/report")
 
 
 def product_market_position(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_SELLER) -> DataFrame:

@@ -69,6 +69,7 @@ def page_field_recovery(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Writes the learned ``field_locations``, from which the layouts can be brought up to date.
     """
+    out_dir = output_folder(spark, out_dir, "page_field_recovery")
     pages = field_recovery.read_pages(read_table(spark, data_dir, "page_responses"), LAYOUTS_WITH_SHOPS)
-    locations = replace_table(field_recovery.learn_locations(pages), f"{output_folder(spark, out_dir)}/field_locations")
+    locations = replace_table(field_recovery.learn_locations(pages), f"{out_dir}/field_locations")
     return field_recovery.recover_fields(pages, locations)

@@ -49,8 +49,9 @@ def approx_assortment_counts(spark: SparkSession, data_dir: str, out_dir: str |
 
     Writes ``weekly_assortments``, from which any other span of weeks can be estimated without the offers.
     """
+    out_dir = output_folder(spark, out_dir, "approx_assortment_counts")
     weekly = sketches.weekly_assortments(read_history(spark, data_dir))
-    return sketches.assortment_counts(replace_table(weekly, f"{output_folder(spark, out_dir)}/weekly_assortments"))
+    return sketches.assortment_counts(replace_table(weekly, f"{out_dir}/weekly_assortments"))
 
 
 def approx_dominant_names(spark: SparkSession, data_dir: str, *, share: float = 0.005) -> DataFrame:

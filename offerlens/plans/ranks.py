@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
-from offerlens.operators import contests, ranking
+from offerlens.operators import contests, ranking, revisions
 from offerlens.operators.offers import PRODUCT_DAY
 from offerlens.operators.ordering import number_rows
 from offerlens.scratch import output_folder
@@ -40,8 +40,9 @@ def our_rank_timeline(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, our_seller: str = OUR_SELLER
 ) -> DataFrame:
     """Export our rank for every product and date to ``rank_timeline``, as one numbered list in that order."""
+    out_dir = output_folder(spark, out_dir, "our_rank_timeline")
     ranks = ranking.our_product_ranks(read_history(spark, data_dir), our_seller).drop("n_sellers")
-    return replace_table(number_rows(ranks, PRODUCT_DAY, "line_no"), f"{output_folder(spark, out_dir)}/rank_timeline")
+    return replace_table(number_rows(ranks, PRODUCT_DAY, "line_no"), f"{out_dir}/rank_timeline")
 
 
 def rank_change_history(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_SELLER) -> DataFrame:
@@ -81,6 +82,15 @@ def carried_forward_ranks(
     return ranking.carried_forward_ranks(read_history(spark, data_dir), days, our_seller)
 
 
+def late_offer_revisions(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_SELLER) -> DataFrame:
+    """Show which of our daily ranks were revised by offers that landed on a later day, and when each became final.
+
+    ``first_rank`` is the rank known on the offer date itself, null if no offer of ours had landed by then. Every later
+    UTC day on which the known rank changed is a revision, also if it ends up where it began.
+    """
+    return revisions.rank_revisions(read_history(spark, data_dir), our_seller)
+
+
 def category_week_rollup(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_SELLER) -> DataFrame:
     """Sum up how often we are cheapest by category and week, with a subtotal per category and a grand total.
 

@@ -12,7 +12,8 @@ from offerlens import plans
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of all job modules."""
-    names = (f"{plans.__name__}.{info.name}" for info in pkgutil.iter_modules(plans.__path__) if not info.ispkg)
+    found = pkgutil.iter_modules(plans.__path__)
+    names = (f"{plans.__name__}.{info.name}" for info in found if not (info.ispkg or info.name.startswith("_")))
     modules = [importlib.import_module(name) for name in names if name != __name__]
     return {
         name: member

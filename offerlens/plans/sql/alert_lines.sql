@@ -12,7 +12,7 @@ settings AS (
            regexp_extract_all(recipients, '[^,\pZ\t-\r\x{85}]([^,]*[^,\pZ\t-\r\x{85}])?') AS recipients
     FROM alert_settings
 )
-SELECT setting_id, sender, recipients, array_to_string(recipients, ', ') AS to_header, line,
+SELECT setting_id, sender, recipients, array_to_string(recipients, ', ') AS to_header, product, line,
        row_number() OVER (PARTITION BY setting_id ORDER BY product) AS line_no
 FROM settings JOIN changes USING (seller)
 WHERE len(recipients) > 0

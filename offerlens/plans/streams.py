@@ -8,12 +8,11 @@ streaming source and can also be left running.
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.defaults import OUR_SELLER
-from offerlens.scratch import output_folder
 from offerlens.sources.tables import read_stream, read_table
 from offerlens.streaming.fetches import RETRY_GAP_MINUTES, FetchHealth, RetrySessions, fetch_attempts
 from offerlens.streaming.ingest import OfferIngest, PageOffers
 from offerlens.streaming.market import LatestPrices, MarketSeries, Undercuts
-from offerlens.streaming.ranks import RankChangeMonitor
+from offerlens.streaming.ranks import AlertOutbox, RankChangeMonitor
 
 FILES_PER_BATCH = 1000
 
@@ -28,7 +27,18 @@ def rank_change_monitor(
 ) -> DataFrame:
     """Keep our rank changes and their alerts up to date as offers arrive, in place of a full rerun."""
     offers = read_stream(spark, data_dir, "offer_history", files_per_batch)
-    return RankChangeMonitor(spark, output_folder(spark, out_dir), our_seller).run(offers)
+    return RankChangeMonitor(spark, out_dir, our_seller).run(offers)
+
+
+def stream_alert_outbox(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Put an addressed message into the ``outbox`` for each alert setting whose seller has new or altered changes.
+
+    Returns, for each setting and current change, its ``line`` and the envelope of the message that last reported it.
+    """
+    offers = read_stream(spark, data_dir, "offer_history", files_per_batch)
+    return AlertOutbox(spark, out_dir, read_table(spark, data_dir, "alert_settings")).run(offers)
 
 
 def stream_offer_ingest(
@@ -36,7 +46,7 @@ def stream_offer_ingest(
 ) -> DataFrame:
     """Clean raw offers as they land, and add each valid one to the stored offers exactly once."""
     raw_offers = read_stream(spark, data_dir, "raw_offers", files_per_batch)
-    return OfferIngest(spark, output_folder(spark, out_dir)).run(raw_offers)
+    return OfferIngest(spark, out_dir).run(raw_offers)
 
 
 def stream_page_offers(
@@ -44,7 +54,7 @@ def stream_page_offers(
 ) -> DataFrame:
     """Extract offers from the watched shop pages as the fetcher stores them."""
     pages = read_stream(spark, data_dir, "page_responses", files_per_batch)
-    return PageOffers(spark, output_folder(spark, out_dir), read_table(spark, data_dir, "watch_urls")).run(pages)
+    return PageOffers(spark, out_dir, read_table(spark, data_dir, "watch_urls")).run(pages)
 
 
 def stream_market_series(
@@ -57,7 +67,7 @@ def stream_market_series(
 ) -> DataFrame:
     """Keep the daily market comparison and our overall rank current, correcting past dates for late offers."""
     offers = read_stream(spark, data_dir, "offer_history", files_per_batch)
-    return MarketSeries(spark, output_folder(spark, out_dir), our_seller).run(offers)
+    return MarketSeries(spark, out_dir, our_seller).run(offers)
 
 
 def stream_latest_prices(
@@ -65,7 +75,7 @@ def stream_latest_prices(
 ) -> DataFrame:
     """Maintain a board with every seller's current price for every product."""
     offers = read_stream(spark, data_dir, "offer_history", files_per_batch)
-    return LatestPrices(spark, output_folder(spark, out_dir)).run(offers)
+    return LatestPrices(spark, out_dir).run(offers)
 
 
 def stream_undercuts(
@@ -78,7 +88,7 @@ def stream_undercuts(
 ) -> DataFrame:
     """Pair arriving rival offers with our own of the same day, and record each one that undercuts us."""
     offers = read_stream(spark, data_dir, "offer_history", files_per_batch)
-    return Undercuts(spark, output_folder(spark, out_dir), our_seller).run(offers)
+    return Undercuts(spark, out_dir, our_seller).run(offers)
 
 
 def stream_fetch_health(
@@ -87,7 +97,7 @@ def stream_fetch_health(
     """Count failed and throttled fetches per source and hour, since they silently remove offers and shift ranks."""
     pages = read_stream(spark, data_dir, "page_responses", files_per_batch)
     searches = read_stream(spark, data_dir, "search_responses", files_per_batch)
-    return FetchHealth(spark, output_folder(spark, out_dir)).run(fetch_attempts(pages, searches))
+    return FetchHealth(spark, out_dir).run(fetch_attempts(pages, searches))
 
 
 def stream_retry_sessions(
@@ -100,4 +110,4 @@ def stream_retry_sessions(
 ) -> DataFrame:
     """Group the attempts to fetch a page into bursts of retries, and show which failures were recovered."""
     pages = read_stream(spark, data_dir, "page_responses", files_per_batch)
-    return RetrySessions(spark, output_folder(spark, out_dir), gap_minutes).run(pages)
+    return RetrySessions(spark, out_dir, gap_minutes).run(pages)

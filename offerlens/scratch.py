@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.sources.folders import locate
+from offerlens.sources.folders import claim, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,9 +34,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """Where a job writes: the folder it was given, or else a new one in the shared folder."""
-    return out_dir or new_folder(spark, "output")
+def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """Where a job writes: the folder it was given, which no other job may own, or a new one in the shared folder."""
+    if not out_dir:
+        return new_folder(spark, job)
+    claim(spark, out_dir, job)
+    return out_dir
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _COMMITTED = "_SUCCESS"
+_OWNER = "_owner"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -32,6 +33,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def claim(spark: SparkSession, folder: str, job: str) -> None:
+    """Reserve ``folder`` for a job, or refuse it if another job has: they would overwrite each other's tables."""
+    for owner in child_names(spark, f"{folder}/{_OWNER}"):
+        if owner != job:
+            raise FileExistsError(f"{folder} holds the output of {owner}. Give {job} a folder of its own.")
+    mark(spark, f"{folder}/{_OWNER}/{job}")
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether ``write_once`` has written ``folder`` to the end."""
     return exists(spark, f"{folder}/{_COMMITTED}")

@@ -4,12 +4,17 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from offerlens.sources.folders import write_once
+from offerlens.sources.folders import is_committed, write_once
+from offerlens.sources.tables import replace_table
 
 
 def alert_outbox_sink(messages: DataFrame, outbox: str, run_id: str) -> DataFrame:
     """Store a run's messages in the outbox partition of its id, and return them as stored.
 
-    The first attempt that finishes decides what is sent. A retry of the same run finds it and adds nothing.
+    The first attempt that stores any message decides what is sent. A retry of the same run finds it and adds nothing.
+    After an attempt that had nothing to tell, the run can still alert.
     """
-    return write_once(messages, f"{outbox}/run_id={quote(run_id, safe='')}")
+    folder = f"{outbox}/run_id={quote(run_id, safe='')}"
+    is_retry = is_committed(messages.sparkSession, folder)
+    stored = write_once(messages, folder)
+    return replace_table(messages, folder) if is_retry and stored.isEmpty() else stored

@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerlens.functions.dates import utc_hour
+from offerlens.functions.dates import utc_date, utc_hour
 from offerlens.operators.pages import PAGE
 from offerlens.operators.responses import HTTP_OK, is_good_fetch
 from offerlens.operators.search import SEARCH_CHANNEL
 from offerlens.streaming.job import StreamJob, first_deliveries
-from offerlens.streaming.tables import AppendTable, UpsertTable
+from offerlens.streaming.tables import DatedTable, UpsertTable
 
 RETRY_GAP_MINUTES = 15
 
@@ -28,14 +28,17 @@ def fetch_attempts(page_responses: DataFrame, search_responses: DataFrame) -> Da
 class FetchHealth(StreamJob):
     """Counts a stream of ``fetch_attempts`` per channel and hour, by how they ended."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
-        self.attempts = AppendTable(
-            spark, f"{folder}/attempts", "channel string, attempt_id bigint, fetched_at timestamp, kind string"
+        self.attempts = DatedTable(
+            spark,
+            f"{self.folder}/attempts",
+            "channel string, attempt_id bigint, fetched_at timestamp, kind string",
+            utc_date(F.col("fetched_at")),
         )
         self.counts = ["n_attempts", *(f"n_{kind}" for kind in _KINDS)]
         schema = ", ".join(["channel string, hour_start timestamp", *(f"{name} bigint" for name in self.counts)])
-        self.hours = UpsertTable(spark, f"{folder}/hours", schema, ["channel", "hour_start"])
+        self.hours = UpsertTable(spark, f"{self.folder}/hours", schema, ["channel", "hour_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         kind = (
@@ -47,7 +50,7 @@ class FetchHealth(StreamJob):
         return stream.withColumn("kind", kind).select(*self.attempts.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = first_deliveries(batch, self.attempts.read(batch_id), ["channel", "attempt_id"], "fetched_at")
+        unseen = first_deliveries(batch, batch_id, [self.attempts], ["channel", "attempt_id"], "fetched_at")
         added = self.attempts.append(batch_id, unseen).select(
             "channel",
             utc_hour(F.col("fetched_at")).alias("hour_start"),
@@ -69,17 +72,18 @@ class RetrySessions(StreamJob):
     however often it was fetched.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = RETRY_GAP_MINUTES):
+    def __init__(self, spark: SparkSession, folder: str | None, gap_minutes: int = RETRY_GAP_MINUTES):
         super().__init__(spark, folder)
         self.gap = timedelta(minutes=gap_minutes)
-        self.attempts = AppendTable(
+        self.attempts = DatedTable(
             spark,
-            f"{folder}/attempts",
+            f"{self.folder}/attempts",
             "response_id bigint, channel string, url string, fetched_at timestamp, is_good boolean",
+            utc_date(F.col("fetched_at")),
         )
         self.sessions = UpsertTable(
             spark,
-            f"{folder}/sessions",
+            f"{self.folder}/sessions",
             "channel string, url string, started_at timestamp, n_attempts bigint, n_failures bigint, "
             "last struct<fetched_at: timestamp, response_id: bigint, is_good: boolean>",
             [*PAGE, "started_at"],
@@ -89,7 +93,7 @@ class RetrySessions(StreamJob):
         return stream.withColumn("is_good", is_good_fetch()).select(*self.attempts.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = first_deliveries(batch, self.attempts.read(batch_id), ["response_id"], "fetched_at")
+        unseen = first_deliveries(batch, batch_id, [self.attempts], ["response_id"], "fetched_at")
         added = self.attempts.append(batch_id, unseen)
         stretch = F.floor(F.unix_micros("fetched_at") / (self.gap // timedelta(microseconds=1))).alias("stretch")
         bursts = added.groupBy(*PAGE, stretch).agg(

@@ -8,30 +8,25 @@ from offerlens.functions.dates import utc_date
 from offerlens.operators.cleaning import check_offers
 from offerlens.operators.joins import lookup
 from offerlens.operators.pages import PAGE, page_offers
-from offerlens.operators.tables import union_by_name
 from offerlens.scratch import scratch_table
 from offerlens.sources.tables import SCHEMAS
 from offerlens.streaming.job import StreamJob, first_deliveries
-from offerlens.streaming.tables import AppendTable
+from offerlens.streaming.tables import DatedTable
 
 
 class OfferIngest(StreamJob):
     """Cleans a stream of ``raw_offers``. Each sighting goes either to ``offers`` or to ``quarantine``, once."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
-        self.offers = AppendTable(
-            spark,
-            f"{folder}/offers",
-            "raw_id bigint, channel string, product string, offer_date date, seller string, price double, "
-            "landed_at timestamp",
-        )
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{SCHEMAS['raw_offers']}, reason string")
+        offer = "raw_id bigint, channel string, product string, offer_date date, seller string, price double"
+        raw_offer, landed = SCHEMAS["raw_offers"], utc_date(F.col("landed_at"))
+        self.offers = DatedTable(spark, f"{self.folder}/offers", f"{offer}, landed_at timestamp", landed)
+        self.quarantine = DatedTable(spark, f"{self.folder}/quarantine", f"{raw_offer}, reason string", landed)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = union_by_name(self.offers.read(batch_id), self.quarantine.read(batch_id))
-        checked = check_offers(first_deliveries(batch, stored, ["raw_id"], "landed_at"))
-        _append_by_reason(checked, batch_id, self.offers, self.quarantine)
+        unseen = first_deliveries(batch, batch_id, [self.offers, self.quarantine], ["raw_id"], "landed_at")
+        _append_by_reason(check_offers(unseen), batch_id, self.offers, self.quarantine)
 
     def result(self) -> DataFrame:
         return self.offers.read()
@@ -40,20 +35,20 @@ class OfferIngest(StreamJob):
 class PageOffers(StreamJob):
     """Reads the offer on every watched page in a stream of ``page_responses``. The others go to ``rejected``."""
 
-    def __init__(self, spark: SparkSession, folder: str, watch_urls: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str | None, watch_urls: DataFrame):
         super().__init__(spark, folder)
         self.listed = watch_urls.select(*PAGE).distinct().withColumn("is_listed", F.lit(True))
         fetch = "response_id bigint, channel string, url string, fetched_at timestamp"
-        self.offers = AppendTable(
-            spark, f"{folder}/offers", f"{fetch}, product string, offer_date date, seller string, price_raw string"
-        )
-        self.rejected = AppendTable(spark, f"{folder}/rejected", f"{fetch}, reason string, fetch_error string")
+        offer = "product string, offer_date date, seller string, price_raw string"
+        rejection, fetched = "reason string, fetch_error string", utc_date(F.col("fetched_at"))
+        self.offers = DatedTable(spark, f"{self.folder}/offers", f"{fetch}, {offer}", fetched)
+        self.rejected = DatedTable(spark, f"{self.folder}/rejected", f"{fetch}, {rejection}", fetched)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Pages are read where they landed, so that no body is ever shuffled.
         read = scratch_table(page_offers(batch))
-        stored = union_by_name(self.offers.read(batch_id), self.rejected.read(batch_id))
-        fetches = lookup(first_deliveries(read, stored, ["response_id"], "fetched_at"), self.listed, PAGE, "left")
+        unseen = first_deliveries(read, batch_id, [self.offers, self.rejected], ["response_id"], "fetched_at")
+        fetches = lookup(unseen, self.listed, PAGE, "left")
         reason = F.when(F.col("fetch_error").isNotNull(), "fetch_error").when(F.col("is_listed").isNull(), "unlisted")
         judged = fetches.withColumns({"reason": reason, "offer_date": utc_date(F.col("fetched_at"))})
         _append_by_reason(judged, batch_id, self.offers, self.rejected)
@@ -62,7 +57,7 @@ class PageOffers(StreamJob):
         return self.offers.read().drop("fetched_at")
 
 
-def _append_by_reason(rows: DataFrame, batch_id: int, accepted: AppendTable, set_aside: AppendTable) -> None:
+def _append_by_reason(rows: DataFrame, batch_id: int, accepted: DatedTable, set_aside: DatedTable) -> None:
     """Store the rows without a ``reason`` in one table and those with one in the other."""
     rows, has_reason = scratch_table(rows), F.col("reason").isNotNull()
     together(

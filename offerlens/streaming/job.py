@@ -1,28 +1,29 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offerlens.functions.dates import utc_date
-from offerlens.scratch import scratch_scope
-
-# A batch with rows from more days than this is looked up as one span of time.
-_MOST_SPANS = 32
+from offerlens.operators.tables import union_by_name
+from offerlens.scratch import output_folder, scratch_scope
+from offerlens.streaming.tables import DatedTable
 
 
 class StreamJob(ABC):
-    """A job whose checkpoint and tables all lie in ``folder``. A new instance on the same folder resumes it."""
+    """A job whose checkpoint and tables all lie in ``folder``, by default a new one in the shared folder.
+
+    A new instance on the same folder resumes the job. A job of another kind is refused there.
+    """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None):
         self.spark = spark
-        self.folder = folder
+        self.folder = output_folder(spark, folder, type(self).__name__)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream itself."""
@@ -48,16 +49,16 @@ class StreamJob(ABC):
         return self.result()
 
 
-def first_deliveries(batch: DataFrame, stored: DataFrame, keys: list[str], time_column: str) -> DataFrame:
-    """The rows of a batch that are not yet stored, once each.
+def first_deliveries(
+    batch: DataFrame, batch_id: int, tables: Sequence[DatedTable], keys: list[str], time_column: str
+) -> DataFrame:
+    """The rows of a batch that no earlier batch has put into ``tables``, which are dated by ``time_column``; once each.
 
-    A row that is delivered again is equal in all columns, so its earlier copies lie within the times that the batch
-    has for that day. Stored files outside these spans are skipped, however late a copy comes.
+    A row that is delivered again is equal in all columns, so its earlier copies lie on the dates and within the span
+    of time that the batch has. All other files are skipped, however late a copy comes.
     """
     time, micros = F.col(time_column), F.unix_micros(time_column)
-    spans = sorted(row[1:] for row in batch.groupBy(utc_date(time)).agg(F.min(micros), F.max(micros)).collect())
-    if len(spans) > _MOST_SPANS:
-        spans = [(spans[0][0], spans[-1][1])]
-    in_spans = (time.between(*(F.timestamp_micros(F.lit(end)) for end in span)) for span in spans)
-    possible_copies = stored.where(reduce(or_, in_spans, F.lit(False)))
+    dates, *span = batch.agg(F.collect_set(utc_date(time)), F.min(micros), F.max(micros)).first()
+    stored = union_by_name(*(table.read_dates(dates, before=batch_id) for table in tables))
+    possible_copies = stored.where(time.between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span)))
     return batch.distinct().join(possible_copies.select(*keys), keys, "left_anti")

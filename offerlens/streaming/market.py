@@ -7,32 +7,31 @@ from offerlens.defaults import OUR_SELLER
 from offerlens.functions.money import TOTAL_TYPE
 from offerlens.operators.joins import measured_side
 from offerlens.operators.market import add_seller_totals, market_series, seller_totals
-from offerlens.operators.offers import LISTING, PRODUCT_DAY, named, on_dates_of, split_sellers
+from offerlens.operators.offers import LISTING, PRODUCT_DAY, dates_in, named, split_sellers
 from offerlens.streaming.job import StreamJob
-from offerlens.streaming.tables import AppendTable, UpsertTable
+from offerlens.streaming.tables import DatedTable, UpsertTable
 
 _OFFER = "offer_id bigint, product string, offer_date date, seller string, price double"
+_SELLER_TOTAL = f"offer_date date, seller string, total {TOTAL_TYPE}, min_price double"
 
 
 class MarketSeries(StreamJob):
     """The daily market comparison and our overall rank. A batch redoes its dates from each seller's ``totals``."""
 
-    def __init__(self, spark: SparkSession, folder: str, our_seller: str = OUR_SELLER):
+    def __init__(self, spark: SparkSession, folder: str | None, our_seller: str = OUR_SELLER):
         super().__init__(spark, folder)
         self.our_seller = our_seller
-        self.totals = AppendTable(
-            spark, f"{folder}/totals", f"offer_date date, seller string, total {TOTAL_TYPE}, min_price double"
-        )
+        self.totals = DatedTable(spark, f"{self.folder}/totals", _SELLER_TOTAL, F.col("offer_date"))
         self.series = UpsertTable(
             spark,
-            f"{folder}/series",
+            f"{self.folder}/series",
             "offer_date date, min_market_price double, avg_market_price double, our_price double, our_rank bigint",
             ["offer_date"],
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.totals.append(batch_id, seller_totals(batch))
-        totals = on_dates_of(self.totals.read(before=batch_id + 1), arrived)
+        totals = self.totals.read_dates(dates_in(arrived), before=batch_id + 1)
         series = market_series(add_seller_totals(totals), self.our_seller)
         self.series.upsert(batch_id, series.where(F.col("min_market_price").isNotNull()))
 
@@ -49,11 +48,11 @@ class LatestPrices(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
         self.board = UpsertTable(
             spark,
-            f"{folder}/board",
+            f"{self.folder}/board",
             "product string, seller string, offer_id bigint, offer_date date, price double, first_date date, "
             "n_offers bigint",
             LISTING,
@@ -84,19 +83,19 @@ class Undercuts(StreamJob):
     where it brings a lower price of ours.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, our_seller: str = OUR_SELLER):
+    def __init__(self, spark: SparkSession, folder: str | None, our_seller: str = OUR_SELLER):
         super().__init__(spark, folder)
         self.our_seller = our_seller
-        self.offers = AppendTable(spark, f"{folder}/offers", _OFFER)
-        self.undercuts = UpsertTable(spark, f"{folder}/undercuts", f"{_OFFER}, our_price double", ["offer_id"])
+        self.offers = DatedTable(spark, f"{self.folder}/offers", _OFFER, F.col("offer_date"))
+        self.undercuts = UpsertTable(spark, f"{self.folder}/undercuts", f"{_OFFER}, our_price double", ["offer_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return named(stream).where(F.col("price") > 0).select(*self.offers.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.offers.append(batch_id, batch)
-        offers = self.offers.read_batches(self.offers.batch_ids(before=batch_id + 1))
-        rivals, ours = split_sellers(on_dates_of(offers, arrived), self.our_seller)
+        offers = self.offers.read_dates(dates_in(arrived), before=batch_id + 1)
+        rivals, ours = split_sellers(offers, self.our_seller)
         price, is_new = F.col("price"), F.col("batch_id") == batch_id
         lows = measured_side(
             ours.groupBy(*PRODUCT_DAY)

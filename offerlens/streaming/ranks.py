@@ -1,68 +1,115 @@
-"""Keeping rank changes and their alerts up to date."""
+"""Keeping rank changes and their alerts up to date. Both jobs read a stream of ``offer_history``."""
+
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
 from offerlens.functions.money import TOTAL_TYPE, add_totals, mean_of, price_total
-from offerlens.operators.alerts import SUBJECT, change_line
-from offerlens.operators.groups import top_rows
-from offerlens.operators.offers import PRODUCT_DAY, is_ours, named, on_dates_of, our_rows
-from offerlens.operators.ranking import last_two_ranks, rank_among, rank_changed
+from offerlens.operators.alerts import SUBJECT, alert_messages, change_line, subscriptions
+from offerlens.operators.groups import top_row, top_rows
+from offerlens.operators.joins import lookup
+from offerlens.operators.offers import LISTING, PRODUCT_DAY, dates_in, named
+from offerlens.operators.ranking import last_two_ranks, rank_behind, rank_changed
 from offerlens.scratch import scratch_table
 from offerlens.streaming.job import StreamJob
-from offerlens.streaming.tables import AppendTable, UpsertTable
+from offerlens.streaming.tables import AppendTable, DatedTable, UpsertTable
 
+_LISTING_DAY = [*PRODUCT_DAY, "seller"]
 _TOTALS = f"product string, offer_date date, seller string, total {TOTAL_TYPE}"
 _RANKS = "product string, prev_date date, prev_rank bigint, curr_date date, curr_rank bigint"
+_MESSAGE = (
+    "setting_id bigint, sender string, recipients array<string>, to_header string, subject string, n_changes bigint, "
+    "body string"
+)
 
 
-class RankChangeMonitor(StreamJob):
-    """Follows our rank on each product's last two dates in a stream of ``offer_history``.
+class RankWatch(StreamJob):
+    """Follows the rank of each ``seller`` in ``watched`` on the last two dates on which it offered a product.
 
     Each batch adds its price totals to ``totals``. A rank is worked out anew only where the batch has offers for one
-    of a product's last two dates, from the totals of that date, so a late offer can alter or withdraw a change.
-    Changes that are new or altered go to the ``outbox``.
+    of these two dates, from the totals of that date, so a late offer can alter or withdraw a change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, our_seller: str = OUR_SELLER):
+    def __init__(self, spark: SparkSession, folder: str | None, watched: DataFrame):
         super().__init__(spark, folder)
-        self.our_seller = our_seller
-        self.totals = AppendTable(spark, f"{folder}/totals", _TOTALS)
-        self.ranks = UpsertTable(spark, f"{folder}/ranks", _RANKS, ["product"])
-        self.outbox = AppendTable(spark, f"{folder}/outbox", f"{_RANKS}, subject string, line string")
+        self.watched = watched.select("seller")
+        self.totals = DatedTable(spark, f"{self.folder}/totals", _TOTALS, F.col("offer_date"))
+        self.ranks = UpsertTable(spark, f"{self.folder}/ranks", f"seller string, {_RANKS}", LISTING)
+
+    @abstractmethod
+    def announce(self, news: DataFrame, batch_id: int) -> None:
+        """Store what is to be told of the changes that a batch has brought or altered."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        by_listing = named(batch).groupBy(*PRODUCT_DAY, "seller")
+        by_listing = named(batch).groupBy(*_LISTING_DAY)
         arrived = self.totals.append(batch_id, by_listing.agg(price_total(F.col("price")).alias("total")))
-        known = self.ranks.read(before=batch_id, like=arrived)
+        known = self.ranks.read(before=batch_id, like=arrived.select("product"))
         last_two = scratch_table(self._last_two_dates(arrived, known))
-        is_stale = F.col("our_rank").isNull()
-        fresh = self._rank(last_two.where(is_stale), batch_id)
-        current = self.ranks.upsert(batch_id, last_two_ranks(fresh.unionByName(last_two.where(~is_stale))))
-        news = current.where(rank_changed()).join(known, known.columns, "left_anti")
-        self.outbox.append(batch_id, news.withColumns({"subject": F.lit(SUBJECT), "line": change_line()}))
+        is_stale = F.col("rank").isNull()
+        ranks = self._rank(last_two.where(is_stale), batch_id).unionByName(last_two.where(~is_stale))
+        current = self.ranks.upsert(batch_id, last_two_ranks(ranks, LISTING, "rank"))
+        self.announce(current.where(rank_changed()).join(known, known.columns, "left_anti"), batch_id)
 
-    def result(self) -> DataFrame:
+    def changes(self) -> DataFrame:
+        """The current rank changes of all watched sellers."""
         return self.ranks.read().where(rank_changed())
 
     def _last_two_dates(self, arrived: DataFrame, known: DataFrame) -> DataFrame:
-        """Our last two dates for the products in the batch. ``our_rank`` is null where the batch may have moved it."""
-        known_ranks = known.select(
-            "product", F.stack(F.lit(2), "prev_date", "prev_rank", "curr_date", "curr_rank").alias("offer_date", "rank")
-        )
-        days = (
-            arrived.unionByName(known_ranks, allowMissingColumns=True)
-            .groupBy(*PRODUCT_DAY)
-            .agg(
-                F.bool_or(is_ours(self.our_seller) | F.col("rank").isNotNull()).alias("is_ours"),
-                F.when(F.count("seller") == 0, F.max("rank")).alias("our_rank"),
-            )
-        )
-        return top_rows(days.where("is_ours"), ["product"], [F.desc("offer_date")], 2).select(*PRODUCT_DAY, "our_rank")
+        """The last two dates of the watched listings in the batch. ``rank`` is null where it may have moved."""
+        both = F.stack(F.lit(2), "prev_date", "prev_rank", "curr_date", "curr_rank").alias("offer_date", "rank")
+        offered = arrived.join(self.watched, "seller", "left_semi").select(*_LISTING_DAY)
+        days = offered.unionByName(known.select(*LISTING, both).dropna(), allowMissingColumns=True)
+        days = days.groupBy(*_LISTING_DAY).agg(F.max("rank").alias("rank"))
+        touched = arrived.select(*PRODUCT_DAY).distinct().withColumn("is_touched", F.lit(True))
+        last_two = top_rows(days, LISTING, [F.desc("offer_date")], 2).join(touched, PRODUCT_DAY, "left")
+        return last_two.select(*_LISTING_DAY, F.when(F.col("is_touched").isNull(), F.col("rank")).alias("rank"))
 
     def _rank(self, days: DataFrame, batch_id: int) -> DataFrame:
-        totals = on_dates_of(self.totals.read(before=batch_id + 1), days)
-        by_listing = totals.join(days, PRODUCT_DAY, "left_semi").groupBy(*PRODUCT_DAY, "seller")
+        totals = self.totals.read_dates(dates_in(days), before=batch_id + 1)
+        by_listing = totals.join(days, PRODUCT_DAY, "left_semi").groupBy(*_LISTING_DAY)
         prices = scratch_table(by_listing.agg(mean_of(add_totals(F.col("total"))).alias("price")))
-        return rank_among(prices, our_rows(prices, self.our_seller)).drop("n_sellers")
+        own = prices.join(days, _LISTING_DAY, "left_semi").withColumnRenamed("price", "own_price")
+        beside_own = lookup(prices.drop("seller"), own, PRODUCT_DAY).groupBy(*_LISTING_DAY)
+        return beside_own.agg(rank_behind(F.col("price") < F.col("own_price")).alias("rank"))
+
+
+class RankChangeMonitor(RankWatch):
+    """Our own rank changes. Those that are new or altered go to the ``outbox``, one row each."""
+
+    def __init__(self, spark: SparkSession, folder: str | None, our_seller: str = OUR_SELLER):
+        super().__init__(spark, folder, spark.range(1, numPartitions=1).select(F.lit(our_seller).alias("seller")))
+        self.outbox = AppendTable(spark, f"{self.folder}/outbox", f"{_RANKS}, subject string, line string")
+
+    def announce(self, news: DataFrame, batch_id: int) -> None:
+        self.outbox.append(batch_id, news.withColumns({"subject": F.lit(SUBJECT), "line": change_line()}))
+
+    def result(self) -> DataFrame:
+        return self.changes().drop("seller")
+
+
+class AlertOutbox(RankWatch):
+    """Messages that are ready to mail: per batch, one for each alert setting whose seller has new or altered changes.
+
+    The messages go to the ``outbox``, and ``lines`` records which batch reported which change. A seller is followed
+    from the batch on in which the ``settings`` first name it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None, settings: DataFrame):
+        self.subscribed = subscriptions(settings)
+        super().__init__(spark, folder, self.subscribed)
+        self.lines = AppendTable(spark, f"{self.folder}/lines", f"seller string, {_RANKS}, line string")
+        self.outbox = AppendTable(spark, f"{self.folder}/outbox", _MESSAGE)
+
+    def announce(self, news: DataFrame, batch_id: int) -> None:
+        reported = self.lines.append(batch_id, news.withColumn("line", change_line()))
+        self.outbox.append(batch_id, alert_messages(reported, self.subscribed))
+
+    def result(self) -> DataFrame:
+        batch_ids = self.outbox.batch_ids()
+        lines = self.lines.read_batches(batch_ids).join(self.changes(), LISTING, "left_semi")
+        latest = top_row(lines, LISTING, [F.desc("batch_id")]).select(*LISTING, "line", "batch_id")
+        by_setting = lookup(latest, self.subscribed.select("seller", "setting_id"), ["seller"])
+        sent = lookup(by_setting, self.outbox.read_batches(batch_ids), ["setting_id", "batch_id"])
+        return sent.select("setting_id", "product", "sender", "recipients", "to_header", "subject", "line")

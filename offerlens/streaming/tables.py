@@ -1,20 +1,23 @@
-"""Parquet tables that a stream adds one folder to per batch.
+"""Parquet tables that a stream adds folders to, batch by batch.
 
 A batch's folder is written once and never changed. A batch that is replayed after a stop therefore finds what it
 had finished, writes the rest, and counts once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlens.operators.groups import top_row
+from offerlens.scratch import scratch_table
 from offerlens.sources import folders
 from offerlens.sources.tables import no_rows
 
 _PREFIX = "batch_id="
+_EPOCH = date(1970, 1, 1)
 
 
 class AppendTable:
@@ -57,6 +60,47 @@ class AppendTable:
         return f"{self.path}/{_PREFIX}{batch_id}"
 
 
+class DatedTable:
+    """All rows that any batch has added, in folders ``day=<days since 1970>/batch_id=<id>`` by their ``event_date``.
+
+    A batch lists and opens only the folders of the dates that it touches, so its cost does not grow with the number of
+    batches that went to other dates.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, event_date: Column):
+        self.spark = spark
+        self.path = path
+        self.columns = StructType.fromDDL(schema).names
+        self._schema = f"{schema}, day int, batch_id bigint"
+        self._day = F.unix_date(event_date)
+        self._finished = f"{path}/_finished"
+
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of a batch, unless that has been done, and return them."""
+        rows = scratch_table(rows.select(*self.columns))
+        if not folders.exists(self.spark, f"{self._finished}/{batch_id}"):
+            dated = rows.withColumns({"day": self._day, "batch_id": F.lit(batch_id)}).hint("rebalance", "day")
+            writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("day", "batch_id").parquet(self.path)
+            folders.mark(self.spark, f"{self._finished}/{batch_id}")
+        return rows
+
+    def read_dates(self, dates: Iterable[date], before: int) -> DataFrame:
+        """The rows of these dates from the batches before the given one, with their ``batch_id``."""
+        paths = (f"{self.path}/day={(wanted - _EPOCH).days}" for wanted in dates)
+        return self._read([path for path in paths if folders.exists(self.spark, path)], before)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches that are stored in full."""
+        finished = list(map(int, folders.child_names(self.spark, self._finished)))
+        return self._read([self.path] if finished else [], max(finished, default=0) + 1).drop("batch_id")
+
+    def _read(self, paths: list[str], before: int) -> DataFrame:
+        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
+        rows = reader.parquet(*paths) if paths else no_rows(self.spark, self._schema)
+        return rows.where(F.col("batch_id") < before).drop("day")
+
+
 class UpsertTable:
     """One current row per key.
 
@@ -90,7 +134,8 @@ class UpsertTable:
         the version.
         """
         last_copy = self._copies.batch_ids(before)[-1:]
-        since = [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > max(last_copy, default=-1)]
+        stop = max(self._changes.batch_ids(), default=-1) + 1 if before is None else before
+        since = list(filter(self.has, range(max(last_copy, default=-1) + 1, stop)))
         versions = self._changes.read_batches(since)
         if last_copy:
             versions = versions.unionByName(self._copies.read_batches(last_copy).withColumn("is_removed", F.lit(False)))

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from offerlens.plans import collection, fetching
+from offerlens.plans import collection, fetching, streams
 from offerlens.plans.sql import statement
 from offerlens.sources import folders
 from tests import brute_force
@@ -51,6 +51,24 @@ def test_the_first_hit_decides_and_a_failed_search_drops_our_offer_too(spark, tm
     assert_same_rows(rejected, [(6, "bad_status"), (7, "bad_json"), (8, "no_response")])
 
 
+def test_a_body_that_goes_on_after_its_value_is_bad_json(spark, tmp_path):
+    bodies = ["{}", " {} ", "{},{}]", "{},{}] junk", '{},{"end_of_body":""}]', "{} {}", "{},{}", "[{}]", "null", ""]
+    catalog = [(number, str(number), "url", 1.0, None) for number in range(len(bodies))]
+    responses = [(n, f"site:vergleich.example {n}", 200, body, None, at(6)) for n, body in enumerate(bodies)]
+    data_dir = write_tables(tmp_path, product_catalog=catalog, search_responses=responses)
+    outcomes = fetching.request_outcomes(spark, data_dir)
+    assert_same_rows(outcomes.select("request_id", "outcome"), enumerate(["usable"] * 2 + ["bad_json"] * 8))
+
+
+def test_a_character_reference_of_5000_digits_stops_no_job(spark, tmp_path):
+    body = f'<h1 class="x-item-title__mainTitle"><span id="productTitle">Fan&#{"1" * 5000};</span></h1>'
+    urls = [(1, "amazon", "url"), (2, "ebay", "url")]
+    data_dir = write_tables(tmp_path, watch_urls=urls, page_responses=[(*url, 200, body, None, at(6)) for url in urls])
+    jobs = {collection.collect_amazon_offers: 1, collection.collect_ebay_offers: 1, streams.stream_page_offers: 2}
+    for job, n_offers in jobs.items():
+        assert_same_rows(job(spark, data_dir).select("product"), [("Fan\ufffd",)] * n_offers)
+
+
 @pytest.mark.parametrize("channel", ["amazon", "ebay"])
 def test_every_listed_url_gives_an_offer_or_is_rejected(spark, data_dir, tmp_path, channel):
     offers = getattr(collection, f"collect_{channel}_offers")(spark, data_dir, str(tmp_path))

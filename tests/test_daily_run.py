@@ -8,10 +8,22 @@ import pytest
 from offerlens import cli
 from offerlens.plans import daily
 from offerlens.plans.registry import all_jobs
-from offerlens.plans.sql import statement
+from offerlens.plans.sql import expand, statement
 from tests import brute_force
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, at, day, files_in, load, read_csv, run_sql, write_tables
+from tests.support import (
+    US,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    day,
+    files_in,
+    history,
+    load,
+    read_csv,
+    run_sql,
+    write_tables,
+)
 
 
 def test_a_run_can_be_restarted_and_alerts_once(spark, tmp_path, monkeypatch):
@@ -46,12 +58,54 @@ def test_a_run_can_be_restarted_and_alerts_once(spark, tmp_path, monkeypatch):
     todays = [(*offer.values(), at(6)) for offer in run_sql(gathered_dir, statement("clean_offers")).to_pylist()]
     offers = todays + [offer for offer in tables["offer_history"] if offer[3] < day(6)]
     all_dir = write_tables(tmp_path / "all", offer_history=offers, alert_settings=tables["alert_settings"])
-    for path, name in {
-        "results/daily_monitor_run": "rank_changes",
-        "report": "report_series",
-        "outbox/run_id=2026-01-06": "paged_rank_alerts",
+    for path, sql in {
+        "results/daily_monitor_run": statement("rank_changes"),
+        "report": statement("report_series"),
+        "outbox/run_id=2026-01-06": expand("SELECT * EXCLUDE (part) FROM {{paged_rank_alerts}}"),
     }.items():
-        assert assert_matches_sql(spark.read.parquet(str(out / path)), all_dir, statement(name)) > 0
+        assert assert_matches_sql(spark.read.parquet(str(out / path)), all_dir, sql) > 0
+
+
+def test_each_day_is_compared_with_the_day_before_and_a_restart_doubles_nothing(spark, tmp_path, monkeypatch):
+    # Responses made up for the test. The rival undercuts us on the 4th and 5th, and is sold out on the 6th.
+    page = '<span id="productTitle">Fan</span><a id="sellerProfileTriggerId">Shop A</a>'
+    prices = {4: '<span class="aok-offscreen">€9.00', 5: '<span class="aok-offscreen">€8.00', 6: ""}
+    stored = [("Fan", 1, US, 10), ("Fan", 4, "Shop A", 99), ("Fan", 7, US, 1)]
+    stored += [("Pot", 1, US, 10), ("Pot", 2, US, 10), ("Pot", 2, "Shop A", 9)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        product_catalog=[(1, "Fan", "https://vergleich.example/fan", 10.0, None)],
+        search_responses=[(n, "site:vergleich.example Fan", 200, "{}", None, at(n)) for n in prices],
+        watch_urls=[(1, "amazon", "url")],
+        page_responses=[(n, "amazon", "url", 200, page + price, None, at(n)) for n, price in prices.items()],
+        offer_history=history(stored),
+        alert_settings=[(1, None, "from@shop.example", "to@shop.example")],
+    )
+    out = tmp_path / "out"
+
+    def alert_and_stop(*arguments, alert=daily.alert_outbox_sink):
+        alert(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(daily, "alert_outbox_sink", alert_and_stop)
+        cli.main(["day_by_day_monitor", "--input", data_dir, "--output", str(out), "--last-run-date", "2026-01-04"])
+    untouched = files_in(out / "outbox") | files_in(out / "history" / "offers" / "offer_date=2026-01-01")
+    changes = daily.day_by_day_monitor(spark, data_dir, str(out))
+
+    assert_same_rows(changes, [(day(4), "Fan", day(1), 1, 2), (day(6), "Fan", day(5), 2, 1)])
+    assert untouched.items() <= files_in(out).items()
+    messages = spark.read.parquet(str(out / "outbox")).selectExpr("string(run_id)", "split(body, '\n')[2]")
+    lines = [f"- Fan: 1 (on {day(1)}) -> 2 (on {day(4)})", f"- Fan: 2 (on {day(5)}) -> 1 (on {day(6)})"]
+    assert_same_rows(messages, zip(["2026-01-04", "2026-01-06"], lines))
+    gathered = [*(("Fan", n, US, 10) for n in prices), ("Fan", 4, "Shop A", 9), ("Fan", 5, "Shop A", 8)]
+    offers = spark.read.parquet(str(out / "history" / "offers")).select("product", "offer_date", "seller", "price")
+    assert_same_rows(offers, [row[2:6] for row in history([stored[0], *stored[2:], *gathered])])
+    assert_same_rows(spark.read.parquet(str(out / "quarantine")).select("run_date", "reason"), [(day(6), "sold_out")])
+
+
+def test_no_responses_mean_no_days(spark, empty_dir):
+    assert daily.day_by_day_monitor(spark, empty_dir).collect() == []
 
 
 def test_a_run_without_changes_writes_no_message(spark, empty_dir, tmp_path):

@@ -15,10 +15,10 @@ from offerlens.sources.tables import table_path
 from offerlens.streaming.fetches import FetchHealth, RetrySessions
 from offerlens.streaming.ingest import OfferIngest, PageOffers
 from offerlens.streaming.market import LatestPrices, MarketSeries, Undercuts
-from offerlens.streaming.ranks import RankChangeMonitor
-from offerlens.streaming.tables import UpsertTable
+from offerlens.streaming.ranks import AlertOutbox, RankChangeMonitor
+from offerlens.streaming.tables import DatedTable, UpsertTable
 from tests import brute_force
-from tests.support import US, assert_same_rows, at, day, frame, history, load, run_sql
+from tests.support import US, assert_matches_sql, assert_same_rows, at, day, frame, history, load, run_sql
 
 
 @pytest.fixture
@@ -28,7 +28,8 @@ def run_in_pieces(spark, awkward_dir, tmp_path, monkeypatch):
     def run(job, job_class, *streamed):
         landing, out = tmp_path / "landing", str(tmp_path / "out")
         landing.mkdir()
-        pq.write_table(pq.read_table(table_path(awkward_dir, "watch_urls")), table_path(str(landing), "watch_urls"))
+        for name in ("watch_urls", "alert_settings"):
+            pq.write_table(pq.read_table(table_path(awkward_dir, name)), table_path(str(landing), name))
 
         def deliver(piece):
             for name in streamed:
@@ -69,6 +70,15 @@ def test_rank_changes(run_in_pieces, awkward_dir):
     assert_same_rows(changes, run_sql(awkward_dir, statement("rank_changes")))
 
 
+def test_alert_outbox(spark, run_in_pieces, awkward_dir, tmp_path):
+    lines = run_in_pieces(streams.stream_alert_outbox, AlertOutbox, "offer_history")
+    assert assert_matches_sql(lines, awkward_dir, statement("addressed_alert_lines")) > 0
+    messages = spark.read.parquet(str(tmp_path / "out" / "outbox")).collect()
+    assert len({(message.setting_id, message.batch_id) for message in messages}) == len(messages)
+    for row in lines.collect():
+        assert any(f"\n{row.line}\n" in message.body for message in messages if message.setting_id == row.setting_id)
+
+
 def test_offer_ingest(spark, run_in_pieces, awkward_dir, tmp_path):
     offers = run_in_pieces(streams.stream_offer_ingest, OfferIngest, "raw_offers")
     assert_same_rows(offers.drop("landed_at"), run_sql(awkward_dir, expand("SELECT DISTINCT * FROM {{clean_offers}}")))
@@ -176,6 +186,18 @@ def test_a_late_attempt_joins_two_sessions(spark, tmp_path):
     assert_same_rows(job.result().drop("channel", "url"), expected)
 
 
+def test_after_many_batches_a_dated_table_opens_only_the_dates_asked_for(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path), "number int, offer_date date", F.col("offer_date"))
+    # The last batch is very late, and is replayed after a stop that left its files but no marker.
+    for batch_id, number in [*enumerate(range(50)), (50, 0), (50, 0)]:
+        (tmp_path / "_finished" / "50").unlink(missing_ok=True)
+        table.append(batch_id, spark.sql(f"SELECT {batch_id} AS number, DATE '{day(number)}' AS offer_date"))
+    rows = table.read_dates([day(0), day(7), day(99)], before=51)
+    assert_same_rows(rows, [(0, day(0), 0), (50, day(0), 50), (7, day(7), 7)])
+    assert len(rows.inputFiles()) == 3
+    assert table.read_dates([day(0)], before=50).count() == 1 and table.read().count() == 51
+
+
 def test_an_upsert_table_reads_the_same_after_compaction(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "id bigint, version int", ["id"], compact_every=3)
     assert table.read().count() == 0
