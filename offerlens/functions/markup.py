@@ -117,9 +117,13 @@ def read_fields(page: str, fields: Mapping[str, Field]) -> dict[str, str]:
 
 
 class Located(NamedTuple):
-    """An element's bytes in the text of its page, and how many of its characters are neither space nor digit."""
+    """An element's bytes in the text of its page, and how many of its characters are neither space nor digit.
+
+    ``outer`` is the step above the two of its ``location``.
+    """
 
     location: str
+    outer: str
     start: int
     length: int
     n_marks: int
@@ -136,8 +140,9 @@ class _Reading:
 
 def located_texts(page: Column) -> Column:
     """A struct of a page's ``text`` and its ``elements``; see ``read_locations``."""
+    element = "struct<location: string, outer: string, start: int, length: int, n_marks: int>"
 
-    @F.pandas_udf("text binary, elements array<struct<location: string, start: int, length: int, n_marks: int>>")
+    @F.pandas_udf(f"text binary, elements array<{element}>")
     def read_pages(pages: pd.Series) -> pd.DataFrame:
         read_copies_once = cache(lambda body: read_locations(body or ""))
         return pd.DataFrame(list(map(read_copies_once, pages)), columns=["text", "elements"])
@@ -159,14 +164,14 @@ def read_locations(page: str) -> tuple[bytes, list[Located]]:
         while len(reading) > len(path):
             ended = reading.pop()
             if ended.has_own_text or ended.n_children_with_text > 1:
-                seen[place := _location(ended.steps)] += 1
+                seen[place := _location(ended.steps[-2:])] += 1
                 location = place if seen[place] == 1 else f"{place}[{seen[place]}]"
-                length = len(content) - ended.start
-                elements.append(Located(location, ended.start, length, n_marks - ended.marks_before))
+                outer, length = _location(ended.steps[:-2]), len(content) - ended.start
+                elements.append(Located(location, outer, ended.start, length, n_marks - ended.marks_before))
             if reading and (ended.has_own_text or ended.n_children_with_text):
                 reading[-1].n_children_with_text += 1
         if opened:
-            reading.append(_Reading(tuple(path[-2:]), len(content), n_marks))
+            reading.append(_Reading(tuple(path[-3:]), len(content), n_marks))
         if reading and text:
             text = decode_references(text)
             reading[-1].has_own_text |= bool(text.strip())

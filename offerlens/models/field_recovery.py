@@ -46,7 +46,7 @@ def read_pages(responses: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
 
     def spelled_out(element: Column) -> Column:
         text = F.substring("page.text", element["start"] + 1, element["length"]).cast("string")
-        return F.struct(element["location"].alias("location"), strip(text).alias("text"))
+        return F.struct(*(element[name].alias(name) for name in ("location", "outer")), strip(text).alias("text"))
 
     candidates = F.filter("page.elements", lambda element: element["n_marks"] <= 2 * longest)
     return scratch_table(pages.withColumn("texts", F.transform(candidates, spelled_out)).drop("page"))

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.defaults import OUR_SELLER
-from offerlens.models import field_recovery, forecast, rank_risk, repricing_rules, segments, title_category, title_match
+from offerlens.models import (
+    field_recovery,
+    forecast,
+    rank_risk,
+    relaunch,
+    repricing_rules,
+    segments,
+    title_category,
+    title_match,
+)
 from offerlens.operators.pages import LAYOUTS_WITH_SHOPS
 from offerlens.scratch import output_folder
 from offerlens.sources.tables import read_history, read_table, replace_table
@@ -73,3 +82,17 @@ def page_field_recovery(spark: SparkSession, data_dir: str, out_dir: str | None
     pages = field_recovery.read_pages(read_table(spark, data_dir, "page_responses"), LAYOUTS_WITH_SHOPS)
     locations = replace_table(field_recovery.learn_locations(pages), f"{out_dir}/field_locations")
     return field_recovery.recover_fields(pages, locations)
+
+
+def relaunch_offer_recovery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_urls: int = 3, min_precision: float = 0.8
+) -> DataFrame:
+    """Keep reading title, seller and price while the shops serve old and new page layouts side by side.
+
+    Learns from the ``relaunch_responses`` that show one URL in both layouts on one day, and applies that to all pages.
+    Each field's source is 'layout', the rule that found it, or null. Writes the learned ``field_rules``.
+    """
+    out_dir = output_folder(spark, out_dir, "relaunch_offer_recovery")
+    pages = field_recovery.read_pages(read_table(spark, data_dir, "relaunch_responses"), LAYOUTS_WITH_SHOPS)
+    rules = replace_table(relaunch.learn_rules(pages, min_urls, min_precision), f"{out_dir}/field_rules")
+    return relaunch.apply_rules(pages, rules)

@@ -11,6 +11,7 @@ SCHEMAS = {
     "watch_urls": "request_id bigint, channel string, url string",
     "search_responses": f"search_id bigint, search_text string, {_RESPONSE}",
     "page_responses": f"response_id bigint, channel string, url string, {_RESPONSE}",
+    "relaunch_responses": f"response_id bigint, channel string, url string, {_RESPONSE}",
     "raw_offers": (
         "raw_id bigint, channel string, product string, date_raw string, seller string, price_raw string, "
         "landed_at timestamp"
