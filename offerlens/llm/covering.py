@@ -11,6 +11,7 @@ add up to more than the distance, a close pair is within the threshold in at lea
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
+from math import comb
 from operator import xor
 
 from pyspark.sql import Column
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 WORD_BITS = 64
 # A segment with a Hamming code is made wider by about the bits that the code spends on parity.
 _PARITY_ALLOWANCE = 4
+# Shuffling and sorting one copy of a word costs about as much as this many comparisons.
+_COMPARISONS_PER_COPY = 100
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,12 @@ class CoveringCode:
         """The number of parity checks."""
         return self.radius * ((len(self.bits) + 1).bit_length() - 1)
 
+    def cost(self, n_words: int) -> float:
+        """The expected work per word, in comparisons, for this many evenly spread words."""
+        n_near = sum(comb(len(self.bits), n_flips) for n_flips in range(self.radius + self.threshold + 1))
+        n_residents = n_words / 2 ** (len(self.bits) - self.n_checks)
+        return n_near / 2**self.n_checks * (_COMPARISONS_PER_COPY + n_residents)
+
     def anchors(self, word: Column) -> Column:
         """All anchors within radius plus threshold of the word's segment, its home first."""
         checked = [_mask(bit for bit in self.bits if self._column(bit) >> check & 1) for check in range(self.n_checks)]
@@ -62,13 +71,18 @@ class CoveringCode:
         return table
 
 
-def covering_codes(max_distance: int, n_segments: int | None = None) -> list[CoveringCode]:
-    """Codes on consecutive segments that together bring any two words within ``max_distance`` to a common anchor.
+def cheapest_codes(max_distance: int, n_words: int) -> list[CoveringCode]:
+    """The ``covering_codes`` with the least expected work. All choices find the same pairs.
 
-    By default no segment has a threshold above 1. At distance 4, that makes about 36 copies of a word among 1.3 million
-    anchors. Two segments make about 190 copies among 270 million anchors, which pays for many billions of words.
+    At distance 4, three segments make about 36 copies of a word among 1.3 million anchors. Two make about 190 copies
+    among 270 million anchors, which pays from a few hundred million words on.
     """
-    n_segments = min(n_segments or max_distance // 2 + 1, max_distance + 1)
+    choices = (covering_codes(max_distance, n_segments) for n_segments in range(1, max_distance // 2 + 2))
+    return min(choices, key=lambda codes: sum(code.cost(n_words) for code in codes))
+
+
+def covering_codes(max_distance: int, n_segments: int) -> list[CoveringCode]:
+    """Codes on consecutive segments that together bring any two words within ``max_distance`` to a common anchor."""
     thresholds = [(max_distance + 1 + segment) // n_segments - 1 for segment in range(n_segments)]
     plain_bits = max(n_segments, WORD_BITS - _PARITY_ALLOWANCE * sum(map(bool, thresholds)))
     allowance = (WORD_BITS - plain_bits) // max(1, sum(map(bool, thresholds)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from offerlens.llm.components import Forest, shared_components
-from offerlens.llm.covering import WORD_BITS, covering_codes
+from offerlens.llm.covering import WORD_BITS, CoveringCode, cheapest_codes
 from offerlens.llm.tasks import Batches, bounds_of, map_batches, ranges, runs_within, slabs
 from offerlens.llm.tiles import deal_into_tiles
 from offerlens.operators.joins import measured_side
@@ -23,14 +23,12 @@ _SHINGLES_PER_BLOCK = 1 << 15
 _PAIRS_PER_BLOCK = 1 << 20
 
 
-def simhash_groups(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, n_segments: int | None = None, tile_rows: int = 1024
-) -> DataFrame:
+def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_rows: int = 1024) -> DataFrame:
     """For every row: ``doc_id``, ``fingerprint`` (signed 64 bits), ``component_id`` and ``kept``.
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits; no link is missed. ``component_id``
     is the smallest ``doc_id`` that links lead to, and that document is kept. Equal fingerprints enter the join once,
-    and anchors with more than ``tile_rows`` of them are cut into tiles. For ``n_segments`` see ``covering_codes``.
+    and anchors with more than ``tile_rows`` of them are cut into tiles.
 
     Null, empty and blank texts have the fingerprint zero and link like any other. Repeated rows get the same result.
     A null id is kept only if its component has no other. Texts may have any length, and no rows give no rows.
@@ -41,7 +39,8 @@ def simhash_groups(
             F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")
         )
     )
-    links = close_fingerprints(nodes.select("node"), max_distance, n_segments, tile_rows)
+    codes = cheapest_codes(max_distance, nodes.count())
+    links = close_fingerprints(nodes.select("node"), max_distance, codes, tile_rows)
     classes = measured_side(shared_components(nodes, links).select(F.col("node").alias("fingerprint"), "component_id"))
     component_id = F.coalesce("component_id", "doc_id")
     return prints.join(classes, "fingerprint", "left").select(
@@ -68,11 +67,11 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return map_batches(texts, compute, "doc_id long, fingerprint long")
 
 
-def close_fingerprints(nodes: DataFrame, max_distance: int, n_segments: int | None, tile_rows: int) -> DataFrame:
+def close_fingerprints(nodes: DataFrame, max_distance: int, codes: list[CoveringCode], tile_rows: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the same distinct fingerprints (``node``) as all close pairs of them would."""
     copies = [
         nodes.select("node", F.posexplode(code.anchors(F.col("node"))).alias("nearness", "anchor"))
-        for code in covering_codes(max_distance, n_segments)
+        for code in codes
     ]
     members = reduce(DataFrame.union, copies).select("anchor", "node", (F.col("nearness") == 0).alias("is_resident"))
     tiles = deal_into_tiles(members, ["anchor"], tile_rows)

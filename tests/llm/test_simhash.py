@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from offerlens.llm import queries, simhash
 from offerlens.llm.components import TASK_LINKS_SETTING, linked_roots
-from offerlens.llm.covering import covering_codes
+from offerlens.llm.covering import cheapest_codes, covering_codes
 from offerlens.llm.tiles import deal_into_tiles
 from tests.llm.samples import documents, odd_documents, smallest_connected
 from tests.support import assert_same_rows, load
@@ -47,7 +47,7 @@ def test_the_sample(spark, sample_dir):
     assert_same_rows(queries.simhash_components(spark, sample_dir), in_hex)
 
 
-@pytest.mark.parametrize(("distance", "n_segments", "tile_rows"), [(4, None, 8), (4, 2, 1024), (1, None, 1024)])
+@pytest.mark.parametrize(("distance", "n_segments", "tile_rows"), [(4, 3, 8), (4, 2, 1024), (1, 1, 1024)])
 def test_pairs_at_the_limit_are_found_and_none_beyond(spark, configure, distance, n_segments, tile_rows):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
     rng, prints = random.Random(1), set()
@@ -60,14 +60,19 @@ def test_pairs_at_the_limit_are_found_and_none_beyond(spark, configure, distance
     nodes = spark.createDataFrame([(value,) for value in prints], "node long").coalesce(2)
 
     found = np.zeros((len(prints), len(prints)), bool)
-    for a, b in simhash.close_fingerprints(nodes, distance, n_segments, tile_rows).collect():
+    for a, b in simhash.close_fingerprints(nodes, distance, covering_codes(distance, n_segments), tile_rows).collect():
         found[prints.index(a), prints.index(b)] = True
     assert smallest_connected(prints, found | found.T) == smallest_connected(prints, within(prints, distance))
 
 
+def test_a_very_large_corpus_gets_fewer_segments_with_more_anchors():
+    assert [len(cheapest_codes(4, n_words)) for n_words in (0, 10**8, 10**9, 10**11)] == [3, 3, 2, 2]
+
+
+@pytest.mark.parametrize("n_words", [1, 10**11])
 @pytest.mark.parametrize("distance", range(12))
-def test_segments_cover_the_word_and_share_out_the_distance(distance):
-    codes = covering_codes(distance)
+def test_segments_cover_the_word_and_share_out_the_distance(distance, n_words):
+    codes = cheapest_codes(distance, n_words)
     assert [bit for code in codes for bit in code.bits] == list(range(64))
     assert sum(code.threshold + 1 for code in codes) == distance + 1
 
