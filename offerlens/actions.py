@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,8 +12,9 @@ from pyspark.sql import SparkSession
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at the same time, so that one fills the cores that another leaves idle, and return their results.
 
-    If one fails, the others still run to their end before its error is raised.
+    If one fails, the others still run to their end before its error is raised. They belong to the caller's
+    ``scratch_scope``, if it has one.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

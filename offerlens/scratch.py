@@ -60,7 +60,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables that this thread makes inside the block at its end, as a long-running job must."""
+    """Remove the scratch tables that are made inside the block at its end, as a long-running job must."""
     with ExitStack() as scope:
         scope.callback(_SCOPE.reset, _SCOPE.set(scope))
         yield

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from offerlens import scratch, session
+from offerlens.actions import together
 from offerlens.operators import ranking
 from offerlens.operators.ordering import number_rows
 from offerlens.operators.pages import answered_pages
@@ -114,8 +115,9 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     before = scratch.scratch_table(spark.range(1)).inputFiles()[0]
     with scratch.scratch_scope():
         inside = scratch.scratch_table(spark.range(1)).inputFiles()[0]
+        [beside] = together(spark, lambda: scratch.scratch_table(spark.range(1)).inputFiles()[0])
     after = scratch.scratch_table(spark.range(1)).inputFiles()[0]
-    assert [folders.exists(spark, file) for file in (before, inside, after)] == [True, False, True]
+    assert [folders.exists(spark, file) for file in (before, inside, beside, after)] == [True, False, False, True]
 
 
 def test_a_cluster_must_name_a_shared_folder():
