@@ -4,6 +4,9 @@ Every stage takes the documents that the one before kept. Columns other than tho
 count as empty, and no documents give no rows. Rows that share a ``doc_id`` stay if any of them would.
 """
 
+import argparse
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ from offerlens.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, packing_layou
 from offerlens.llm.simhash import simhash_groups
 from offerlens.llm.toxicity import toxicity_verdicts
 from offerlens.scratch import new_folder, scratch_scope
-from offerlens.sources.folders import is_committed, write_once
+from offerlens.session import build_session
+from offerlens.sources.folders import exists, is_committed, write_once
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,14 +52,24 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``, and return the result of the last.
 
-    Each stage is written as Parquet under its name in ``out_dir`` and read from there by the next. A run that is
-    started again with the same folder goes on after the last stage that finished.
+    Each stage is written as Parquet to ``<out_dir>/<name>/attempt-<n>`` and read from there by the next. A run that
+    is started again with the same folder goes on after the last stage that finished, and deletes nothing.
     """
     out_dir = out_dir or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not is_committed(spark, f"{out_dir}/{name}"):
+        attempts = (f"{out_dir}/{name}/attempt-{number}" for number in count(1))
+        folder = next(path for path in attempts if is_committed(spark, path) or not exists(spark, path))
+        if not is_committed(spark, folder):
             with scratch_scope():
-                write_once(stage(spark, docs, sf_dir), f"{out_dir}/{name}")
-        docs = spark.read.parquet(f"{out_dir}/{name}")
+                write_once(stage(spark, docs, sf_dir), folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, metavar="FOLDER", help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="the folder to write the stages to")
+    folders = parser.parse_args()
+    print(f"{run(build_session(), folders.input, folders.output).count()} pieces packed")
