@@ -28,12 +28,14 @@ def test_each_stage_drops_what_it_should_and_a_restart_redoes_nothing(spark, cor
     rows = [*TOXIC, *CLEAN, *planted, CLEAN[0]]
     documents(spark, rows).write.parquet(f"{corpus_dir}/documents.parquet")
     out = tmp_path / "out"
+    # What a stop in the middle of a stage leaves behind.
+    (out / "exact_dedup" / "attempt-1").mkdir(parents=True)
 
     packed = corpus_pipeline.run(spark, corpus_dir, str(out))
 
     also_kept = {"toxicity": [1, 2, 3, 4, 5, 6, 200], "exact_dedup": [2, 3, 5, 6], "simhash_near_dedup": [2, 5]}
     for name, ids in also_kept.items():
-        kept = spark.read.parquet(str(out / name))
+        kept = spark.read.parquet(str(max((out / name).iterdir())))
         assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         assert_same_rows(kept.select("doc_id", "text"), [*CLEAN, planted[-1], *((n, dict(rows)[n]) for n in ids)])
     assert_same_rows(packed.where("piece = 0").select("doc_id"), kept.select("doc_id"))
