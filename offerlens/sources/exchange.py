@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerlens.session import prepare
 from offerlens.sources.tables import SCHEMAS
 
 # Headers of the catalog sheet, of the two URL lists and of an offers export.
@@ -26,6 +25,9 @@ _CSV = {
 _CSV_READING = _CSV | {"multiLine": True}
 # Values may hold line breaks, so a file is read by one task. Short files keep an export parallel.
 _CSV_WRITING = _CSV | {"emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": 1_000_000}
+# A line that is a whole record, and not just white space.
+_CSV_VALUE = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A(?![\x00-\x20]++\z){_CSV_VALUE}(?:,{_CSV_VALUE})*+\z"
 
 
 class MissingColumnError(ValueError):
@@ -75,7 +77,7 @@ def offers_csv_sink(raw_offers: DataFrame, path: str) -> None:
 def offers_csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """Load an export of offers. All values stay text; an empty one comes back as null."""
     schema = ", ".join(f"{header} string" for header in OFFER_HEADERS.values())
-    return prepare(spark).read.schema(schema).options(**_CSV_READING).csv(path).toDF(*OFFER_HEADERS)
+    return spark.read.schema(schema).options(**_CSV_READING).csv(path).toDF(*OFFER_HEADERS)
 
 
 def _read_sheet(spark: SparkSession, path: str, file_format: str) -> DataFrame:
@@ -83,7 +85,10 @@ def _read_sheet(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     options = {"parquet": {}, "csv": _CSV_READING, "json": {"primitivesAsString": True}}
     if file_format not in options:
         raise ValueError(f"The format must be one of {', '.join(options)}, not {file_format!r}.")
-    reader = prepare(spark).read.format(file_format).options(**options[file_format])
+    reader = spark.read.format(file_format).options(**options[file_format])
+    if file_format == "csv" and spark.read.text(path).where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty():
+        # No value holds a line break, so many tasks can share one large file.
+        reader = reader.option("multiLine", False)
     sheet = reader.load(path)
     # Of several CSV files, one whose columns stand in another order must fail rather than be misread.
     return reader.schema(sheet.schema).load(path, enforceSchema=len(sheet.inputFiles()) == 1)

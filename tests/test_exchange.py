@@ -1,10 +1,12 @@
 """Catalog sheets, URL lists and CSV exports."""
 
+import csv
 import json
 import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from offerlens.plans import imports
 from offerlens.sources.exchange import MissingColumnError, catalog_scan, url_list_scan
@@ -59,6 +61,17 @@ def test_a_sheet_without_ids_is_numbered_by_its_lines(spark, tmp_path):
     assert_same_rows(url_list_scan(spark, str(sheet), "amazon"), [(1, "amazon", "b"), (2, "amazon", "a")])
 
 
+@pytest.mark.parametrize(("last_url", "is_split"), [('a,"b"', True), ("a\nb", False)])
+def test_a_large_list_is_read_by_many_tasks_unless_it_has_line_breaks(spark, tmp_path, configure, last_url, is_split):
+    configure({"spark.sql.files.maxPartitionBytes": "20k"})
+    rows = list(enumerate([*(f"https://shop.example/{number}" for number in range(3000)), last_url]))
+    with (tmp_path / "urls.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("request_id", "urls"), *rows])
+    requests = url_list_scan(spark, str(tmp_path / "urls.csv"), "amazon")
+    assert_same_rows(requests.drop("channel"), rows)
+    assert (requests.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_parts_of_a_list_must_agree_on_their_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("request_id,urls\n1,2\n")
     (tmp_path / "b.csv").write_text("urls,request_id\n3,4\n")

@@ -73,11 +73,11 @@ def test_one_message_per_run_and_setting(spark, data_dir, tmp_path):
 
 def test_report_and_timeline_are_stored_in_order(spark, awkward_dir, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    market_report(spark, awkward_dir, str(tmp_path))
-    ranks.our_rank_timeline(spark, awkward_dir, str(tmp_path))
-    for name in ("report", "rank_timeline"):
-        assert len(files_in(tmp_path / name)) > 1
-        assert stored_order(tmp_path / name) == sorted(stored_order(tmp_path / name))
+    for name, job in {"report": market_report, "rank_timeline": ranks.our_rank_timeline}.items():
+        job(spark, awkward_dir, str(tmp_path / job.__name__))
+        table = tmp_path / job.__name__ / name
+        assert len(files_in(table)) > 1
+        assert stored_order(table) == sorted(stored_order(table))
 
 
 def test_drift_and_a_final_cut(spark):
