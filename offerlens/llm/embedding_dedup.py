@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, found through an inverted multi-index and verified by their exact cosine.
 
 Every vector lives in its nearest cell and visits the cells within some reach of that. The reach is calibrated against
-brute force so that the wanted share of all close pairs meet. Visitors are compared with residents, cell by cell.
+brute force so that the wanted share of all close pairs meet. Visitors are compared with residents, cell by cell, so
+a pair is found if either of the two reaches the other.
 """
 
 import math
@@ -22,6 +23,7 @@ from offerlens.scratch import scratch_table
 _BLOCK_ROWS = 1024
 _REACH_STEP = 1e-4
 _SAMPLE_ROWS_PER_CENTROID = 8
+_MADE_UP_PAIRS = 4096
 
 
 @dataclass(frozen=True)
@@ -110,12 +112,16 @@ def calibrate(nodes: DataFrame, search: Search) -> Calibration:
     [sample] = sample.sort_by("name_0").combine_chunks().to_batches()
     points, rng = _unit_vectors(sample["embedding"], n_dimensions), np.random.default_rng(search.seed)
     n_centroids = math.ceil(min(math.sqrt(n_largest / search.cell_rows), len(points) / _SAMPLE_ROWS_PER_CENTROID))
-    index = MultiIndex.fit(points, n_centroids, math.sqrt(2 - 2 * search.min_cosine), rng)
+    # Vectors lie unusually near the centroids that were fitted on them, so the reach is calibrated on others.
+    n_held_out = len(points) // 4
+    index = MultiIndex.fit(points[n_held_out:], n_centroids, math.sqrt(2 - 2 * search.min_cosine), rng)
 
-    each = np.arange(len(points))
-    made_up = index.reach_needed(points, _neighbours_at(search.min_cosine, points, rng), (each, each))
+    each = np.arange(_MADE_UP_PAIRS)
+    held_out = points[each % max(n_held_out, 1)]
+    made_up = index.reach_needed(held_out, _neighbours_at(search.min_cosine, held_out, rng), (each, each))
     reach = float(np.quantile(made_up, search.target_recall, method="higher"))
-    reaches, n_pairs = _true_reaches(nodes, sample.take(each[: search.query_rows]), index, search.min_cosine)
+    queries = sample.take(np.arange(min(search.query_rows, len(sample))))
+    reaches, n_pairs = _true_reaches(nodes, queries, index, search.min_cosine)
     if not len(reaches):
         return Calibration(index, reach, None)
     reach = max(reach, float(np.quantile(reaches, search.target_recall, weights=n_pairs, method="inverted_cdf")))
@@ -157,8 +163,9 @@ def _close_nodes(nodes: DataFrame, calibration: Calibration, search: Search) ->
 
     vectors = nodes.select("node", "name_0", "kind", "n_rows", "embedding")
     routed = scratch_table(map_batches(vectors, add_cells, f"{vectors.schema.toDDL()}, cells array<long>"))
-    members = routed.select(*vectors.columns, F.posexplode("cells").alias("nearness", "cell"))
-    members = members.withColumn("is_resident", F.col("nearness") == 0).drop("nearness")
+    is_resident = F.col("nearness") == 0
+    roles = {"is_resident": is_resident, "home": F.get("cells", 0), "cells": F.when(is_resident, F.col("cells"))}
+    members = routed.select("*", F.posexplode("cells").alias("nearness", "cell")).withColumns(roles).drop("nearness")
     tiles = deal_into_tiles(members, ["kind", "cell"], search.tile_rows).groupBy("kind", "cell", "tile")
     return tiles.applyInArrow(lambda tile: _verify_tile(tile, search.min_cosine), "node long, root long, n_found long")
 
@@ -168,9 +175,11 @@ def _verify_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     residents, visitors = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_resident", "is_visitor"))
     vectors = _unit_vectors(tile["embedding"].combine_chunks(), len(tile["embedding"][0]))
     forest, n_found = Forest(node), np.zeros(len(node), np.int64)
+    visits, home = _visits_to_homes(tile)
     for some in np.array_split(residents, len(residents) * len(visitors) // _BLOCK_ROWS**2 + 1):
-        # A pair counts only in the cell of the one with the lower name, so that it counts once.
-        is_link = (vectors[some] @ vectors[visitors].T >= min_cosine) & (name[some, None] < name[visitors])
+        # Two vectors that visit each other meet twice, and count in the cell of the one with the lower name.
+        counts_here = ~visits[some][:, home[visitors]] | (name[some, None] < name[visitors])
+        is_link = (vectors[some] @ vectors[visitors].T >= min_cosine) & counts_here
         n_found[some] += is_link @ n_rows[visitors]
         n_found[visitors] += n_rows[some] @ is_link
         left, right = np.nonzero(is_link)
@@ -179,6 +188,16 @@ def _verify_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"node": node, "root": roots, "n_found": n_found}).filter(n_found > 0)
 
 
+def _visits_to_homes(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """``visits[row, number]`` tells if a resident visits one of the members' home cells, and ``home`` numbers these."""
+    homes, home = np.unique(tile["home"].to_numpy(), return_inverse=True)
+    lists = tile["cells"].combine_chunks()
+    rows, cells = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    visits, is_home = np.zeros((len(tile), len(homes)), bool), np.isin(cells, homes)
+    visits[rows[is_home], np.searchsorted(homes, cells[is_home])] = True
+    return visits, home
+
+
 def _blocks(batches: Batches) -> Batches:
     for batch in batches:
         for start in range(0, len(batch), _BLOCK_ROWS):

@@ -39,9 +39,11 @@ class MultiIndex:
         return [values - values.min(axis=1, keepdims=True) for values in distances]
 
     def reach_needed(self, queries: np.ndarray, others: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """For each pair of a query's and another vector's row, the ``reach`` at which the one finds the other."""
-        halves = zip(self.excess_distances(queries), self.excess_distances(others))
-        return sum(of_queries[pairs[0], of_others.argmin(axis=1)[pairs[1]]] for of_queries, of_others in halves)
+        """For each pair of a query's and another vector's row, the least ``reach`` at which either finds the other."""
+        halves = list(zip(self.excess_distances(queries), self.excess_distances(others)))
+        outward = sum(of_queries[pairs[0], of_others.argmin(axis=1)[pairs[1]]] for of_queries, of_others in halves)
+        inward = sum(of_others[pairs[1], of_queries.argmin(axis=1)[pairs[0]]] for of_queries, of_others in halves)
+        return np.minimum(outward, inward)
 
     def traverse(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
         """The cells at most ``reach`` further than each vector's own, nearest first, and how many each vector has.
