@@ -25,9 +25,10 @@ _NOISE_TAGS = frozenset(
     "title".split()
 )
 _NOISE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies copyright disclaimer discussion foot footer gdpr header login masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply responses "
+    "share side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Words in a class, id or role that mark an article.
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
@@ -39,7 +40,7 @@ _NUMBER = re.compile("[0-9]+")
 # Text counts less for each container further up, and hardly at all inside noise.
 _DECAY = 0.6
 _NOISE_FACTOR = 0.002
-_ARTICLE_TAG_FACTOR, _ARTICLE_WORD_FACTOR, _TITLE_FACTOR = 4.0, 1.3, 2.0
+_ARTICLE_TAG_FACTOR, _ARTICLE_WORD_FACTOR, _TITLE_FACTOR = 4.0, 1.3, 2.25
 # A path names a container and up to this many levels in all, which is also how far up its text counts.
 _LEVELS = 6
 
@@ -76,6 +77,13 @@ class Container:
         """Whether this is the root or the body."""
         return self.steps[-1] in _PAGE_TAGS
 
+    def lies_in(self, path: str) -> bool:
+        """Whether a container around this one has that path."""
+        around = self.parent
+        while around and around.path != path:
+            around = around.parent
+        return around is not None
+
 
 class _Context(NamedTuple):
     tag: str
@@ -97,10 +105,16 @@ class Page:
         return max(self.containers, key=lambda container: container.score)
 
     def article(self, paths: Sequence[str]) -> tuple[str, str]:
-        """The path and text of the article: at the first of ``paths`` that the page has, or else its ``best``."""
+        """The path and text of the article: at the first of ``paths`` that the page has, or else its ``best``.
+
+        A later path goes first if it is the page's own best and lies inside the earlier one, which then belongs to
+        another template and is only a wrapper here.
+        """
         candidates = [container for container in self.containers if container.noise is not container]
-        present = {container.path for container in candidates}
-        path = next((path for path in paths if path in present), None) or self.best().path
+        present, best = {container.path for container in candidates}, self.best()
+        path = next((path for path in paths if path in present), best.path)
+        if best.path in paths and best.lies_in(path):
+            path = best.path
         chosen = [container for container in candidates if container.path == path]
         if chosen[0].steps[-1] in ("div", "td"):
             # Without a class, siblings of the article cannot be told from further parts of it.

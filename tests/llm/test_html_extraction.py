@@ -45,6 +45,11 @@ def test_a_form_around_the_whole_page_does_not_hide_it():
     assert parse_page("<body><form><nav>Menu</nav><div><p>Story</p></div></form>").article([])[1] == "Story"
 
 
+def test_the_winner_of_another_template_does_not_widen_the_article():
+    page = parse_page("<body><div class=a>Something else</div><div class=b><p>The story, at some length.</p></div>")
+    assert page.article(["html>body", "html>body>div.b"]) == ("html>body>div.b", "The story, at some length.")
+
+
 def test_the_host_outvotes_a_page_that_misleads(spark):
     def page(number, story, replies):
         return f'<body><div class="k{number} left"><p>{story}</p></div><div class="right"><p>{replies}</p></div>'
