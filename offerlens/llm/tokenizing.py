@@ -5,9 +5,12 @@ code maps into memory.
 """
 
 import os
+import re
 import string
+from array import array
 from functools import lru_cache
 from itertools import islice
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +30,9 @@ _WORDS_PER_CALL = 256
 
 _OPENS_WORD = np.isin(np.arange(256), list(b" \n,."))
 _IS_ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
+# Most words are Latin letters after at most one space.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]{{1,{_CACHED_WORD_BYTES}}}")
 # A text with every kind of cut that ``word_cuts`` makes.
 _PROBE = "One, two.\nThree  four! \n\n5,6.7 it's é. ß, да 字 x...\ny,'s - z"
 
@@ -73,6 +79,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.splits_at_words = _splits_at_words(self.tokenizer)
+        self._spelling = _plain_spelling(self.tokenizer) if self.splits_at_words else None
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
@@ -93,13 +100,13 @@ class Encoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _learn(self, words: np.ndarray) -> np.ndarray:
-        found = np.empty(len(words), object)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode() for word in words[start : start + _WORDS_PER_CALL]]
-            [encoding] = self.tokenizer.encode_batch([some], is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            ids = unflatten(np.array(encoding.ids, ID), bounds_of(sizes))
-            found[start : start + len(some)] = ids.to_numpy(zero_copy_only=False)
+        texts, found = np.array([word.decode() for word in words], object), np.empty(len(words), object)
+        is_plain = np.array([bool(self._spelling and _PLAIN_WORD.fullmatch(text)) for text in texts], bool)
+        found[is_plain] = self._encode_plain(texts[is_plain])
+        others = np.flatnonzero(~is_plain)
+        for start in range(0, len(others), _WORDS_PER_CALL):
+            some = others[start : start + _WORDS_PER_CALL]
+            found[some] = self._encode_any(texts[some])
         if len(self._known) + len(words) > _CACHED_WORDS:
             # Frequent words are met early, so the older entries are the ones worth keeping.
             self._known = dict(islice(self._known.items(), _CACHED_WORDS * 3 // 4))
@@ -107,6 +114,19 @@ class Encoder:
         self._known.update(islice(short, _CACHED_WORDS - len(self._known)))
         return found
 
+    def _encode_plain(self, words: np.ndarray) -> np.ndarray:
+        """Hand words straight to the tokenizer's model. Normalising and splitting take twice as long as merging."""
+        ids, ends, tokenize, id_of = array("I"), [0], self.tokenizer.model.tokenize, attrgetter("id")
+        for word in words:
+            ids.extend(map(id_of, tokenize(word.translate(self._spelling))))
+            ends.append(len(ids))
+        return unflatten(np.array(ids, ID), ends).to_numpy(zero_copy_only=False)
+
+    def _encode_any(self, words: np.ndarray) -> np.ndarray:
+        [encoding] = self.tokenizer.encode_batch([list(words)], is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return unflatten(np.array(encoding.ids, ID), bounds_of(sizes)).to_numpy(zero_copy_only=False)
+
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
@@ -121,11 +141,21 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
             return False
     if tokenizer.pre_tokenizer is None:
         return False
-
-    def words_in(text: str) -> list[str]:
-        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-
     data, bounds = flatten(pa.array([_PROBE]))
     pieces = unflatten(data, word_cuts(data, bounds)).to_pylist()
-    return [word for piece in pieces for word in words_in(piece.decode())] == words_in(_PROBE)
+    return [word for piece in pieces for word in _words_in(piece.decode(), tokenizer)] == _words_in(_PROBE, tokenizer)
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How each character of a plain word reaches the model; None unless such words do so whole, letter by letter."""
+    if any(_PLAIN_WORD.fullmatch(token.content) for token in tokenizer.get_added_tokens_decoder().values()):
+        return None
+    spelling = {ord(letter): "".join(_words_in(letter, tokenizer)) for letter in _LETTERS}
+    spelling[ord(" ")] = "".join(_words_in(" a", tokenizer)).removesuffix(spelling[ord("a")])
+    probes = [_LETTERS, f" {_LETTERS[::-1]}", " " + "a" * _CACHED_WORD_BYTES]
+    return spelling if all(_words_in(word, tokenizer) == [word.translate(spelling)] for word in probes) else None
+
+
+def _words_in(text: str, tokenizer: Tokenizer) -> list[str]:
+    normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
