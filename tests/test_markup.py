@@ -81,7 +81,7 @@ def test_hostile_pages_take_linear_time(piece):
 
 def located(body: str) -> dict[str, str]:
     text, elements = read_locations(body)
-    return {location: text[start : start + length].decode() for location, start, length, _ in elements}
+    return {location: text[start : start + length].decode() for location, _, start, length, _ in elements}
 
 
 def test_locations_name_every_element_with_text_by_its_last_two_steps_and_its_number():
