@@ -16,7 +16,7 @@ from offerlens.sources.folders import locate
 Batches = Iterator[pa.RecordBatch]
 
 # Array code needs some dozens of bytes per byte of text, so texts are worked on in slabs of this size.
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 1 << 20
 
 _APPLICATIONS_SUPPLIED: set[str] = set()
 
@@ -60,6 +60,8 @@ def slabs(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
     for batch in batches:
         for run in runs_within(pc.binary_length(batch[column]).fill_null(0).to_numpy(), SLAB_BYTES):
             yield batch[run]
+        # Workers outlive their tasks, and Arrow would otherwise keep the memory of the largest batch for good.
+        pa.default_memory_pool().release_unused()
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

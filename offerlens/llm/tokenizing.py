@@ -9,7 +9,6 @@ import re
 import string
 from array import array
 from functools import lru_cache
-from itertools import islice
 from operator import attrgetter
 from pathlib import Path
 
@@ -20,19 +19,18 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from offerlens.llm.tasks import bounds_of, flatten, unflatten
+from offerlens.llm.word_cache import WordCache, interleave
 
 ID = np.dtype("<u4")
 
-# A worker remembers the ids of this many words of up to this length, which takes about 150 MB.
-_CACHED_WORDS = 1_000_000
-_CACHED_WORD_BYTES = 40
+_PLAIN_LETTERS = 40
 _WORDS_PER_CALL = 256
 
 _OPENS_WORD = np.isin(np.arange(256), list(b" \n,."))
 _IS_ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
 # Most words are Latin letters after at most one space.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]{{1,{_CACHED_WORD_BYTES}}}")
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]{{1,{_PLAIN_LETTERS}}}")
 # A text with every kind of cut that ``word_cuts`` makes.
 _PROBE = "One, two.\nThree  four! \n\n5,6.7 it's é. ß, да 字 x...\ny,'s - z"
 
@@ -80,18 +78,14 @@ class Encoder:
         self.tokenizer.no_padding()
         self.splits_at_words = _splits_at_words(self.tokenizer)
         self._spelling = _plain_spelling(self.tokenizer) if self.splits_at_words else None
-        self._known: dict[bytes, bytes] = {}
+        self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each text. The texts may be given as UTF-8 bytes; none is null."""
         data, bounds = flatten(texts)
         cuts = word_cuts(data, bounds) if self.splits_at_words else np.unique(bounds)
         words = unflatten(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        ids_by_word = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        is_new = np.equal(ids_by_word, None)
-        ids_by_word[is_new] = self._learn(distinct[is_new])
-        ids, word_bounds = flatten(pa.array(ids_by_word, pa.large_binary()).take(words.indices), ID)
+        ids, word_bounds = flatten(self._cache.values_of(words.dictionary, self._encode_new).take(words.indices), ID)
         return unflatten(ids, word_bounds[np.searchsorted(cuts, bounds)])
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,33 +93,25 @@ class Encoder:
         ids, bounds = flatten(self.encode(texts), ID)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _learn(self, words: np.ndarray) -> np.ndarray:
-        texts, found = np.array([word.decode() for word in words], object), np.empty(len(words), object)
+    def _encode_new(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False)
         is_plain = np.array([bool(self._spelling and _PLAIN_WORD.fullmatch(text)) for text in texts], bool)
-        found[is_plain] = self._encode_plain(texts[is_plain])
-        others = np.flatnonzero(~is_plain)
-        for start in range(0, len(others), _WORDS_PER_CALL):
-            some = others[start : start + _WORDS_PER_CALL]
-            found[some] = self._encode_any(texts[some])
-        if len(self._known) + len(words) > _CACHED_WORDS:
-            # Frequent words are met early, so the older entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS * 3 // 4))
-        short = (entry for entry in zip(words, found) if len(entry[0]) <= _CACHED_WORD_BYTES)
-        self._known.update(islice(short, _CACHED_WORDS - len(self._known)))
-        return found
-
-    def _encode_plain(self, words: np.ndarray) -> np.ndarray:
+        others = np.array_split(texts[~is_plain], (~is_plain).sum() // _WORDS_PER_CALL + 1)
+        encoded_others = pa.concat_arrays([self._encode_any(some) for some in others])
+        return interleave(is_plain, self._encode_plain(texts[is_plain]), encoded_others)
+
+    def _encode_plain(self, words: np.ndarray) -> pa.BinaryArray:
         """Hand words straight to the tokenizer's model. Normalising and splitting take twice as long as merging."""
         ids, ends, tokenize, id_of = array("I"), [0], self.tokenizer.model.tokenize, attrgetter("id")
         for word in words:
             ids.extend(map(id_of, tokenize(word.translate(self._spelling))))
             ends.append(len(ids))
-        return unflatten(np.array(ids, ID), ends).to_numpy(zero_copy_only=False)
+        return unflatten(np.array(ids, ID), ends)
 
-    def _encode_any(self, words: np.ndarray) -> np.ndarray:
+    def _encode_any(self, words: np.ndarray) -> pa.BinaryArray:
         [encoding] = self.tokenizer.encode_batch([list(words)], is_pretokenized=True, add_special_tokens=False)
         sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return unflatten(np.array(encoding.ids, ID), bounds_of(sizes)).to_numpy(zero_copy_only=False)
+        return unflatten(np.array(encoding.ids, ID), bounds_of(sizes))
 
 
 @lru_cache(maxsize=1)
@@ -152,7 +138,7 @@ def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
         return None
     spelling = {ord(letter): "".join(_words_in(letter, tokenizer)) for letter in _LETTERS}
     spelling[ord(" ")] = "".join(_words_in(" a", tokenizer)).removesuffix(spelling[ord("a")])
-    probes = [_LETTERS, f" {_LETTERS[::-1]}", " " + "a" * _CACHED_WORD_BYTES]
+    probes = [_LETTERS, f" {_LETTERS[::-1]}", " " + "a" * _PLAIN_LETTERS]
     return spelling if all(_words_in(word, tokenizer) == [word.translate(spelling)] for word in probes) else None
 
 
