@@ -5,7 +5,7 @@ the few that matter. So an embedding has two parts, as in Kim's multichannel mod
 says how well the word accounts for positive labels.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,9 +75,9 @@ class TextCnn:
 
     def _learn(self, texts: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> list[np.ndarray]:
         """Take a gradient step on the embeddings, and return the log loss's gradients for the other weights."""
-        buckets, fixed = (np.hstack(part) for part in zip(*texts))
+        buckets, rates = (np.hstack(part) for part in zip(*texts))
         bounds = bounds_of([part.shape[1] for part, _ in texts])
-        windows, starts = self._windows(buckets, fixed, bounds)
+        windows, starts = self._windows(buckets, _fixed_part(rates.astype(np.float32)), bounds)
         responses = self._convolve(windows)
         peaks = np.array([start + responses[:, start:stop].argmax(axis=1) for start, stop in zip(starts, starts[1:])])
         features, scores = self._classify(responses[np.arange(len(responses)), peaks])
@@ -111,13 +111,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> TextCnn:
     if labels.all() or not labels.any():
         return model
 
-    words = []
-    for slab in slabs([pa.record_batch({"text": texts})]):
-        buckets, bounds = word_buckets(slab["text"])
-        words += np.split(buckets, bounds[1:-1], axis=1)
-    by_view = [_fit_evidence([text[view] for text in words], labels, model.evidence) for view in range(N_VIEWS)]
-    examples = [(buckets, _fixed_part(np.array(rates))) for buckets, *rates in zip(words, *by_view)]
-
+    examples = _examples(texts, labels, model.evidence)
     weights = [model.filters, model.filter_bias, model.output, model.output_bias]
     means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
     classes = [np.flatnonzero(labels), np.flatnonzero(~labels)]
@@ -135,30 +129,45 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> TextCnn:
     return model
 
 
-def _fit_evidence(texts: list[np.ndarray], labels: np.ndarray, evidence: np.ndarray) -> list[np.ndarray]:
+def _examples(texts: pa.Array, labels: np.ndarray, evidence: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The buckets of each text's words and their rates from ``_fit_evidence``, as views of a few large arrays."""
+    words, rates = [], []
+    for slab in slabs(pa.table({"text": texts}).to_batches()):
+        buckets, bounds = word_buckets(slab["text"])
+        words += np.split(buckets, bounds[1:-1], axis=1)
+        rates += np.split(np.empty(buckets.shape, np.float16), bounds[1:-1], axis=1)
+    for view in range(N_VIEWS):
+        for of_text, fitted in zip(rates, _fit_evidence([text[view] for text in words], labels, evidence), strict=True):
+            of_text[view] = fitted
+    return list(zip(words, rates))
+
+
+def _fit_evidence(texts: list[np.ndarray], labels: np.ndarray, evidence: np.ndarray) -> Iterator[np.ndarray]:
     """Fit a noisy-or model, in which each bucket of a text makes it positive at some rate, by expectation maximisation.
 
-    The rates go into ``evidence``. What is returned are the rates of each text's words as they would be without that
+    The rates go into ``evidence``. What is yielded are the rates of each text's words as they would be without that
     text, so that the filters are trained on evidence as weak as they will meet in new texts.
     """
-    distinct = [np.unique(buckets) for buckets in texts]
-    n_texts = np.bincount(np.concatenate(distinct), minlength=len(evidence)) + np.float32(_PRIOR_TEXTS)
-    positive = [distinct[row] for row in np.flatnonzero(labels)]
-    seen, bucket = np.unique(np.concatenate(positive), return_inverse=True)
-    text = np.repeat(np.arange(len(positive)), list(map(len, positive)))
-    blame = 1 / np.bincount(text)[text]
+    n_texts = np.full(len(evidence), _PRIOR_TEXTS, np.float32)
+    for buckets in texts:
+        n_texts[buckets] += 1
+    positive = {row: np.unique(texts[row]) for row in np.flatnonzero(labels).tolist()}
+    sizes = np.array(list(map(len, positive.values())))
+    bucket, text = np.concatenate(list(positive.values())), np.repeat(np.arange(len(sizes)), sizes)
+    blame, total = (1 / sizes[text]).astype(np.float32), np.zeros_like(evidence)
+    np.add.at(total, bucket, blame)
     for _ in range(_EVIDENCE_STEPS):
-        rate = (np.bincount(bucket, blame) / n_texts[seen])[bucket]
-        blame = rate / -np.expm1(np.bincount(text, np.log1p(-rate)) - _LEAK)[text]
-    total = np.bincount(seen[bucket], blame, len(evidence))
-    np.maximum(evidence, total / n_texts, out=evidence, casting="same_kind")
-
-    own_blames = iter(np.split(blame, bounds_of(list(map(len, positive)))[1:]))
-    rates = []
-    for buckets, sorted_buckets, label in zip(texts, distinct, labels):
-        own = next(own_blames)[np.searchsorted(sorted_buckets, buckets)] if label else 0
-        rates.append((np.maximum(total[buckets] - own, 0) / (n_texts[buckets] - 1)).astype(np.float16))
-    return rates
+        # The floor keeps rates that die away from becoming subnormal numbers, which are slow.
+        rate = np.maximum(total[bucket] / n_texts[bucket], 1e-20)
+        blame = rate / -np.expm1(np.bincount(text, np.log1p(-rate)) - _LEAK).astype(np.float32)[text]
+        total[:] = 0
+        np.add.at(total, bucket, blame)
+    np.maximum(evidence, total / n_texts, out=evidence)
+
+    own_blames = dict(zip(positive, np.split(blame, sizes.cumsum())))
+    for row, buckets in enumerate(texts):
+        own = own_blames[row][np.searchsorted(positive[row], buckets)] if row in positive else 0
+        yield np.maximum(total[buckets] - own, 0) / (n_texts[buckets] - 1)
 
 
 def _fixed_part(rates: np.ndarray) -> np.ndarray:

@@ -50,7 +50,8 @@ def fit_classifier(
     drawn = toxic.union(clean).withColumn("fits", bytes_so_far <= class_bytes).where("fits")
     sample = texts.join(F.broadcast(drawn), ["doc_id", "lot"]).select("lot", "text", "is_toxic").distinct()
     sample = sample.toArrow().sort_by("lot")
-    return text_cnn.train(sample["text"].combine_chunks(), sample["is_toxic"].to_numpy().astype(bool), seed)
+    pa.default_memory_pool().release_unused()
+    return text_cnn.train(sample["text"], sample["is_toxic"].to_numpy().astype(bool), seed)
 
 
 def score_documents(docs: DataFrame, model: text_cnn.TextCnn) -> DataFrame:
