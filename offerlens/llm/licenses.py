@@ -69,7 +69,7 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
     listing = F.arrays_zip(*(F.lit(list(column)) for column in zip(*sorted(set(templates)))))
     known = passages.sparkSession.range(1, numPartitions=1).select(F.inline(listing).alias("license", "passage"))
     texts = known.unionByName(passages, allowMissingColumns=True).withColumn("key", F.unhex(F.sha2("passage", 256)))
-    uses = _with_terms(texts).select("license", "key", F.explode("terms").alias("term"))
+    uses = _term_uses(texts)
     counts = scratch_table(uses.groupBy("license", "key", "term").agg(F.count("*").alias("n_uses")))
     n_texts = counts.select("license", "key").distinct().count()
     rarity = counts.groupBy("term").agg((1 + F.log((1 + n_texts) / (1 + F.count("*")))).alias("idf"))
@@ -113,14 +113,16 @@ def _with_passages(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_terms(texts: DataFrame) -> DataFrame:
+def _term_uses(texts: DataFrame) -> DataFrame:
+    """A row of ``license``, ``key`` and ``term`` for every word and every pair of neighbouring words."""
     # Years tell no licence from another, and "v2.0" is the same as "2".
     plain = F.regexp_replace(F.lower("passage"), r"\b[0-9]{4}\b|v(?=[0-9])|(?<=[0-9])\.0\b", " ")
     found = F.regexp_extract_all(plain, F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0)
-    words = F.col("words")
-    pairs = F.transform(F.slice(words, 2, F.size(words)), lambda word, place: F.concat_ws(" ", words[place], word))
     with_words = texts.withColumn("words", F.filter(found, lambda word: ~word.isin(_STOP_WORDS)))
-    return with_words.withColumn("terms", F.concat(words, pairs))
+    words, n_pairs = F.col("words"), F.greatest(F.size("words") - 1, F.lit(0))
+    # The lambda must not mention ``words``: Spark may inline that column, and would then split a text once per word.
+    pairs = F.zip_with(F.slice(words, 1, n_pairs), F.slice(words, 2, n_pairs), lambda a, b: F.concat_ws(" ", a, b))
+    return with_words.select("license", "key", F.explode(F.concat(words, pairs)).alias("term"))
 
 
 def _inherited_licenses(stated: DataFrame) -> DataFrame:

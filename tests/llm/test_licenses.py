@@ -40,7 +40,7 @@ def test_files_state_a_licence_or_inherit_the_nearest(spark):
         ("r", "lib/LICENSE", "", UNKNOWN, "license_file", "lib/LICENSE"),
         ("r", "./lib//deep/x.c", "", "Apache-2.0", "inherited", "lib/COPYING.txt"),
         ("r", "library/x.c", "She lost her driving licence and her rights.", "MIT", "inherited", "LICENSE"),
-        ("r", "own/Licence.md", "Ask me first.", UNKNOWN, "license_file", "own/Licence.md"),
+        ("r", "own/Licence.md", prose(2, 30_000), UNKNOWN, "license_file", "own/Licence.md"),
         ("r", "own/x", "x", UNKNOWN, "inherited", "own/Licence.md"),
         header("lib/gpl.py", GPL_HEADER, "GPL-2.0"),
         header("1", f"{prose(1, 30_000)}\n{GPL_LINE}", "GPL-3.0"),
