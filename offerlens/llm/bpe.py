@@ -17,6 +17,7 @@ from tokenizers.decoders import ByteLevel
 
 from offerlens.llm.chunking import chunk_cuts, chunk_digests
 from offerlens.llm.corpus import ids_and_texts
+from offerlens.llm.key_filter import split_by_keys
 from offerlens.llm.tasks import Batches, bounds_of, flatten, map_batches, slabs, unflatten
 from offerlens.llm.tokenizing import ID, Encoder, encoder_for, share_tokenizer, word_cuts
 from offerlens.operators.joins import measured_side
@@ -24,6 +25,8 @@ from offerlens.scratch import scratch_table
 
 # Byte-level vocabularies spell these bytes as themselves, and all others as the characters from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# A row that is repeated, id and all, in more slabs than this is encoded where it lies instead of in a single task.
+_MAX_SLABS_PER_ROW = 16
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = 1024, decoded: bool = False) -> DataFrame:
@@ -32,9 +35,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = 1024,
     The ids equal those of the ``tokenizers`` library without added special tokens, truncation or padding. With
     ``decoded``, the ids are decoded again in the same pass, into a column of that name.
 
-    Only documents that hold a shared chunk are shuffled, as long as their ids are few enough to broadcast. A null or
-    empty text has no tokens. Null ids, repeated rows and very long texts are encoded like any others. No rows give no
-    rows. A tokenizer whose tokens do not spell the text byte for byte is refused.
+    A filter of fixed size keeps documents without a shared chunk out of the shuffles. A null or empty text has no
+    tokens. Null ids, repeated rows and very long texts are encoded like any others. No rows give no rows. A tokenizer
+    whose tokens do not spell the text byte for byte is refused.
     """
     definition = _share_byte_level_tokenizer(docs, tokenizer_path)
     # Rows are told apart by their content, since ids may be null or repeated.
@@ -45,16 +48,17 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = 1024,
     shared = scratch_table(counted.where(F.col("n_uses") > 1).drop("n_uses"))
 
     asked_of = shared.groupBy("row_key").agg(F.collect_list("digest").alias("digests"))
-    sources = texts.join(measured_side(asked_of.select("row_key")), "row_key", "left_semi")
+    sources = split_by_keys(texts, shared, "row_key")[0].dropDuplicates(["row_key"])
     encode_chunks = partial(_encode_shared_chunks, definition=definition, chunk_bytes=chunk_bytes)
     encoded = map_batches(sources.join(asked_of, "row_key"), encode_chunks, "digest binary, packed_ids binary")
 
     shared_uses = uses.join(measured_side(shared.select("digest")), "digest", "left_semi")
-    sharing = measured_side(shared_uses.select("row_key").distinct())
+    shared_uses = shared_uses.groupBy("row_key", "digest").count().where(F.col("count") <= _MAX_SLABS_PER_ROW)
+    shared_uses = scratch_table(shared_uses.drop("count"))
+    sharing, alone = split_by_keys(texts, shared_uses, "row_key")
     ready = shared_uses.join(encoded.hint("merge"), "digest").groupBy("row_key")
     ready = ready.agg(F.collect_list(F.struct("digest", "packed_ids")).alias("ready"))
-    supplied = texts.join(sharing, "row_key", "left_semi").join(ready.hint("merge"), "row_key", "left")
-    supplied = supplied.unionByName(texts.join(sharing, "row_key", "left_anti"), allowMissingColumns=True)
+    supplied = sharing.join(ready.hint("merge"), "row_key", "left").unionByName(alone, allowMissingColumns=True)
 
     assemble = partial(_assemble, definition=definition, chunk_bytes=chunk_bytes, decoded=decoded)
     schema = "doc_id long, n_tokens long, n_reused long, ids binary" + (", decoded string" if decoded else "")
