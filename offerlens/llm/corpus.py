@@ -31,10 +31,15 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def document_bytes() -> Column:
+    """About how much memory a document takes."""
+    row_overhead = 64
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + row_overhead
+
+
 def partitions_for(docs: DataFrame, partition_bytes: int) -> int:
     """How many partitions hold the texts at about ``partition_bytes`` each."""
-    row_overhead = 64
-    n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + row_overhead)).first()[0]
+    n_bytes = docs.agg(F.sum(document_bytes())).first()[0]
     return max(1, math.ceil((n_bytes or 0) / partition_bytes))
 
 

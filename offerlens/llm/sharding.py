@@ -4,18 +4,23 @@ Records are scattered at random into buckets that fit into memory, and each buck
 Laid end to end, the buckets are a uniformly random order of all records, which is cut into shards of equal length.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.llm.corpus import partitions_for
+from offerlens.llm.corpus import document_bytes
 from offerlens.llm.tasks import Batches, bounds_of, map_batches
+from offerlens.scratch import scratch_table
 
 _ADDED_COLUMNS = ("slot", "shard")
 _ROWS_PER_BATCH = 1024
+# A bucket is scattered again if it has more than this many times its share of bytes.
+_OVERFULL_FACTOR = 2
+_COPIES_PER_RUN = 4096
 
 
 def shuffle_into_shards(
@@ -24,20 +29,14 @@ def shuffle_into_shards(
     """All rows of ``docs`` with their ``slot`` (gapless from 0) in a ``shard``. Shards differ by at most one row.
 
     A row's bucket is a seeded hash of its ``key`` columns, so copies of a text and rows of one source scatter like
-    any others. Give more ``key`` columns if ids are often null or repeated, since rows with equal keys share a bucket.
-    The order depends on the rows and arguments only, not on partitioning or retries.
+    any others. A bucket that null or repeated keys overfill is scattered again, by each row's content and its number
+    among equal rows. The order depends on the rows and arguments only, not on partitioning or retries.
 
     Null, empty and very long texts and repeated rows all keep their row and content. Other columns are carried along,
     except those named ``shard`` or ``slot``. No rows give no rows.
     """
     docs = docs.drop(*_ADDED_COLUMNS)
-    n_buckets = max(n_shards, partitions_for(docs, bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(n_buckets)).cast("int").alias("bucket")
-
-    # One number per bucket, which is far less than Spark itself keeps for the bucket's task.
-    counted = docs.groupBy(bucket).count().toArrow()
-    sizes = np.zeros(n_buckets, np.int64)
-    sizes[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
+    records, sizes = _scatter(docs, key, seed, n_shards, bucket_bytes)
     bucket_starts = docs.sparkSession.sparkContext.broadcast(bounds_of(sizes))
     shard_starts = -(-np.arange(n_shards) * int(sizes.sum()) // n_shards)
 
@@ -58,10 +57,9 @@ def shuffle_into_shards(
             added = [position - shard_starts[shard], shard]
             yield pa.record_batch([*records.columns, *added], [*records.schema.names, *_ADDED_COLUMNS])
 
-    records = docs.select(bucket, F.struct("*").alias("record")).repartitionById(n_buckets, "bucket")
-    hashable = [F.col("record")[name] for name, kind in docs.dtypes if "map<" not in kind]
+    buckets = records.repartitionById(len(sizes), "bucket").withColumn("content_hash", _content_hash(docs))
     schema = docs.withColumns({"slot": F.lit(0).cast("long"), "shard": F.lit(0)}).schema
-    return map_batches(records.withColumn("content_hash", F.xxhash64(*hashable)), shuffle_bucket, schema.toDDL())
+    return map_batches(buckets, shuffle_bucket, schema.toDDL())
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
@@ -71,3 +69,53 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path, compression="zstd")
     return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
+
+
+def _scatter(
+    docs: DataFrame, key: Sequence[str], seed: int, min_buckets: int, bucket_bytes: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Every row as a ``record`` with its ``bucket``, and the number of rows in each bucket."""
+    lot = F.xxhash64(F.lit(seed), *key)
+    weighed = scratch_table(docs.select(lot.alias("lot"), document_bytes().alias("n_bytes")))
+    n_buckets = max(min_buckets, math.ceil((weighed.agg(F.sum("n_bytes")).first()[0] or 0) / bucket_bytes))
+
+    def bucket(drawn: Column) -> Column:
+        return F.pmod(drawn, F.lit(n_buckets)).cast("int").alias("bucket")
+
+    sizes, loads = _per_bucket(weighed, bucket(F.col("lot")), n_buckets, F.count("*"), F.sum("n_bytes"))
+    records = docs.select(bucket(lot), F.struct("*").alias("record"))
+    overfull = np.flatnonzero((loads > _OVERFULL_FACTOR * bucket_bytes) & (sizes > 1))
+    if not len(overfull):
+        return records, sizes
+
+    is_overfull = F.col("bucket").isin(overfull.tolist())
+    numbered = _number_copies(records.where(is_overfull), math.ceil(loads[overfull].sum() / bucket_bytes))
+    new_bucket = bucket(F.xxhash64(F.lit(seed), _content_hash(docs), "copy"))
+    [n_moved] = _per_bucket(numbered, new_bucket, n_buckets, F.count("*"))
+    sizes[overfull] = 0
+    return records.where(~is_overfull).union(numbered.select(new_bucket, "record")), sizes + n_moved
+
+
+def _per_bucket(rows: DataFrame, bucket: Column, n_buckets: int, *totals: Column) -> np.ndarray:
+    """Each total for every bucket. A few numbers per bucket are far less than Spark keeps for the bucket's task."""
+    numbers, *columns = rows.groupBy(bucket).agg(*totals).toArrow().columns
+    by_bucket = np.zeros((len(totals), n_buckets), np.int64)
+    by_bucket[:, numbers.to_numpy()] = [column.to_numpy() for column in columns]
+    return by_bucket
+
+
+def _number_copies(records: DataFrame, n_tasks: int) -> DataFrame:
+    """Each ``record`` with its ``copy`` number among equal ones.
+
+    A window would bring all copies into one task. So they are counted, and many tasks make them again, run by run.
+    """
+    counted = scratch_table(records.groupBy("record").agg((F.count("*") - 1).alias("last")))
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_COPIES_PER_RUN))))
+    copies = F.sequence("first", F.least("last", F.col("first") + _COPIES_PER_RUN - 1))
+    return runs.repartition(n_tasks).select("record", F.explode(copies).alias("copy"))
+
+
+def _content_hash(docs: DataFrame) -> Column:
+    """A hash of a ``record`` with the columns of ``docs``. Spark hashes no maps, so these count by their text."""
+    record = F.col("record")
+    return F.xxhash64(*(record[name].cast("string") if "map<" in kind else record[name] for name, kind in docs.dtypes))

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from offerlens.llm import queries
@@ -52,6 +53,23 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(spark):
     assert abs(np.corrcoef(first, np.arange(3000))[0, 1]) < 0.06 and abs((np.diff(first) > 0).mean() - 0.5) < 0.02
 
 
+@pytest.mark.parametrize("text", ["'same'", "string(id)"])
+def test_a_third_of_all_rows_without_an_id_overfill_no_bucket(spark, text):
+    def placed(n_partitions):
+        columns = "if(id % 3 = 0, null, id) as doc_id", f"{text} as text", "map('kind', 'note') as tags"
+        docs = spark.range(15_000, numPartitions=n_partitions).selectExpr(*columns)
+        sharded = shuffle_into_shards(docs, 4, seed=3, bucket_bytes=100_000)
+        rows = sorted(sharded.select("shard", "slot", "doc_id", "text", "tags.kind", F.spark_partition_id()).collect())
+        assert Counter(row[2:5] for row in rows) == Counter(docs.select("doc_id", "text", "tags.kind").collect())
+        return rows
+
+    rows = placed(1)
+    assert rows == placed(5)
+    assert_even_and_gapless([row[:2] for row in rows], 4)
+    assert max(Counter(row[-1] for row in rows).values()) < 1700
+    assert min(Counter(row.shard for row in rows if row.doc_id is None)[shard] for shard in range(4)) > 1000
+
+
 def test_fewer_rows_than_shards_and_no_rows(spark, tmp_path):
     few = shuffle_into_shards(documents(spark, [(1, "a"), (2, None)]), 4, seed=0)
     assert_even_and_gapless(list(map(tuple, few.select("shard", "slot").collect())), 4)
