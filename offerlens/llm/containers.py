@@ -21,8 +21,8 @@ _OTHER_BLOCK_TAGS = frozenset(
 _BLOCK_TAGS = _CONTAINER_TAGS | _PROSE_TAGS | _OTHER_BLOCK_TAGS
 # Tags, and words in a class, id or role, that mark what stands around an article.
 _NOISE_TAGS = frozenset(
-    "aside button canvas dialog footer form header iframe menu nav noscript object select svg template textarea "
-    "title".split()
+    "aside audio button canvas dialog footer form header iframe menu nav noscript object select svg template "
+    "textarea title video".split()
 )
 _NOISE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary "
@@ -32,8 +32,10 @@ _NOISE_WORDS = frozenset(
 )
 # Words in a class, id or role that mark an article.
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-# A class such as "has-sidebar" tells what is near an element, not what it is.
-_STATE_CLASS = re.compile(r"\b(has|no|with)-\S+")
+# A class such as "has-sidebar" or "tag-ads" tells what is near an element or what it is about, not what it is.
+_STATE_CLASS = re.compile(r"\b(has|no|with|without)-\S+")
+_TOPIC_CLASS = re.compile(r"(?<!\S)(category|tag|topic)-\S+")
+_LAYOUT_CLASS = re.compile(r"(?<!\S)(layout-\S+|(left|right)-sidebar|sidebar-(left|right|none))")
 _WORD = re.compile("[A-Z]?[a-z][a-z0-9]*|[A-Z]+|[0-9][a-z0-9]*")
 _NUMBER = re.compile("[0-9]+")
 
@@ -161,6 +163,9 @@ def _enter(page: Page, stack: list[_Context], tag: str, attribute_text: str) ->
         container = Container(container, steps, factor, container.noise, first=len(page.blocks))
         if noise_marks:
             container.noise, container.is_header = container, noise_marks == {"header"}
+        elif tag == "main":
+            # What is wrapped around a page's main part is its layout, whatever its name.
+            container.noise = None
         page.containers.append(container)
     if tag in _BLOCK_TAGS:
         return _Context(tag, container, tag, is_link)
@@ -174,11 +179,15 @@ def _read_element(tag: str, attribute_text: str) -> tuple[str, float, set[str]]:
         return tag, 1, set()
     values = attributes(attribute_text)
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    if not _ARTICLE_WORDS.isdisjoint([tag, *labels.split()]):
+        # On any other element, "sidebar-left" is the sidebar itself.
+        labels = _LAYOUT_CLASS.sub("", _TOPIC_CLASS.sub("", labels))
     words = {word.lower().rstrip(digits) for word in _WORD.findall(_STATE_CLASS.sub("", labels))}
     marks = (words & _NOISE_WORDS) | ({tag} & _NOISE_TAGS)
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         marks.add("hidden")
-    names = {_NUMBER.sub("0", name) for name in (values.get("class") or values.get("id", "")).lower().split()}
+    classes = _TOPIC_CLASS.sub("", (values.get("class") or values.get("id", "")).lower())
+    names = set(_NUMBER.sub("0", classes).split())
     factor = _ARTICLE_TAG_FACTOR if tag == "article" else _ARTICLE_WORD_FACTOR if {tag, *words} & _ARTICLE_WORDS else 1
     return ".".join([tag, *sorted(names)]), 0 if marks else factor, marks
 

@@ -35,6 +35,9 @@ def pages(spark, rows):
         "<main><h1>Head</h1><div>One &amp; two</div><form><p>Your mail<input></form>Three <a href=x>four</a></main>",
         "<div class=x><h2>Head</h2>One &amp; two<div class=advert>Buy</div><p>Three <span hidden>no</span>four</div>",
         "<div><div class=part><h2>Head</h2><p>One &amp; two</p></div><div class=part>Three four</div></div>",
+        '<div class="content sidebar-right"><h1>Head</h1><p>One & two<p>Three four</div><p class=sidebar-right>No</p>',
+        '<article class="category-social tag-ads"><h2>Head</h2><p>One & two<p>Three four<video>No</video></article>',
+        "<div class=layout-sidebar><main><h2>Head</h2><p>One & two<p>Three four</main><p>No</div><div>Nor</div>",
     ],
 )
 def test_the_article_is_found_among_its_surroundings(story):
@@ -45,6 +48,12 @@ def test_a_form_around_the_whole_page_does_not_hide_it():
     assert parse_page("<body><form><nav>Menu</nav><div><p>Story</p></div></form>").article([])[1] == "Story"
 
 
+def test_articles_on_different_topics_vote_for_one_path():
+    classes = ["post post-1 category-sport tag-ads", "tag-rain post post-234 category-weather"]
+    paths = {parse_page(f'<body><div class="{names}"><p>Story</div>').best().path for names in classes}
+    assert paths == {"html>body>div.post.post-0"}
+
+
 def test_the_winner_of_another_template_does_not_widen_the_article():
     page = parse_page("<body><div class=a>Something else</div><div class=b><p>The story, at some length.</p></div>")
     assert page.article(["html>body", "html>body>div.b"]) == ("html>body>div.b", "The story, at some length.")
