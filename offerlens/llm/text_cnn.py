@@ -6,13 +6,14 @@ says how well the word accounts for positive labels.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from xxhash import xxh3_64_intdigest
 
-from offerlens.llm.tasks import bounds_of, slabs
+from offerlens.llm.tasks import bounds_of, runs_within, slabs
 from offerlens.llm.word_hashing import BUCKET_BITS, N_VIEWS, word_buckets
 
 FILTER_WIDTHS = (1, 2, 3)
@@ -36,7 +37,10 @@ _EVIDENCE_STEPS = 25
 
 @dataclass(frozen=True)
 class TextCnn:
-    """The weights of a trained classifier. ``filters`` has a column per filter, zero beyond the filter's width."""
+    """The weights of a trained classifier. ``filters`` has a column per filter, zero beyond the filter's width.
+
+    ``left_out`` has, by the hash of each training text, its score without the evidence that it gave itself.
+    """
 
     evidence: np.ndarray
     embeddings: np.ndarray
@@ -44,12 +48,20 @@ class TextCnn:
     filter_bias: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
+    left_out: dict[int, float] = field(default_factory=dict)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of the positive class for each whole text, were both classes equally common."""
         buckets, bounds = word_buckets(texts)
-        windows, starts = self._windows(buckets, _fixed_part(self.evidence.take(buckets)), bounds)
-        pooled = np.full((len(texts), len(self.output)), -np.inf, np.float32)
+        return self._scores(buckets, self.evidence.take(buckets), bounds)
+
+    def scores_as_unseen(self, texts: pa.Array, scores: np.ndarray) -> np.ndarray:
+        """The texts' ``scores``, with those of training texts, which are too good, replaced by their ``left_out``."""
+        return np.fromiter(map(self.left_out.get, _hashes(texts), scores), np.float64)
+
+    def _scores(self, buckets: np.ndarray, rates: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        windows, starts = self._windows(buckets, _fixed_part(rates), bounds)
+        pooled = np.full((len(bounds) - 1, len(self.output)), -np.inf, np.float32)
         for first in range(0, len(windows), _POSITIONS_PER_BLOCK):
             responses = self._convolve(windows[first : first + _POSITIONS_PER_BLOCK])
             last = first + responses.shape[1] - 1
@@ -75,9 +87,8 @@ class TextCnn:
 
     def _learn(self, texts: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> list[np.ndarray]:
         """Take a gradient step on the embeddings, and return the log loss's gradients for the other weights."""
-        buckets, rates = (np.hstack(part) for part in zip(*texts))
-        bounds = bounds_of([part.shape[1] for part, _ in texts])
-        windows, starts = self._windows(buckets, _fixed_part(rates.astype(np.float32)), bounds)
+        buckets, rates, bounds = _end_to_end(texts)
+        windows, starts = self._windows(buckets, _fixed_part(rates), bounds)
         responses = self._convolve(windows)
         peaks = np.array([start + responses[:, start:stop].argmax(axis=1) for start, stop in zip(starts, starts[1:])])
         features, scores = self._classify(responses[np.arange(len(responses)), peaks])
@@ -126,9 +137,21 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> TextCnn:
             weight -= rate * (direction + _WEIGHT_DECAY * weight)
         # Filters may only speak for the positive class, so no harmless padding can outweigh what they have found.
         np.maximum(model.output, 0, out=model.output)
+    for run in runs_within([buckets.shape[1] for buckets, _ in examples], _POSITIONS_PER_BLOCK):
+        model.left_out.update(zip(_hashes(texts[run]), model._scores(*_end_to_end(examples[run])).tolist()))
     return model
 
 
+def _hashes(texts: pa.Array) -> Iterator[int]:
+    return map(xxh3_64_intdigest, texts.cast(pa.large_binary()).to_pylist())
+
+
+def _end_to_end(examples: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets and rates of some ``_examples`` in one array each, and the bounds of their texts."""
+    buckets, rates = (np.hstack(part) for part in zip(*examples))
+    return buckets, rates.astype(np.float32), bounds_of([part.shape[1] for part, _ in examples])
+
+
 def _examples(texts: pa.Array, labels: np.ndarray, evidence: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """The buckets of each text's words and their rates from ``_fit_evidence``, as views of a few large arrays."""
     words, rates = [], []

@@ -20,14 +20,16 @@ def toxicity_verdicts(docs: DataFrame, labels: DataFrame, model: text_cnn.TextCn
     """For every row: ``doc_id``, ``lang``, ``score``, its language's ``threshold``, and whether it is ``rejected``.
 
     The ``labels`` (``doc_id``, ``toxic``) calibrate the thresholds and, unless a ``model`` is given, train one. A score
-    depends on the whole text and on nothing else; one that equals the threshold is rejected.
+    depends on the whole text and on nothing else; one that equals the threshold is rejected. Texts that the model was
+    trained on enter the calibration without the evidence that they gave themselves, so that thresholds suit new texts.
 
     A null text is scored as an empty one. Null is a language of its own. Null labels and labels of unknown documents
     are ignored, and a document with conflicting labels is toxic. Null ids and repeated rows each keep their row. No
     rows give no rows.
     """
     scores = scratch_table(score_documents(docs, model or fit_classifier(docs, labels)))
-    thresholds = measured_side(language_thresholds(scores.join(_verdicts(labels), "doc_id")).toDF("of", "threshold"))
+    labelled = scores.withColumn("score", F.col("score_as_unseen")).join(_verdicts(labels), "doc_id")
+    thresholds = measured_side(language_thresholds(labelled).toDF("of", "threshold"))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return scores.join(thresholds, F.col("lang").eqNullSafe(F.col("of")), "left").select(
         "doc_id", "lang", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")
@@ -55,15 +57,17 @@ def fit_classifier(
 
 
 def score_documents(docs: DataFrame, model: text_cnn.TextCnn) -> DataFrame:
-    """``doc_id``, ``lang`` and ``score``, from 0 to 1. The model has a fixed size of about 14 MB."""
+    """``doc_id``, ``lang``, ``score`` and ``score_as_unseen``, from 0 to 1. The model's size is bounded, at 15 MB."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Batches) -> Batches:
         for slab in slabs(batches):
-            yield slab.drop_columns("text").append_column("score", pa.array(shared.value.scores(slab["text"])))
+            scores = shared.value.scores(slab["text"])
+            scored = slab.drop_columns("text").append_column("score", pa.array(scores))
+            yield scored.append_column("score_as_unseen", pa.array(shared.value.scores_as_unseen(slab["text"], scores)))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), whole_text().alias("text"))
-    return map_batches(texts, score, "doc_id long, lang string, score double")
+    return map_batches(texts, score, "doc_id long, lang string, score double, score_as_unseen double")
 
 
 def language_thresholds(labelled: DataFrame, min_examples: int = 20) -> DataFrame:

@@ -49,6 +49,16 @@ def test_wider_filters_learn_a_phrase_of_harmless_words():
     assert ((scores >= 0.7) == toxic[300:]).mean() >= 0.95
 
 
+def test_a_training_text_is_calibrated_without_the_evidence_that_it_alone_gave():
+    texts, toxic = labelled_texts(range(150))
+    texts[0] = "Nincompoop"
+    trained = text_cnn.train(pa.array(texts), toxic)
+    asked = pa.array([texts[0], texts[3], "a new blockhead", ""])
+    scores = trained.scores(asked)
+    as_unseen = trained.scores_as_unseen(asked, scores)
+    assert as_unseen[0] < scores[0] and as_unseen[1] >= 0.7 and (as_unseen[2:] == scores[2:]).all()
+
+
 def test_held_out_documents_of_the_sample(spark, large_sample_dir):
     scored = {row.doc_id: row for row in queries.toxicity_scores(spark, large_sample_dir).collect()}
     assert len(scored) == len(load(large_sample_dir, "documents"))
