@@ -108,6 +108,8 @@ def day_prices_for(offers: DataFrame, wanted: DataFrame) -> DataFrame:
     is_quiet, is_busy = (on_dates(F.col("offer_date"), days) for days in (quiet, sorted(key_bytes.keys() - quiet)))
     quiet_keys = broadcast_if_small(wanted.where(is_quiet), sum(map(key_bytes.get, quiet)))
     thinned = product_daily_mean(offers.where(is_quiet).join(quiet_keys, PRODUCT_DAY, "left_semi"))
+    if fit_together:
+        return thinned
     # Spark would move a semi-join below the aggregation, so this is an inner join with distinct keys.
     averaged = lookup(product_daily_mean(offers.where(is_busy)), wanted.where(is_busy).distinct(), PRODUCT_DAY)
     return thinned.unionByName(averaged)
