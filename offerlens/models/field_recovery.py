@@ -27,10 +27,10 @@ _MIN_CONTRAST = 4
 
 
 def read_pages(responses: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
-    """Each well-fetched page once, with the fields that its layout has ``found`` and its located ``texts``.
+    """Each well-fetched page once, with the fields that its layout has ``found``, its ``content`` and ``elements``.
 
-    An element with more characters, spaces and digits aside, than twice the longest field found on any page is a
-    section and looks like no field. Its text is not spelled out.
+    Every element is kept and points into the content. For learning, it also has its ``text``, unless it has more
+    characters, spaces and digits aside, than twice the longest field found on any page, and so can equal none of them.
     """
     body = F.col("body")
     pages = responses.where(is_good_fetch()).select(
@@ -44,20 +44,24 @@ def read_pages(responses: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     pages = scratch_table(pages.distinct())
     longest = pages.agg(F.max(F.greatest(*(F.length(F.col("found")[field]) for field in FIELDS)))).first()[0] or 0
 
-    def spelled_out(element: Column) -> Column:
-        text = F.substring("page.text", element["start"] + 1, element["length"]).cast("string")
-        return F.struct(*(element[name].alias(name) for name in ("location", "outer")), strip(text).alias("text"))
+    def with_text(element: Column) -> Column:
+        return element.withField("text", F.when(element["n_marks"] <= 2 * longest, spelled_out(element)))
 
-    candidates = F.filter("page.elements", lambda element: element["n_marks"] <= 2 * longest)
-    return scratch_table(pages.withColumn("texts", F.transform(candidates, spelled_out)).drop("page"))
+    pages = pages.withColumn("content", F.col("page.text"))
+    return scratch_table(pages.withColumn("elements", F.transform("page.elements", with_text)).drop("page"))
+
+
+def spelled_out(element: Column) -> Column:
+    """The whole text at an element's ``start`` and ``length`` in the ``content`` of its page."""
+    return strip(F.substring("content", element["start"] + 1, element["length"]).cast("string"))
 
 
 def learn_locations(pages: DataFrame) -> DataFrame:
     """From ``read_pages``, the locations to which a ``field`` has moved, with their ``n_pages`` and ``share``."""
     is_gap = F.col("parsed").isNull()
-    fields = pages.select("channel", "texts", _per_field())
+    fields = pages.select("channel", "elements", _per_field())
     looks = fields.where(F.col("parsed") != "").select("channel", "field", _look(F.col("parsed")).alias("look"))
-    texts = fields.select("channel", "field", "parsed", F.inline("texts"))
+    texts = fields.select("channel", "field", "parsed", F.inline("elements"))
     in_gaps = texts.where(is_gap).withColumn("look", _look(F.col("text")))
     fillers = lookup(in_gaps, looks.distinct(), looks.columns, "left_semi")
 
@@ -78,15 +82,16 @@ def recover_fields(pages: DataFrame, locations: DataFrame) -> DataFrame:
 
     A learned location goes first, because on a page that has it the old layout can only find a decoy.
     """
-    candidates = lookup(pages.select("response_id", "channel", F.inline("texts")), locations, ["channel", "location"])
-    choice = F.struct("share", "location", "text")
+    elements = pages.select("response_id", "channel", F.inline("elements"))
+    candidates = lookup(elements, locations, ["channel", "location"])
+    choice = F.struct("share", "location", "start", "length")
     best = candidates.groupBy("response_id").agg(
         *(F.max(F.when(F.col("field") == field, choice)).alias(f"best_{field}") for field in FIELDS)
     )
     columns = []
     for field, source in FIELDS.items():
         learned, parsed = F.col(f"best_{field}"), F.col("found")[field]
-        columns.append(F.coalesce(learned["text"], parsed).alias(field))
+        columns.append(F.coalesce(spelled_out(learned), parsed).alias(field))
         columns.append(F.coalesce(learned["location"], F.when(parsed.isNotNull(), LAYOUT)).alias(source))
     return pages.join(best, "response_id", "left").select("response_id", "channel", "url", "fetched_at", *columns)
 

@@ -6,12 +6,14 @@ or "dd after Seller". A rule is kept if it picks the right text nearly everywher
 from page to page never gather enough support, and the cards of other products lower the precision of loose rules.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.dates import utc_date
 from offerlens.functions.text import without_spaces
-from offerlens.models.field_recovery import FIELDS, LAYOUT
+from offerlens.models.field_recovery import FIELDS, LAYOUT, spelled_out
 from offerlens.operators.groups import top_row
 from offerlens.operators.joins import lookup, measured_side
 from offerlens.operators.pages import PAGE
@@ -31,16 +33,21 @@ def known_offers(pages: DataFrame) -> DataFrame:
 
 def learn_rules(pages: DataFrame, min_urls: int, min_precision: float) -> DataFrame:
     """From ``read_pages``, each ``rule`` that finds a ``field`` on ``n_urls`` of a channel, with its ``precision``."""
-    dated = pages.select(*PAGE, utc_date(F.col("fetched_at")).alias("fetch_date"), "texts")
-    elements = _elements(lookup(dated, known_offers(pages), _PAGE_DAY))
-    text = without_spaces(F.col("text"))
-    shown = F.coalesce(*(F.when(text == without_spaces(F.col("known")[field]), field) for field in FIELDS))
-    uses = _with_rules(scratch_table(elements.withColumn("shown", shown).drop("known", "text")))
 
-    hits = uses.where(F.col("shown").isNotNull()).groupBy(*_RULE, F.col("shown").alias("field"))
+    def with_shown(element: Column) -> Column:
+        text = without_spaces(element["text"])
+        shown = F.coalesce(*(F.when(text == without_spaces(F.col("known")[field]), field) for field in FIELDS))
+        return element.withField("shown", shown).dropFields("text")
+
+    dated = pages.select(*PAGE, utc_date(F.col("fetched_at")).alias("fetch_date"), "content", "elements")
+    examples = lookup(dated, known_offers(pages), _PAGE_DAY)
+    examples = scratch_table(examples.select(*PAGE, "content", F.transform("elements", with_shown).alias("elements")))
+
+    showing = _elements(examples, lambda element, _: element["shown"].isNotNull()).where(F.col("shown").isNotNull())
+    hits = _with_rules(showing).groupBy(*_RULE, F.col("shown").alias("field"))
     supported = hits.agg(F.count_distinct("url").alias("n_urls"), F.count("*").alias("n_hits"))
     supported = measured_side(supported.where(F.col("n_urls") >= min_urls))
-    tried = uses.join(supported, _RULE).groupBy(*supported.columns).count()
+    tried = _matches(examples, supported).groupBy(*supported.columns).count()
     rated = tried.where(F.col("n_hits") >= min_precision * F.col("count"))
     # One miss is assumed, so that of two flawless rules the better supported one ranks higher.
     return rated.select(*_RULE, "field", "n_urls", (F.col("n_hits") / (F.col("count") + 1)).alias("precision"))
@@ -48,27 +55,41 @@ def learn_rules(pages: DataFrame, min_urls: int, min_precision: float) -> DataFr
 
 def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Each page's fields and their source. The most precise rule that applies wins, and then the first element."""
-    matches = _with_rules(_elements(pages.select("response_id", "channel", "texts"))).join(measured_side(rules), _RULE)
-    choice = F.struct("precision", -F.col("place"), "rule", "text")
+    matches = _matches(pages.select("response_id", "channel", "content", "elements"), measured_side(rules))
+    choice = F.struct("precision", -F.col("place"), "rule", "start", "length")
     best = matches.groupBy("response_id").agg(
         *(F.max(F.when(F.col("field") == field, choice)).alias(f"best_{field}") for field in FIELDS)
     )
     columns = []
     for field, source in FIELDS.items():
         learned, parsed = F.col(f"best_{field}"), F.col("found")[field]
-        has_moved = learned.isNotNull() & ~without_spaces(learned["text"]).eqNullSafe(without_spaces(parsed))
-        columns.append(F.when(has_moved, learned["text"]).otherwise(parsed).alias(field))
+        text = spelled_out(learned)
+        has_moved = learned.isNotNull() & ~without_spaces(text).eqNullSafe(without_spaces(parsed))
+        columns.append(F.when(has_moved, text).otherwise(parsed).alias(field))
         columns.append(F.when(has_moved, learned["rule"]).when(parsed.isNotNull(), LAYOUT).alias(source))
     return pages.join(best, "response_id", "left").select("response_id", *PAGE, "fetched_at", *columns)
 
 
-def _elements(pages: DataFrame) -> DataFrame:
-    """A row per located text, with its ``place`` on the page and the text before it as its ``label``."""
+def _matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """A row per element, however long, and each of the ``rules`` that applies to it."""
+    # A rule contains its label, so a text that is longer than every rule is the label of none.
+    longest = rules.agg(F.max(F.length("rule"))).first()[0] or 0
+    return _with_rules(_elements(pages, lambda _, before: before["n_marks"] <= longest)).join(rules, _RULE)
+
+
+def _elements(pages: DataFrame, needs_label: Callable[[Column, Column], Column]) -> DataFrame:
+    """A row per element, with its ``place`` on the page and the text before it as its ``label``.
+
+    Nested elements repeat each other's text. So a label is spelled out only if ``needs_label`` holds for the element
+    and the one before it.
+    """
 
     def placed(element: Column, place: Column) -> Column:
-        return element.withField("place", place).withField("label", F.get("texts", place - 1)["text"])
+        before = F.get("elements", place - 1)
+        label = F.when(needs_label(element, before), spelled_out(before))
+        return element.withField("place", place).withField("label", label)
 
-    return pages.select("*", F.inline(F.transform("texts", placed))).drop("texts")
+    return pages.select("*", F.inline(F.transform("elements", placed))).drop("content", "elements")
 
 
 def _with_rules(elements: DataFrame) -> DataFrame:
@@ -77,7 +98,7 @@ def _with_rules(elements: DataFrame) -> DataFrame:
     surroundings = F.concat(
         F.transform(_names(parent), lambda name: F.concat(number, F.lit(" in "), name)),
         F.transform(_names(F.col("outer")), lambda name: F.concat(number, F.lit(" under "), name)),
-        F.array(F.concat_ws(" ", F.lit(" after"), "label")),
+        F.array_compact(F.array(F.when(F.col("place") == 0, " after"), F.concat(F.lit(" after "), "label"))),
     )
     traits = elements.withColumns({"names": _names(own), "surroundings": surroundings})
     pairs = traits.withColumn("name", F.explode("names")).withColumn("surrounding", F.explode("surroundings"))

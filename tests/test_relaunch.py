@@ -31,6 +31,35 @@ def test_labels_in_any_order_changing_classes_and_other_products_cards(spark, tm
     assert_same_rows(recovered.select("response_id", *field_recovery.FIELDS), expected)
 
 
+def test_a_moved_title_far_longer_than_any_old_one_is_read_whole(spark, tmp_path):
+    # Pages made up for the test. The long title is never seen in the old layout.
+    old = '<span id="productTitle">{}</span><a id="sellerProfileTriggerId">{}</a><span class="aok-offscreen">{}'
+    new = '<main><h2 class="name">{}</h2><p class="by"><em>{}</em></p><div class="buy"><b>{}'
+    pages, expected = [], []
+    for number in range(7):
+        offer = f"Kettle {number}" + " größer" * 500 * (number == 6), f"Shop {number}", f"€{number}.99"
+        for response_id, layout in [(number, new), *[(100 + number, old)] * (number < 6)]:
+            pages.append((response_id, "amazon", str(number), 200, layout.format(*offer), None, at(7)))
+            expected.append((response_id, *offer))
+    recovered = relaunch_offer_recovery(spark, write_tables(tmp_path, relaunch_responses=pages))
+    assert_same_rows(recovered.select("response_id", *field_recovery.FIELDS), expected)
+
+
+def test_a_label_far_longer_than_any_field_makes_a_rule(spark, tmp_path):
+    # Pages made up for the test. Only its label tells the seller from the carrier.
+    kept = '<span id="productTitle">Kettle</span><span class="aok-offscreen">€1.99</span>'
+    pages, expected = [], []
+    for number in range(8):
+        seller = f"Shop {number}"
+        facts = [f"<dt>{'Sold by ' * 30}</dt><dd>{seller}</dd>", f"<dt>{'Sent by ' * 30}</dt><dd>Post</dd>"]
+        new, old = f"<dl>{''.join(facts[:: (-1) ** number])}</dl>", f'<a id="sellerProfileTriggerId">{seller}</a>'
+        for response_id, body in [(number, new), *[(100 + number, old)] * (number < 6)]:
+            pages.append((response_id, "amazon", str(number), 200, kept + body, None, at(7)))
+            expected.append((response_id, seller))
+    recovered = relaunch_offer_recovery(spark, write_tables(tmp_path, relaunch_responses=pages))
+    assert_same_rows(recovered.select("response_id", "seller"), expected)
+
+
 def test_moved_fields_of_held_out_urls_of_the_sample(spark, sample_dir):
     pages = field_recovery.read_pages(read_table(spark, sample_dir, "relaunch_responses"), LAYOUTS_WITH_SHOPS)
     is_held_out = F.crc32("url") % 3 == 0
