@@ -10,10 +10,11 @@ _GNU_NOTICE = (
     "program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
     "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {0} for more details."
 )
+# Their names and versions, each with the date that stands in the title of its full text.
 _GNU_LICENSES = {
-    "GPL": ("GNU General Public License", ["2.0", "3.0"]),
-    "LGPL": ("GNU Lesser General Public License", ["2.1", "3.0"]),
-    "AGPL": ("GNU Affero General Public License", ["3.0"]),
+    "GPL": ("GNU General Public License", {"2.0": "June 1991", "3.0": "29 June 2007"}),
+    "LGPL": ("GNU Lesser General Public License", {"2.1": "February 1999", "3.0": "29 June 2007"}),
+    "AGPL": ("GNU Affero General Public License", {"3.0": "19 November 2007"}),
 }
 # The conditions of the Creative Commons licences.
 _CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
@@ -70,8 +71,9 @@ def standard_templates() -> list[tuple[str, str]]:
     wordings = dict(_WORDINGS)
     for short_name, (name, versions) in _GNU_LICENSES.items():
         wordings[short_name] = [name]
-        for version in versions:
-            wordings[f"{short_name}-{version}"] = [f"{name}, version {version}", _GNU_NOTICE.format(name, version)]
+        for version, date in versions.items():
+            title = f"{name}, version {version}"
+            wordings[f"{short_name}-{version}"] = [title, f"{title}, {date}", _GNU_NOTICE.format(name, version)]
     for terms in _CC_LICENSES:
         name = "-".join(_CC_TERMS[term] for term in terms.split("-"))
         for version in ("3.0", "4.0"):

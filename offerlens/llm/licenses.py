@@ -4,11 +4,14 @@ Licence files and the licence headers of other files are matched to templates by
 vectors. A file that states no licence inherits that of the nearest directory above it that has a licence file.
 """
 
+import re
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.functions.text import strip
 from offerlens.llm.license_templates import ALL_RIGHTS_RESERVED, standard_templates
 from offerlens.operators.joins import lookup, measured_side
 from offerlens.scratch import scratch_table
@@ -16,7 +19,7 @@ from offerlens.scratch import scratch_table
 # What a licence file gets that matches no template. It is inherited too, since a licence further up does not apply.
 UNKNOWN = "NOASSERTION"
 
-# The names of licence files, and the words that make a line part of a licence header.
+# The names of licence files, and words that point to a notice whatever the templates are.
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+)?(\.(lesser|md|rst|txt))?$"
 _CUES = ["licen", "copyright", "rights", "permi", "distribut", "warrant", "public domain", "creative commons", "gpl"]
 # Words that say that a licence applies, but not which.
@@ -24,7 +27,22 @@ _STOP_WORDS = (
     "a an and are as available code distributed file identifier is it its licence licenced license licensed "
     "licenseref of or program project released software spdx terms the this to under v version work"
 ).split()
-_LINE_OR_SENTENCE_END = r"\n|(?<=[.!?]) (?=\p{Lu})"
+# So many words in a row from a template point to a notice, too.
+_CUE_WORDS = 3
+
+# A block is a run of comments, or else a run of other lines that are not blank.
+_COMMENT_START = r'(?:/\*|<!--|"""|//|#|--|;|%)'
+_COMMENT = rf'(?s:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|""".*?(?:"""|\z)|{_COMMENT_START}).*+'
+_BLOCK = rf"(?d){_COMMENT}(?:\n\h*+{_COMMENT})*+|\S.*+(?:\n\h*+(?!{_COMMENT_START})\S.*+)*+"
+# How a notice falls into blocks, these into paragraphs, these into sentences, and these into lines.
+_DIVISIONS = (
+    lambda notice: F.regexp_extract_all(notice, F.lit(_BLOCK), 0),
+    lambda block: F.split(block, r"\n[^\p{L}\p{N}\n]*+\n"),
+    lambda paragraph: F.split(paragraph, r"(?<=[.!?])\s[\s#*/;%-]*+(?=\p{Lu})"),
+    lambda sentence: F.split(sentence, r"\n"),
+)
+# Stands for a block without a cue, which ends a notice.
+_GAP = "\0"
 
 
 def scan_licenses(
@@ -35,17 +53,20 @@ def scan_licenses(
     ``license`` and ``similarity`` come from ``license_path``. ``origin`` is license_file, header or inherited; all
     four are null if nothing applies. ``templates`` are pairs of identifier and text, by default the standard ones.
 
-    A header is all lines, anywhere in a text of any length, that speak of licensing. A licence file or header is
-    matched as a whole and, failing that, line by line, where the first match counts. Equal similarities go to the
-    first identifier, and of several licence files in a directory the most similar one is inherited.
+    Cues only locate a notice, anywhere in a text of any length: they are general words of licensing and any three words
+    in a row of a template. A notice is a run of whole comment blocks or paragraphs with a cue each, and a header is all
+    notices of a text. A licence file or header is matched as a whole. Failing that, the first match in reading order
+    counts, where a notice, block, paragraph or sentence goes before its parts, down to lines. Equal similarities go to
+    the first identifier, and of several licence files in a directory the most similar one is inherited.
 
     A null or empty text states no licence. A file with a null ``repo`` or ``path`` neither inherits nor bequeaths one.
     Repeated rows and null ids each keep their row, and no rows give no rows.
     """
-    listed = scratch_table(_with_passages(files))
+    templates = templates or standard_templates()
+    listed = scratch_table(_with_passages(files, _cue_pattern(templates)))
     wordings = listed.where(F.size("passages") > 0).select("notice", "passages").distinct()
     passages = scratch_table(wordings.select("notice", F.posexplode("passages").alias("place", "passage")))
-    matches = match_templates(passages.select("passage").distinct(), templates or standard_templates())
+    matches = match_templates(passages.select("passage").distinct(), templates)
     matched = lookup(passages, matches.where(F.col("similarity") >= min_similarity), ["passage"])
     preference = F.struct(F.col("license") == ALL_RIGHTS_RESERVED, "place", "license", "similarity")
     by_notice = matched.groupBy("notice").agg(F.min(preference).alias("best"))
@@ -68,16 +89,22 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
     """
     listing = F.arrays_zip(*(F.lit(list(column)) for column in zip(*sorted(set(templates)))))
     known = passages.sparkSession.range(1, numPartitions=1).select(F.inline(listing).alias("license", "passage"))
-    texts = known.unionByName(passages, allowMissingColumns=True).withColumn("key", F.unhex(F.sha2("passage", 256)))
-    uses = _term_uses(texts)
+    texts = known.unionByName(passages, allowMissingColumns=True)
+    # Every term carries the key of its text through the shuffles, so it is a mere number. Storing it keeps it fixed.
+    texts = scratch_table(texts.withColumn("key", F.monotonically_increasing_id()))
+    # A text is smaller than its terms, and these are counted where it lands.
+    uses = _term_uses(texts.repartition("key"))
     counts = scratch_table(uses.groupBy("license", "key", "term").agg(F.count("*").alias("n_uses")))
-    n_texts = counts.select("license", "key").distinct().count()
-    rarity = counts.groupBy("term").agg((1 + F.log((1 + n_texts) / (1 + F.count("*")))).alias("idf"))
+    n_texts = counts.select("key").distinct().count()
+    idf = (1 + F.log((1 + n_texts) / (1 + F.count("*")))).alias("idf")
+    rarity = counts.groupBy("term").agg(idf, F.bool_or(F.col("license").isNotNull()).alias("in_template"))
     weighted = lookup(counts, rarity, ["term"]).withColumn("weight", (1 + F.log("n_uses")) * F.col("idf"))
 
-    # A text's terms are bounded by its length. Gathered in one row, its vector is normalised without a further join.
+    # All terms count for a vector's norm, but only those of a template for a product. These are gathered in one row,
+    # and so normalised without a further join.
     norm = F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
-    vectors = weighted.groupBy("license", "key").agg(F.collect_list(F.struct("term", "weight")).alias("entries"), norm)
+    shared = F.collect_list(F.when(F.col("in_template"), F.struct("term", "weight"))).alias("entries")
+    vectors = weighted.groupBy("license", "key").agg(shared, norm)
     entries = vectors.select("license", "key", "norm", F.inline("entries"))
     entries = scratch_table(entries.select("license", "key", "term", (F.col("weight") / F.col("norm")).alias("weight")))
     of_templates = entries.where(F.col("license").isNotNull()).toDF("license", "template", "term", "template_weight")
@@ -90,17 +117,55 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
     return asked.join(nearest, "key").select("passage", "best.license", "best.similarity")
 
 
-def _with_passages(files: DataFrame) -> DataFrame:
+def _cue_pattern(templates: Sequence[tuple[str, str]]) -> str:
+    """A pattern for the ``_CUES`` and the phrases of the templates, however they are wrapped or punctuated."""
+    phrases = set()
+    for _, text in templates:
+        words = re.findall(r"[^\W_]+", re.sub(r"(?<=[0-9])\.0\b", "", text.lower()))
+        if len(words) == 1:
+            # On its own, a name like "MIT" is more often something else than a licence.
+            phrases |= {f"under {words[0]}", f"under the {words[0]}"}
+        elif words:
+            starts = range(max(len(words) - _CUE_WORDS, 0) + 1)
+            phrases |= {" ".join(words[start : start + _CUE_WORDS]) for start in starts}
+    return rf"(?i){_any_of(sorted(_CUES))}|(?<![\p{{L}}\p{{N}}])(?u:{_any_of(sorted(phrases))})"
+
+
+def _any_of(phrases: Sequence[str]) -> str:
+    """A pattern for sorted phrases that tries a common beginning once, so that their number hardly slows it."""
+    if "" in phrases:
+        return ""
+    branches = [
+        (r"[^\p{L}\p{N}]++" if first == " " else first) + _any_of([phrase[1:] for phrase in alike])
+        for first, alike in groupby(phrases, key=lambda phrase: phrase[0])
+    ]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+
+
+def _with_parts(passages: Column, cue: str, level: int = 0) -> Column:
+    """Those of the passages that have a cue, each whole and followed by its ever smaller parts that have one."""
+    located = F.filter(passages, lambda passage: passage.rlike(cue))
+    if level == len(_DIVISIONS):
+        return located
+
+    def whole_then_parts(passage: Column) -> Column:
+        return F.concat(F.array(passage), _with_parts(_DIVISIONS[level](passage), cue, level + 1))
+
+    return F.flatten(F.transform(located, whole_then_parts))
+
+
+def _with_passages(files: DataFrame, cue: str) -> DataFrame:
     """Reduce each text to the ``passages`` to match, and name these by their digest, the ``notice``."""
-    text, lines = F.coalesce("text", F.lit("")), F.col("lines")
+    text, blocks = F.coalesce("text", F.lit("")), F.col("blocks")
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    cue = f"(?i){'|'.join(_CUES)}"
-    cue_lines = F.filter(F.split(text, _LINE_OR_SENTENCE_END), lambda line: line.rlike(cue))
-    whole = F.when(is_license_file, text).when(F.size(lines) > 1, F.array_join(lines, "\n"))
+    located = F.transform(F.regexp_extract_all(text, F.lit(_BLOCK), 0), lambda block: F.when(block.rlike(cue), block))
+    whole = F.when(is_license_file, text).otherwise(F.array_join(blocks, "\n\n"))
+    notices = F.split(F.array_join(blocks, "\n\n", _GAP), _GAP)
+    passages = F.transform(F.concat(F.array(whole), _with_parts(notices, cue)), strip)
     folders = F.filter(F.split(F.regexp_replace("path", r"[^/]*\z", ""), "/"), lambda name: ~name.isin("", "."))
     return (
-        files.select("doc_id", "repo", "path", "text", F.when(text.rlike(cue), cue_lines).alias("lines"))
-        .withColumn("passages", F.array_compact(F.concat(F.array(whole), F.coalesce(lines, F.array()))))
+        files.select("doc_id", "repo", "path", "text", located.alias("blocks"))
+        .withColumn("passages", F.array_remove(F.array_distinct(passages), ""))
         .select(
             "doc_id",
             "repo",

@@ -1,7 +1,12 @@
-"""Matching licence wording and inheriting it along paths. The files and their notices are made up for the tests."""
+"""Matching licence wording and inheriting it along paths. The files and their notices are made up for the tests.
+
+Only ``license_texts`` holds verbatim copies of real licences.
+"""
 
 import math
+import textwrap
 from collections import Counter
+from pathlib import Path
 
 from offerlens.llm.license_templates import ALL_RIGHTS_RESERVED
 from offerlens.llm.licenses import UNKNOWN, match_templates, scan_licenses
@@ -22,12 +27,70 @@ GPL_HEADER = """# This program is free software; you can redistribute it and/or
 # the Free Software Foundation; either version 2 of the License, or
 # (at your option) any later version.
 print(1)"""
+BSD_PARAGRAPHS = [
+    "Copyright 2020, Example Inc. All rights reserved.",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:",
+    "* Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer.",
+    "* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "* Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission.",
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
+    "PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT OWNER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, "
+    "INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF "
+    "SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY "
+    "THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING "
+    "IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.",
+]
 
 
 def files(spark, rows):
     return with_clashes(spark.createDataFrame(rows, "doc_id long, repo string, path string, text string").coalesce(2))
 
 
+def wrapped(paragraphs, line_format="{}"):
+    text = "\n\n".join(textwrap.fill(paragraph, 64) for paragraph in paragraphs)
+    return "\n".join(map(line_format.format, text.split("\n")))
+
+
+def assert_licenses(spark, cases, templates=None):
+    rows = [(number, str(number), path, text) for number, (path, text, _) in enumerate(cases)]
+    found = scan_licenses(files(spark, rows), templates).select("path", "license")
+    assert dict(found.collect()) == {path: identifier for path, _, identifier in cases}
+
+
+def test_wrapped_notices_are_matched_whole(spark):
+    code, two_clauses = prose(3, 2000), BSD_PARAGRAPHS[:4] + BSD_PARAGRAPHS[5:]
+    cases = [
+        ("slashes", f"{wrapped(BSD_PARAGRAPHS, '// {}')}\n{code}", "BSD-3-Clause"),
+        ("hashes", f"{code}\n{wrapped(BSD_PARAGRAPHS, '# {}')}".replace("\n", "\r\n"), "BSD-3-Clause"),
+        ("stars", f"/*\n{wrapped(BSD_PARAGRAPHS, ' * {}')}\n */\n{code}", "BSD-3-Clause"),
+        ("box", f"{wrapped(BSD_PARAGRAPHS, '/* {:64} */')}\n{code}", "BSD-3-Clause"),
+        ("plain", f"{code}\n\n{wrapped(BSD_PARAGRAPHS)}\n\n{code}", "BSD-3-Clause"),
+        ("two", f"{wrapped(two_clauses, '// {}')}\n{code}", "BSD-2-Clause"),
+        ("sentence", f"{code}. Licensed under the GNU General Public License,\nversion 3. Then {code}", "GPL-3.0"),
+        ("long", "// x\n" * 30_000 + "// SPDX-License-Identifier: MIT\n" + "x\n" * 30_000, "MIT"),
+    ]
+    assert_licenses(spark, cases)
+
+
+def test_full_licence_files_get_their_version(spark):
+    texts = {name: (Path(__file__).parent / "license_texts" / name).read_text() for name in ("GPL-2", "GPL-3")}
+    cases = [(f"{name}/COPYING", text, f"{name}.0") for name, text in texts.items()]
+    # Among many mentions of its name, the date in a licence's title outweighs the name.
+    cases += [(str(seed), f"{prose(seed, 40)}\n{GPL_LINE}", "GPL-3.0") for seed in range(500)]
+    assert_licenses(spark, cases)
+
+
+def test_notices_are_located_by_the_templates_given(spark):
+    wording = "Do whatever you like with this stuff, and if we meet some day, buy me a cup of tea in return."
+    cases = [("a", f"{wrapped([wording], '# {}')}\n{prose(3, 500)}", "Teaware"), ("b", prose(3, 500), None)]
+    assert_licenses(spark, cases, [("Teaware", wording)])
+
+
 def test_files_state_a_licence_or_inherit_the_nearest(spark):
     def header(path, text, identifier):
         return "r", path, text, identifier, "header", path
