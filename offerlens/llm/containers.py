@@ -58,6 +58,8 @@ class Container:
     is_header: bool = False
     has_title: bool = False
     prose: float = 0
+    n_chars: int = 0
+    n_unlinked: int = 0
     first: int = 0
     stop: int | None = None
 
@@ -86,6 +88,10 @@ class Container:
             around = around.parent
         return around is not None
 
+    def continues(self, main: "Container") -> bool:
+        """Whether this can be a further part of the article in ``main``: it is no menu, and lies in no other noise."""
+        return self.noise in (None, main.noise) and not _is_menu(self.n_unlinked, self.n_chars)
+
 
 class _Context(NamedTuple):
     tag: str
@@ -111,6 +117,9 @@ class Page:
 
         A later path goes first if it is the page's own best and lies inside the earlier one, which then belongs to
         another template and is only a wrapper here.
+
+        All containers at the path are read, in page order. Where it ends in a div or td without a class, those beside
+        the best one are left out if they lie in other noise or hold little but links.
         """
         candidates = [container for container in self.containers if container.noise is not container]
         present, best = {container.path for container in candidates}, self.best()
@@ -119,8 +128,9 @@ class Page:
             path = best.path
         chosen = [container for container in candidates if container.path == path]
         if chosen[0].steps[-1] in ("div", "td"):
-            # Without a class, siblings of the article cannot be told from further parts of it.
-            chosen = [max(chosen, key=lambda container: container.score)]
+            # Without a class, only what they hold tells further parts of the article from its neighbours.
+            main = max(chosen, key=lambda container: container.score)
+            chosen = [container for container in chosen if container is main or container.continues(main)]
         lines, done = [], 0
         for container in chosen:
             stop = len(self.blocks) if container.stop is None else container.stop
@@ -149,6 +159,10 @@ def parse_page(html: str) -> Page:
         if text:
             pieces.append((text, stack[-1]))
     _end_block(page, pieces)
+    for container in reversed(page.containers):
+        if container.parent and container.noise is not container:
+            container.parent.n_chars += container.n_chars
+            container.parent.n_unlinked += container.n_unlinked
     return page
 
 
@@ -192,6 +206,11 @@ def _read_element(tag: str, attribute_text: str) -> tuple[str, float, set[str]]:
     return ".".join([tag, *sorted(names)]), 0 if marks else factor, marks
 
 
+def _is_menu(n_unlinked: int, n_chars: int) -> bool:
+    """Whether a text is little but links."""
+    return 4 * n_unlinked < n_chars
+
+
 def _end_block(page: Page, pieces: list[tuple[str, _Context]]) -> None:
     if not pieces:
         return
@@ -201,8 +220,9 @@ def _end_block(page: Page, pieces: list[tuple[str, _Context]]) -> None:
         return
     _, container, block_tag, *_ = shown[0][1]
     n_prose = sum(len(text.strip()) for text, context in shown if not context.is_link)
-    if block_tag not in _PROSE_TAGS and 4 * n_prose < len(text):
-        # Little but links, as in a menu.
+    container.n_chars += len(text)
+    container.n_unlinked += n_prose
+    if block_tag not in _PROSE_TAGS and _is_menu(n_prose, len(text)):
         return
     noise = container.noise
     if block_tag in _HEADING_TAGS and noise and noise.is_header and not noise.parent.is_whole_page:

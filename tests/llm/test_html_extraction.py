@@ -44,6 +44,28 @@ def test_the_article_is_found_among_its_surroundings(story):
     assert parse_page(SURROUNDINGS % story).article([])[1] == "Head\nOne & two\nThree four"
 
 
+@pytest.mark.parametrize("tag", ["div", "td"])
+def test_an_article_split_over_containers_without_a_class_is_read_whole(spark, tag):
+    first, second = "a" * 600, "b" * 400
+    parts = [
+        "<p>Lead</p>",
+        f"<h1>Head</h1><p>{first}</p>",
+        "<h3>More</h3><ul>" + "<li><a href=/x>Another story</a></li>" * 5 + "</ul>",
+        f"<p>{second}</p><nav>{'<a href=/x>Next page</a>' * 200}</nav>",
+        "<p><a href=/x>Back to all stories</a></p>",
+    ]
+    inner = "".join(f"<{tag}>{part}</{tag}>" for part in parts)
+    page = f"<body><div class=post>{inner}<{tag} role=banner><p>Buy</p></{tag}></div>"
+    found = extract_main_text(pages(spark, [(number, "http://a.example", page) for number in range(2)]))
+    expected = f"Lead\nHead\n{first}\n{second}", f"html>body>div.post>{tag}", True
+    assert_same_rows(found.select("text", "path", "by_consensus"), [expected] * 2)
+
+
+def test_a_hidden_container_at_the_path_of_the_article_is_no_part_of_it():
+    page = parse_page("<body><div><div>One</div><div>Two</div></div><div hidden><div>No</div></div>")
+    assert page.article(["html>body>div>div"])[1] == "One\nTwo"
+
+
 def test_a_form_around_the_whole_page_does_not_hide_it():
     assert parse_page("<body><form><nav>Menu</nav><div><p>Story</p></div></form>").article([])[1] == "Story"
 
