@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACE = r"\p{IsWhite_Space}"
+_SPACES = " \t\n\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 _WORD = r"[\p{L}\p{Nd}]+"
 
 # Query parameters that only say where a visitor came from, and words that only give a company's legal form.
@@ -13,7 +14,7 @@ _LEGAL_FORMS = "ag|co|gbr|gmbh|inc|kg|llc|ltd|ohg|ug"
 
 def strip(text: Column) -> Column:
     """Remove outer Unicode white space. Spark's ``trim`` would leave tabs, line breaks and no-break spaces."""
-    return F.regexp_replace(text, rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.btrim(text, F.lit(_SPACES))
 
 
 def without_spaces(text: Column) -> Column:

@@ -6,6 +6,8 @@ field's new home if its text looks like the field where the layout finds none, a
 The second condition rules out decoys such as struck-through prices, which stand on both kinds of page alike.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ _MIN_CONTRAST = 4
 def read_pages(responses: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """Each well-fetched page once, with the fields that its layout has ``found``, its ``content`` and ``elements``.
 
-    Every element is kept and points into the content. For learning, it also has its ``text``, unless it has more
-    characters, spaces and digits aside, than twice the longest field found on any page, and so can equal none of them.
+    Every element is kept and points into the content. ``max_marks`` is twice the longest field found on any page. An
+    element with more characters than that, spaces and digits aside, can equal none of them, so learning passes it over.
     """
     body = F.col("body")
     pages = responses.where(is_good_fetch()).select(
@@ -43,26 +45,37 @@ def read_pages(responses: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     )
     pages = scratch_table(pages.distinct())
     longest = pages.agg(F.max(F.greatest(*(F.length(F.col("found")[field]) for field in FIELDS)))).first()[0] or 0
+    parts = {"content": F.col("page.text"), "elements": F.col("page.elements"), "max_marks": F.lit(2 * longest)}
+    return pages.withColumns(parts).drop("page")
+
 
-    def with_text(element: Column) -> Column:
-        return element.withField("text", F.when(element["n_marks"] <= 2 * longest, spelled_out(element)))
+def each_element(figure: Callable[[Column, Column, Column], Column]) -> Column:
+    """An array with a ``figure`` for each element of a page, from the element, its place and its unstripped text."""
 
-    pages = pages.withColumn("content", F.col("page.text"))
-    return scratch_table(pages.withColumn("elements", F.transform("page.elements", with_text)).drop("page"))
+    def over(content: Column) -> Column:
+        return F.transform("elements", lambda element, place: figure(element, place, _text_in(content, element)))
+
+    # Spark copies a binary column whenever it is read. As the variable of a function, it is read once per page.
+    return F.transform(F.array("content"), over)[0]
 
 
 def spelled_out(element: Column) -> Column:
     """The whole text at an element's ``start`` and ``length`` in the ``content`` of its page."""
-    return strip(F.substring("content", element["start"] + 1, element["length"]).cast("string"))
+    return strip(_text_in(F.col("content"), element))
 
 
 def learn_locations(pages: DataFrame) -> DataFrame:
     """From ``read_pages``, the locations to which a ``field`` has moved, with their ``n_pages`` and ``share``."""
     is_gap = F.col("parsed").isNull()
-    fields = pages.select("channel", "elements", _per_field())
+    fields = pages.select("channel", "content", "elements", "max_marks", _per_field())
     looks = fields.where(F.col("parsed") != "").select("channel", "field", _look(F.col("parsed")).alias("look"))
-    texts = fields.select("channel", "field", "parsed", F.inline("elements"))
-    in_gaps = texts.where(is_gap).withColumn("look", _look(F.col("text")))
+    texts = fields.select("channel", "field", "parsed", F.explode("elements.location").alias("location"))
+
+    def with_look(element: Column, _: Column, text: Column) -> Column:
+        look = F.when(element["n_marks"] <= F.col("max_marks"), _look(text))
+        return F.struct(element["location"].alias("location"), look.alias("look"))
+
+    in_gaps = fields.where(is_gap).select("channel", "field", F.inline(each_element(with_look)))
     fillers = lookup(in_gaps, looks.distinct(), looks.columns, "left_semi")
 
     place = ["channel", "field", "location"]
@@ -96,6 +109,10 @@ def recover_fields(pages: DataFrame, locations: DataFrame) -> DataFrame:
     return pages.join(best, "response_id", "left").select("response_id", "channel", "url", "fetched_at", *columns)
 
 
+def _text_in(content: Column, element: Column) -> Column:
+    return F.substring(content, element["start"] + 1, element["length"]).cast("string")
+
+
 def _per_field() -> Column:
     """Generator: one row per ``field``, with the text that the layout ``parsed``."""
     found = F.col("found")

@@ -12,16 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.dates import utc_date
-from offerlens.functions.text import without_spaces
-from offerlens.models.field_recovery import FIELDS, LAYOUT, spelled_out
+from offerlens.functions.text import strip, without_spaces
+from offerlens.models.field_recovery import FIELDS, LAYOUT, each_element, spelled_out
 from offerlens.operators.groups import top_row
-from offerlens.operators.joins import lookup, measured_side
+from offerlens.operators.joins import broadcast_if_small, lookup, may_broadcast, measured_side, row_bytes
 from offerlens.operators.pages import PAGE
 from offerlens.scratch import scratch_table
 
 _PAGE_DAY = [*PAGE, "fetch_date"]
 _RULE = ["channel", "rule"]
-_LOCATION_PARTS = r"(?s)^(?:(.*) > )?(.*?)(\[\d+\])?$"
+_BYTES_PER_HASH = 16
+_STEP = " > "
+_NUMBER = r"\[\d+\]\z"
 
 
 def known_offers(pages: DataFrame) -> DataFrame:
@@ -34,20 +36,22 @@ def known_offers(pages: DataFrame) -> DataFrame:
 def learn_rules(pages: DataFrame, min_urls: int, min_precision: float) -> DataFrame:
     """From ``read_pages``, each ``rule`` that finds a ``field`` on ``n_urls`` of a channel, with its ``precision``."""
 
-    def with_shown(element: Column) -> Column:
-        text = without_spaces(element["text"])
-        shown = F.coalesce(*(F.when(text == without_spaces(F.col("known")[field]), field) for field in FIELDS))
-        return element.withField("shown", shown).dropFields("text")
+    def shown(element: Column, _: Column, text: Column) -> Column:
+        number = F.array_position("known", without_spaces(text)).cast("int")
+        return F.when(element["n_marks"] <= F.col("known_length"), F.get(F.lit(list(FIELDS)), number - 1))
 
+    compact = [without_spaces(F.col("known")[field]) for field in FIELDS]
+    sought = {"known": F.array(*compact), "known_length": F.greatest(*map(F.length, compact))}
     dated = pages.select(*PAGE, utc_date(F.col("fetched_at")).alias("fetch_date"), "content", "elements")
-    examples = lookup(dated, known_offers(pages), _PAGE_DAY)
-    examples = scratch_table(examples.select(*PAGE, "content", F.transform("elements", with_shown).alias("elements")))
+    examples = lookup(dated, known_offers(pages).withColumns(sought), _PAGE_DAY)
+    examples = scratch_table(examples.select(*PAGE, "content", "elements", each_element(shown).alias("shown")))
 
-    showing = _elements(examples, lambda element, _: element["shown"].isNotNull()).where(F.col("shown").isNotNull())
+    showing = _elements(examples, lambda _, place: F.get("shown", place + 1).isNotNull(), "shown")
+    showing = showing.where(F.col("shown").isNotNull())
     hits = _with_rules(showing).groupBy(*_RULE, F.col("shown").alias("field"))
     supported = hits.agg(F.count_distinct("url").alias("n_urls"), F.count("*").alias("n_hits"))
     supported = measured_side(supported.where(F.col("n_urls") >= min_urls))
-    tried = _matches(examples, supported).groupBy(*supported.columns).count()
+    tried = _matches(examples.drop("shown"), supported).groupBy(*supported.columns).count()
     rated = tried.where(F.col("n_hits") >= min_precision * F.col("count"))
     # One miss is assumed, so that of two flawless rules the better supported one ranks higher.
     return rated.select(*_RULE, "field", "n_urls", (F.col("n_hits") / (F.col("count") + 1)).alias("precision"))
@@ -72,41 +76,59 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """A row per element, however long, and each of the ``rules`` that applies to it."""
+    longest, n_rules, n_bytes = rules.agg(F.max(F.length("rule")), F.count("*"), F.sum(row_bytes(rules))).first()
     # A rule contains its label, so a text that is longer than every rule is the label of none.
-    longest = rules.agg(F.max(F.length("rule"))).first()[0] or 0
-    return _with_rules(_elements(pages, lambda _, before: before["n_marks"] <= longest)).join(rules, _RULE)
+    candidates = _with_rules(_elements(pages, lambda before, _: before["n_marks"] <= (longest or 0)))
+    if not may_broadcast(pages.sparkSession, n_bytes or 0):
+        # The far smaller hashes of the rules keep most candidates out of the shuffle.
+        hashes = broadcast_if_small(rules.select(F.xxhash64(*_RULE).alias("hash")), _BYTES_PER_HASH * n_rules)
+        candidates = candidates.join(hashes, F.xxhash64(*_RULE) == F.col("hash"), "left_semi")
+    return candidates.join(rules, _RULE)
 
 
-def _elements(pages: DataFrame, needs_label: Callable[[Column, Column], Column]) -> DataFrame:
-    """A row per element, with its ``place`` on the page and the text before it as its ``label``.
+def _elements(pages: DataFrame, is_label: Callable[[Column, Column], Column], *per_element: str) -> DataFrame:
+    """A row per element, with its ``place``, the text before it as its ``label``, and its entries in ``per_element``.
 
-    Nested elements repeat each other's text. So a label is spelled out only if ``needs_label`` holds for the element
-    and the one before it.
+    Nested elements repeat each other's text. So a label is spelled out only if ``is_label`` holds for the element
+    before and its place.
     """
-
-    def placed(element: Column, place: Column) -> Column:
-        before = F.get("elements", place - 1)
-        label = F.when(needs_label(element, before), spelled_out(before))
-        return element.withField("place", place).withField("label", label)
-
-    return pages.select("*", F.inline(F.transform("elements", placed))).drop("content", "elements")
+    texts = each_element(lambda element, place, text: F.when(is_label(element, place), strip(text)))
+    labelled = pages.withColumn("label", F.slice(F.array_prepend(texts, F.lit(None)), 1, F.size("elements")))
+    arrays = "elements", "label", *per_element
+    rows = labelled.select("*", F.posexplode(F.arrays_zip(*arrays)).alias("place", "entry")).drop("content", *arrays)
+    return rows.select("*", "entry.elements.*", *(f"entry.{name}" for name in arrays[1:])).drop("entry")
 
 
 def _with_rules(elements: DataFrame) -> DataFrame:
-    """A row per element and ``rule`` that applies to it. After a label, the element's number does not matter."""
-    parent, own, number = (F.regexp_extract("location", _LOCATION_PARTS, part) for part in (1, 2, 3))
-    surroundings = F.concat(
-        F.transform(_names(parent), lambda name: F.concat(number, F.lit(" in "), name)),
-        F.transform(_names(F.col("outer")), lambda name: F.concat(number, F.lit(" under "), name)),
-        F.array_compact(F.array(F.when(F.col("place") == 0, " after"), F.concat(F.lit(" after "), "label"))),
+    """A row per element and ``rule`` that applies to it. After a label, the element's number does not matter.
+
+    A step like "p#a.b.c" is named by its tag alone, and with its id or any one of its classes. There are hundreds of
+    rows per page, so each part of a location is cut out once, and only with expressions that Spark compiles.
+    """
+    last, number = F.col("last"), F.col("number")
+    parent = F.substring("location", 1, F.length("location") - F.length(last) - len(_STEP))
+    after = F.when(F.col("place") == 0, " after").otherwise(F.concat(F.lit(" after "), "label"))
+    sides = (F.concat(number, F.lit(" in ")), parent), (F.concat(number, F.lit(" under ")), F.col("outer"))
+    surroundings = (F.struct(link.alias("link"), step.alias("step")) for link, step in (*sides, (after, F.lit(""))))
+    return (
+        elements.withColumn("last", F.substring_index("location", _STEP, -1))
+        .withColumn("number", F.when(last.endswith("]"), F.regexp_extract(last, _NUMBER, 0)).otherwise(""))
+        .withColumn("own", F.substring(last, 1, F.length(last) - F.length(number)))
+        .withColumns({"own_tag": _tag("own"), "own_marks": _marks("own")})
+        .select("*", F.inline(F.array(*surroundings)))
+        .where(F.col("link").isNotNull())
+        .select("*", F.concat("link", _tag("step")).alias("link_to_tag"))
+        .withColumn("mark", F.explode(_marks("step")))
+        .withColumn("own_mark", F.explode_outer("own_marks"))
+        .select(*elements.columns, F.concat_ws("", "own_tag", "own_mark", "link_to_tag", "mark").alias("rule"))
     )
-    traits = elements.withColumns({"names": _names(own), "surroundings": surroundings})
-    pairs = traits.withColumn("name", F.explode("names")).withColumn("surrounding", F.explode("surroundings"))
-    return pairs.select(*elements.columns, F.concat("name", "surrounding").alias("rule"))
 
 
-def _names(step: Column) -> Column:
-    """For a step like "p#a.b.c": its tag alone, and with its id or any one of its classes."""
-    tag = F.regexp_extract(step, "^[^#.]*", 0)
-    marks = F.regexp_extract_all(step, F.lit("[#.][^#.]+"), 0)
-    return F.array_prepend(F.transform(marks, lambda mark: F.concat(tag, mark)), tag)
+def _tag(step: str) -> Column:
+    return F.substring_index(F.substring_index(step, "#", 1), ".", 1)
+
+
+def _marks(step: str) -> Column:
+    """An empty text, and then the id and the classes of a step, each with its sign."""
+    is_marked = F.col(step).contains("#") | F.col(step).contains(".")
+    return F.when(is_marked, F.regexp_extract_all(step, F.lit(r"\A|[#.][^#.]+"), 0)).otherwise(F.array(F.lit("")))

@@ -5,11 +5,13 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from offerlens.functions.dates import utc_date
+from offerlens.functions.text import strip, without_spaces
 from offerlens.models import field_recovery, relaunch
+from offerlens.operators.joins import BROADCAST_BYTES_SETTING
 from offerlens.operators.pages import LAYOUTS_WITH_SHOPS
 from offerlens.plans.predictions import relaunch_offer_recovery
 from offerlens.sources.tables import read_table
-from tests.support import assert_same_rows, at, write_tables
+from tests.support import assert_same_rows, at, plan_of, write_tables
 
 
 def test_labels_in_any_order_changing_classes_and_other_products_cards(spark, tmp_path):
@@ -76,3 +78,29 @@ def test_moved_fields_of_held_out_urls_of_the_sample(spark, sample_dir):
 
 def test_no_pages(spark, empty_dir):
     assert relaunch_offer_recovery(spark, empty_dir).collect() == []
+
+
+def test_the_rules_of_an_element_come_from_compiled_expressions(spark):
+    rows = [("p#a.b > i.c[2]", "main", 3, "Price"), ("html", "", 0, None)]
+    rules = relaunch._with_rules(spark.createDataFrame(rows, "location string, outer string, place int, label string"))
+    around = ["[2] in p", "[2] in p#a", "[2] in p.b", "[2] under main", " after Price"]
+    expected = [name + place for name in ("i", "i.c") for place in around] + ["html in ", "html under ", "html after"]
+    assert_same_rows(rules.select("rule"), zip(expected))
+    assert "lambdafunction" not in plan_of(rules)
+
+
+def test_rules_too_large_to_broadcast_thin_their_candidates_by_hash(spark, tmp_path, configure):
+    # A page made up for the test.
+    page = 1, "amazon", "url", 200, "<dl><dt>Seller</dt><dd>Shop</dd></dl>", None, at(7)
+    responses = read_table(spark, write_tables(tmp_path, relaunch_responses=[page]), "relaunch_responses")
+    schema = "channel string, rule string, field string, precision double"
+    rules = spark.createDataFrame([("amazon", "dd after Seller", "seller", 0.9)], schema)
+    configure({BROADCAST_BYTES_SETTING: "20"})
+    recovered = relaunch.apply_rules(field_recovery.read_pages(responses), rules)
+    assert "xxhash64" in plan_of(recovered)
+    assert_same_rows(recovered.select("seller", "seller_source"), [("Shop", "dd after Seller")])
+
+
+def test_stripping_knows_every_white_space_character(spark):
+    characters = spark.createDataFrame([(chr(code),) for code in range(0xD800)], "text string")
+    assert characters.where(strip(F.col("text")) != without_spaces(F.col("text"))).count() == 0
