@@ -34,6 +34,12 @@ def tokens(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
 
 
+def name_key(name: Column) -> Column:
+    """16 bytes that stand for a name of any length in a shuffle: the first half of its SHA-256. Null gives none."""
+    # A key that is never null is not worked out a second time by the filters that Spark puts before a join.
+    return F.coalesce(F.unhex(F.substring(F.sha2(name, 256), 1, 32)), F.lit(b""))
+
+
 def form_encode(text: Column) -> Column:
     """Encode a query parameter: ASCII letters, digits and ``_.-~`` stay, a space becomes ``+``, the rest ``%XX``."""
     with_star_escaped = F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A"))

@@ -2,16 +2,19 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
-from offerlens.functions.money import TOTAL_TYPE, add_totals, mean_of, price_total
+from offerlens.functions.money import TOTAL_TYPE, add_totals, mean_of, single_total
+from offerlens.functions.text import name_key
 from offerlens.operators.alerts import SUBJECT, alert_messages, change_line, subscriptions
-from offerlens.operators.groups import top_row, top_rows
+from offerlens.operators.day_filter import DayFilter, product_slot
+from offerlens.operators.groups import crowded_groups, rank_within, top_row
 from offerlens.operators.joins import lookup
 from offerlens.operators.offers import LISTING, PRODUCT_DAY, dates_in, named
-from offerlens.operators.ranking import last_two_ranks, rank_behind, rank_changed
+from offerlens.operators.ranking import last_two_ranks, rank_changed
+from offerlens.operators.runs import last_dates
 from offerlens.scratch import scratch_table
 from offerlens.streaming.job import StreamJob
 from offerlens.streaming.tables import AppendTable, DatedTable, UpsertTable
@@ -29,7 +32,8 @@ class RankWatch(StreamJob):
     """Follows the rank of each ``seller`` in ``watched`` on the last two dates on which it offered a product.
 
     Each batch adds its price totals to ``totals``. A rank is worked out anew only where the batch has offers for one
-    of these two dates, from the totals of that date, so a late offer can alter or withdraw a change.
+    of these two dates, from the totals of that date, so a late offer can alter or withdraw a change. Only these
+    totals are shuffled with their names. The dates are found by short keys, and the rest is left out where it is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, watched: DataFrame):
@@ -43,12 +47,14 @@ class RankWatch(StreamJob):
         """Store what is to be told of the changes that a batch has brought or altered."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        by_listing = named(batch).groupBy(*_LISTING_DAY)
-        arrived = self.totals.append(batch_id, by_listing.agg(price_total(F.col("price")).alias("total")))
-        known = self.ranks.read(before=batch_id, like=arrived.select("product"))
-        last_two = scratch_table(self._last_two_dates(arrived, known))
-        is_stale = F.col("rank").isNull()
-        ranks = self._rank(last_two.where(is_stale), batch_id).unionByName(last_two.where(~is_stale))
+        totals = named(batch).withColumn("total", single_total(F.col("price")))
+        arrived = self.totals.append_unshuffled(batch_id, totals, "product")
+        touched = DayFilter(arrived)
+        known = scratch_table(self.ranks.read(before=batch_id, where=touched.has_product()))
+        both = F.stack(F.lit(2), "prev_date", "prev_rank", "curr_date", "curr_rank").alias("offer_date", "rank")
+        earlier = known.select(*LISTING, both).dropna()
+        stale = scratch_table(touched.passing(self._last_two_dates(arrived, earlier), F.col("slot")))
+        ranks = self._rank(stale, batch_id).unionByName(touched.held_back(earlier))
         current = self.ranks.upsert(batch_id, last_two_ranks(ranks, LISTING, "rank"))
         self.announce(current.where(rank_changed()).join(known, known.columns, "left_anti"), batch_id)
 
@@ -56,23 +62,19 @@ class RankWatch(StreamJob):
         """The current rank changes of all watched sellers."""
         return self.ranks.read().where(rank_changed())
 
-    def _last_two_dates(self, arrived: DataFrame, known: DataFrame) -> DataFrame:
-        """The last two dates of the watched listings in the batch. ``rank`` is null where it may have moved."""
-        both = F.stack(F.lit(2), "prev_date", "prev_rank", "curr_date", "curr_rank").alias("offer_date", "rank")
+    def _last_two_dates(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The last two dates of each watched ``listing``, with the ``slot`` of its product."""
         offered = arrived.join(self.watched, "seller", "left_semi").select(*_LISTING_DAY)
-        days = offered.unionByName(known.select(*LISTING, both).dropna(), allowMissingColumns=True)
-        days = days.groupBy(*_LISTING_DAY).agg(F.max("rank").alias("rank"))
-        touched = arrived.select(*PRODUCT_DAY).distinct().withColumn("is_touched", F.lit(True))
-        last_two = top_rows(days, LISTING, [F.desc("offer_date")], 2).join(touched, PRODUCT_DAY, "left")
-        return last_two.select(*_LISTING_DAY, F.when(F.col("is_touched").isNull(), F.col("rank")).alias("rank"))
+        days = offered.unionByName(earlier.select(*_LISTING_DAY))
+        keys = {"slot": product_slot(), "listing": _listing_key()}
+        return last_dates(days.withColumns(keys), list(keys), 2)
 
     def _rank(self, days: DataFrame, batch_id: int) -> DataFrame:
-        totals = self.totals.read_dates(dates_in(days), before=batch_id + 1)
-        by_listing = totals.join(days, PRODUCT_DAY, "left_semi").groupBy(*_LISTING_DAY)
-        prices = scratch_table(by_listing.agg(mean_of(add_totals(F.col("total"))).alias("price")))
-        own = prices.join(days, _LISTING_DAY, "left_semi").withColumnRenamed("price", "own_price")
-        beside_own = lookup(prices.drop("seller"), own, PRODUCT_DAY).groupBy(*_LISTING_DAY)
-        return beside_own.agg(rank_behind(F.col("price") < F.col("own_price")).alias("rank"))
+        totals = DayFilter(days, F.col("slot")).passing(self.totals.read_dates(dates_in(days), before=batch_id + 1))
+        prices = scratch_table(totals.groupBy(*_LISTING_DAY).agg(mean_of(add_totals(F.col("total"))).alias("price")))
+        ranks = rank_within(prices, PRODUCT_DAY, "price", crowded_groups(prices, PRODUCT_DAY))
+        wanted = ranks.withColumn("listing", _listing_key()).join(days, ["listing", "offer_date"])
+        return wanted.select(*_LISTING_DAY, "rank")
 
 
 class RankChangeMonitor(RankWatch):
@@ -113,3 +115,7 @@ class AlertOutbox(RankWatch):
         by_setting = lookup(latest, self.subscribed.select("seller", "setting_id"), ["seller"])
         sent = lookup(by_setting, self.outbox.read_batches(batch_ids), ["setting_id", "batch_id"])
         return sent.select("setting_id", "product", "sender", "recipients", "to_header", "subject", "line")
+
+
+def _listing_key() -> Column:
+    return name_key(F.concat_ws(":", F.octet_length("seller").cast("string"), "seller", "product"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlens.operators.groups import top_row
+from offerlens.operators.offers import dates_in
 from offerlens.scratch import scratch_table
 from offerlens.sources import folders
 from offerlens.sources.tables import no_rows
@@ -78,13 +79,20 @@ class DatedTable:
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of a batch, unless that has been done, and return them."""
         rows = scratch_table(rows.select(*self.columns))
-        if not folders.exists(self.spark, f"{self._finished}/{batch_id}"):
-            dated = rows.withColumns({"day": self._day, "batch_id": F.lit(batch_id)}).hint("rebalance", "day")
-            writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("day", "batch_id").parquet(self.path)
-            folders.mark(self.spark, f"{self._finished}/{batch_id}")
+        self._write_once(batch_id, rows.withColumn("day", self._day).hint("rebalance", "day"))
         return rows
 
+    def append_unshuffled(self, batch_id: int, rows: DataFrame, order_by: str) -> DataFrame:
+        """Like ``append``, for rows straight from the source: each task stores its own, in one file per date.
+
+        The rows are neither copied nor shuffled first. They are sorted by a column whose repeats should compress.
+        Rows without a date are stored but not returned.
+        """
+        rows = rows.select(*self.columns)
+        self._write_once(batch_id, rows.withColumn("day", self._day), order_by)
+        stored = self.read_dates(dates_in(rows, F.date_from_unix_date(self._day)), before=batch_id + 1)
+        return stored.where(F.col("batch_id") == batch_id).drop("batch_id")
+
     def read_dates(self, dates: Iterable[date], before: int) -> DataFrame:
         """The rows of these dates from the batches before the given one, with their ``batch_id``."""
         paths = (f"{self.path}/day={(wanted - _EPOCH).days}" for wanted in dates)
@@ -95,6 +103,13 @@ class DatedTable:
         finished = list(map(int, folders.child_names(self.spark, self._finished)))
         return self._read([self.path] if finished else [], max(finished, default=0) + 1).drop("batch_id")
 
+    def _write_once(self, batch_id: int, dated: DataFrame, *order_by: str) -> None:
+        if not folders.exists(self.spark, f"{self._finished}/{batch_id}"):
+            ordered = dated.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("day", "batch_id", *order_by)
+            writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("day", "batch_id").parquet(self.path, compression="zstd")
+            folders.mark(self.spark, f"{self._finished}/{batch_id}")
+
     def _read(self, paths: list[str], before: int) -> DataFrame:
         reader = self.spark.read.schema(self._schema).option("basePath", self.path)
         rows = reader.parquet(*paths) if paths else no_rows(self.spark, self._schema)
