@@ -29,3 +29,15 @@ def test_alerts_need_no_second_copy_of_a_batch(spark, tmp_path, scratch_rows):
     job.apply(frame(spark, "offer_history", history(OFFERS)), 0)
     assert_same_rows(job.result().select("line"), [(f"- Fan: 1 (on {day(29)}) -> 2 (on {day(30)})",)])
     assert scratch_rows() < len(OFFERS) / 5
+
+
+def test_rank_changes_stay_exact_when_products_and_dates_share_their_marks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(day_filter, "_SLOTS", 1)
+    job = RankChangeMonitor(spark, str(tmp_path))
+    batches = [
+        [("Fan", 1, US, 10), ("Fan", 2, US, 10), ("Pot", 1, US, 5), ("Pot", 65, US, 5), ("Pot", 66, US, 5)],
+        [("Fan", 1, "Shop A", 9), ("Pot", 1, "Shop A", 4)],
+    ]
+    for batch_id, offers in enumerate(batches):
+        job.apply(frame(spark, "offer_history", history(offers)), batch_id)
+    assert_same_rows(job.result(), [("Fan", day(1), 2, day(2), 1)])
