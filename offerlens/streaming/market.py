@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
 from offerlens.functions.money import TOTAL_TYPE
+from offerlens.functions.text import name_key
+from offerlens.operators.day_filter import DayFilter
 from offerlens.operators.joins import measured_side
 from offerlens.operators.market import add_seller_totals, market_series, seller_totals
 from offerlens.operators.offers import LISTING, PRODUCT_DAY, dates_in, named, split_sellers
@@ -80,7 +82,7 @@ class Undercuts(StreamJob):
     """The rival offers below our lowest price for the same product and date.
 
     Either side may come first, so all ``offers`` are kept. A batch judges its own rival offers, and earlier ones
-    where it brings a lower price of ours.
+    where it brings a lower price of ours. They meet our prices under a short key in place of the product's name.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, our_seller: str = OUR_SELLER):
@@ -93,19 +95,21 @@ class Undercuts(StreamJob):
         return named(stream).where(F.col("price") > 0).select(*self.offers.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.offers.append(batch_id, batch)
-        offers = self.offers.read_dates(dates_in(arrived), before=batch_id + 1)
+        arrived = self.offers.append_unshuffled(batch_id, batch, "product")
+        offers = DayFilter(arrived).passing(self.offers.read_dates(dates_in(arrived), before=batch_id + 1))
         rivals, ours = split_sellers(offers, self.our_seller)
         price, is_new = F.col("price"), F.col("batch_id") == batch_id
         lows = measured_side(
-            ours.groupBy(*PRODUCT_DAY)
-            .agg(F.min(price).alias("our_price"), F.min(F.when(~is_new, price)).alias("our_price_before"))
-            .join(arrived.select(*PRODUCT_DAY).distinct(), PRODUCT_DAY, "left_semi")
+            ours.groupBy(*PRODUCT_DAY).agg(
+                F.min(price).alias("our_price"), F.min(F.when(~is_new, price)).alias("our_price_before")
+            )
         )
+        key = name_key(F.col("product"))
+        paired = rivals.withColumn("key", key).drop("product").join(lows.withColumn("key", key), ["key", "offer_date"])
         undercuts = price < F.col("our_price")
         undercut_before = ~is_new & (price < F.col("our_price_before"))
         is_affected = is_new | ~F.col("our_price").eqNullSafe(F.col("our_price_before"))
-        judged = rivals.join(lows, PRODUCT_DAY).where(is_affected & (undercuts | undercut_before))
+        judged = paired.where(is_affected & (undercuts | undercut_before))
         self.undercuts.upsert(batch_id, judged, is_removed=~undercuts)
 
     def result(self) -> DataFrame:

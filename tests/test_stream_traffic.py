@@ -41,3 +41,10 @@ def test_rank_changes_stay_exact_when_products_and_dates_share_their_marks(spark
     for batch_id, offers in enumerate(batches):
         job.apply(frame(spark, "offer_history", history(offers)), batch_id)
     assert_same_rows(job.result(), [("Fan", day(1), 2, day(2), 1)])
+
+
+def test_undercuts_need_no_second_copy_of_a_batch(spark, tmp_path, scratch_rows):
+    job = Undercuts(spark, str(tmp_path))
+    job.apply(job.transform(frame(spark, "offer_history", history(OFFERS))), 0)
+    assert_same_rows(job.result(), [(len(OFFERS), "Fan", day(30), "Newcomer", 9.0, 10.0)])
+    assert scratch_rows() < len(OFFERS) / 5
