@@ -9,26 +9,24 @@ from pyspark.sql import functions as F
 
 from offerlens.operators.graph import solve_fixed_point
 from offerlens.operators.joins import lookup
-from offerlens.operators.offers import PRODUCT_DAY, at_least_a_cent, product_daily_mean
+from offerlens.operators.meetings import day_prices_beside, keyed_offers
+from offerlens.operators.offers import at_least_a_cent
 from offerlens.scratch import scratch_table
 
 # What may be left unexplained of a seller's equation. Scores and levels are then right to about six digits.
 _TOLERANCE = 1e-7
+_HALVES = ("high", "low")
+_HUB = ("n_sellers", *_HALVES)
 
 
 def pressure_scores(offers: DataFrame, damping: float) -> DataFrame:
     """PageRank over votes: per product and date, each seller above the lowest day price votes for those at it."""
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}.")
-    prices = product_daily_mean(offers)
-    levels = prices.groupBy(*PRODUCT_DAY, "price").agg(_seller_set().alias("hub"))
-    cheapest = F.struct(*(F.min_by(f"hub.{part}", "price").alias(part) for part in ("n_sellers", "high", "low")))
-    leads = levels.groupBy(*PRODUCT_DAY).agg(F.min("price").alias("lowest"), cheapest.alias("hub"))
-    votes = scratch_table(
-        lookup(prices, leads, PRODUCT_DAY)
-        .groupBy(F.col("seller").alias("node"), "hub")
-        .agg(F.count_if(F.col("price") > F.col("lowest")).alias("n_votes"))
-    )
+    price, lowest = F.col("price"), F.col("lowest")
+    prices = day_prices_beside(keyed_offers(offers), {"lowest": F.min(price)}, _seller_set(price == lowest))
+    by_hub = prices.groupBy(F.col("seller").alias("node"), F.struct(*_HUB).alias("hub"))
+    votes = scratch_table(by_hub.agg(F.count_if(price > lowest).alias("n_votes")))
     sellers = votes.groupBy("node").agg(F.sum("n_votes").alias("all_votes"))
     is_voter = F.col("n_votes") > 0
     links = scratch_table(
@@ -54,11 +52,11 @@ def price_levels(offers: DataFrame, shrinkage: float) -> DataFrame:
     """
     if shrinkage <= 0:
         raise ValueError(f"Only a positive shrinkage gives a single solution, not {shrinkage}.")
-    prices = product_daily_mean(at_least_a_cent(offers)).withColumn("log_price", F.log("price"))
-    meetings = prices.groupBy(*PRODUCT_DAY).agg(_seller_set().alias("hub"), F.avg("log_price").alias("mean_log_price"))
+    meeting = _seller_set(F.lit(True)) | {"mean_log_price": F.avg(F.log("price"))}
+    prices = day_prices_beside(keyed_offers(at_least_a_cent(offers)), meeting).withColumn("log_price", F.log("price"))
     seats = scratch_table(
-        lookup(prices, meetings.where(F.col("hub.n_sellers") > 1), PRODUCT_DAY)
-        .groupBy(F.col("seller").alias("node"), "hub")
+        prices.where(F.col("n_sellers") > 1)
+        .groupBy(F.col("seller").alias("node"), F.struct(*_HUB).alias("hub"))
         .agg(F.count("*").alias("n_meetings"), F.sum(F.col("log_price") - F.col("mean_log_price")).alias("distance"))
     )
     weight = (1 + shrinkage) * F.col("n_observations")
@@ -78,7 +76,7 @@ def price_levels(offers: DataFrame, shrinkage: float) -> DataFrame:
     )
 
 
-def _seller_set() -> Column:
-    """Aggregate over distinct sellers: their number, and a 128-bit hash of the set that ignores their order."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "seller")).alias(half) for half in ("high", "low"))
-    return F.struct(F.count("*").alias("n_sellers"), *halves)
+def _seller_set(is_member: Column) -> dict[str, Column]:
+    """Aggregates over distinct sellers: the number of members, and a 128-bit hash of them that ignores their order."""
+    halves = {half: F.bit_xor(F.when(is_member, F.xxhash64(F.lit(half), "seller"))) for half in _HALVES}
+    return {"n_sellers": F.count(F.when(is_member, 1))} | halves
