@@ -1,5 +1,8 @@
-"""Iterative algorithms over tables of links. Only a few summary figures per step ever leave the executors."""
+"""Iterative algorithms over tables of links, which never leave the executors."""
 
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import combinations_with_replacement
 
@@ -7,11 +10,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.operators.joins import lookup
+from offerlens.operators.groups import aggregate_within, crowded_groups
+from offerlens.operators.joins import broadcast_if_small, row_bytes
 from offerlens.scratch import scratch_table
 
 # The solver combines this many steps at a time; more would be too close to linearly dependent.
 _STEPS_PER_CYCLE = 8
+_LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -60,6 +65,11 @@ def solve_fixed_point(constants: DataFrame, links: DataFrame, tolerance: float)
     Each cycle passes the residual on a few times and adds the mix of these steps that leaves the least residual
     (restarted GMRES). Should that ever stall, the steps are simply summed from then on, which always converges.
     """
+    with _passing_on(constants, links) as pass_on:
+        return _solve(constants, pass_on, tolerance)
+
+
+def _solve(constants: DataFrame, pass_on: Callable[[DataFrame], DataFrame], tolerance: float) -> DataFrame:
     names = [f"step_{number}" for number in range(_STEPS_PER_CYCLE + 1)]
     state = constants.select("node", F.lit(0.0).alias("value"), F.col("constant").alias("residual"))
     is_mixing = True
@@ -67,7 +77,7 @@ def solve_fixed_point(constants: DataFrame, links: DataFrame, tolerance: float)
         step = state.select("node", F.col("residual").alias("amount"))
         stacked = state.withColumnRenamed("residual", names[0])
         for name in names[1:]:
-            step = scratch_table(_pass_on(step, links))
+            step = scratch_table(pass_on(step))
             stacked = stacked.unionByName(step.withColumnRenamed("amount", name), allowMissingColumns=True)
         steps = scratch_table(stacked.groupBy("node").agg(*(F.sum(name).alias(name) for name in ["value", *names])))
         steps = steps.fillna(0.0, names)
@@ -82,11 +92,30 @@ def solve_fixed_point(constants: DataFrame, links: DataFrame, tolerance: float)
     return state.select("node", (F.col("value") + F.col("residual")).alias("value"))
 
 
-def _pass_on(amounts: DataFrame, links: DataFrame) -> DataFrame:
-    given = links.where(F.col("gives") != 0).join(amounts, "node")
-    hubs = given.groupBy("hub").agg(F.sum(F.col("gives") * F.col("amount")).alias("amount"))
-    taken = lookup(links.where(F.col("takes") != 0), hubs, ["hub"])
-    return taken.groupBy("node").agg(F.sum(F.col("takes") * F.col("amount")).alias("amount"))
+@contextmanager
+def _passing_on(constants: DataFrame, links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function from each node's ``amount`` to what the nodes receive.
+
+    The links are dealt out by hub once and stay there. A step sends them one number per node, as long as these fit a
+    broadcast; beyond that it joins by shuffle.
+    """
+    nodes = constants.select("node", "constant")
+    node_bytes = nodes.agg(F.sum(row_bytes(nodes))).first()[0] or 0
+    crowded = crowded_groups(links, ["hub"])
+    n_tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(links.count() / _LINKS_PER_TASK))
+    by_hub = links.repartition(n_tasks, "hub").sortWithinPartitions("hub").persist()
+
+    def pass_on(amounts: DataFrame) -> DataFrame:
+        given = by_hub.join(broadcast_if_small(amounts, node_bytes), "node", "left")
+        pooled = aggregate_within(given, ["hub"], {"pool": F.sum(F.col("gives") * F.col("amount"))}, crowded)
+        taken = pooled.where(F.col("takes") != 0).groupBy("node")
+        return taken.agg(F.sum(F.col("takes") * F.col("pool")).alias("amount"))
+
+    try:
+        by_hub.count()
+        yield pass_on
+    finally:
+        by_hub.unpersist()
 
 
 def _best_mix(steps: DataFrame, names: list[str]) -> np.ndarray | None:

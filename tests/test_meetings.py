@@ -27,3 +27,12 @@ def test_price_levels_shuffle_the_offers_once(spark, awkward_dir, monkeypatch, c
     assert plans[0].count("hashpartitioning(product") == 1
     configure(CROWDED)
     assert_same_rows(standing.price_levels(offers, 0.1), levels, tolerance=1e-6)
+
+
+def test_a_step_of_the_scores_moves_neither_links_nor_hubs(spark, awkward_dir, monkeypatch, configure):
+    offers, plans = read_history(spark, awkward_dir), stored_plans(monkeypatch, graph)
+    scores = standing.pressure_scores(offers, 0.85).toArrow()
+    assert plans[0].count("BroadcastExchange") == 1
+    assert not re.search(r"hashpartitioning\(hub.*ENSURE_REQUIREMENTS", plans[0])
+    configure(CROWDED | {BROADCAST_BYTES_SETTING: "0"})
+    assert_same_rows(standing.pressure_scores(offers, 0.85), scores, tolerance=1e-6)
