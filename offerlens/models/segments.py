@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
-from offerlens.operators.joins import lookup
-from offerlens.operators.offers import LISTING, PRODUCT_DAY, is_ours, over_dates, product_daily_mean
+from offerlens.operators.meetings import day_prices_beside, keyed_offers
+from offerlens.operators.offers import LISTING, is_ours, over_dates
 from offerlens.scratch import checkpoint
 
 
@@ -16,15 +16,15 @@ def rival_profiles(offers: DataFrame, min_steps: int, our_seller: str = OUR_SELL
 
     A step leads from one date of a listing to its next. Rivals with fewer than ``min_steps`` are left out.
     """
-    prices = product_daily_mean(offers)
-    lowest = prices.groupBy(*PRODUCT_DAY).agg(F.min("price").alias("lowest"))
     price, prev_price = F.col("price"), F.col("prev_price")
-    steps = lookup(prices, lowest, PRODUCT_DAY).withColumn("prev_price", F.lag(price).over(over_dates(*LISTING)))
+    prices = day_prices_beside(keyed_offers(offers), {"lowest": F.min(price)})
+    judged = prices.withColumn("leads", price == F.col("lowest"))
+    steps = judged.withColumn("prev_price", F.lag(price).over(over_dates(*LISTING)))
     profiles = steps.groupBy("seller").agg(
         F.count_if(prev_price.isNotNull() & ~is_ours(our_seller)).alias("n_rival_steps"),
         F.count_if(prev_price.isNull()).alias("n_products"),
         F.avg((price != prev_price).cast("double")).alias("change_rate"),
-        F.avg((price == F.col("lowest")).cast("double")).alias("lead_rate"),
+        F.avg(F.col("leads").cast("double")).alias("lead_rate"),
     )
     return profiles.where(F.col("n_rival_steps") >= max(min_steps, 1)).drop("n_rival_steps")
 

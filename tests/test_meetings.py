@@ -36,3 +36,11 @@ def test_a_step_of_the_scores_moves_neither_links_nor_hubs(spark, awkward_dir, m
     assert not re.search(r"hashpartitioning\(hub.*ENSURE_REQUIREMENTS", plans[0])
     configure(CROWDED | {BROADCAST_BYTES_SETTING: "0"})
     assert_same_rows(standing.pressure_scores(offers, 0.85), scores, tolerance=1e-6)
+
+
+def test_rival_profiles_average_the_offers_once(spark, awkward_dir, configure):
+    offers = read_history(spark, awkward_dir)
+    profiles = segments.rival_profiles(offers, 1)
+    assert plan_of(profiles).count("FileScan") == 1
+    configure(CROWDED)
+    assert_same_rows(segments.rival_profiles(offers, 1), profiles)
