@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
+from offerlens.functions.text import name_key
 from offerlens.operators.graph import connected_components
-from offerlens.operators.joins import crowded_keys, lookup, measured_side, tiled_join
-from offerlens.operators.offers import PRODUCT_DAY
+from offerlens.operators.joins import broadcast_if_small, crowded_keys, lookup, may_broadcast, row_bytes, tiled_join
+from offerlens.operators.meetings import day_prices_beside, keyed_offers
+from offerlens.operators.offers import PRODUCT_DAY, is_ours, named
 from offerlens.operators.pages import is_shop_channel
-from offerlens.operators.ranking import our_product_ranks
 from offerlens.operators.similarity import closest_texts, linking_pairs, similar_wordings, with_wording
 from offerlens.scratch import scratch_table
 
@@ -39,14 +40,26 @@ def match_titles(offers: DataFrame, catalog: DataFrame, threshold: Fraction) ->
 
 
 def cross_source_ranks(offers: DataFrame, matches: DataFrame, our_seller: str = OUR_SELLER) -> DataFrame:
-    """Our ranks once shop titles are replaced by their ``match_titles`` names, beside the ``plain_rank`` without."""
-    renamings = measured_side(
-        matches.where(F.col("title") != F.col("product")).selectExpr("title as product", "product as name")
+    """Our ranks once shop titles are replaced by their ``match_titles`` names, beside the ``plain_rank`` without.
+
+    Both rankings share one shuffle of ``keyed_offers``. Only the finished rows get their product's name back.
+    """
+    renamings = scratch_table(matches.where(F.col("title") != F.col("product")).select("title", "product"))
+    ours, prices = is_ours(our_seller), ("price", "plain_price")
+    own = {f"our_{price}": F.max(F.when(ours, F.col(price))) for price in prices}
+    cheaper = {f"below_{price}": F.count(F.when(F.col(price) < F.col(f"our_{price}"), 1)) for price in prices}
+    both_ways = _under_both_names(offers, renamings)
+    ranked = day_prices_beside(both_ways, own, cheaper | {"n_sellers": F.count("price")}, prices=prices)
+    ranks = ranked.where(ours & F.col("price").isNotNull()).select(
+        F.col("product").alias("key"),
+        "offer_date",
+        (F.col("below_price") + 1).alias("our_rank"),
+        "n_sellers",
+        F.when(F.col("plain_price").isNotNull(), F.col("below_plain_price") + 1).alias("plain_rank"),
     )
-    name = F.coalesce(F.when(is_shop_channel(), F.col("name")), "product")
-    renamed = offers.join(renamings, "product", "left").withColumn("product", name)
-    plain = our_product_ranks(offers, our_seller).select(*PRODUCT_DAY, F.col("our_rank").alias("plain_rank"))
-    return our_product_ranks(renamed, our_seller).join(plain, PRODUCT_DAY, "left")
+    names = named(offers).where(ours).select("product").union(renamings.select("product")).distinct()
+    spelled = ranks.join(names.withColumn("key", name_key(F.col("product"))), "key")
+    return spelled.select(*PRODUCT_DAY, "our_rank", "n_sellers", "plain_rank")
 
 
 def similar_titles(offers: DataFrame, threshold: Fraction) -> DataFrame:
@@ -79,6 +92,30 @@ def title_groups(offers: DataFrame, threshold: Fraction) -> DataFrame:
     return lookup(members, groups, ["component"]).select("title", "group_title", "n_titles")
 
 
+def _under_both_names(offers: DataFrame, renamings: DataFrame) -> DataFrame:
+    """``keyed_offers`` with a ``price`` under their new name and a ``plain_price`` under their old one.
+
+    An offer that keeps its name has both in one row.
+    """
+    keys = renamings.select(name_key(F.col("title")).alias("product"), name_key(F.col("product")).alias("name"))
+    n_bytes = keys.agg(F.sum(row_bytes(keys))).first()[0] or 0
+    old, new, shown = F.col("product"), F.coalesce(F.when(is_shop_channel(), F.col("name")), "product"), F.col("shown")
+    rows = (
+        keyed_offers(offers)
+        .join(broadcast_if_small(keys, n_bytes), "product", "left")
+        .withColumn("shown", F.explode(F.when(old == new, F.array(old)).otherwise(F.array(old, new))))
+        .select(
+            shown.alias("product"),
+            "offer_date",
+            "seller",
+            F.when(shown == new, F.col("price")).alias("price"),
+            F.when(shown == old, F.col("price")).alias("plain_price"),
+        )
+    )
+    # The rows are read more than once, which must not repeat a shuffle.
+    return rows if may_broadcast(offers.sparkSession, n_bytes) else scratch_table(rows)
+
+
 def _worded_titles(offers: DataFrame) -> DataFrame:
     titles = offers.where(F.col("product").isNotNull()).groupBy(F.col("product").alias("title"))
     return scratch_table(with_wording(titles.agg(F.count("*").alias("n_offers")), "title"))

@@ -44,3 +44,10 @@ def test_rival_profiles_average_the_offers_once(spark, awkward_dir, configure):
     assert plan_of(profiles).count("FileScan") == 1
     configure(CROWDED)
     assert_same_rows(segments.rival_profiles(offers, 1), profiles)
+
+
+def test_ranks_with_and_without_matching_share_one_shuffle(spark, sample_dir, configure):
+    plan = plan_of(titles.cross_source_ranks(spark, sample_dir))
+    assert len(re.findall(r"hashpartitioning\(product#\d+, offer_date", plan)) == 1
+    configure({groups.GROUP_ROWS_SETTING: "12", BROADCAST_BYTES_SETTING: "0"})
+    assert assert_matches_sql(titles.cross_source_ranks(spark, sample_dir), sample_dir, statement("cross_source_ranks"))
