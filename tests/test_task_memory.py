@@ -10,6 +10,7 @@ from tests.support import US, arrow_table, assert_matches_sql, history, write_ta
 
 JOBS = [
     "product_market_position",
+    "carried_forward_ranks",
 ]
 
 
