@@ -12,6 +12,7 @@ JOBS = [
     "product_market_position",
     "carried_forward_ranks",
     "cheapest_seller_share",
+    "confirmed_rank_changes",
 ]
 
 
