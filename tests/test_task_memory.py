@@ -13,6 +13,7 @@ JOBS = [
     "carried_forward_ranks",
     "cheapest_seller_share",
     "confirmed_rank_changes",
+    "our_product_ranks",
 ]
 
 
