@@ -14,6 +14,7 @@ JOBS = [
     "cheapest_seller_share",
     "confirmed_rank_changes",
     "our_product_ranks",
+    "our_rank_timeline",
 ]
 
 
