@@ -15,6 +15,7 @@ JOBS = [
     "confirmed_rank_changes",
     "our_product_ranks",
     "our_rank_timeline",
+    "price_periods",
 ]
 
 
