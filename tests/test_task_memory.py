@@ -16,6 +16,7 @@ JOBS = [
     "our_product_ranks",
     "our_rank_timeline",
     "price_periods",
+    "prior_low_prices",
 ]
 
 
