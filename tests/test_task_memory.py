@@ -17,6 +17,7 @@ JOBS = [
     "our_rank_timeline",
     "price_periods",
     "prior_low_prices",
+    "product_daily_mean",
 ]
 
 
