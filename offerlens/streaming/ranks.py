@@ -10,7 +10,7 @@ from offerlens.functions.money import TOTAL_TYPE, add_totals, mean_of, single_to
 from offerlens.functions.text import name_key
 from offerlens.operators.alerts import SUBJECT, alert_messages, change_line, subscriptions
 from offerlens.operators.day_filter import DayFilter, product_slot
-from offerlens.operators.groups import crowded_groups, rank_within, top_row
+from offerlens.operators.groups import Shares, rank_within, top_row
 from offerlens.operators.joins import lookup
 from offerlens.operators.offers import LISTING, PRODUCT_DAY, dates_in, named
 from offerlens.operators.ranking import last_two_ranks, rank_changed
@@ -33,7 +33,8 @@ class RankWatch(StreamJob):
 
     Each batch adds its price totals to ``totals``. A rank is worked out anew only where the batch has offers for one
     of these two dates, from the totals of that date, so a late offer can alter or withdraw a change. Only these
-    totals are shuffled with their names. The dates are found by short keys, and the rest is left out where it is read.
+    totals are shuffled with their names, once, and only the ranks of watched sellers leave the task that works them
+    out. The dates are found by short keys, and the rest is left out where it is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, watched: DataFrame):
@@ -71,9 +72,14 @@ class RankWatch(StreamJob):
 
     def _rank(self, days: DataFrame, batch_id: int) -> DataFrame:
         totals = DayFilter(days, F.col("slot")).passing(self.totals.read_dates(dates_in(days), before=batch_id + 1))
-        prices = scratch_table(totals.groupBy(*_LISTING_DAY).agg(mean_of(add_totals(F.col("total"))).alias("price")))
-        ranks = rank_within(prices, PRODUCT_DAY, "price", crowded_groups(prices, PRODUCT_DAY))
-        wanted = ranks.withColumn("listing", _listing_key()).join(days, ["listing", "offer_date"])
+        shares = Shares(totals, PRODUCT_DAY)
+        ranks = shares.work(
+            totals,
+            lambda part: rank_within(_day_prices(part), PRODUCT_DAY, "price", None),
+            lambda part: rank_within(scratch_table(_day_prices(part)), PRODUCT_DAY, "price", shares.crowded),
+        )
+        followed = ranks.join(self.watched, "seller", "left_semi")
+        wanted = followed.withColumn("listing", _listing_key()).join(days, ["listing", "offer_date"])
         return wanted.select(*_LISTING_DAY, "rank")
 
 
@@ -117,5 +123,9 @@ class AlertOutbox(RankWatch):
         return sent.select("setting_id", "product", "sender", "recipients", "to_header", "subject", "line")
 
 
+def _day_prices(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*_LISTING_DAY).agg(mean_of(add_totals(F.col("total"))).alias("price"))
+
+
 def _listing_key() -> Column:
     return name_key(F.concat_ws(":", F.octet_length("seller").cast("string"), "seller", "product"))

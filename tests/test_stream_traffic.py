@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from offerlens.operators import day_filter
+from offerlens.operators import day_filter, groups
 from offerlens.streaming.market import Undercuts
 from offerlens.streaming.ranks import AlertOutbox, RankChangeMonitor
 from tests.support import US, assert_same_rows, day, frame, history
@@ -43,6 +43,22 @@ def test_rank_changes_stay_exact_when_products_and_dates_share_their_marks(spark
     assert_same_rows(job.result(), [("Fan", day(1), 2, day(2), 1)])
 
 
+def test_the_prices_of_rivals_are_ranked_without_being_stored_again(spark, tmp_path, scratch_rows):
+    offers = [("Fan", number, f"Shop {shop}", shop) for number in (1, 2) for shop in range(100)]
+    job = RankChangeMonitor(spark, str(tmp_path))
+    job.apply(frame(spark, "offer_history", history([*offers, ("Fan", 1, US, 10), ("Fan", 2, US, 20)])), 0)
+    assert_same_rows(job.result(), [("Fan", day(1), 11, day(2), 21)])
+    assert scratch_rows() < len(offers) / 5
+
+
+def test_crowded_and_ordinary_products_are_ranked_in_one_batch(spark, tmp_path, configure):
+    configure({groups.GROUP_ROWS_SETTING: "10", groups.TASK_ROWS_SETTING: "10"})
+    offers = [*OFFERS, ("Pot", 1, US, 5), ("Pot", 1, "Shop A", 4), ("Pot", 2, US, 5)]
+    job = RankChangeMonitor(spark, str(tmp_path))
+    job.apply(frame(spark, "offer_history", history(offers)), 0)
+    assert_same_rows(job.result(), [("Fan", day(29), 1, day(30), 2), ("Pot", day(1), 2, day(2), 1)])
+
+
 def test_undercuts_need_no_second_copy_of_a_batch(spark, tmp_path, scratch_rows):
     job = Undercuts(spark, str(tmp_path))
     job.apply(job.transform(frame(spark, "offer_history", history(OFFERS))), 0)
