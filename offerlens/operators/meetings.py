@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.text import name_key
-from offerlens.operators.groups import aggregate_and_join, aggregate_within, crowded_groups
-from offerlens.operators.offers import PRODUCT_DAY, named, product_daily_mean
+from offerlens.operators.groups import Shares, aggregate_and_join, aggregate_within
+from offerlens.operators.offers import PRODUCT_DAY, mean_prices, named, product_daily_mean
 from offerlens.scratch import scratch_table
 
 
@@ -22,9 +22,10 @@ def day_prices_beside(offers: DataFrame, *steps: Mapping[str, Column], prices: S
     An ordinary meeting is averaged and summed up in the task that gets its offers. A crowded one is spread by seller.
     """
     offers = offers.select(*PRODUCT_DAY, "seller", *prices)
-    crowded = crowded_groups(offers, PRODUCT_DAY)
+    shares = Shares(offers, PRODUCT_DAY)
+    crowded = shares.crowded
     ordinary = offers if crowded is None else offers.where(~crowded)
-    ordinary = product_daily_mean(ordinary.dropna(subset="offer_date").repartition(*PRODUCT_DAY), prices)
+    ordinary = mean_prices(shares.deal(ordinary.dropna(subset="offer_date")), prices)
     for figures in steps:
         ordinary = aggregate_within(ordinary, PRODUCT_DAY, figures, None)
     if crowded is None:
