@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.text import name_key
-from offerlens.operators.groups import Shares, aggregate_and_join, aggregate_within
-from offerlens.operators.offers import PRODUCT_DAY, mean_prices, named, product_daily_mean
+from offerlens.operators.groups import Shares, Step, aggregate_and_join, aggregate_within
+from offerlens.operators.offers import LISTING_DAY, PRODUCT_DAY, mean_prices, named, product_daily_mean
 from offerlens.scratch import scratch_table
 
 
@@ -16,6 +16,20 @@ def keyed_offers(offers: DataFrame) -> DataFrame:
     return named(offers).withColumn("product", name_key(F.col("product")))
 
 
+def from_day_prices(offers: DataFrame, keys: Sequence[str], ordinary_way: Step, crowded_way: Step) -> DataFrame:
+    """The result of a step on the day prices of each group of ``keys``, such as a meeting or a whole product.
+
+    An ordinary group is averaged and worked on in the one bounded task that gets its offers. The day prices of crowded
+    groups are stored, for a step that spreads them over many tasks.
+    """
+    offers = named(offers).select(*LISTING_DAY, "price")
+    return Shares(offers, keys).work(
+        offers,
+        lambda part: ordinary_way(mean_prices(part)),
+        lambda part: crowded_way(scratch_table(product_daily_mean(part))),
+    )
+
+
 def day_prices_beside(offers: DataFrame, *steps: Mapping[str, Column], prices: Sequence[str] = ("price",)) -> DataFrame:
     """Day prices with further columns that aggregate over their meeting. A step can use the figures of earlier ones.
 

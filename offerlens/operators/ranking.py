@@ -11,6 +11,7 @@ from offerlens.functions.money import exact_mean
 from offerlens.operators.catalog import with_category
 from offerlens.operators.groups import crowded_groups, rank_within
 from offerlens.operators.joins import broadcast_if_small, lookup, may_broadcast, row_bytes
+from offerlens.operators.meetings import from_day_prices
 from offerlens.operators.offers import (
     LISTING,
     PRODUCT_DAY,
@@ -35,7 +36,12 @@ def rank_behind(is_cheaper: Column) -> Column:
 
 def product_daily_rank(offers: DataFrame) -> DataFrame:
     """Each seller's day price per product and date, with the columns of ``rank_within``."""
-    return rank_within(product_daily_mean(offers), PRODUCT_DAY, "price", crowded_groups(offers, PRODUCT_DAY))
+    return from_day_prices(
+        offers,
+        PRODUCT_DAY,
+        lambda prices: rank_within(prices, PRODUCT_DAY, "price", crowded=None),
+        lambda prices: rank_within(prices, PRODUCT_DAY, "price", crowded=F.lit(True)),
+    )
 
 
 def seller_daily_mean(offers: DataFrame) -> DataFrame:
