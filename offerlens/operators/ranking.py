@@ -58,7 +58,11 @@ def seller_daily_rank(offers: DataFrame) -> DataFrame:
 
 def our_product_ranks(offers: DataFrame, our_seller: str = OUR_SELLER) -> DataFrame:
     """``our_rank`` among ``n_sellers`` for each product and date on which we have a price."""
-    return rank_among(product_daily_mean(offers), our_day_prices(offers, our_seller))
+
+    def our_ranks(prices: DataFrame) -> DataFrame:
+        return rank_among(prices, our_rows(prices, our_seller))
+
+    return from_day_prices(offers, PRODUCT_DAY, our_ranks, our_ranks)
 
 
 def rank_among(day_prices: DataFrame, ours: DataFrame) -> DataFrame:
