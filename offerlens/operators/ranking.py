@@ -9,7 +9,7 @@ from offerlens.defaults import OUR_SELLER
 from offerlens.functions.dates import on_dates, week_start
 from offerlens.functions.money import exact_mean
 from offerlens.operators.catalog import with_category
-from offerlens.operators.groups import crowded_groups, rank_within
+from offerlens.operators.groups import Shares, crowded_groups, rank_within
 from offerlens.operators.joins import broadcast_if_small, lookup, may_broadcast, row_bytes
 from offerlens.operators.meetings import from_day_prices
 from offerlens.operators.offers import (
@@ -148,7 +148,9 @@ def rank_change_history(ranks: DataFrame) -> DataFrame:
 def confirmed_rank_changes(ranks: DataFrame, observations: int) -> DataFrame:
     """The changes between ranks in ``our_product_ranks`` that each held for ``observations`` dates in a row."""
     dates = over_dates("product")
-    looking_ahead = ranks.withColumn("confirmed_date", F.lead("offer_date", observations - 1).over(dates))
+    stored = scratch_table(ranks.select(*PRODUCT_DAY, "our_rank"))
+    dealt = Shares(stored, ["product"]).deal(stored)
+    looking_ahead = dealt.withColumn("confirmed_date", F.lead("offer_date", observations - 1).over(dates))
     confirmed = runs_of(looking_ahead, ["product"], "our_rank").where(F.col("n_dates") >= observations)
     return confirmed.select(
         "product",
