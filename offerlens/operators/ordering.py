@@ -10,13 +10,21 @@ from offerlens.scratch import checkpoint
 SLICE = "_slice"
 
 
-def sorted_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort ascending, nulls first and text by code point. Each partition holds one range of the order."""
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+def sorted_series(rows: DataFrame, keys: Sequence[str], n_ranges: int | None = None) -> DataFrame:
+    """Sort ascending, nulls first and text by code point. Each partition holds one range of the order.
+
+    Without ``n_ranges``, their number is left to the session.
+    """
+    ranges = rows.repartitionByRange(n_ranges, *keys) if n_ranges else rows.repartitionByRange(*keys)
+    return ranges.sortWithinPartitions(*keys)
 
 
 def number_rows(
-    rows: DataFrame, order_by: Sequence[str], name: str = "row_id", within: Sequence[str] = ()
+    rows: DataFrame,
+    order_by: Sequence[str],
+    name: str = "row_id",
+    within: Sequence[str] = (),
+    n_ranges: int | None = None,
 ) -> DataFrame:
     """Put a column in front that numbers the rows from 1 without gaps, starting anew for each value of ``within``.
 
@@ -25,7 +33,7 @@ def number_rows(
     Without ``within``, the result is in the order of its numbers.
     """
     placed = checkpoint(
-        sorted_series(rows, [*within, *order_by]).withColumns(
+        sorted_series(rows, [*within, *order_by], n_ranges).withColumns(
             {
                 "_list": F.struct(F.lit(name).alias("_name"), *within),
                 SLICE: F.spark_partition_id(),

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from offerlens.defaults import OUR_SELLER
 from offerlens.operators import contests, ranking, revisions
+from offerlens.operators.groups import task_count
 from offerlens.operators.offers import PRODUCT_DAY
 from offerlens.operators.ordering import number_rows
-from offerlens.scratch import output_folder
+from offerlens.scratch import output_folder, scratch_table
 from offerlens.sources.tables import read_history, read_table, replace_table
 
 
@@ -41,8 +42,9 @@ def our_rank_timeline(
 ) -> DataFrame:
     """Export our rank for every product and date to ``rank_timeline``, as one numbered list in that order."""
     out_dir = output_folder(spark, out_dir, "our_rank_timeline")
-    ranks = ranking.our_product_ranks(read_history(spark, data_dir), our_seller).drop("n_sellers")
-    return replace_table(number_rows(ranks, PRODUCT_DAY, "line_no"), f"{out_dir}/rank_timeline")
+    ranks = scratch_table(ranking.our_product_ranks(read_history(spark, data_dir), our_seller).drop("n_sellers"))
+    lines = number_rows(ranks, PRODUCT_DAY, "line_no", n_ranges=task_count(spark, ranks.count()))
+    return replace_table(lines, f"{out_dir}/rank_timeline")
 
 
 def rank_change_history(spark: SparkSession, data_dir: str, *, our_seller: str = OUR_SELLER) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from offerlens.operators import groups
@@ -67,3 +68,11 @@ def test_only_crowds_of_repeats_are_combined_where_they_are_read(spark, data_dir
     configure({groups.GROUP_ROWS_SETTING: str(group_rows)})
     above_scans = plan_of(product_daily_mean(read_history(spark, data_dir))).split("FileScan")[:-1]
     assert ["partial_sum" in steps.rpartition("Exchange")[2] for steps in above_scans] == combined
+
+
+def test_the_timeline_is_sorted_in_ranges_of_bounded_size(spark, data_dir, tmp_path):
+    timeline = all_jobs()["our_rank_timeline"](spark, data_dir, str(tmp_path))
+    n_lines = assert_matches_sql(timeline, data_dir, statement("our_rank_timeline"))
+    files = [pq.read_table(file)["line_no"].to_pylist() for file in sorted(tmp_path.glob("rank_timeline/*.parquet"))]
+    assert [line for lines in files for line in lines] == list(range(1, n_lines + 1))
+    assert max(map(len, files)) < 2 * TASK_ROWS
