@@ -19,6 +19,7 @@ JOBS = [
     "cheapest_seller_share",
     "our_product_ranks",
     "confirmed_rank_changes",
+    "price_periods",
 ]
 
 # Forty fans have three sellers for eight days, one with gaps. A pot has many sellers, one with many repeats.
