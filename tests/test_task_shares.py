@@ -20,6 +20,7 @@ JOBS = [
     "our_product_ranks",
     "confirmed_rank_changes",
     "price_periods",
+    "prior_low_prices",
 ]
 
 # Forty fans have three sellers for eight days, one with gaps. A pot has many sellers, one with many repeats.
