@@ -9,7 +9,7 @@ from offerlens.defaults import OUR_SELLER
 from offerlens.functions.dates import on_dates, week_start
 from offerlens.functions.money import exact_mean
 from offerlens.operators.catalog import with_category
-from offerlens.operators.groups import Shares, crowded_groups, rank_within
+from offerlens.operators.groups import Shares, aggregate_within, crowded_groups, rank_within
 from offerlens.operators.joins import broadcast_if_small, lookup, may_broadcast, row_bytes
 from offerlens.operators.meetings import from_day_prices
 from offerlens.operators.offers import (
@@ -17,7 +17,6 @@ from offerlens.operators.offers import (
     PRODUCT_DAY,
     is_ours,
     named,
-    our_day_prices,
     our_rows,
     over_dates,
     product_daily_mean,
@@ -194,19 +193,28 @@ def rank_change_causes(offers: DataFrame, our_seller: str = OUR_SELLER) -> DataF
 
 def carried_forward_ranks(offers: DataFrame, days: int, our_seller: str = OUR_SELLER) -> DataFrame:
     """Our rank when each rival counts with its latest price of up to ``days`` days before, next to the plain one."""
-    known = carry_forward(product_daily_mean(offers), LISTING, days)
     is_cheaper = F.col("price") < F.col("our_price")
     is_carried = F.col("age") > 0
-    return (
-        lookup(known, our_day_prices(offers, our_seller), PRODUCT_DAY)
-        .groupBy(*PRODUCT_DAY)
-        .agg(
+    is_our_offer = is_ours(our_seller) & ~is_carried
+    ours = {"our_price": F.max(F.when(is_our_offer, F.col("price"))), "is_offered": F.max(is_our_offer)}
+
+    def ranked(beside_ours: DataFrame) -> DataFrame:
+        return beside_ours.groupBy(*PRODUCT_DAY).agg(
             F.count_if(~is_ours(our_seller)).alias("n_rivals"),
             F.count_if(is_carried).alias("n_carried"),
             rank_behind(is_cheaper).alias("our_rank"),
             rank_behind(is_cheaper & ~is_carried).alias("plain_rank"),
         )
-    )
+
+    def in_one_task(prices: DataFrame) -> DataFrame:
+        known = carry_forward(prices.dropna(subset="offer_date"), LISTING, days)
+        return ranked(aggregate_within(known, PRODUCT_DAY, ours, None).where("is_offered"))
+
+    def spread(prices: DataFrame) -> DataFrame:
+        known = carry_forward(Shares(prices, LISTING).deal(prices), LISTING, days)
+        return ranked(lookup(known, our_rows(prices, our_seller), PRODUCT_DAY))
+
+    return from_day_prices(offers, ["product"], in_one_task, spread)
 
 
 def category_week_rollup(ranks: DataFrame, catalog: DataFrame) -> DataFrame:
