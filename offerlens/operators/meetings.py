@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.text import name_key
-from offerlens.operators.groups import Shares, Step, aggregate_and_join, aggregate_within
+from offerlens.operators.groups import Shares, Step, aggregate_and_join, aggregate_within, unchanged
 from offerlens.operators.offers import LISTING_DAY, PRODUCT_DAY, mean_prices, named, product_daily_mean
 from offerlens.scratch import scratch_table
 
@@ -16,17 +16,24 @@ def keyed_offers(offers: DataFrame) -> DataFrame:
     return named(offers).withColumn("product", name_key(F.col("product")))
 
 
-def from_day_prices(offers: DataFrame, keys: Sequence[str], ordinary_way: Step, crowded_way: Step) -> DataFrame:
+def from_day_prices(
+    offers: DataFrame, keys: Sequence[str], ordinary_way: Step, crowded_way: Step, keyed: bool = False
+) -> DataFrame:
     """The result of a step on the day prices of each group of ``keys``, such as a meeting or a whole product.
 
     An ordinary group is averaged and worked on in the one bounded task that gets its offers. The day prices of crowded
     groups are stored, for a step that spreads them over many tasks.
+
+    A task holds a product's name twice per day price to average it, and again for each sort. With ``keyed``, both steps
+    get products as in ``keyed_offers``, whose size is fixed. Groups are still counted by name, which is cheaper.
     """
     offers = named(offers).select(*LISTING_DAY, "price")
+    narrow = keyed_offers if keyed else unchanged
     return Shares(offers, keys).work(
         offers,
         lambda part: ordinary_way(mean_prices(part)),
-        lambda part: crowded_way(scratch_table(product_daily_mean(part))),
+        lambda part: crowded_way(scratch_table(narrow(product_daily_mean(part)))),
+        narrow,
     )
 
 

@@ -33,13 +33,17 @@ def rank_behind(is_cheaper: Column) -> Column:
     return F.count_if(is_cheaper) + 1
 
 
-def product_daily_rank(offers: DataFrame) -> DataFrame:
-    """Each seller's day price per product and date, with the columns of ``rank_within``."""
+def product_daily_rank(offers: DataFrame, keyed: bool = False) -> DataFrame:
+    """Each seller's day price per product and date, with the columns of ``rank_within``.
+
+    With ``keyed``, ``product`` holds the ``name_key``. That saves memory where the result need not name any product.
+    """
     return from_day_prices(
         offers,
         PRODUCT_DAY,
         lambda prices: rank_within(prices, PRODUCT_DAY, "price", crowded=None),
         lambda prices: rank_within(prices, PRODUCT_DAY, "price", crowded=F.lit(True)),
+        keyed,
     )
 
 

@@ -25,7 +25,7 @@ from offerlens.operators.runs import carry_forward
 def cheapest_seller_share(offers: DataFrame) -> DataFrame:
     """Per seller, how often it is cheapest among the products and dates that have at least two sellers."""
     wins = F.col("rank") == 1
-    contests = product_daily_rank(offers).where(F.col("n_total") > 1)
+    contests = product_daily_rank(offers, keyed=True).where(F.col("n_total") > 1)
     return contests.groupBy("seller").agg(
         F.count("*").alias("n_contests"),
         F.count_if(wins).alias("n_wins"),

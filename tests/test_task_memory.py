@@ -3,10 +3,11 @@
 import pyarrow.parquet as pq
 import pytest
 
+from offerlens.operators import groups
 from offerlens.plans.registry import all_jobs
 from offerlens.plans.sql import statement
 from offerlens.sources.tables import table_path
-from tests.support import US, arrow_table, assert_matches_sql, history, write_tables
+from tests.support import US, arrow_table, assert_matches_sql, history, rows_of, write_tables
 
 JOBS = [
     "product_market_position",
@@ -41,3 +42,32 @@ def test_a_large_file_is_averaged_in_several_tasks(spark, bulky_dir, configure,
     assert assert_matches_sql(all_jobs()[name](spark, bulky_dir), bulky_dir, statement(name)) > 0
     first_job = tracker.getJobInfo(min(set(tracker.getJobIdsForGroup()) - before))
     assert tracker.getStageInfo(min(first_job.stageIds)).numTasks >= 5
+
+
+def peak_bytes(step) -> int:
+    """The memory that a step of an executed plan and all steps below it took, summed over their tasks."""
+    own, below = step.metrics().get("peakMemory"), step.children()
+    return (own.get().value() if own.isDefined() else 0) + sum(peak_bytes(below.apply(i)) for i in range(below.size()))
+
+
+def test_seller_shares_take_no_more_memory_for_long_product_names(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"})
+    peaks = []
+    for length in (10, 1000):
+        # The names are padding made up for the test, and differ only at their end.
+        names = [str(number).rjust(length, "x") for number in range(4000)]
+        offers = [(name, 1, seller, price) for name in names for seller, price in ((US, 10), ("Shop A", 11))]
+        folder = write_tables(tmp_path / str(length), offer_history=history(offers))
+        shares = all_jobs()["cheapest_seller_share"](spark, folder)
+        assert rows_of(shares.collect()) == [(US, 4000, 4000, 4000, 1.0, 1.0), ("Shop A", 4000, 0, 0, 0.0, 2.0)]
+        peaks.append(peak_bytes(shares._jdf.queryExecution().executedPlan()))
+    assert 0 < peaks[1] <= peaks[0]
+
+
+@pytest.mark.parametrize("group_rows", [1000, 3])
+def test_seller_shares_keep_similar_product_names_apart(spark, tmp_path, configure, group_rows):
+    configure({groups.GROUP_ROWS_SETTING: str(group_rows)})
+    names = ["Caf\u00e9", "Cafe\u0301", "caf\u00e9", "Caf\u00e9 ", "", None]
+    offers = [(name, 1, seller, 10) for name in names for seller in (US, "Shop A")] + [(names[0], 1, "Shop A", 13)] * 2
+    shares = all_jobs()["cheapest_seller_share"](spark, write_tables(tmp_path, offer_history=history(offers)))
+    assert rows_of(shares) == [(US, 5, 5, 1, 1.0, 1.0), ("Shop A", 5, 4, 0, 0.8, 1.2)]
