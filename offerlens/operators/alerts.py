day_by_day_monitor: stop rereading the history

Symptom: Every run date scanned the whole stored history three times and ranked old dates again, and the first copy read offer_history twice.
Evidence: the profiler on 0.15 GB with three run dates: 11 full scans made up 53.6M of the 57,894,767 rows read.
Fix: A run hands its last ranks to the next, which ranks only the dates since. The first run stores its thinned offers before it counts and averages them, and the copy is rebalanced by date instead of sampled for ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2171 -> 1879 s, shuffle 7.97 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 13.86 -> 4.70 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 151 -> 117 MB; at 6 GB of input CPU 10173 -> 7195 s, shuffle 98.16 -> 45.14 GB, spill 0.00 -> 0.00 GB, read 88.74 -> 28.32 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 2162 -> 1684 s, shuffle 7.16 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 12.85 -> 4.43 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 151 -> 134 MB.

@@ -7,7 +7,7 @@ from offerlens.defaults import OUR_SELLER
 from offerlens.functions.text import recipient_lists
 from offerlens.operators.catalog import with_category
 from offerlens.operators.groups import crowded_groups, rank_within, top_rows
-from offerlens.operators.offers import PRODUCT_DAY
+from offerlens.operators.offers import LISTING, LISTING_DAY, PRODUCT_DAY
 from offerlens.operators.ordering import SLICE, number_rows
 from offerlens.operators.ranking import last_two_ranks, latest_day_prices, rank_changed
 from offerlens.scratch import scratch_table
@@ -44,12 +44,21 @@ def subscriptions(settings: DataFrame, our_seller: str = OUR_SELLER) -> DataFram
     ).where(F.size("recipients") > 0)
 
 
-def watched_rank_changes(offers: DataFrame, watched: DataFrame) -> DataFrame:
-    """The current rank changes of each ``seller`` in ``watched``, from one ranking however many there are."""
+def watched_rank_changes(
+    offers: DataFrame, watched: DataFrame, *, unchanged_too: bool = False, earlier: DataFrame | None = None
+) -> DataFrame:
+    """The current rank changes of each ``seller`` in ``watched``, from one ranking however many there are.
+
+    With ``unchanged_too``, every watched listing gets its row of ``last_two_ranks``. Passed as ``earlier``, such a
+    result stands for the dates that it covers, and ``offers`` must then hold only later ones.
+    """
     prices = latest_day_prices(offers, offers.join(watched, "seller", "left_semi"))
     ranks = rank_within(prices, PRODUCT_DAY, "price", crowded_groups(prices, PRODUCT_DAY))
-    ranks = ranks.join(watched, "seller", "left_semi")
-    return scratch_table(last_two_ranks(ranks, ["seller", "product"], "rank").where(rank_changed()))
+    ranks = ranks.join(watched, "seller", "left_semi").select(*LISTING_DAY, "rank")
+    if earlier is not None:
+        ranks = ranks.unionByName(earlier.selectExpr(*LISTING, "curr_date as offer_date", "curr_rank as rank"))
+    latest = last_two_ranks(ranks, ["seller", "product"], "rank")
+    return scratch_table(latest if unchanged_too else latest.where(rank_changed()))
 
 
 def watched_sellers(subscribed: DataFrame, our_seller: str) -> DataFrame:

@@ -9,11 +9,12 @@ from offerlens.defaults import OUR_SELLER
 from offerlens.functions.dates import on_dates, week_start
 from offerlens.functions.money import exact_mean
 from offerlens.operators.catalog import with_category
-from offerlens.operators.groups import Shares, aggregate_within, crowded_groups, rank_within
+from offerlens.operators.groups import Shares, Step, aggregate_within, crowded_groups, rank_within, unchanged
 from offerlens.operators.joins import broadcast_if_small, lookup, may_broadcast, row_bytes
 from offerlens.operators.meetings import from_day_prices
 from offerlens.operators.offers import (
     LISTING,
+    LISTING_DAY,
     PRODUCT_DAY,
     is_ours,
     named,
@@ -105,14 +106,15 @@ def latest_day_prices(offers: DataFrame, watched_offers: DataFrame) -> DataFrame
     Current rank changes need nothing else, so the rest of the history is neither averaged nor ranked.
     """
     wanted = scratch_table(last_dates(named(watched_offers), LISTING, 2).select(*PRODUCT_DAY))
-    return scratch_table(day_prices_for(offers, wanted))
+    return scratch_table(day_prices_for(offers, wanted, store=scratch_table))
 
 
-def day_prices_for(offers: DataFrame, wanted: DataFrame) -> DataFrame:
+def day_prices_for(offers: DataFrame, wanted: DataFrame, store: Step = unchanged) -> DataFrame:
     """All sellers' day prices for the ``wanted`` products and dates. No other dates are read.
 
     If the wanted keys are too many to broadcast, most lie on a few busy dates, of which nearly all offers are needed.
     These are averaged before they meet the keys. The other dates are first thinned by the few keys that remain.
+    The thinned offers are counted before they are averaged, so to ``store`` them saves a scan of all their dates.
     """
     key_bytes = dict(wanted.groupBy("offer_date").agg(F.sum(row_bytes(wanted))).collect())
     fit_together = may_broadcast(offers.sparkSession, sum(key_bytes.values()))
@@ -120,7 +122,8 @@ def day_prices_for(offers: DataFrame, wanted: DataFrame) -> DataFrame:
     quiet = sorted(day for day, n_bytes in key_bytes.items() if fit_together or n_bytes < busy_from)
     is_quiet, is_busy = (on_dates(F.col("offer_date"), days) for days in (quiet, sorted(key_bytes.keys() - quiet)))
     quiet_keys = broadcast_if_small(wanted.where(is_quiet), sum(map(key_bytes.get, quiet)))
-    thinned = product_daily_mean(offers.where(is_quiet).join(quiet_keys, PRODUCT_DAY, "left_semi"))
+    quiet_offers = offers.where(is_quiet).join(quiet_keys, PRODUCT_DAY, "left_semi")
+    thinned = product_daily_mean(store(named(quiet_offers).select(*LISTING_DAY, "price")))
     if fit_together:
         return thinned
     # Spark would move a semi-join below the aggregation, so this is an inner join with distinct keys.

@@ -12,9 +12,10 @@ from offerlens.operators.cleaning import OFFER_COLUMNS, invalid_offers, valid_of
 from offerlens.operators.market import market_report
 from offerlens.operators.merging import replace_slots, with_origin
 from offerlens.operators.offers import is_ours, on_dates_of
+from offerlens.operators.ranking import rank_changed
 from offerlens.operators.snapshot import stamp_date
 from offerlens.plans._gathering import DATES_PER_STEP, complete_archive, replace_snapshot
-from offerlens.scratch import output_folder, scratch_scope
+from offerlens.scratch import checkpoint, output_folder, scratch_scope
 from offerlens.sources.folders import is_committed, write_once
 from offerlens.sources.outbox import alert_outbox_sink
 from offerlens.sources.stores import HistoryStore, SnapshotArchive
@@ -45,7 +46,7 @@ def daily_monitor_run(
     history = read_table(spark, data_dir, "offer_history").where(F.col("offer_date") < run_date)
     offers = valid_offers(snapshot, currency).select(*OFFER_COLUMNS).unionByName(history.select(*OFFER_COLUMNS))
     settings = read_table(spark, data_dir, "alert_settings")
-    changes, _ = together(
+    (changes, _), _ = together(
         spark,
         lambda: _alert(offers, settings, our_seller, f"{out_dir}/outbox", run_date.isoformat()),
         lambda: replace_table(market_report(offers, our_seller), f"{out_dir}/report"),
@@ -68,6 +69,7 @@ def day_by_day_monitor(
     Returns our rank changes by the ``run_date`` on which they arose, so none is reported twice. The ``history`` starts
     as a copy of ``offer_history``. Each day adds its partition to ``snapshots``, ``quarantine``, ``outbox`` and, last,
     ``changes``. Days that have their changes are skipped, so the job can be called daily, or again after a stop.
+    Only a call's first day looks through the whole history. Each further one ranks just the dates since the day before.
     """
     out_dir = output_folder(spark, out_dir, "day_by_day_monitor")
     archive, store = SnapshotArchive(spark, out_dir), HistoryStore(spark, f"{out_dir}/history")
@@ -79,6 +81,7 @@ def day_by_day_monitor(
     run_dates = sorted(run_date for run_date in archive.complete_dates() if run_date <= last_run_date)
     folders = [f"{out_dir}/changes/run_date={run_date}" for run_date in run_dates]
     settings = read_table(spark, data_dir, "alert_settings")
+    earlier, is_unranked = None, F.lit(True)
     for run_date, folder in zip(run_dates, folders):
         if is_committed(spark, folder):
             continue
@@ -89,20 +92,33 @@ def day_by_day_monitor(
             incoming = with_origin(valid_offers(gathered, currency), f"run {run_date}", "row_id")
             store.replace_dates(replace_slots(on_dates_of(store.read(), incoming), incoming))
             offers = store.read().where(F.col("offer_date") <= run_date)
-            changes = _alert(offers, settings, our_seller, f"{out_dir}/outbox", run_date.isoformat(), since=run_date)
+            unranked, run_id = offers.where(is_unranked), run_date.isoformat()
+            changes, ranks = _alert(unranked, settings, our_seller, f"{out_dir}/outbox", run_id, run_date, earlier)
             write_once(changes.drop("curr_date"), folder)
+            if run_date < run_dates[-1]:
+                # Later runs replace only later dates, so these ranks are final. A checkpoint outlives the scope.
+                earlier, is_unranked = checkpoint(ranks.drop("prev_date", "prev_rank")), F.col("offer_date") > run_date
     none = no_rows(spark, _DAILY_CHANGES)
     reader = spark.read.schema(_DAILY_CHANGES).option("basePath", f"{out_dir}/changes")
     return reader.parquet(*folders).select(*none.columns) if folders else none
 
 
 def _alert(
-    offers: DataFrame, settings: DataFrame, our_seller: str, outbox: str, run_id: str, since: date | None = None
-) -> DataFrame:
-    """Write the messages of all settings and return our own changes, leaving out those that arose before ``since``."""
+    offers: DataFrame,
+    settings: DataFrame,
+    our_seller: str,
+    outbox: str,
+    run_id: str,
+    since: date | None = None,
+    earlier: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Write the messages of all settings, leaving out the changes that arose before ``since``.
+
+    Returns our own changes and the ranks that they come from. With ``since``, these can be the next run's ``earlier``.
+    """
     subscribed = subscriptions(settings, our_seller)
-    changes = watched_rank_changes(offers, watched_sellers(subscribed, our_seller))
-    if since:
-        changes = changes.where(F.col("curr_date") >= since)
+    watched = watched_sellers(subscribed, our_seller)
+    ranks = watched_rank_changes(offers, watched, unchanged_too=since is not None, earlier=earlier)
+    changes = ranks.where(rank_changed() & (F.col("curr_date") >= since)) if since else ranks
     alert_outbox_sink(alert_messages(changes, subscribed), outbox, run_id)
-    return changes.where(is_ours(our_seller)).drop("seller")
+    return changes.where(is_ours(our_seller)).drop("seller"), ranks

@@ -61,12 +61,15 @@ def replace_table(rows: DataFrame, path: str, catalog_name: str | None = None) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, id_column: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, column: str, id_column: str | None = None) -> None:
     """Replace the partitions of a table that ``rows`` has values for, and leave all others as they are.
 
-    Cutting the rows into ranges gives a small partition one file and spreads a large one over many tasks.
+    Cutting the rows into ranges gives a small partition one file and spreads a large one over many tasks. To find
+    the ranges, Spark reads all rows a second time. Without an ``id_column`` they are read once, and adaptive execution
+    spreads a large partition, down to the share that one task has read.
     """
-    writer = rows.repartitionByRange(column, id_column).write.option("partitionOverwriteMode", "dynamic")
+    dealt = rows.repartitionByRange(column, id_column) if id_column else rows.hint("rebalance", column)
+    writer = dealt.write.option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").partitionBy(column).parquet(path)
 
 

@@ -6,9 +6,12 @@ from pathlib import Path
 import pytest
 
 from offerlens import cli
+from offerlens.operators import ranking
 from offerlens.plans import daily
 from offerlens.plans.registry import all_jobs
 from offerlens.plans.sql import expand, statement
+from offerlens.sources.stores import HistoryStore
+from offerlens.sources.tables import read_history
 from tests import brute_force
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -104,6 +107,60 @@ def test_each_day_is_compared_with_the_day_before_and_a_restart_doubles_nothing(
     assert_same_rows(spark.read.parquet(str(out / "quarantine")).select("run_date", "reason"), [(day(6), "sold_out")])
 
 
+def test_each_stored_date_is_ranked_by_one_run_despite_gaps_nulls_and_repeats(spark, tmp_path, monkeypatch):
+    # Responses and addresses made up for the test. There is no run on the 5th, and the rival is sold out on the 7th.
+    page = '<span id="productTitle">Fan</span><a id="sellerProfileTriggerId">Shop A</a>'
+    prices = {4: '<span class="aok-offscreen">€9.00', 6: '<span class="aok-offscreen">€11.00', 7: ""}
+    stored = [("Fan", 1, US, 10), ("Fan", 5, US, 10), ("Fan", 5, "Shop A", 7), ("Fan", 5, "Shop B", 8)]
+    stored += [("Pot", -80, US, 10), ("Pot", 7, US, 10), ("Pot", 7, "Shop B", 9), ("Pot", 7, None, 1)]
+    stored += [(None, 1, US, 10), (None, 6, US, 10), (None, 6, "Shop B", 9)]
+    stored += [("", 2, US, 10), ("", 9, US, 10), ("", 9, "Shop B", 9)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        product_catalog=[(1, "Fan", "https://vergleich.example/fan", 10.0, None)],
+        search_responses=[(n, "site:vergleich.example Fan", 200, "{}", None, at(n)) for n in prices],
+        watch_urls=[(1, "amazon", "url")],
+        page_responses=[(n, "amazon", "url", 200, page + price, None, at(n)) for n, price in prices.items()],
+        offer_history=[*history(stored) * 2, (1, "catalog", "Pot", None, US, 1.0, at(1))],
+        alert_settings=[(1, None, "from@shop.example", "to@shop.example"), (2, "Shop A", None, "to@shop.example")],
+    )
+    ranked_dates = []
+
+    def rank_and_record(offers, *arguments, rank=daily.watched_rank_changes, **options):
+        ranked_dates.append({offer.offer_date for offer in offers.collect()})
+        return rank(offers, *arguments, **options)
+
+    monkeypatch.setattr(daily, "watched_rank_changes", rank_and_record)
+    changes = daily.day_by_day_monitor(spark, data_dir, str(tmp_path / "out"))
+
+    ours = [(day(4), "Fan", day(1), 1, 2), (day(6), "Fan", day(5), 3, 1), (day(7), "Pot", day(-80), 1, 2)]
+    assert_same_rows(changes, ours)
+    messages = spark.read.parquet(str(tmp_path / "out" / "outbox")).select("run_id", "setting_id", "n_changes")
+    assert_same_rows(messages, [(day(4), 1, 1), (day(6), 1, 1), (day(6), 2, 1), (day(7), 1, 1)])
+    assert ranked_dates == [set(map(day, numbers)) for numbers in [(-80, 1, 2, 4), (5, 6), (7,)]]
+
+
+def test_a_new_store_reads_its_first_offers_once(spark, tmp_path):
+    offers = [("history", 1, "amazon", None, offer_date, US, 1.0) for offer_date in (day(1), day(1), day(2), None)]
+    n_read = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(offers, 2).map(lambda offer: n_read.add(1) or offer)
+    store = HistoryStore(spark, str(tmp_path)).open(spark.createDataFrame(counted, HistoryStore.SCHEMA))
+    assert_same_rows(store.read(), offers)
+    assert n_read.value == len(offers)
+
+
+def test_the_latest_offers_are_averaged_without_going_back_to_the_history(spark, awkward_dir, monkeypatch):
+    offers, averaged_files = read_history(spark, awkward_dir), set()
+
+    def average_and_record(rows, average=ranking.product_daily_mean):
+        averaged_files.update(rows.inputFiles())
+        return average(rows)
+
+    monkeypatch.setattr(ranking, "product_daily_mean", average_and_record)
+    assert assert_matches_sql(ranking.rank_changes(offers), awkward_dir, statement("rank_changes")) > 0
+    assert averaged_files and averaged_files.isdisjoint(offers.inputFiles())
+
+
 def test_no_responses_mean_no_days(spark, empty_dir):
     assert daily.day_by_day_monitor(spark, empty_dir).collect() == []
 
