@@ -37,13 +37,16 @@ def from_day_prices(
     )
 
 
-def day_prices_beside(offers: DataFrame, *steps: Mapping[str, Column], prices: Sequence[str] = ("price",)) -> DataFrame:
+def day_prices_beside(
+    offers: DataFrame, *steps: Mapping[str, Column], prices: Sequence[str] = ("price",), counts: DataFrame | None = None
+) -> DataFrame:
     """Day prices with further columns that aggregate over their meeting. A step can use the figures of earlier ones.
 
     An ordinary meeting is averaged and summed up in the task that gets its offers. A crowded one is spread by seller.
+    If the meetings have been counted already, ``counts`` is passed on to ``Shares``.
     """
     offers = offers.select(*PRODUCT_DAY, "seller", *prices)
-    shares = Shares(offers, PRODUCT_DAY)
+    shares = Shares(offers, PRODUCT_DAY, counts)
     crowded = shares.crowded
     ordinary = offers if crowded is None else offers.where(~crowded)
     ordinary = mean_prices(shares.deal(ordinary.dropna(subset="offer_date")), prices)
@@ -51,7 +54,8 @@ def day_prices_beside(offers: DataFrame, *steps: Mapping[str, Column], prices: S
         ordinary = aggregate_within(ordinary, PRODUCT_DAY, figures, None)
     if crowded is None:
         return ordinary
-    spread = scratch_table(product_daily_mean(offers.where(crowded), prices))
+    # Averaging reads its offers up to three times, so they are picked from the whole table only once.
+    spread = scratch_table(product_daily_mean(scratch_table(offers.where(crowded)), prices))
     for figures in steps:
         spread = aggregate_and_join(spread, PRODUCT_DAY, figures)
     return ordinary.unionByName(spread)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from offerlens.defaults import OUR_SELLER
 from offerlens.functions.text import name_key
 from offerlens.operators.graph import connected_components
+from offerlens.operators.groups import group_bucket
 from offerlens.operators.joins import broadcast_if_small, crowded_keys, lookup, may_broadcast, row_bytes, tiled_join
 from offerlens.operators.meetings import day_prices_beside, keyed_offers
-from offerlens.operators.offers import PRODUCT_DAY, is_ours, named
+from offerlens.operators.offers import PRODUCT_DAY, is_ours
 from offerlens.operators.pages import is_shop_channel
 from offerlens.operators.similarity import closest_texts, linking_pairs, similar_wordings, with_wording
 from offerlens.scratch import scratch_table
@@ -43,13 +44,15 @@ def cross_source_ranks(offers: DataFrame, matches: DataFrame, our_seller: str =
     """Our ranks once shop titles are replaced by their ``match_titles`` names, beside the ``plain_rank`` without.
 
     Both rankings share one shuffle of ``keyed_offers``. Only the finished rows get their product's name back.
+    The pass that sizes this shuffle also lists the names of our products.
     """
     renamings = scratch_table(matches.where(F.col("title") != F.col("product")).select("title", "product"))
     ours, prices = is_ours(our_seller), ("price", "plain_price")
     own = {f"our_{price}": F.max(F.when(ours, F.col(price))) for price in prices}
     cheaper = {f"below_{price}": F.count(F.when(F.col(price) < F.col(f"our_{price}"), 1)) for price in prices}
-    both_ways = _under_both_names(offers, renamings)
-    ranked = day_prices_beside(both_ways, own, cheaper | {"n_sellers": F.count("price")}, prices=prices)
+    both_ways = _under_both_names(offers, renamings, our_seller)
+    counts, our_names = _counts_and_our_names(both_ways)
+    ranked = day_prices_beside(both_ways, own, cheaper | {"n_sellers": F.count("price")}, prices=prices, counts=counts)
     ranks = ranked.where(ours & F.col("price").isNotNull()).select(
         F.col("product").alias("key"),
         "offer_date",
@@ -57,7 +60,7 @@ def cross_source_ranks(offers: DataFrame, matches: DataFrame, our_seller: str =
         "n_sellers",
         F.when(F.col("plain_price").isNotNull(), F.col("below_plain_price") + 1).alias("plain_rank"),
     )
-    names = named(offers).where(ours).select("product").union(renamings.select("product")).distinct()
+    names = our_names.union(renamings.select("product")).distinct()
     spelled = ranks.join(names.withColumn("key", name_key(F.col("product"))), "key")
     return spelled.select(*PRODUCT_DAY, "our_rank", "n_sellers", "plain_rank")
 
@@ -92,16 +95,16 @@ def title_groups(offers: DataFrame, threshold: Fraction) -> DataFrame:
     return lookup(members, groups, ["component"]).select("title", "group_title", "n_titles")
 
 
-def _under_both_names(offers: DataFrame, renamings: DataFrame) -> DataFrame:
+def _under_both_names(offers: DataFrame, renamings: DataFrame, our_seller: str) -> DataFrame:
     """``keyed_offers`` with a ``price`` under their new name and a ``plain_price`` under their old one.
 
-    An offer that keeps its name has both in one row.
+    An offer that keeps its name has both in one row. Our own offers also spell out their old name, as ``our_name``.
     """
     keys = renamings.select(name_key(F.col("title")).alias("product"), name_key(F.col("product")).alias("name"))
     n_bytes = keys.agg(F.sum(row_bytes(keys))).first()[0] or 0
     old, new, shown = F.col("product"), F.coalesce(F.when(is_shop_channel(), F.col("name")), "product"), F.col("shown")
     rows = (
-        keyed_offers(offers)
+        keyed_offers(offers.withColumn("our_name", F.when(is_ours(our_seller), F.col("product"))))
         .join(broadcast_if_small(keys, n_bytes), "product", "left")
         .withColumn("shown", F.explode(F.when(old == new, F.array(old)).otherwise(F.array(old, new))))
         .select(
@@ -110,12 +113,20 @@ def _under_both_names(offers: DataFrame, renamings: DataFrame) -> DataFrame:
             "seller",
             F.when(shown == new, F.col("price")).alias("price"),
             F.when(shown == old, F.col("price")).alias("plain_price"),
+            "our_name",
         )
     )
     # The rows are read more than once, which must not repeat a shuffle.
     return rows if may_broadcast(offers.sparkSession, n_bytes) else scratch_table(rows)
 
 
+def _counts_and_our_names(both_ways: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one pass over ``_under_both_names``: the ``count`` per bucket of meetings, and each ``product`` of ours."""
+    bucketed = both_ways.withColumn("bucket", group_bucket(PRODUCT_DAY))
+    found = scratch_table(bucketed.groupingSets([["bucket"], ["our_name"]], "bucket", "our_name").count())
+    return found.select("bucket", "count").dropna(), found.select(F.col("our_name").alias("product")).dropna()
+
+
 def _worded_titles(offers: DataFrame) -> DataFrame:
     titles = offers.where(F.col("product").isNotNull()).groupBy(F.col("product").alias("title"))
     return scratch_table(with_wording(titles.agg(F.count("*").alias("n_offers")), "title"))

@@ -61,6 +61,13 @@ def frame(spark, name: str, rows):
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def counting_reads(spark, rows, schema: str):
+    """The tuples as a DataFrame, and an accumulator that counts each row whenever it is read."""
+    n_read = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(rows, 2).map(lambda row: n_read.add(1) or row)
+    return spark.createDataFrame(counted, schema), n_read
+
+
 def read_csv(folder: Path) -> tuple[set[tuple], list[tuple]]:
     """The headers and the rows of the CSV files in a folder, as another tool would read them."""
     headers, rows = set(), []

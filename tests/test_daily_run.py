@@ -19,6 +19,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    counting_reads,
     day,
     files_in,
     history,
@@ -142,9 +143,8 @@ def test_each_stored_date_is_ranked_by_one_run_despite_gaps_nulls_and_repeats(sp
 
 def test_a_new_store_reads_its_first_offers_once(spark, tmp_path):
     offers = [("history", 1, "amazon", None, offer_date, US, 1.0) for offer_date in (day(1), day(1), day(2), None)]
-    n_read = spark.sparkContext.accumulator(0)
-    counted = spark.sparkContext.parallelize(offers, 2).map(lambda offer: n_read.add(1) or offer)
-    store = HistoryStore(spark, str(tmp_path)).open(spark.createDataFrame(counted, HistoryStore.SCHEMA))
+    counted, n_read = counting_reads(spark, offers, HistoryStore.SCHEMA)
+    store = HistoryStore(spark, str(tmp_path)).open(counted)
     assert_same_rows(store.read(), offers)
     assert n_read.value == len(offers)
 

@@ -2,14 +2,17 @@
 
 import re
 
+import pytest
+
 from offerlens.models import segments
 from offerlens.operators import graph, groups, standing
 from offerlens.operators.joins import BROADCAST_BYTES_SETTING
+from offerlens.operators.titles import cross_source_ranks
 from offerlens.plans import titles
 from offerlens.plans.sql import statement
 from offerlens.scratch import scratch_table
-from offerlens.sources.tables import read_history
-from tests.support import assert_matches_sql, assert_same_rows, plan_of
+from offerlens.sources.tables import SCHEMAS, read_history
+from tests.support import US, assert_matches_sql, assert_same_rows, at, counting_reads, day, history, plan_of
 
 CROWDED = {groups.GROUP_ROWS_SETTING: "3"}
 
@@ -51,3 +54,20 @@ def test_ranks_with_and_without_matching_share_one_shuffle(spark, sample_dir, co
     assert len(re.findall(r"hashpartitioning\(product#\d+, offer_date", plan)) == 1
     configure({groups.GROUP_ROWS_SETTING: "12", BROADCAST_BYTES_SETTING: "0"})
     assert assert_matches_sql(titles.cross_source_ranks(spark, sample_dir), sample_dir, statement("cross_source_ranks"))
+
+
+@pytest.mark.parametrize(("settings", "n_passes"), [({}, 2), (CROWDED, 3), ({BROADCAST_BYTES_SETTING: "0"}, 1)])
+def test_matched_ranks_need_few_passes_over_offers_with_nulls_and_repeats(spark, configure, settings, n_passes):
+    configure(settings)
+    offers = [("Fan", 1, US, 10), ("Fan", 1, "Shop A", 11), ("fan", 1, "Shop A", 7), ("fan", 1, "Shop B", 12)]
+    offers += [("fan", 1, US, 13), ("", 1, US, 5), (None, 1, US, 1), ("Fan", 1, None, 1), ("Lamp", 1, "Shop A", 1)]
+    rows = [*history(offers) * 2, (1, "ebay", "pot", day(2), US, 4.0, at(2)), (1, None, "Mug", day(2), US, 4.0, at(2))]
+    rows += [(1, "catalog", "Fan", None, US, 1.0, at(1)), (1, "catalog", "Fan", day(3), US, None, at(3))]
+    counted, n_read = counting_reads(spark, rows, SCHEMAS["offer_history"])
+    matches = spark.createDataFrame([("fan", "Fan"), ("pot", "Pot"), ("Lamp", None)], "title string, product string")
+
+    ranks = cross_source_ranks(counted, matches)
+
+    expected = [("Fan", day(1), 2, 3, 1), ("fan", day(1), 1, 1, 3), ("", day(1), 1, 1, 1)]
+    assert_same_rows(ranks, [*expected, ("Pot", day(2), 1, 1, None), ("Mug", day(2), 1, 1, 1)])
+    assert n_read.value == n_passes * len(rows)
