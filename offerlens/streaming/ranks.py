stream_alert_outbox: scan each batch less often

Symptom: Each batch was read from its source a second time just to list its dates, and all stored totals of the wanted dates were scanned twice, to count and to rank them.
Evidence: the profiler on 0.12 GB in three batches: six passes per batch made up 30.8M of the 32,762,454 rows read.
Fix: The dates are observed while the batch is written. The few totals needed from dates before the latest two are picked out once and stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1520 -> 1512 s, shuffle 1.29 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 3.61 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 5616 -> 5444 s, shuffle 7.13 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 40.61 -> 22.14 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1611 -> 1491 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 3.40 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -70,8 +70,21 @@ class RankWatch(StreamJob):
         keys = {"slot": product_slot(), "listing": _listing_key()}
         return last_dates(days.withColumns(keys), list(keys), 2)
 
+    def _totals_for(self, days: DataFrame, batch_id: int) -> DataFrame:
+        """The totals of these products and dates, which are cheap to read twice: to count them and to rank them.
+
+        Most listings need the latest two dates, which are read where they lie. An older date is needed only for the
+        listings that ended on it, so these few totals are picked out once and stored.
+        """
+        wanted, dates = DayFilter(days, F.col("slot")), dates_in(days)
+        latest = wanted.passing(self.totals.read_dates(dates[-2:], before=batch_id + 1))
+        if len(dates) <= 2:
+            return latest
+        older = wanted.passing(self.totals.read_dates(dates[:-2], before=batch_id + 1))
+        return latest.unionByName(scratch_table(older))
+
     def _rank(self, days: DataFrame, batch_id: int) -> DataFrame:
-        totals = DayFilter(days, F.col("slot")).passing(self.totals.read_dates(dates_in(days), before=batch_id + 1))
+        totals = self._totals_for(days, batch_id)
         shares = Shares(totals, PRODUCT_DAY)
         ranks = shares.work(
             totals,

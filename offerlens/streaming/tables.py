@@ -5,9 +5,9 @@ had finished, writes the rest, and counts once.
 """
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,11 +86,17 @@ class DatedTable:
         """Like ``append``, for rows straight from the source: each task stores its own, in one file per date.
 
         The rows are neither copied nor shuffled first. They are sorted by a column whose repeats should compress.
-        Rows without a date are stored but not returned.
+        Rows without a date are stored but not returned. The dates are noted while writing, so the source is read once.
         """
         rows = rows.select(*self.columns)
-        self._write_once(batch_id, rows.withColumn("day", self._day), order_by)
-        stored = self.read_dates(dates_in(rows, F.date_from_unix_date(self._day)), before=batch_id + 1)
+        if folders.exists(self.spark, f"{self._finished}/{batch_id}"):
+            dates = dates_in(rows, F.date_from_unix_date(self._day))
+        else:
+            written = Observation()
+            dated = rows.withColumn("day", self._day).observe(written, F.collect_set("day").alias("days"))
+            self._write_once(batch_id, dated, order_by)
+            dates = [_EPOCH + timedelta(days) for days in sorted(written.get["days"])]
+        stored = self.read_dates(dates, before=batch_id + 1)
         return stored.where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def read_dates(self, dates: Iterable[date], before: int) -> DataFrame:

@@ -4,11 +4,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from offerlens.operators import day_filter, groups
+from offerlens.streaming import ranks
 from offerlens.streaming.market import Undercuts
 from offerlens.streaming.ranks import AlertOutbox, RankChangeMonitor
-from tests.support import US, assert_same_rows, day, frame, history
+from offerlens.streaming.tables import DatedTable
+from tests.support import US, assert_same_rows, at, counting_reads, day, frame, history
 
 # Twenty shops are dearer than we are for thirty days. On the last day, one more is cheaper.
 OFFERS = [("Fan", number, f"Shop {shop}" if shop else US, 10 + shop) for number in range(1, 31) for shop in range(21)]
@@ -64,3 +67,36 @@ def test_undercuts_need_no_second_copy_of_a_batch(spark, tmp_path, scratch_rows)
     job.apply(job.transform(frame(spark, "offer_history", history(OFFERS))), 0)
     assert_same_rows(job.result(), [(len(OFFERS), "Fan", day(30), "Newcomer", 9.0, 10.0)])
     assert scratch_rows() < len(OFFERS) / 5
+
+
+@pytest.mark.parametrize("dates", [[day(1), day(1), day(-70), None], [None], []])
+def test_a_batch_is_read_once_whether_it_is_new_or_replayed(spark, tmp_path, dates):
+    schema, rows = "product string, offer_date date", [(None, offer_date) for offer_date in dates]
+    table = DatedTable(spark, str(tmp_path), schema, F.col("offer_date"))
+    for _ in range(2):
+        batch, n_read = counting_reads(spark, rows, schema)
+        assert_same_rows(table.append_unshuffled(0, batch, "product"), [row for row in rows if row[1]])
+        assert n_read.value == len(rows)
+
+
+def test_older_dates_are_not_scanned_again_to_be_counted(spark, tmp_path, monkeypatch):
+    ended = [("Pot", 3, US, 5), ("Pot", 3, "Shop A", 4), ("Pot", 4, US, 5), ("Pot", 4, None, 1), (None, 4, US, 1)]
+    batches = [[*history(OFFERS + ended) * 2, (1, "catalog", "Pot", None, US, 1.0, at(1))], []]
+    batches.append(history([("Pot", 3, "Shop B", 3)]))
+    counted_files = []
+
+    def count_and_record(totals, keys):
+        counted_files.append(set(totals.inputFiles()))
+        return groups.Shares(totals, keys)
+
+    monkeypatch.setattr(ranks, "Shares", count_and_record)
+    # Addresses made up for the test.
+    job = AlertOutbox(spark, str(tmp_path), frame(spark, "alert_settings", [(1, None, "a@x.example", "b@x.example")]))
+    for batch_id, offers in enumerate(batches):
+        job.apply(frame(spark, "offer_history", offers), batch_id)
+
+    lines = [(f"- Fan: 1 (on {day(29)}) -> 2 (on {day(30)})",), (f"- Pot: 3 (on {day(3)}) -> 1 (on {day(4)})",)]
+    assert_same_rows(job.result().select("line"), lines)
+    assert_same_rows(job.outbox.read().select("n_changes"), [(2,), (1,)])
+    older_files = job.totals.read_dates([day(3), day(4)], before=1).inputFiles()
+    assert older_files and counted_files[0] and counted_files[0].isdisjoint(older_files)
